@@ -30,6 +30,11 @@ def _pull_date() -> Column:
     return date_of(F.col("pulled_at"))
 
 
+def pulls_of(pulls: DataFrame, day: dt.date) -> DataFrame:
+    """The rows of the pulls that began on one UTC date."""
+    return pulls.where(_pull_date() == day)
+
+
 def load_pulls(counts: DataFrame, pages: DataFrame, location: str) -> dict[dt.date, LoadResult]:
     """Load the given pulls in order, with one commit per day, creating the table if it is absent.
 
@@ -49,7 +54,7 @@ def load_pulls(counts: DataFrame, pages: DataFrame, location: str) -> dict[dt.da
             table,
             by_day.where(F.col("day") == day).drop("day"),
             earliest=PULL_ORDER,
-            reports={FAILED_PULLS: failures.where(_pull_date() == day)},
+            reports={FAILED_PULLS: pulls_of(failures, day)},
         )
         table = results[day].table
     return results
@@ -57,7 +62,7 @@ def load_pulls(counts: DataFrame, pages: DataFrame, location: str) -> dict[dt.da
 
 def load_day(counts: DataFrame, pages: DataFrame, location: str, day: dt.date) -> LoadResult:
     """Load the pulls that began on one UTC date."""
-    todays = counts.where(_pull_date() == day)
+    todays = pulls_of(counts, day)
     results = load_pulls(todays, prefilter(pages, todays, ["pull_id"]), location)
     return results.get(day) or LoadResult(Table.open(counts.sparkSession, location))
 

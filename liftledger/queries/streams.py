@@ -45,7 +45,7 @@ def stream_refresh(spark: SparkSession, folder: str, second_run_from: dt.date =
     replay = Replay(read_dataset(spark, folder, "workout_docs"), run_number)
     for run in (1, 2):
         replay.deliver(run)
-        refresh(replay.stream(), (work / "history").path, (work / "sets").path, run)
+        refresh(replay.stream(), (work / "history").path, (work / "sets").path)
     return Table.open(spark, (work / "sets").path).read(load_run=T.IntegerType())
 
 

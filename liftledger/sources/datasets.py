@@ -23,3 +23,9 @@ def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_responses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The count responses and the page responses."""
     return read_dataset(spark, folder, "api_counts"), read_dataset(spark, folder, "api_pages")
+
+
+def write_responses(counts: DataFrame, pages: DataFrame, folder: str) -> None:
+    """Store responses in a folder that has none yet. The counts go last, so no pull is seen without its pages."""
+    pages.write.parquet(f"{folder}/api_pages.parquet")
+    counts.write.parquet(f"{folder}/api_counts.parquet")

@@ -29,11 +29,11 @@ def start_inserting(sets: DataFrame, location: str, every: str | None = None) ->
     return start_batches(conform(sets, CLEAN_SETS), location, insert, every=every)
 
 
-def refresh(documents: DataFrame, history_location: str, table_location: str, run: int) -> LoadResult:
-    """Take newly landed documents into the history, then insert the unseen sets, marked with ``load_run``.
+def refresh(documents: DataFrame, history_location: str, table_location: str) -> LoadResult:
+    """Take newly landed documents into the history, then insert the unseen sets, marked with their ``load_run``.
 
     Quartiles of a single batch would reject the wrong sets, so only the landing streams and cleaning always sees the
-    whole history. The table notes the history's version, which lets a run without news return at once.
+    whole history. The table notes the history's version, so a run without news returns at once and is not numbered.
     """
     spark = documents.sparkSession
     history = WorkoutHistory(spark, history_location)
@@ -41,6 +41,7 @@ def refresh(documents: DataFrame, history_location: str, table_location: str, ru
     table, version = sets_table(spark, table_location), history.table().version
     if table.notes.get("history_version") == version:
         return LoadResult(table).log()
+    run = table.notes.get("load_run", 0) + 1
     with scratch_scope(spark):
-        cleaned = clean_sets(flatten_workouts(materialize(history.read())))
-        return insert_new_sets(table, cleaned.withColumn("load_run", F.lit(run)), notes={"history_version": version})
+        cleaned = clean_sets(flatten_workouts(materialize(history.read()))).withColumn("load_run", F.lit(run))
+        return insert_new_sets(table, cleaned, notes={"history_version": version, "load_run": run})
