@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400.0
 DISPLAY_ZONE = "America/New_York"
 
-_ISO_8601 = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d[\d:.]*([+-]\d\d(:?\d\d)?)?)?$"
-_OFFSET = r"^.{16}[\d:.]*([+-][\d:]+)"
+# The groups are the clock time and its offset.
+_ISO_8601 = r"^(\d{4}-\d\d-\d\d(?:[T ][\d:.]++)?)([+-](?:0\d|1[0-7])(?::?[0-5]\d)?)?$"
 
 
 def parse_wall_clock(text: Column) -> Column:
     """The clock time of ISO 8601 text as written, whatever its offset; null if it is unreadable or impossible."""
-    # Nearly all text is in UTC. Cutting that suffix off spares it both the pattern and Spark's slow zone lookup.
+    # Nearly all text is in UTC, and cutting that suffix off is several times faster than matching the pattern.
     clock = (
         F.when(text.endswith("+00:00"), F.substring_index(text, "+", 1))
         .when(text.endswith("Z"), F.substring_index(text, "Z", 1))
-        .when(text.rlike(_ISO_8601), text)
+        .otherwise(F.regexp_extract(text, _ISO_8601, 1))
     )
     return clock.try_cast("timestamp_ntz")
 
@@ -30,7 +30,7 @@ def parse_wall_clock(text: Column) -> Column:
 def parse_utc(text: Column) -> Column:
     """ISO 8601 text converted to UTC; null if it is unreadable or impossible. Text without an offset is in UTC."""
     clock = parse_wall_clock(text)
-    offset = F.regexp_extract(text, _OFFSET, 1)
+    offset = F.regexp_extract(text, _ISO_8601, 2)
     in_utc = text.endswith("+00:00") | text.endswith("Z") | (offset == "")
     return F.when(in_utc, clock).otherwise(F.convert_timezone(offset, F.lit("UTC"), clock))
 

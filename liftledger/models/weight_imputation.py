@@ -90,7 +90,8 @@ def predict_weights(raw: DataFrame, held_out: Column | None = None) -> DataFrame
     sets = null_missing_weights(titled(raw)).select(
         *_SET, F.col(WEIGHT).alias("actual_lbs"), F.when(~hidden, F.col(WEIGHT)).alias(WEIGHT)
     )
-    baselines = mean_weights(sets).select(*EXERCISE_KEY, "known_weights", F.col("mean_weight_lbs").alias("baseline_lbs"))
+    means = mean_weights(sets).where(F.col("known_weights") > 0)
+    baselines = means.select(*EXERCISE_KEY, "known_weights", F.col("mean_weight_lbs").alias("baseline_lbs"))
     # Copies are folded, so that no set is its own neighbour and a much repeated one cannot swamp a window.
     distinct = sets.groupBy(*_SET, "actual_lbs", F.col(WEIGHT).alias("known_lbs")).count()
     context = materialize(_with_context(distinct, baselines))

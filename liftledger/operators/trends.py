@@ -1,10 +1,9 @@
 """Weight progression: the most frequent exercises, their least-squares lines, and personal records.
 
-Lines are fitted from centred moments, with x the start in days since 1970 and y the weight. Moments of single days
-can be pooled into those of any range of days, so no fit ever needs a group's sets in one place.
+Lines are fitted from centred moments, with x the start in days and y the weight. Moments of single days can be pooled
+into those of any range of days, so no fit ever needs a group's sets in one place.
 """
 
-import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +16,6 @@ from liftledger.schemas import ATHLETE_KEY, EXERCISE_KEY
 
 CHARTED_EXERCISES = 5
 
-_EPOCH = dt.date(1970, 1, 1)
-
 
 def _most_frequent(per_exercise: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return top_per_key(per_exercise, keys, [F.desc("set_count"), "exercise_title"], count, "exercise_rank")
@@ -42,14 +39,20 @@ def progression(sets: DataFrame, charted: DataFrame) -> DataFrame:
     return sets_in_ranges(points, charted, EXERCISE_KEY, "set_count").select(*points.columns, *extra)
 
 
-def moments(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: the count, means, extremes and centred sums of squares and products of time and weight."""
+def moments(sets: DataFrame, keys: Sequence[str], base_date: str = "workout_date") -> DataFrame:
+    """Per key: the count, means, extremes and centred sums of squares and products of time and weight.
+
+    Days since 1970 leave a double too few digits for the time of day. So x counts from ``base_date``, one of the keys,
+    whose own day number is ``base_x``.
+    """
     count = F.count("*")
+    x = days_between(midnight(F.col(base_date)), F.col("start_time"))
     return (
-        sets.withColumns({"x": days_between(midnight(_EPOCH), F.col("start_time")), "y": F.col("set_weight_lbs")})
+        sets.withColumns({"x": x, "y": F.col("set_weight_lbs")})
         .groupBy(*keys)
         .agg(
             count.alias("set_count"),
+            F.unix_date(base_date).alias("base_x"),
             *(F.avg(axis).alias(f"mean_{axis}") for axis in "xy"),
             *(F.min(axis).alias(f"min_{axis}") for axis in "xy"),
             *(F.max(axis).alias(f"max_{axis}") for axis in "xy"),
@@ -60,13 +63,22 @@ def moments(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _pooled(total: Callable[[Column], Column], origin_x: Column, origin_y: Column) -> list[Column]:
-    """Pool rows of moments with ``total``, a plain or windowed sum. An origin among the points prevents cancelling."""
-    size, dx, dy = F.col("set_count"), F.col("mean_x") - origin_x, F.col("mean_y") - origin_y
+def _rebased(rows: DataFrame, base_x: Column) -> DataFrame:
+    """The same moments with x counted from another base."""
+    shift = F.col("base_x") - base_x
+    return rows.withColumns({"base_x": base_x, **{name: F.col(name) + shift for name in ("mean_x", "min_x", "max_x")}})
+
+
+def _pooled(total: Callable[[Column], Column], origin_y: Column) -> list[Column]:
+    """Pool rows of moments with ``total``, a plain or windowed sum.
+
+    They must share a base. It and ``origin_y`` should be those of one of the points, which keeps sums from cancelling.
+    """
+    size, dx, dy = F.col("set_count"), F.col("mean_x"), F.col("mean_y") - origin_y
     count, sum_x, sum_y = total(size), total(size * dx), total(size * dy)
     return [
         count.alias("set_count"),
-        (origin_x + sum_x / count).alias("mean_x"),
+        (sum_x / count).alias("mean_x"),
         (origin_y + sum_y / count).alias("mean_y"),
         (total(F.col("sxx") + size * dx * dx) - sum_x * sum_x / count).alias("sxx"),
         (total(F.col("syy") + size * dy * dy) - sum_y * sum_y / count).alias("syy"),
@@ -86,32 +98,42 @@ def _line_columns() -> list[Column]:
     r_squared = F.when(defined & level, 1.0).when(defined, F.least(F.try_divide(sxy * sxy, sxx * syy), F.lit(1.0)))
     return [
         slope.alias("slope_per_day"),
-        _line_at(F.lit(0.0), slope).alias("intercept"),
+        _line_at(-F.col("base_x"), slope).alias("intercept"),
         r_squared.alias("r_squared"),
         _line_at(F.col("min_x"), slope).alias("fitted_first"),
         _line_at(F.col("max_x"), slope).alias("fitted_last"),
     ]
 
 
-def weight_trends(sets: DataFrame, count: int = CHARTED_EXERCISES) -> DataFrame:
-    """The lines of each athlete's most frequent exercises. One aggregation serves both the ranking and the fit."""
-    charted = _most_frequent(moments(sets, EXERCISE_KEY), ATHLETE_KEY, count)
-    return charted.select(*EXERCISE_KEY, "set_count", *_line_columns())
+def weight_trends(ranged_sets: DataFrame, count: int = CHARTED_EXERCISES) -> DataFrame:
+    """The lines of the most frequent exercises in each athlete's one range, with the intercept at 1970-01-01.
+
+    One aggregation serves both the ranking and the fit.
+    """
+    per_exercise = moments(ranged_sets, [*EXERCISE_KEY, "last_date"], base_date="last_date")
+    return _most_frequent(per_exercise, ATHLETE_KEY, count).select(*EXERCISE_KEY, "set_count", *_line_columns())
 
 
 def range_trends(daily_moments: DataFrame, ranges: DataFrame, count: int = CHARTED_EXERCISES) -> DataFrame:
     """The same for any number of ranges per athlete, from ``moments`` per exercise and ``DAY_KEY``."""
-    extremes = {f"{end}_{axis}": pick for end, pick in (("min", F.min), ("max", F.max)) for axis in "xy"}
     per_exercise = (
         days_in_ranges(daily_moments, ranges)
         .groupBy(*RANGE_KEY, "exercise_title")
-        .agg(F.sum("set_count").alias("set_count"), *(pick(name).alias(name) for name, pick in extremes.items()))
+        .agg(
+            F.sum("set_count").alias("set_count"),
+            F.min(F.col("base_x") + F.col("min_x")).alias("origin_x"),
+            F.min("min_y").alias("origin_y"),
+        )
     )
     charted = _most_frequent(per_exercise, RANGE_KEY, count).drop("set_count")
     return (
-        days_in_ranges(daily_moments.drop(*extremes), charted, EXERCISE_KEY)
-        .groupBy(*charted.columns)
-        .agg(*_pooled(F.sum, F.col("min_x"), F.col("min_y")))
+        _rebased(days_in_ranges(daily_moments, charted, EXERCISE_KEY), F.col("origin_x"))
+        .groupBy(*RANGE_KEY, "exercise_title", "exercise_rank", "base_x", "origin_y")
+        .agg(
+            *_pooled(F.sum, F.col("origin_y")),
+            *(F.min(name).alias(name) for name in ("min_x", "min_y")),
+            *(F.max(name).alias(name) for name in ("max_x", "max_y")),
+        )
         .select(*RANGE_KEY, "exercise_title", "exercise_rank", "set_count", *_line_columns())
     )
 
@@ -123,17 +145,19 @@ def backtest_trends(sets: DataFrame, min_training_days: int = 3) -> DataFrame:
     """
     by_date = Window.partitionBy(*EXERCISE_KEY).orderBy("workout_date")
     earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    daily = moments(with_days(sets), [*EXERCISE_KEY, "workout_date"]).withColumns(
-        {f"origin_{axis}": F.first(f"min_{axis}").over(by_date) for axis in "xy"}
+    daily = moments(with_days(sets), [*EXERCISE_KEY, "workout_date"]).select(
+        "*",
+        F.first(F.col("base_x") + F.col("min_x")).over(by_date).alias("origin_x"),
+        F.first("min_y").over(by_date).alias("origin_y"),
     )
-    trained = daily.select(
+    trained = _rebased(daily, F.col("origin_x")).select(
         *EXERCISE_KEY,
         "workout_date",
         "min_x",
         F.col("mean_y").alias("actual_lbs"),
         F.lag("mean_y").over(by_date).alias("previous_lbs"),
         F.count("*").over(earlier).alias("training_days"),
-        *_pooled(lambda value: F.sum(value).over(earlier), F.col("origin_x"), F.col("origin_y")),
+        *_pooled(lambda value: F.sum(value).over(earlier), F.col("origin_y")),
     )
     return trained.where(F.col("training_days") >= min_training_days).select(
         *EXERCISE_KEY,

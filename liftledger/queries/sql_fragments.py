@@ -128,7 +128,7 @@ stops AS (
            arg_min(CASE WHEN status IS NULL THEN 'page_missing' WHEN status <> 200 THEN 'page_failed'
                         ELSE 'page_unreadable' END, page) AS fault
     FROM (SELECT pull_id, unnest(generate_series(1, expected_pages)) AS page FROM sized)
-    LEFT JOIN responses USING (pull_id, page) WHERE workouts IS NULL GROUP BY pull_id),
+    LEFT JOIN responses USING (pull_id, page) WHERE workouts IS NULL OR status <> 200 GROUP BY pull_id),
 pulls AS (SELECT *, coalesce(stopped_at - 1, expected_pages) AS pages_read FROM sized LEFT JOIN stops USING (pull_id)),
 listings AS (
     SELECT * EXCLUDE (workout), workout.* FROM (
