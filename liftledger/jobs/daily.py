@@ -7,17 +7,18 @@ cleaning supplies its row for good, and is recorded beside that row.
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.functions.labels import load_status
-from liftledger.functions.times import date_of
-from liftledger.jobs.loads import LoadResult, insert_new_sets, sets_table
-from liftledger.operators.cleaning import clean_sets
+from liftledger.functions.times import date_of, midnight
+from liftledger.jobs.loads import LoadResult, commit_additions, sets_table
+from liftledger.operators.batches import has_key, new_rows
+from liftledger.operators.cleaning import clean_documents
 from liftledger.operators.pulls import PULL_ORDER, extract
 from liftledger.plans.joins import prefilter
 from liftledger.plans.ordering import running_total
-from liftledger.plans.scratch import materialize
+from liftledger.plans.scratch import materialize_all
 from liftledger.schemas import API_COUNTS, API_PAGES, ATHLETE_KEY, conform
 from liftledger.sources.table import Table
 
@@ -26,36 +27,32 @@ logger = logging.getLogger(__name__)
 FAILED_PULLS = "failed_pulls"
 
 
-def _pull_date() -> Column:
-    return date_of(F.col("pulled_at"))
-
-
 def pulls_of(pulls: DataFrame, day: dt.date) -> DataFrame:
     """The rows of the pulls that began on one UTC date."""
-    return pulls.where(_pull_date() == day)
+    began = F.col("pulled_at")
+    return pulls.where((began >= midnight(day)) & (began < midnight(day + dt.timedelta(days=1))))
 
 
 def load_pulls(counts: DataFrame, pages: DataFrame, location: str) -> dict[dt.date, LoadResult]:
     """Load the given pulls in order, with one commit per day, creating the table if it is absent.
 
-    Pulls are cleaned independently, so a backlog of several days is decoded and cleaned in one go. Each commit carries
-    the reports ``failed_pulls`` and ``rejected``. After a stop, run the job again: finished days add nothing.
+    Pulls are cleaned independently and the earliest wins, so a backlog of any length is decoded, cleaned and compared
+    with the table in one go. Each commit carries its day's reports ``failed_pulls`` and ``rejected``. After a stop,
+    run the job again: finished days add nothing.
     """
+    spark = counts.sparkSession
     counts, pages = conform(counts, API_COUNTS), conform(pages, API_PAGES)
-    table = sets_table(counts.sparkSession, location)
+    table = sets_table(spark, location)
     extraction = extract(counts, pages)
-    cleaned = clean_sets(extraction.sets().drop("page"), keys=("pull_id", "exercise_title"))
-    by_day = materialize(cleaned.withColumn("day", _pull_date()), "day")
-    failures = extraction.failures()
+    cleaned = clean_documents(extraction.workouts(), keys=("pull_id", "exercise_title"), carry=PULL_ORDER)
+    additions, rejected, failures = materialize_all(
+        new_rows(cleaned, table.read(), earliest=PULL_ORDER), cleaned.where(~has_key()), extraction.failures()
+    )
     results = {}
-    for (day,) in sorted(counts.select(_pull_date()).distinct().collect()):
+    for (day,) in sorted(counts.select(date_of(F.col("pulled_at"))).distinct().collect()):
         logger.info("Loading the pulls of %s", day)
-        results[day] = insert_new_sets(
-            table,
-            by_day.where(F.col("day") == day).drop("day"),
-            earliest=PULL_ORDER,
-            reports={FAILED_PULLS: pulls_of(failures, day)},
-        )
+        reports = {FAILED_PULLS: pulls_of(failures, day)}
+        results[day] = commit_additions(table, pulls_of(additions, day), pulls_of(rejected, day), **reports)
         table = results[day].table
     return results
 

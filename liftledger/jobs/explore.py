@@ -1,30 +1,32 @@
 """The exploration job: profile a raw extract and write its summaries."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from liftledger.operators import exploration, profiling
+from liftledger.operators.cleaning import impute_weights
+from liftledger.plans.scratch import materialize
 from liftledger.schemas import RAW_SETS, conform
 from liftledger.sources.reports import publish_reports
 
-SUMMARIES = {
-    "preview": profiling.preview,
-    "column_types": profiling.column_types,
-    "numeric_summary": profiling.describe,
-    "missing_values": profiling.missing_by_stage,
-    "mean_weights": exploration.mean_weight_ranking,
-    "daily_duration": exploration.daily_duration,
-    "top_exercises": exploration.avg_reps_of_top_exercises,
-    "volume_by_title": exploration.avg_volume_by_title,
-    "type_counts": exploration.type_counts,
-}
-
 
 def explore(raw: DataFrame, output: str) -> dict[str, DataFrame]:
     """Publish every summary at ``output`` and return them by name.
 
-    Each reads only the few columns it needs straight from the extract, which costs less than caching all of them.
+    One aggregation by athlete and exercise serves all summaries that depend on filling. Whatever else a summary needs
+    it reads straight from the extract's few relevant columns, which costs less than caching the extract.
     """
     raw = conform(raw, RAW_SETS)
-    return publish_reports(raw.sparkSession, output, {name: partial(build, raw) for name, build in SUMMARIES.items()})
+    totals = materialize(exploration.exercise_totals(raw))
+    imputed = impute_weights(raw, means=totals)
+    summaries = {
+        "preview": lambda: profiling.preview(raw),
+        "column_types": lambda: profiling.column_types(raw),
+        "numeric_summary": lambda: profiling.describe(raw),
+        "missing_values": lambda: exploration.missing_by_stage(totals),
+        "mean_weights": lambda: exploration.mean_weight_ranking(raw),
+        "daily_duration": lambda: exploration.daily_duration(imputed),
+        "top_exercises": lambda: exploration.avg_reps_of_top_exercises(totals),
+        "volume_by_title": lambda: exploration.avg_volume_by_title(imputed),
+        "type_counts": lambda: exploration.type_counts(totals),
+    }
+    return publish_reports(raw.sparkSession, output, summaries)

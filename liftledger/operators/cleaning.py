@@ -20,9 +20,10 @@ from liftledger.functions.numbers import (
     standard_score,
 )
 from liftledger.functions.times import minutes_between, parse_utc
+from liftledger.operators.documents import flatten_workouts
 from liftledger.operators.quantiles import mean_and_stddev, value_counts, with_fences, with_quantiles, within_fences
 from liftledger.plans.joins import lookup_join
-from liftledger.schemas import CLEAN_SETS, EXERCISE_KEY, RAW_SETS, SET_KEY
+from liftledger.schemas import CLEAN_SETS, EXERCISE_KEY, RAW_SETS, WORKOUT_KEY
 
 WEIGHT = "set_weight_lbs"
 FENCE_COLUMNS = ("q1", "q3", "low_fence", "high_fence")
@@ -45,48 +46,36 @@ def weighed(raw: DataFrame) -> DataFrame:
 
 def mean_weights(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY) -> DataFrame:
     """Per group: ``known_weights``, ``missing_weights`` and ``mean_weight_lbs``, which is null if none is known."""
+    return titled(raw).groupBy(*keys).agg(*mean_weight_columns())
+
+
+def mean_weight_columns() -> list[Column]:
+    """The aggregates of ``mean_weights``."""
     weight = nan_to_null(F.col(WEIGHT))
-    return (
-        titled(raw)
-        .groupBy(*keys)
-        .agg(
-            F.count(weight).alias("known_weights"),
-            F.count_if(weight.isNull()).alias("missing_weights"),
-            exact_mean(weight).alias("mean_weight_lbs"),
-        )
-    )
+    return [
+        F.count(weight).alias("known_weights"),
+        (F.count("*") - F.count(weight)).alias("missing_weights"),
+        exact_mean(weight).alias("mean_weight_lbs"),
+    ]
 
 
-def impute_weights(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY) -> DataFrame:
+def impute_weights(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY, means: DataFrame | None = None) -> DataFrame:
     """Fill missing weights with their group's mean, marking them ``was_imputed``, and drop rows that stay without.
 
-    Only the rows that lack a weight take part in the join; all others pass straight through.
+    Only the rows that lack a weight take part in the join; all others pass straight through. A caller who already has
+    the ``mean_weights`` can pass them as ``means``.
     """
-    means = mean_weights(raw, keys).where((F.col("known_weights") > 0) & (F.col("missing_weights") > 0))
+    means = mean_weights(raw, keys) if means is None else means
+    needed = means.where((F.col("known_weights") > 0) & (F.col("missing_weights") > 0))
     gaps = raw.where(F.col(WEIGHT).isNull() | F.isnan(WEIGHT))
     filled = (
-        lookup_join(gaps, means.drop("known_weights"), keys, size="missing_weights")
+        lookup_join(gaps, needed.select(*keys, "missing_weights", "mean_weight_lbs"), keys, size="missing_weights")
         .withColumn(WEIGHT, F.col("mean_weight_lbs"))
         .select(*raw.columns, F.lit(True).alias("was_imputed"))
     )
     return weighed(raw).withColumn("was_imputed", F.lit(False)).unionByName(filled)
 
 
-def fill_groups(raw: DataFrame, *totals: Column) -> DataFrame:
-    """Aggregate raw rows into groups that ``impute_weights`` keeps whole (``has_weight``) or drops whole.
-
-    A summary that needs to know which rows survive, but not their weights, can sum these and skip the join. The
-    group's exercise is in ``title``.
-    """
-    title, weight = F.col("exercise_title"), nan_to_null(F.col(WEIGHT))
-    beyond_help = title.isNull() & weight.isNull()
-    return (
-        raw.groupBy(F.col("athlete_id").alias("_athlete"), title.alias("title"), beyond_help.alias("_beyond_help"))
-        .agg((F.count(weight) > 0).alias("has_weight"), *totals)
-        .drop("_athlete", "_beyond_help")
-    )
-
-
 def weight_profiles(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY) -> DataFrame:
     """All that cleaning needs to know about each group that has a weight, from one pass over the rows.
 
@@ -124,27 +113,34 @@ def _filled_from(raw: DataFrame, profiles: DataFrame, keys: Sequence[str], how:
     return joined.withColumn(WEIGHT, F.coalesce(nan_to_null(F.col(WEIGHT)), "fill_weight"))
 
 
-def clean_sets(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY) -> DataFrame:
-    """Clean an extract with statistics per ``keys``. Columns beyond those of raw sets are carried along at the end.
-
-    The extract is read twice: three narrow columns for the statistics, then in full for a single join.
-    """
+def _with_clean_weights(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows are read twice: three narrow columns for the statistics, then in full for a single join."""
     weight = F.col(WEIGHT)
     profiles = weight_profiles(raw, keys).drop("q1", "q3", "kept_count")
-    return (
-        _filled_from(titled(raw), profiles, keys)
-        .where(within_fences(weight))
-        .withColumns({name: parse_utc(F.col(name)) for name in ("start_time", "end_time")})
-        .withColumns(
-            {
-                "workout_type": workout_type(F.col("workout_title")),
-                "volume": set_volume(weight, F.col("set_reps")),
-                "workout_duration": round_half_even(minutes_between(F.col("start_time"), F.col("end_time"))),
-                "weight_score": standard_score(weight, F.col("kept_mean"), F.col("kept_stddev")),
-            }
-        )
-        .select(*CLEAN_SETS.names, *(name for name in raw.columns if name not in RAW_SETS.names))
-    )
+    derived = {
+        "volume": set_volume(weight, F.col("set_reps")),
+        "weight_score": standard_score(weight, F.col("kept_mean"), F.col("kept_stddev")),
+    }
+    return _filled_from(titled(raw), profiles, keys).where(within_fences(weight)).withColumns(derived)
+
+
+def _with_workout_columns(rows: DataFrame, title: str) -> DataFrame:
+    start, end = F.col("start_time"), F.col("end_time")
+    parsed = {"start_time": parse_utc(start), "end_time": parse_utc(end), "workout_type": workout_type(F.col(title))}
+    return rows.withColumns(parsed).withColumn("workout_duration", round_half_even(minutes_between(start, end)))
+
+
+def clean_sets(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY) -> DataFrame:
+    """Clean an extract with statistics per ``keys``. Columns beyond those of raw sets are carried along at the end."""
+    carry = (name for name in raw.columns if name not in RAW_SETS.names)
+    return _with_workout_columns(_with_clean_weights(raw, keys), "workout_title").select(*CLEAN_SETS.names, *carry)
+
+
+def clean_documents(workouts: DataFrame, keys: Sequence[str] = EXERCISE_KEY, carry: Sequence[str] = ()) -> DataFrame:
+    """Flatten nested workouts and clean their sets. Times and titles are read once per workout, not once per set."""
+    described = _with_workout_columns(workouts, "title")
+    sets = flatten_workouts(described, ["athlete_id", "workout_type", "workout_duration", *carry])
+    return _with_clean_weights(sets, keys).select(*CLEAN_SETS.names, *carry)
 
 
 def weight_outliers(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY) -> DataFrame:
@@ -168,13 +164,16 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
         "weighted_rows": F.count(weight),
         "clean_rows": F.count_if(within_fences(weight)),
     }
-    storable = (F.col("clean_rows") > 0) & F.col("set_index").isNotNull()
+    # Each set index is one bit, so distinct keys are counted with one shuffled row per exercise rather than per set.
+    index = F.col("set_index")
+    index_bit = F.when(within_fences(weight), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(index, 64)))
     return (
         _filled_from(raw.withColumn("was_missing", nan_to_null(weight).isNull()), profiles, EXERCISE_KEY, "left")
-        .groupBy(*SET_KEY)
-        .agg(*(count.alias(name) for name, count in steps.items()))
+        .groupBy(*WORKOUT_KEY, "exercise_title", F.floor(index / 64))
+        .agg(*(count.alias(name) for name, count in steps.items()), F.bit_or(index_bit).alias("indexes"))
         .groupBy("athlete_id")
-        .agg(*(F.sum(name).alias(name) for name in steps), F.count_if(storable).alias("storable_rows"))
+        .agg(*(F.sum(name).alias(name) for name in steps), F.sum(F.bit_count("indexes")).alias("storable_rows"))
+        .fillna({"storable_rows": 0})
     )
 
 

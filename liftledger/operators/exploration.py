@@ -1,6 +1,10 @@
-"""Summaries of a raw extract over all athletes. Weights are filled per athlete, and outliers stay in."""
+"""Summaries of a raw extract over all athletes. Weights are filled per athlete, and outliers stay in.
 
-from pyspark.sql import DataFrame
+Most summaries only need to know which rows survive filling, not their filled weights. They start from
+``exercise_totals`` and need no join. The others start from the rows that ``impute_weights`` gives.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.functions.labels import WORKOUT_TYPES, workout_type
@@ -9,15 +13,16 @@ from liftledger.functions.times import date_of, minutes_between, parse_utc
 from liftledger.operators.cleaning import (
     FENCE_COLUMNS,
     WEIGHT,
-    fill_groups,
-    impute_weights,
+    mean_weight_columns,
     mean_weights,
+    null_missing_weights,
     titled,
     weighed,
 )
+from liftledger.operators.profiling import missing_per_column
 from liftledger.operators.quantiles import value_counts, with_fences, with_quantiles, within_fences
 from liftledger.plans.ordering import top_rows, with_position
-from liftledger.schemas import WORKOUT_KEY
+from liftledger.schemas import EXERCISE_KEY, RAW_SETS, WORKOUT_KEY
 
 
 def _ranked(frame: DataFrame, measure: str, title: str) -> DataFrame:
@@ -52,53 +57,91 @@ def mean_weight_ranking(raw: DataFrame) -> DataFrame:
     return _ranked(mean_weights(raw, ["exercise_title"]).drop("missing_weights"), "mean_weight_lbs", "exercise_title")
 
 
-def avg_reps_of_top_exercises(raw: DataFrame, count: int = 10) -> DataFrame:
-    """The exercises with the most sets after filling and dropping, and their mean reps."""
-    groups = fill_groups(
-        raw, F.count("*").alias("sets"), F.sum("set_reps").alias("reps"), F.count("set_reps").alias("counted")
+def exercise_totals(raw: DataFrame) -> DataFrame:
+    """Counts and sums for groups of rows that filling keeps whole or, without ``known_weights``, drops whole.
+
+    A group is an athlete's exercise. Untitled rows are never filled, so those with and without a weight are apart.
+    Spark leaves out the totals that a summary does not use.
+    """
+    beyond_filling = F.isnull("exercise_title") & F.isnull(WEIGHT)
+    return (
+        null_missing_weights(raw)
+        .withColumn("workout_type", workout_type(F.col("workout_title")))
+        .groupBy(*EXERCISE_KEY, beyond_filling.alias("beyond_filling"))
+        .agg(
+            F.count("*").alias("set_count"),
+            F.sum("set_reps").alias("total_reps"),
+            *mean_weight_columns(),
+            *(F.count(name).alias(f"with_{name}") for name in RAW_SETS.names),
+            *(F.count_if(F.col("workout_type") == name).alias(name) for name in WORKOUT_TYPES),
+        )
     )
+
+
+def _survives() -> Column:
+    return F.col("known_weights") > 0
+
+
+def missing_by_stage(totals: DataFrame) -> DataFrame:
+    """The missing values of every column at the stages raw, filled and dropped."""
+
+    def stage(name: str, kept: Column, with_weight: Column) -> Column:
+        present = {column: F.col(f"with_{column}") for column in RAW_SETS.names} | {WEIGHT: with_weight}
+        counts = {"total_rows": F.col("set_count"), **present}
+        sums = (F.sum(F.when(kept, count)).alias(column) for column, count in counts.items())
+        return F.struct(F.lit(name).alias("stage"), *sums)
+
+    everything, once_filled = F.lit(True), F.when(_survives(), F.col("set_count"))
+    stages = F.array(
+        stage("raw", everything, F.col("known_weights")),
+        stage("filled", everything, once_filled),
+        stage("dropped", _survives(), once_filled),
+    )
+    return missing_per_column(totals.agg(stages.alias("stages")).select(F.inline("stages")), "stage")
+
+
+def avg_reps_of_top_exercises(totals: DataFrame, count: int = 10) -> DataFrame:
+    """The exercises with the most sets after filling and dropping, and their mean reps."""
+    mean_reps = F.try_divide(F.sum("total_reps"), F.sum("with_set_reps"))
     exercises = (
-        groups.where(F.col("has_weight") & F.col("title").isNotNull())
-        .groupBy(F.col("title").alias("exercise_title"))
-        .agg(F.sum("sets").alias("set_count"), F.try_divide(F.sum("reps"), F.sum("counted")).alias("avg_reps"))
+        titled(totals)
+        .where(_survives())
+        .groupBy("exercise_title")
+        .agg(F.sum("set_count").alias("set_count"), mean_reps.alias("avg_reps"))
     )
     return top_rows(exercises, [F.desc("set_count"), "exercise_title"], count)
 
 
-def type_counts(raw: DataFrame) -> DataFrame:
+def type_counts(totals: DataFrame) -> DataFrame:
     """The sets of each workout type that occurs, after filling and dropping."""
-    typed = raw.withColumn("workout_type", workout_type(F.col("workout_title")))
     return (
-        fill_groups(typed, *(F.count_if(F.col("workout_type") == name).alias(name) for name in WORKOUT_TYPES))
-        .where("has_weight")
+        totals.where(_survives())
         .agg(*(F.sum(name).alias(name) for name in WORKOUT_TYPES))
         .unpivot([], list(WORKOUT_TYPES), "workout_type", "set_count")
         .where(F.col("set_count") > 0)
     )
 
 
-def avg_volume_by_title(raw: DataFrame) -> DataFrame:
-    """All workout titles ranked by the mean unrounded volume of their sets, after filling and dropping."""
+def avg_volume_by_title(imputed: DataFrame) -> DataFrame:
+    """All workout titles ranked by the mean unrounded volume of their sets."""
     weight = F.when(F.col("was_imputed"), F.col(WEIGHT) * 100.0).otherwise(hundredths(F.col(WEIGHT)))
     mean = F.try_divide(F.sum(weight * F.col("set_reps")), F.count("set_reps") * 100.0)
     titles = (
-        impute_weights(raw)
-        .where(F.col("workout_title").isNotNull())
+        imputed.where(F.col("workout_title").isNotNull())
         .groupBy("workout_title")
         .agg(F.count("*").alias("set_count"), mean.alias("avg_volume"))
     )
     return _ranked(titles, "avg_volume", "workout_title")
 
 
-def daily_duration(raw: DataFrame) -> DataFrame:
-    """Sets and their mean unrounded duration per UTC date, after filling and dropping.
+def daily_duration(imputed: DataFrame) -> DataFrame:
+    """Sets and their mean unrounded duration per UTC date.
 
     Sets are counted per pair of time texts first, so a workout's times are parsed once instead of once per set.
     """
     start, end, sets, minutes = map(F.col, ("start_time", "end_time", "count", "minutes"))
     return (
-        impute_weights(raw)
-        .groupBy(start, end)
+        imputed.groupBy(start, end)
         .count()
         .select(sets, F.inline(F.array(F.struct(parse_utc(start), parse_utc(end)))).alias("start_time", "end_time"))
         .where(start.isNotNull())

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.functions.numbers import nan_to_null
-from liftledger.operators.cleaning import WEIGHT, fill_groups, null_missing_weights
+from liftledger.operators.cleaning import null_missing_weights
 from liftledger.operators.quantiles import QUARTILES_AND_MEDIAN, mean_and_stddev, value_counts, with_quantiles
 from liftledger.plans.ordering import nulls_last, top_rows
 
@@ -54,47 +54,25 @@ def describe(frame: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> Data
     )
 
 
-def _missing_counts(frame: DataFrame) -> list[Column]:
-    """Aggregates: ``total_rows``, and under each column's name the rows in which it is null or NaN."""
-    values = {name: nan_to_null(F.col(name)) if kind in ("double", "float") else name for name, kind in frame.dtypes}
-    return [F.count("*").alias("total_rows"), *(F.count_if(F.isnull(it)).alias(name) for name, it in values.items())]
-
-
-def _one_row_per_column(counts: DataFrame, columns: Sequence[str], *labels: str) -> DataFrame:
+def missing_per_column(present: DataFrame, *labels: str) -> DataFrame:
+    """One row per column, from rows that have ``total_rows`` and under each column's name the number of its values."""
+    missing = F.col("total_rows") - F.col("present")
     return (
-        counts.unpivot([*labels, "total_rows"], list(columns), "column_name", "missing_rows")
+        present.unpivot([*labels, "total_rows"], None, "column_name", "present")
         .fillna(0)
-        .select(*labels, "column_name", "total_rows", "missing_rows")
+        .select(*labels, "column_name", "total_rows", missing.alias("missing_rows"))
         .withColumn("missing_percent", F.try_divide(F.col("missing_rows") * 100, "total_rows"))
     )
 
 
 def missing_profile(frame: DataFrame) -> DataFrame:
-    """The number and percentage of missing values in every column. Empty text is not missing."""
-    return _one_row_per_column(frame.agg(*_missing_counts(frame)), frame.columns)
+    """The number and percentage of null or NaN values in every column. Empty text is not missing."""
+    values = {name: nan_to_null(F.col(name)) if kind in ("double", "float") else name for name, kind in frame.dtypes}
+    counts = (F.count(value).alias(name) for name, value in values.items())
+    return missing_per_column(frame.agg(F.count("*").alias("total_rows"), *counts))
 
 
 def worst_columns(frame: DataFrame) -> DataFrame:
     """The columns that have missing values, most first."""
     incomplete = missing_profile(frame).where(F.col("missing_rows") > 0).drop("total_rows")
     return top_rows(incomplete, [F.desc("missing_rows"), "column_name"], len(frame.columns))
-
-
-def missing_by_stage(raw: DataFrame) -> DataFrame:
-    """The missing-value profile of an extract at the stages raw, filled and dropped, from one scan.
-
-    Filling changes only the weight's count and dropping removes whole groups, so counts per group give all three.
-    """
-    has_weight = F.col("has_weight")
-
-    def stage(name: str, filled: bool, kept: Column) -> Column:
-        counts = {column: F.col(column) for column in ("total_rows", *raw.columns)}
-        if filled:
-            counts[WEIGHT] = F.when(~has_weight, counts[WEIGHT])
-        totals = (F.sum(F.when(kept, count)).alias(column) for column, count in counts.items())
-        return F.struct(F.lit(name).alias("stage"), *totals)
-
-    always = F.lit(True)
-    stages = F.array(stage("raw", False, always), stage("filled", True, always), stage("dropped", True, has_weight))
-    per_stage = fill_groups(raw, *_missing_counts(raw)).agg(stages.alias("stages")).select(F.inline("stages"))
-    return _one_row_per_column(per_stage, raw.columns, "stage")

@@ -79,8 +79,8 @@ class Extraction:
         return listed_workouts(pages.where(was_read).select(*good_pages.columns))
 
     def sets(self) -> DataFrame:
-        """The raw sets of those workouts, behind ``pull_id``, ``pulled_at`` and ``page``."""
-        return flatten_workouts(self.workouts(), carry=["pull_id", "pulled_at", "page", "athlete_id"])
+        """The raw sets of those workouts, behind their ``pull_id`` and ``page``."""
+        return flatten_workouts(self.workouts(), carry=[*PAGE_KEY, "athlete_id"])
 
 
 def extract(counts: DataFrame, pages: DataFrame, schema: T.StructType = PAGE_BODY) -> Extraction:

@@ -4,9 +4,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftledger.plans.concurrency import together
 from liftledger.sources.folders import Folder, NewFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -28,12 +30,17 @@ def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     return NewFolder(Folder(spark, _scope.get() or f"{_shared_folder(spark)}/liftledger"), label)
 
 
-def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and return its stored result, cutting its lineage.
 
     Unlike an RDD checkpoint, Parquet lets each later reader prune columns, and tells the optimizer the true size.
     """
-    return scratch_folder(frame.sparkSession, "step").write(frame, *partition_by)
+    return scratch_folder(frame.sparkSession, "step").write(frame)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
 @contextmanager

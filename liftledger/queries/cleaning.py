@@ -142,7 +142,7 @@ WHERE start_time IS NOT NULL AND end_time IS NOT NULL
 def docs_to_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """From nested workout documents, through cleaning and the table's key, to each athlete's volume per day."""
     newest = materialize(documents.newest_copies(read_dataset(spark, folder, "workout_docs")))
-    return panels.daily_activity(batches.winning_rows(cleaning.clean_sets(documents.flatten_workouts(newest))))
+    return panels.daily_activity(batches.winning_rows(cleaning.clean_documents(newest)))
 
 
 DOCS_TO_DAILY_VOLUME_SQL = f"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftledger.jobs.explore import explore
 from liftledger.operators import exploration, profiling
+from liftledger.operators.cleaning import impute_weights
 from liftledger.plans.scratch import scratch_folder
 from liftledger.queries import sql_fragments as sql
 from liftledger.schemas import RAW_SETS
@@ -119,7 +120,7 @@ FROM {_RAW} WHERE exercise_title IS NOT NULL GROUP BY exercise_title
 
 def avg_reps_top_exercises(spark: SparkSession, folder: str) -> DataFrame:
     """The extract's ten most frequent exercises, with their mean reps."""
-    return exploration.avg_reps_of_top_exercises(read_dataset(spark, folder, "raw_sets"))
+    return exploration.avg_reps_of_top_exercises(exploration.exercise_totals(read_dataset(spark, folder, "raw_sets")))
 
 
 AVG_REPS_TOP_EXERCISES_SQL = f"""
@@ -131,7 +132,7 @@ FROM {sql.IMPUTED} WHERE exercise_title IS NOT NULL GROUP BY exercise_title QUAL
 
 def avg_volume_by_title(spark: SparkSession, folder: str) -> DataFrame:
     """All free-text workout titles ranked by their mean set volume."""
-    return exploration.avg_volume_by_title(read_dataset(spark, folder, "raw_sets"))
+    return exploration.avg_volume_by_title(impute_weights(read_dataset(spark, folder, "raw_sets")))
 
 
 AVG_VOLUME_BY_TITLE_SQL = f"""
@@ -143,7 +144,7 @@ FROM (SELECT workout_title, count(*) AS set_count, avg(set_weight_lbs * set_reps
 
 def type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The extract's sets per workout type."""
-    return exploration.type_counts(read_dataset(spark, folder, "raw_sets"))
+    return exploration.type_counts(exploration.exercise_totals(read_dataset(spark, folder, "raw_sets")))
 
 
 TYPE_COUNTS_SQL = f"SELECT {sql.WORKOUT_TYPE} AS workout_type, count(*) AS set_count FROM {sql.IMPUTED} GROUP BY ALL"
@@ -151,7 +152,7 @@ TYPE_COUNTS_SQL = f"SELECT {sql.WORKOUT_TYPE} AS workout_type, count(*) AS set_c
 
 def extract_daily_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Mean workout duration per day over the whole extract, straight from its time text."""
-    return exploration.daily_duration(read_dataset(spark, folder, "raw_sets"))
+    return exploration.daily_duration(impute_weights(read_dataset(spark, folder, "raw_sets")))
 
 
 EXTRACT_DAILY_DURATION_SQL = f"""

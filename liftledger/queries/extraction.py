@@ -13,8 +13,7 @@ from liftledger.sources.page_files import land_page_files
 
 def extract_sets(spark: SparkSession, folder: str) -> DataFrame:
     """One row per set of every pull, up to its first bad page. Failed counts and early stops are reported."""
-    extraction = ingest.extract_pulls(*read_responses(spark, folder), scratch_folder(spark, "extract").path)
-    return extraction.sets().drop("pulled_at")
+    return ingest.extract_pulls(*read_responses(spark, folder), scratch_folder(spark, "extract").path).sets()
 
 
 EXTRACT_SETS_SQL = f"WITH {sql.PULLS} FROM {sql.flattened('listings', 'pull_id, page, athlete_id')}"

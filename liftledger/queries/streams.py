@@ -1,6 +1,7 @@
 """Queries that replay a dataset through a streaming job, with a stop and a restart, and return the job's table."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from liftledger.streaming.metrics import DailyVolume, LatestWorkout, WeeklyWorko
 from liftledger.streaming.pulls import PullProgress
 from liftledger.streaming.replay import Replay, replay_through
 
+# Sets land a few workouts at a time, with the first and last of them cut in two.
+_SETS_IN_A_ROW = 100
+
 
 def _replayed(kind: type[LiveTable], spark: SparkSession, folder: str, *datasets: str) -> DataFrame:
     table = kind(spark, scratch_folder(spark, "live").path)
@@ -29,6 +33,13 @@ def _replayed(kind: type[LiveTable], spark: SparkSession, folder: str, *datasets
     return table.read()
 
 
+def _replayed_sets(kind: type[LiveTable], spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    table = kind(spark, scratch_folder(spark, "live").path)
+    sets = read_dataset(spark, folder, "stored_sets").select("athlete_id", "start_time", *columns)
+    replay_through(table.start, sets, run_length=_SETS_IN_A_ROW)
+    return table.read()
+
+
 def stream_land_workouts(spark: SparkSession, folder: str) -> DataFrame:
     """The history of the newest copy of each workout, landed from a stream of documents."""
     history = _replayed(WorkoutHistory, spark, folder, "workout_docs")
@@ -62,8 +73,8 @@ QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY load_run) = 1
 
 def stream_insert_new_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The stored sets after a stream of the staged rows has been inserted, each key once."""
-    location = copy_of_stored_sets(spark, folder).home.path
-    replay_through(lambda sets: start_inserting(sets, location), read_dataset(spark, folder, "staged_sets"))
+    location, staged = copy_of_stored_sets(spark, folder).home.path, read_dataset(spark, folder, "staged_sets")
+    replay_through(partial(start_inserting, location=location), staged, run_length=_SETS_IN_A_ROW)
     table = Table.open(spark, location).read(batch_id=T.LongType())
     was_added = F.col("batch_id").isNotNull().alias("was_added")
     return table.select(*SET_KEY, was_added, "exercise_index", "set_weight_lbs", "set_reps")
@@ -86,7 +97,7 @@ GROUP BY c.pull_id, athlete_id, expected_pages, pulled_at
 
 def stream_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Each athlete's daily volume and mean duration, kept current from a stream of sets."""
-    return _replayed(DailyVolume, spark, folder, "stored_sets")
+    return _replayed_sets(DailyVolume, spark, folder, "volume", "workout_duration")
 
 
 STREAM_DAILY_VOLUME_SQL = f"""
@@ -98,7 +109,7 @@ FROM stored_sets WHERE start_time IS NOT NULL GROUP BY ALL
 
 def stream_weekly_workouts(spark: SparkSession, folder: str) -> DataFrame:
     """Each athlete's exact weekly workout count, kept current while the sets of a workout arrive apart."""
-    return _replayed(WeeklyWorkouts, spark, folder, "stored_sets")
+    return _replayed_sets(WeeklyWorkouts, spark, folder, "workout_id")
 
 
 STREAM_WEEKLY_WORKOUTS_SQL = WEEKLY_WORKOUTS_SQL
@@ -106,7 +117,7 @@ STREAM_WEEKLY_WORKOUTS_SQL = WEEKLY_WORKOUTS_SQL
 
 def stream_latest_workout(spark: SparkSession, folder: str) -> DataFrame:
     """Each athlete's most recent workout, kept current while sets arrive out of order."""
-    return _replayed(LatestWorkout, spark, folder, "stored_sets")
+    return _replayed_sets(LatestWorkout, spark, folder, "workout_id", "volume")
 
 
 STREAM_LATEST_WORKOUT_SQL = f"""

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from liftledger.sources.table import Table
-from liftledger.streaming.running import start_batches
+from liftledger.streaming.running import CATCH_UP, StreamOptions, start_batches
 
 MAX_PARTS = 64
 
@@ -44,9 +44,9 @@ class LiveTable(ABC):
         """The newest version of the underlying table, created if it is absent."""
         return Table.create(self.spark, self.location, self.SCHEMA, self.KEY)
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume feeding the table: until it has caught up, or at an interval."""
-        return start_batches(self.changes(*streams), self.location, self.absorb, self.OUTPUT_MODE, every)
+    def start(self, *streams: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+        """Start feeding the table, or resume where its stream stopped."""
+        return start_batches(self.changes(*streams), self.location, self.absorb, options, self.OUTPUT_MODE)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Commit one batch of changes, unless that has already happened."""

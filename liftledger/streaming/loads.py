@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from liftledger.jobs.loads import LoadResult, insert_new_sets, sets_table
-from liftledger.operators.cleaning import clean_sets
-from liftledger.operators.documents import flatten_workouts
+from liftledger.operators.cleaning import clean_documents
 from liftledger.plans.scratch import materialize, scratch_scope
 from liftledger.schemas import CLEAN_SETS, conform
 from liftledger.streaming.documents import WorkoutHistory
-from liftledger.streaming.running import start_batches
+from liftledger.streaming.running import CATCH_UP, StreamOptions, start_batches
 
 
-def start_inserting(sets: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def start_inserting(sets: DataFrame, location: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Insert a stream of clean sets, each key once, with the ``batch_id`` recorded beside every added row.
 
     The table itself remembers the keys, so the stream has no state and a repeated batch adds nothing.
@@ -26,7 +25,7 @@ def start_inserting(sets: DataFrame, location: str, every: str | None = None) ->
             numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
             insert_new_sets(sets_table(spark, location), numbered, few_workouts=True)
 
-    return start_batches(conform(sets, CLEAN_SETS), location, insert, every=every)
+    return start_batches(conform(sets, CLEAN_SETS), location, insert, options)
 
 
 def refresh(documents: DataFrame, history_location: str, table_location: str) -> LoadResult:
@@ -43,5 +42,5 @@ def refresh(documents: DataFrame, history_location: str, table_location: str) ->
         return LoadResult(table).log()
     run = table.notes.get("load_run", 0) + 1
     with scratch_scope(spark):
-        cleaned = clean_sets(flatten_workouts(materialize(history.read()))).withColumn("load_run", F.lit(run))
+        cleaned = clean_documents(materialize(history.read())).withColumn("load_run", F.lit(run))
         return insert_new_sets(table, cleaned, notes={"history_version": version, "load_run": run})

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from liftledger.plans.joins import shuffle_partitions
 from liftledger.plans.scratch import scratch_folder
-from liftledger.streaming.running import read_landed
+from liftledger.streaming.running import StreamOptions, read_landed
 
 
 class Replay:
@@ -17,30 +18,33 @@ class Replay:
         folder = scratch_folder(frame.sparkSession, "replay")
         self._schema = frame.schema
         self._waiting, self._inbox = folder / "waiting", (folder / "inbox").create()
-        self._files_per_delivery = 1
         self._waiting.write(frame.withColumn("delivery", delivery), "delivery")
+        self.files_per_delivery = max((len((self._waiting / it).names()) for it in self._waiting.names()), default=1)
 
     def deliver(self, number: int) -> None:
         """Land the rows of one delivery, if it has any."""
-        files = self._waiting / f"delivery={number}"
-        if count := len(files.names()):
-            self._files_per_delivery = max(self._files_per_delivery, count)
-            files.move_to(self._inbox / str(number))
+        if self._waiting.has(name := f"delivery={number}"):
+            (self._waiting / name).move_to(self._inbox / str(number))
 
     def stream(self) -> DataFrame:
         """The inbox as a stream whose batches are about the size of a delivery."""
-        return read_landed(self._inbox.spark, self._inbox.path, self._schema, files_per_batch=self._files_per_delivery)
+        return read_landed(self._inbox.spark, self._inbox.path, self._schema, files_per_batch=self.files_per_delivery)
 
 
-def replay_through(start: Callable[..., StreamingQuery], *frames: DataFrame, batches: int = 3) -> None:
+def replay_through(
+    start: Callable[..., StreamingQuery], *frames: DataFrame, batches: int = 3, run_length: int = 1
+) -> None:
     """Run a streaming job over all rows of the frames, each becoming one stream of so many batches.
 
-    Neighbouring rows go to different batches, so workouts arrive in pieces and out of order. The job stops before the
-    last batch and resumes from its checkpoint.
+    The batches take turns at receiving ``run_length`` neighbouring rows, so workouts arrive in pieces and out of
+    order. The job stops before the last batch and resumes from its checkpoint. Its state is sized to the input.
     """
-    replays = [Replay(frame, F.monotonically_increasing_id() % batches) for frame in frames]
+    delivery = F.call_function("div", F.monotonically_increasing_id(), F.lit(run_length)) % batches
+    replays = [Replay(frame, delivery) for frame in frames]
+    files_per_batch = sum(replay.files_per_delivery for replay in replays)
+    options = StreamOptions(partitions=min(2 * files_per_batch, shuffle_partitions(frames[0].sparkSession)))
     for deliveries in (range(batches - 1), [batches - 1]):
         for replay in replays:
             for number in deliveries:
                 replay.deliver(number)
-        start(*(replay.stream() for replay in replays)).awaitTermination()
+        start(*(replay.stream() for replay in replays), options=options).awaitTermination()

@@ -1,11 +1,31 @@
 """Reading landed files as a stream, and starting a job on it."""
 
+import threading
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
+
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a stream runs.
+
+    ``every`` is an interval such as ``5 minutes``; without one the stream stops once it has caught up. ``partitions``
+    sizes its shuffles and state, in place of the session's setting. Spark fixes that number at the very first start.
+    """
+
+    every: str | None = None
+    partitions: int | None = None
+
+
+CATCH_UP = StreamOptions()
+
 
 def read_landed(
     spark: SparkSession,
@@ -25,19 +45,26 @@ def start_batches(
     stream: DataFrame,
     location: str,
     on_batch: Callable[[DataFrame, int], None],
+    options: StreamOptions,
     output_mode: str = "append",
-    every: str | None = None,
 ) -> StreamingQuery:
-    """Feed a stream to the table at ``location``: until it has caught up, or at an interval such as ``5 minutes``.
+    """Feed a stream to the table at ``location``.
 
     The checkpoint lives inside the table, so that neither can be moved or removed without the other. After a stop
     Spark repeats the unfinished batch, which ``on_batch`` must therefore tolerate.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{location}/_stream")
-        .trigger(**trigger)
-        .start()
+        .trigger(**({"processingTime": options.every} if options.every else {"availableNow": True}))
     )
+    # A stream copies the session's settings as it starts, so the caller's own are restored right away.
+    settings = stream.sparkSession.conf
+    with _starting:
+        usual = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, options.partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_PARTITIONS, usual)

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from liftledger.cli import COMMANDS, main
-from liftledger.jobs.explore import SUMMARIES
+from liftledger.queries import exploration
 from liftledger.queries.loading import DAILY_LOAD_SQL
 from liftledger.sources.reports import read_report
 from liftledger.sources.table import Table
@@ -37,5 +37,16 @@ def test_load_back_up_and_restore(spark, small_folder, tmp_path, capsys):
 
 def test_explore_publishes_every_summary(spark, small_folder, location):
     main(["explore", f"{small_folder}/raw_sets.parquet", location], spark)
-    assert not any(read_report(spark, location, name).isEmpty() for name in SUMMARIES)
+    statements = {
+        "preview": exploration.PREVIEW_ROWS_SQL,
+        "numeric_summary": exploration.DESCRIBE_NUMERIC_SQL,
+        "missing_values": exploration.EXPLORE_EXTRACT_SQL,
+        "mean_weights": exploration.MEAN_WEIGHT_RANKING_SQL,
+        "daily_duration": exploration.EXTRACT_DAILY_DURATION_SQL,
+        "top_exercises": exploration.AVG_REPS_TOP_EXERCISES_SQL,
+        "volume_by_title": exploration.AVG_VOLUME_BY_TITLE_SQL,
+        "type_counts": exploration.TYPE_COUNTS_SQL,
+    }
+    for name, statement in statements.items():
+        assert_same_rows(read_report(spark, location, name), run_duckdb(statement, small_folder))
     assert (10, "set_weight_lbs", "double") in rows(read_report(spark, location, "column_types"))

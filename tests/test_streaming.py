@@ -51,12 +51,12 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(
         crashes.append(commits_first and append(table, draft, **notes))
         raise OSError("power cut")
 
-    def start_until_it_survives(*inputs):
+    def start_until_it_survives(*inputs, options):
         try:
-            live.start(*inputs).awaitTermination()
+            live.start(*inputs, options=options).awaitTermination()
         except StreamingQueryException as error:
             assert "power cut" in str(error)
-        return live.start(*inputs)
+        return live.start(*inputs, options=options)
 
     monkeypatch.setattr(Table, "append", crash_in_second_batch)
     live = kind(spark, location, max_parts=2)
