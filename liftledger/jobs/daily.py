@@ -18,7 +18,7 @@ from liftledger.operators.cleaning import clean_documents
 from liftledger.operators.pulls import PULL_ORDER, extract
 from liftledger.plans.joins import prefilter
 from liftledger.plans.ordering import running_total
-from liftledger.plans.scratch import materialize_all
+from liftledger.plans.scratch import materialize_all, scratch_scope
 from liftledger.schemas import API_COUNTS, API_PAGES, ATHLETE_KEY, conform
 from liftledger.sources.table import Table
 
@@ -33,6 +33,14 @@ def pulls_of(pulls: DataFrame, day: dt.date) -> DataFrame:
     return pulls.where((began >= midnight(day)) & (began < midnight(day + dt.timedelta(days=1))))
 
 
+def _prepare(counts: DataFrame, pages: DataFrame, table: Table) -> list[DataFrame]:
+    """The rows that the pulls add to the table, the rows that lack a key, and the pulls that failed."""
+    extraction = extract(counts, pages)
+    cleaned = clean_documents(extraction.workouts(), keys=("pull_id", "exercise_title"), carry=PULL_ORDER)
+    additions = new_rows(cleaned, table.read(), earliest=PULL_ORDER)
+    return materialize_all(additions, cleaned.where(~has_key()), extraction.failures())
+
+
 def load_pulls(counts: DataFrame, pages: DataFrame, location: str) -> dict[dt.date, LoadResult]:
     """Load the given pulls in order, with one commit per day, creating the table if it is absent.
 
@@ -43,17 +51,14 @@ def load_pulls(counts: DataFrame, pages: DataFrame, location: str) -> dict[dt.da
     spark = counts.sparkSession
     counts, pages = conform(counts, API_COUNTS), conform(pages, API_PAGES)
     table = sets_table(spark, location)
-    extraction = extract(counts, pages)
-    cleaned = clean_documents(extraction.workouts(), keys=("pull_id", "exercise_title"), carry=PULL_ORDER)
-    additions, rejected, failures = materialize_all(
-        new_rows(cleaned, table.read(), earliest=PULL_ORDER), cleaned.where(~has_key()), extraction.failures()
-    )
     results = {}
-    for (day,) in sorted(counts.select(date_of(F.col("pulled_at"))).distinct().collect()):
-        logger.info("Loading the pulls of %s", day)
-        reports = {FAILED_PULLS: pulls_of(failures, day)}
-        results[day] = commit_additions(table, pulls_of(additions, day), pulls_of(rejected, day), **reports)
-        table = results[day].table
+    with scratch_scope(spark):
+        additions, rejected, failures = _prepare(counts, pages, table)
+        for (day,) in sorted(counts.select(date_of(F.col("pulled_at"))).distinct().collect()):
+            reports = {FAILED_PULLS: pulls_of(failures, day)}
+            results[day] = commit_additions(table, pulls_of(additions, day), pulls_of(rejected, day), **reports)
+            table = results[day].table
+            logger.info("Loaded %s, on which %d pulls failed", day, table.last_load["counts"][FAILED_PULLS])
     return results
 
 

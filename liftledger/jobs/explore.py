@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame
 
 from liftledger.operators import exploration, profiling
 from liftledger.operators.cleaning import impute_weights
-from liftledger.plans.scratch import materialize
+from liftledger.plans.scratch import materialize, scratch_scope
 from liftledger.schemas import RAW_SETS, conform
-from liftledger.sources.reports import publish_reports
+from liftledger.sources.reports import Builder, publish_reports
 
 
-def explore(raw: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Publish every summary at ``output`` and return them by name.
+def _summaries(raw: DataFrame) -> dict[str, Builder]:
+    """One aggregation by athlete and exercise serves all summaries that depend on filling.
 
-    One aggregation by athlete and exercise serves all summaries that depend on filling. Whatever else a summary needs
-    it reads straight from the extract's few relevant columns, which costs less than caching the extract.
+    Whatever else a summary needs it reads straight from the extract's few relevant columns, which costs less than
+    caching the extract.
     """
-    raw = conform(raw, RAW_SETS)
     totals = materialize(exploration.exercise_totals(raw))
     imputed = impute_weights(raw, means=totals)
-    summaries = {
+    return {
         "preview": lambda: profiling.preview(raw),
         "column_types": lambda: profiling.column_types(raw),
         "numeric_summary": lambda: profiling.describe(raw),
@@ -29,4 +28,9 @@ def explore(raw: DataFrame, output: str) -> dict[str, DataFrame]:
         "volume_by_title": lambda: exploration.avg_volume_by_title(imputed),
         "type_counts": lambda: exploration.type_counts(totals),
     }
-    return publish_reports(raw.sparkSession, output, summaries)
+
+
+def explore(raw: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Publish every summary at ``output`` and return them by name."""
+    with scratch_scope(raw.sparkSession):
+        return publish_reports(raw.sparkSession, output, _summaries(conform(raw, RAW_SETS)))

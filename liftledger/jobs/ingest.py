@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 
 
 def _report_problems(run: ReportRun, name: str, problems: DataFrame) -> None:
-    if found := run.write(name, lambda: problems).count():
+    if found := run.write(name, problems).count():
         logger.warning("%d rows were written to the report %s", found, name)
 
 
@@ -31,7 +31,9 @@ def extract_pulls(counts: DataFrame, pages: DataFrame, output: str) -> Extractio
     return extraction
 
 
-def pull_accounts(accounts: DataFrame, transport: Transport, pulled_at: dt.datetime, output: str, **limits) -> Extraction:
+def pull_accounts(
+    accounts: DataFrame, transport: Transport, pulled_at: dt.datetime, output: str, **limits
+) -> Extraction:
     """Fetch and decode every account's history. ``limits`` are those of ``fetch_histories``."""
     return extract_pulls(*fetch_histories(accounts, transport, pulled_at, **limits), output)
 
@@ -48,7 +50,7 @@ def decode_page_files(spark: SparkSession, folder: str, output: str) -> DataFram
         .withColumn("body", F.when(unreadable, F.col("body")))
     )
     run = ReportRun(spark, output)
-    pages = run.write("pages", lambda: decoded)
+    pages = run.write("pages", decoded)
     _report_problems(run, "unreadable_pages", pages.where(unreadable).select(*PAGE_KEY, "body"))
     run.publish()
     return listed_workouts(pages.drop("body"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from liftledger.models.weight_imputation import held_out_errors, predict_weights
 from liftledger.models.workout_type import accuracy, predict_types
+from liftledger.plans.scratch import scratch_scope
 from liftledger.schemas import CLEAN_SETS, RAW_SETS, conform
 from liftledger.sources.reports import ReportRun
 
@@ -17,17 +18,19 @@ logger = logging.getLogger(__name__)
 
 def _publish(predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame], output: str) -> dict[str, DataFrame]:
     run = ReportRun(predictions.sparkSession, output)
-    written = run.write("predictions", lambda: predictions)
-    logger.info("Held-out score: %s", run.write("score", lambda: evaluate(written)).first().asDict())
+    written = run.write("predictions", predictions)
+    logger.info("Held-out score: %s", run.write("score", evaluate(written)).first().asDict())
     return run.publish()
 
 
 def label_workouts(sets: DataFrame, output: str, train_before: dt.date) -> dict[str, DataFrame]:
     """Publish ``predictions`` of the type of every workout not trained on, and their accuracy as ``score``."""
-    return _publish(predict_types(conform(sets, CLEAN_SETS), train_before), accuracy, output)
+    with scratch_scope(sets.sparkSession):
+        return _publish(predict_types(conform(sets, CLEAN_SETS), train_before), accuracy, output)
 
 
 def estimate_weights(raw: DataFrame, output: str, held_out_set_index: int) -> dict[str, DataFrame]:
     """Publish ``predictions`` of missing and held-out weights, and the model's and the mean's error as ``score``."""
-    predictions = predict_weights(conform(raw, RAW_SETS), held_out=F.col("set_index") == held_out_set_index)
-    return _publish(predictions, held_out_errors, output)
+    with scratch_scope(raw.sparkSession):
+        predictions = predict_weights(conform(raw, RAW_SETS), held_out=F.col("set_index") == held_out_set_index)
+        return _publish(predictions, held_out_errors, output)

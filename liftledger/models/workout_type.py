@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.functions.labels import OTHER_TYPE, TYPE_RULES
@@ -69,9 +69,11 @@ class TypeModel:
             for name, workouts in self.workouts.items()
         )
         best = F.array_max(F.array(*self.workouts))
+        weighed = lookup_join(
+            exercises, self.evidence, ["exercise_title"], size="mentions", spread=["workout_id"], how="left"
+        )
         return (
-            lookup_join(exercises, self.evidence, ["exercise_title"], size="mentions", spread=["workout_id"], how="left")
-            .groupBy(*described)
+            weighed.groupBy(*described)
             .agg(*log_odds)
             .select(
                 *described,
@@ -85,7 +87,7 @@ def predict_types(sets: DataFrame, train_before: dt.date) -> DataFrame:
     """Train on the labelled workouts that start before a date, and predict all the others."""
     exercises = materialize(workout_exercises(sets))
     labelled_early = (F.col("start") < midnight(train_before)) & (F.col("stored_type") != OTHER_TYPE)
-    for_training: Column = F.coalesce(labelled_early, F.lit(False))
+    for_training = F.coalesce(labelled_early, F.lit(False))
     return TypeModel.train(exercises.where(for_training)).predict(exercises.where(~for_training))
 
 

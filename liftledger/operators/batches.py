@@ -11,39 +11,57 @@ from liftledger.plans.joins import lookup_join
 from liftledger.plans.ordering import first_per_key, nulls_last
 from liftledger.schemas import ATHLETE_KEY, CLEAN_SETS, SET_KEY
 
-VALUE_COLUMNS = tuple(name for name in CLEAN_SETS.names if name not in SET_KEY)
-# Volume and duration follow from the other columns, and scores drift with the history, so neither marks an edit.
-EDITABLE_COLUMNS = tuple(name for name in VALUE_COLUMNS if name not in ("volume", "workout_duration", "weight_score"))
+# Volume and duration follow from these, and scores drift with the history, so a change in those is no edit.
+EDITABLE_COLUMNS = (
+    "start_time",
+    "end_time",
+    "exercise_index",
+    "exercise_notes",
+    "set_weight_lbs",
+    "set_reps",
+    "workout_type",
+)
+
+
+def _sort_key(key: Sequence[str]) -> list[str]:
+    """The key with its most varied column first, since sorts compare that column's prefix before anything else.
+
+    Using this one order everywhere also lets a join reuse the shuffle and the sort that picked the winners.
+    """
+    return sorted(key, key=lambda name: name != "workout_id")
+
 
-# The key with its most varied column first. Sorts compare that column's prefix before anything else, and using one
-# order everywhere lets a join reuse the shuffle and the sort that picked the winners.
-_SORT_KEY = ["workout_id", "athlete_id", "exercise_title", "set_index"]
-_PRECEDENCE = ("exercise_index", *(name for name in VALUE_COLUMNS if name != "exercise_index"))
+def _values(key: Sequence[str]) -> list[str]:
+    return [name for name in CLEAN_SETS.names if name not in key]
 
 
-def has_key() -> Column:
+def has_key(key: Sequence[str] = SET_KEY) -> Column:
     """Whether a row can be stored: no column of its key is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in SET_KEY))
+    return reduce(and_, map(F.isnotnull, key))
 
 
-def winning_rows(batch: DataFrame, earliest: Sequence[str] = ()) -> DataFrame:
+def winning_rows(batch: DataFrame, key: Sequence[str] = SET_KEY, earliest: Sequence[str] = ()) -> DataFrame:
     """One row per complete key.
 
     The ``earliest`` columns decide first, then the exercise's place in the workout, then all other values, so that
     the winner does not depend on the order of the rows.
     """
-    return first_per_key(batch.where(has_key()), _SORT_KEY, nulls_last(*earliest, *_PRECEDENCE))
+    precedence = dict.fromkeys([*earliest, "exercise_index", *_values(key)])
+    return first_per_key(batch.where(has_key(key)), _sort_key(key), nulls_last(*precedence))
 
 
-def new_rows(batch: DataFrame, stored: DataFrame, earliest: Sequence[str] = ()) -> DataFrame:
-    """The winning rows whose key is not stored. Only the key columns of the stored table are read."""
-    return winning_rows(batch, earliest).join(stored, _SORT_KEY, "left_anti").select(*batch.columns)
+def new_rows(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str] = SET_KEY, earliest: Sequence[str] = ()
+) -> DataFrame:
+    """The winning rows whose key is not stored. Only the table's key columns are read, and never broadcast."""
+    winners = winning_rows(batch, key, earliest)
+    return winners.join(stored.hint("merge"), _sort_key(key), "left_anti").select(*batch.columns)
 
 
-def _side_by_side(batch: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _side_by_side(batch: DataFrame, stored: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Every key of either side, with the given columns in the structs ``incoming`` and ``stored``."""
-    incoming = winning_rows(batch).select(*_SORT_KEY, F.struct(*columns).alias("incoming"))
-    return incoming.join(stored.select(*_SORT_KEY, F.struct(*columns).alias("stored")), _SORT_KEY, "full")
+    incoming = winning_rows(batch, key).select(*key, F.struct(*columns).alias("incoming"))
+    return incoming.join(stored.select(*key, F.struct(*columns).alias("stored")), _sort_key(key), "full")
 
 
 def _change() -> Column:
@@ -51,12 +69,12 @@ def _change() -> Column:
     return F.when(stored.isNull(), "new").when(incoming.isNull(), "gone").when(incoming != stored, "edited")
 
 
-def merged_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def merged_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str] = SET_KEY) -> DataFrame:
     """The table after an upsert of the batch, with a ``change`` of new, edited, gone (but kept) or null."""
     return (
-        _side_by_side(batch, stored, VALUE_COLUMNS)
-        .select(*SET_KEY, F.coalesce("incoming", "stored").alias("merged"), _change().alias("change"))
-        .select(*(name if name in SET_KEY else f"merged.{name}" for name in CLEAN_SETS.names), "change")
+        _side_by_side(batch, stored, key, _values(key))
+        .select(*key, F.coalesce("incoming", "stored").alias("merged"), _change().alias("change"))
+        .select(*(name if name in key else f"merged.{name}" for name in CLEAN_SETS.names), "change")
     )
 
 
@@ -66,7 +84,7 @@ def batch_differences(batch: DataFrame, stored: DataFrame) -> DataFrame:
     A stored key is only gone if its athlete is in the batch at all.
     """
     differences = (
-        _side_by_side(batch, stored, EDITABLE_COLUMNS)
+        _side_by_side(batch, stored, SET_KEY, EDITABLE_COLUMNS)
         .select(
             *SET_KEY,
             _change().alias("change"),

@@ -16,7 +16,13 @@ from liftledger.schemas import EXERCISE_KEY
 # The code that runs in tasks travels with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RESULT = {"set_count": "long", "kept_count": "long", "rounds": "int", "min_kept_lbs": "double", "max_kept_lbs": "double"}
+_RESULT = {
+    "set_count": "long",
+    "kept_count": "long",
+    "rounds": "int",
+    "min_kept_lbs": "double",
+    "max_kept_lbs": "double",
+}
 
 
 def _trim_groups(histograms: pa.Array) -> pa.Array:
@@ -35,7 +41,8 @@ def _trim_groups(histograms: pa.Array) -> pa.Array:
         results = []
         for level in levels:
             fraction, rank = np.modf(level * (kept - 1))
-            below, above = (values[np.searchsorted(reached, before + it, "right")] for it in (rank, rank + (fraction > 0)))
+            below = values[np.searchsorted(reached, before + rank, "right")]
+            above = values[np.searchsorted(reached, before + rank + (fraction > 0), "right")]
             results.append(below + (above - below) * fraction)
         return results
 

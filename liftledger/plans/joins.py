@@ -22,9 +22,11 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def _spark_would_broadcast(frame: DataFrame) -> bool:
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _broadcast_threshold(frame.sparkSession)
+def _has_small_inputs(frame: DataFrame) -> bool:
+    """Whether all the tables that a frame is computed from are, together, within Spark's own broadcast threshold."""
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    stored_bytes = sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
+    return stored_bytes <= _broadcast_threshold(frame.sparkSession)
 
 
 def _memory_budget(spark: SparkSession) -> int:
@@ -55,12 +57,12 @@ def lookup_join(
 ) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to ``rows`` with an inner or left join.
 
-    Unless the optimizer can already tell that the lookup is small, it is computed now and measured. If it fits it is
-    broadcast and the rows never move. Otherwise both sides are shuffled by ``salted_join``, which explains ``size``
-    and ``spread``.
+    A lookup that summarises only small tables is broadcast as it is. Any other is computed now and measured. If it
+    fits it is broadcast and the rows never move. Otherwise both sides are shuffled by ``salted_join``, which explains
+    ``size`` and ``spread``.
     """
-    if _spark_would_broadcast(lookup):
-        return rows.join(lookup, list(keys), how)
+    if _has_small_inputs(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     spark = rows.sparkSession
     lookup = materialize(lookup)
     lookup_bytes, budget = _decoded_bytes(lookup), _memory_budget(spark)
@@ -113,6 +115,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
     This only saves work: other rows may remain, and the caller's own joins must still remove them.
     """
+    if _has_small_inputs(rows):
+        return rows
     hashes = materialize(wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct())
     if _decoded_bytes(hashes) > _memory_budget(rows.sparkSession):
         return rows

@@ -287,7 +287,8 @@ def dashboard_run(spark: SparkSession, folder: str) -> DataFrame:
 
 # Every view beside each set in its range.
 VIEWED_SETS_SQL = f"""
-SELECT view_id, s.* FROM dashboard_views JOIN ({DATE_BOUNDS_SQL}) USING (athlete_id) JOIN stored_sets s USING (athlete_id)
+SELECT view_id, s.*
+FROM dashboard_views JOIN ({DATE_BOUNDS_SQL}) USING (athlete_id) JOIN stored_sets s USING (athlete_id)
 WHERE start_time BETWEEN coalesce(start_date, first_date) AND coalesce(end_date, last_date)
 """
 DASHBOARD_RUN_SQL = f"""

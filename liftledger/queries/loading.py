@@ -8,7 +8,7 @@ from liftledger.plans.scratch import scratch_folder
 from liftledger.queries import sql_fragments as sql
 from liftledger.sources.csv_backup import read_backup, write_backup
 from liftledger.sources.database import DatabaseTable
-from liftledger.sources.datasets import read_dataset, read_responses
+from liftledger.sources.datasets import dataset_path, read_dataset, read_responses
 from liftledger.sources.folders import unique_name
 from liftledger.sources.reports import publish_reports
 from liftledger.sources.table import Table
@@ -36,8 +36,9 @@ FROM (DESCRIBE SELECT {sql.CLEAN_COLUMNS} FROM {sql.cleaned()})
 
 
 def backfill_sets_table(spark: SparkSession, folder: str) -> DataFrame:
-    """A new table filled from the cleaned extract, with one row per key."""
-    return loads.backfill(read_dataset(spark, folder, "raw_sets"), scratch_folder(spark, "sets").path).table.read()
+    """A new table with one row per key, filled from the extract after checking its columns and cleaning it."""
+    as_written = spark.read.parquet(dataset_path(folder, "raw_sets"))
+    return loads.backfill(as_written, scratch_folder(spark, "sets").path).table.read()
 
 
 BACKFILL_SETS_TABLE_SQL = f"SELECT {sql.CLEAN_COLUMNS} FROM {sql.winners(sql.cleaned())}"
@@ -105,7 +106,8 @@ def daily_load_report(spark: SparkSession, folder: str) -> DataFrame:
 DAILY_LOAD_REPORT_SQL = f"""
 WITH {_ADDED_BY_PULLS}
 SELECT *, rows_before + rows_added AS rows_after,
-       'Added ' || CASE rows_added WHEN 0 THEN 'no rows.' WHEN 1 THEN '1 row.' ELSE rows_added || ' rows.' END AS message
+       'Added ' || CASE rows_added WHEN 0 THEN 'no rows.' WHEN 1 THEN '1 row.' ELSE rows_added || ' rows.' END
+           AS message
 FROM (SELECT pull_id, athlete_id,
              (SELECT count(*) FROM stored_sets s WHERE s.athlete_id = c.athlete_id)
              + (SELECT count(*) FROM added a WHERE a.athlete_id = c.athlete_id

@@ -15,9 +15,14 @@ DATASETS = {
 }
 
 
+def dataset_path(folder: str, name: str) -> str:
+    """Where a dataset lies."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one dataset against its declared schema."""
-    return spark.read.schema(DATASETS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(DATASETS[name]).parquet(dataset_path(folder, name))
 
 
 def read_responses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -27,5 +32,5 @@ def read_responses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
 
 def write_responses(counts: DataFrame, pages: DataFrame, folder: str) -> None:
     """Store responses in a folder that has none yet. The counts go last, so no pull is seen without its pages."""
-    pages.write.parquet(f"{folder}/api_pages.parquet")
-    counts.write.parquet(f"{folder}/api_counts.parquet")
+    pages.write.parquet(dataset_path(folder, "api_pages"))
+    counts.write.parquet(dataset_path(folder, "api_counts"))

@@ -2,8 +2,8 @@
 
 import dataclasses
 import logging
-import os
-from collections.abc import Mapping, Sequence
+import textwrap
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial
 from typing import Self
 
@@ -46,16 +46,15 @@ class Draft:
 class Table:
     """One version of a table. Changes return the next version, and fail if another writer has already made it.
 
-    ``parts`` names the load folders that hold the rows. ``notes`` keeps the progress of the jobs that feed the table,
-    committed together with their rows. ``last_load`` describes the change that made this version.
+    ``parts`` has the number of rows in each load folder that belongs to it. ``notes`` keeps the progress of the jobs
+    that feed the table, committed together with their rows. ``last_load`` describes the change that made this version.
     """
 
     home: Folder
     version: int
     schema: T.StructType
     key: Sequence[str]
-    parts: Sequence[str] = ()
-    row_count: int = 0
+    parts: Mapping[str, int] = dataclasses.field(default_factory=dict)
     notes: Mapping[str, int] = dataclasses.field(default_factory=dict)
     last_load: Mapping | None = None
 
@@ -86,8 +85,13 @@ class Table:
             raise SchemaMismatch(f"{location} holds {table.schema.simpleString()} with the key {table.key}")
         return table
 
-    def _part_paths(self) -> list[str]:
-        return [(self.home / part / _ROWS).path for part in self.parts]
+    @property
+    def row_count(self) -> int:
+        """The number of rows, as counted when each load was written."""
+        return sum(self.parts.values())
+
+    def _paths(self, parts: Iterable[str]) -> list[str]:
+        return [(self.home / part / _ROWS).path for part in parts]
 
     def read(self, **provenance: T.DataType) -> DataFrame:
         """The rows of this version.
@@ -96,8 +100,9 @@ class Table:
         at the end, and are null in the rows of other loads.
         """
         schema = T.StructType([*self.schema, *struct(**provenance)])
-        spark = self.home.spark
-        return spark.read.schema(schema).parquet(*self._part_paths()) if self.parts else empty_frame(spark, schema)
+        if not self.parts:
+            return empty_frame(self.home.spark, schema)
+        return self.home.spark.read.schema(schema).parquet(*self._paths(self.parts))
 
     def stage(self, rows: DataFrame, **reports: DataFrame) -> Draft:
         """Write rows, and reports about them, to a new folder of the table without making them visible."""
@@ -112,7 +117,7 @@ class Table:
         try:
             frames, counts = zip(*together(self.home.spark, *(partial(write, name) for name in outputs)), strict=True)
         except Exception as error:
-            reason = f"{type(error).__name__}: {str(error).strip().partition(os.linesep)[0]}"
+            reason = textwrap.shorten(f"{type(error).__name__}: {error}", width=1000)
             logger.error("The load in %s stopped and stays invisible: %s", folder.path, reason)
             folder.publish_line(_FAILURE, reason)
             raise
@@ -120,17 +125,24 @@ class Table:
 
     def append(self, draft: Draft, **notes: int) -> Self:
         """Make a draft's rows visible beside the existing ones."""
-        return self._commit_draft(draft, self.parts, self.row_count, notes)
+        return self._commit_draft(draft, replaced=(), notes=notes)
 
     def replace(self, draft: Draft, **notes: int) -> Self:
         """Make a draft's rows visible instead of the existing ones."""
-        return self._commit_draft(draft, [], 0, notes)
+        return self._commit_draft(draft, replaced=self.parts, notes=notes)
 
-    def compact(self) -> Self:
-        """Rewrite the rows of many small loads as one, keeping their provenance."""
-        if len(self.parts) < 2:
+    def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None, above: int = 1) -> Self:
+        """If there are more parts than ``above``, rewrite the small ones as one, optionally merging their rows.
+
+        A part that outweighs all smaller ones together is left alone, so a row is rewritten only when its part doubles.
+        """
+        small = sorted(self.parts, key=self.parts.get) if len(self.parts) > above else []
+        while small and 2 * self.parts[small[-1]] > sum(map(self.parts.get, small)):
+            small.pop()
+        if not small:
             return self
-        return self.replace(self.stage(self.home.spark.read.option("mergeSchema", True).parquet(*self._part_paths())))
+        rows = self.home.spark.read.option("mergeSchema", True).parquet(*self._paths(small))
+        return self._commit_draft(self.stage(fold(rows) if fold else rows), replaced=small, notes={})
 
     def report(self, name: str) -> DataFrame:
         """A report that was staged with the load that made this version."""
@@ -156,17 +168,15 @@ class Table:
         loads = (name for name in self.home.names() if name.startswith(f"{_LOAD}-"))
         return [(self.home / name).path for name in loads if name not in self.parts]
 
-    def _commit_draft(self, draft: Draft, kept_parts: Sequence[str], kept_rows: int, notes: Mapping[str, int]) -> Self:
-        name, rows_after = draft.folder.name, kept_rows + draft.row_count
-        return self._commit(
-            parts=[*kept_parts, name] if draft.row_count else kept_parts,
-            row_count=rows_after,
-            notes={**self.notes, **notes},
-            last_load={"folder": name, "rows_before": self.row_count, "rows_after": rows_after, "counts": draft.counts},
-        )
+    def _commit_draft(self, draft: Draft, replaced: Collection[str], notes: Mapping[str, int]) -> Self:
+        candidates = {**self.parts, draft.folder.name: draft.row_count}
+        parts = {name: rows for name, rows in candidates.items() if rows and name not in replaced}
+        sizes = {"rows_before": self.row_count, "rows_after": sum(parts.values()), "counts": draft.counts}
+        load = {"folder": draft.folder.name, **sizes}
+        return self._commit(parts=parts, notes={**self.notes, **notes}, last_load=load)
 
     def _commit(self, **changes) -> Self:
         table = dataclasses.replace(self, version=self.version + 1, **changes)
-        entry = {name: getattr(table, name) for name in ("key", "parts", "row_count", "notes", "last_load")}
+        entry = {name: getattr(table, name) for name in ("key", "parts", "notes", "last_load")}
         CommitLog(self.home).write(table.version, {"schema": table.schema.jsonValue(), **entry})
         return table

@@ -1,6 +1,6 @@
 """Tables kept current from a stream of workout documents, in which a newer copy replaces an older one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,23 @@ class WorkoutHistory(LiveTable):
         return newest_copies(rows)
 
 
+class _CountedCopies(WorkoutHistory):
+    """The newest copy of every workout, reduced to the weights of its exercises."""
+
+    SCHEMA = struct(
+        athlete_id=T.LongType(),
+        id=T.StringType(),
+        fetched_at=T.TimestampNTZType(),
+        exercises=T.ArrayType(struct(title=T.StringType(), weights_kg=T.ArrayType(T.DoubleType()))),
+    )
+
+    def changes(self, documents: DataFrame) -> DataFrame:
+        def weights_of(exercise: Column) -> Column:
+            return F.struct(exercise["title"].alias("title"), exercise["sets"]["weight_kg"].alias("weights_kg"))
+
+        return conform(documents.withColumn("exercises", F.transform("exercises", weights_of)), self.SCHEMA)
+
+
 class ExerciseStats(LiveTable):
     """The mean and spread of each athlete's weights per exercise.
 
@@ -46,10 +63,10 @@ class ExerciseStats(LiveTable):
 
     def __init__(self, spark: SparkSession, location: str, max_parts: int = MAX_PARTS):
         super().__init__(spark, location, max_parts)
-        self._counted = WorkoutHistory(spark, f"{location}/counted", max_parts)
+        self._counted = _CountedCopies(spark, f"{location}/counted", max_parts)
 
     def changes(self, documents: DataFrame) -> DataFrame:
-        return conform(documents, WORKOUT_DOCS)
+        return self._counted.changes(documents)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         history = self._counted.table()
@@ -58,7 +75,8 @@ class ExerciseStats(LiveTable):
                 *DOCUMENT_KEY, F.col("fetched_at").alias("counted_at"), F.col("exercises").alias("withdrawn")
             )
             is_newer = F.col("counted_at").isNull() | (F.col("fetched_at") > F.col("counted_at"))
-            draft = history.stage(newest_copies(batch).join(counted, list(DOCUMENT_KEY), "left").where(is_newer))
+            compared = newest_copies(batch).join(counted.hint("merge"), list(DOCUMENT_KEY), "left")
+            draft = history.stage(compared.where(is_newer))
         # The sums are committed first. If the job stops in between, the repeated batch skips them by its number.
         super().absorb(self._signed_sets(draft.rows), batch_id)
         self._counted.compact_if_due(history.append(draft))
@@ -72,7 +90,7 @@ class ExerciseStats(LiveTable):
             replacements.select("athlete_id", sides)
             .withColumn("exercise", F.explode("listed"))
             .where(F.col("exercise.title").isNotNull())
-            .withColumn("weight_kg", F.explode("exercise.sets.weight_kg"))
+            .withColumn("weight_kg", F.explode("exercise.weights_kg"))
             .select(
                 "athlete_id",
                 F.col("exercise.title").alias("exercise_title"),

@@ -17,8 +17,8 @@ MAX_PARTS = 64
 class LiveTable(ABC):
     """Each batch appends one row per key that it touched, and ``fold`` merges a key's rows when the table is read.
 
-    A batch therefore costs what it brings, not what the table holds. Once ``max_parts`` batches have piled up they
-    are folded into one part. The batch's number is committed with its rows, so a repeated batch is never added twice.
+    A batch therefore costs what it brings, not what the table holds. Once ``max_parts`` have piled up, the small
+    ones are folded together. The batch's number is committed with its rows, so a repeated batch is never added twice.
     """
 
     SCHEMA: ClassVar[T.StructType]
@@ -58,9 +58,8 @@ class LiveTable(ABC):
         self.compact_if_due(table.append(table.stage(self.fold(batch)), batch_id=batch_id))
 
     def compact_if_due(self, table: Table) -> None:
-        """Fold the table's parts into one if there are too many."""
-        if len(table.parts) > self.max_parts:
-            table.replace(table.stage(self.fold(table.read())))
+        """Fold the table's small parts into one if there are too many."""
+        table.compact(lambda rows: self.fold(rows.select(*self.SCHEMA.names)), above=self.max_parts)
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""

@@ -9,6 +9,7 @@ from liftledger.operators.cleaning import clean_documents
 from liftledger.plans.scratch import materialize, scratch_scope
 from liftledger.schemas import CLEAN_SETS, conform
 from liftledger.streaming.documents import WorkoutHistory
+from liftledger.streaming.live_table import MAX_PARTS
 from liftledger.streaming.running import CATCH_UP, StreamOptions, start_batches
 
 
@@ -23,7 +24,7 @@ def start_inserting(sets: DataFrame, location: str, options: StreamOptions = CAT
     def insert(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            insert_new_sets(sets_table(spark, location), numbered, few_workouts=True)
+            insert_new_sets(sets_table(spark, location), numbered, few_workouts=True).table.compact(above=MAX_PARTS)
 
     return start_batches(conform(sets, CLEAN_SETS), location, insert, options)
 

@@ -45,7 +45,12 @@ class DailyVolume(LiveTable):
 class WeeklyWorkouts(LiveTable):
     """Each athlete's exact number of workouts per week. The stream's state lets a workout through once per week."""
 
-    SCHEMA = struct(athlete_id=T.LongType(), start_year=T.IntegerType(), iso_week=T.IntegerType(), workouts=T.LongType())
+    SCHEMA = struct(
+        athlete_id=T.LongType(),
+        start_year=T.IntegerType(),
+        iso_week=T.IntegerType(),
+        workouts=T.LongType(),
+    )
     KEY = WEEK_KEY
 
     def changes(self, sets: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def _stored_sets(pick):
 
 def _responses(pick):
     counts, pages = [], []
-    versions = {workout_id: [_workout(pick, workout_id)] * 5 + [_workout(pick, workout_id)] for workout_id in WORKOUT_IDS}
+    versions = {name: [_workout(pick, name)] * 5 + [_workout(pick, name)] for name in WORKOUT_IDS}
     for pull_id in range(1, 41):
         listed = [pick(versions[workout_id]) for workout_id in WORKOUT_IDS[pick([0, 1]) : pick([0, 4, 10, 12, 24])]]
         pulled_at = pick(["2025-09-29T06:00", "2025-09-29T23:59", "2025-09-30T00:00"])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftledger.functions.labels import WORKOUT_TYPES
+from liftledger.functions.times import midnight
 from liftledger.jobs import learning
 from liftledger.models.robust_trend import robust_trends
 from liftledger.models.segments import SHARE_COLUMNS, segment_athletes
@@ -32,7 +33,7 @@ def club(spark):
         F.floor(number / 5).cast("string").alias("workout_id"),
         F.lit("Bench").alias("exercise_title"),
         (number % 5).cast("int").alias("set_index"),
-        F.timestamp_add("MINUTE", F.floor(number / 5) * 144, F.lit("2024-01-01").cast("timestamp_ntz")).alias("start_time"),
+        (midnight(date("2024-01-01")) + F.make_dt_interval(mins=F.floor(number / 5) * 144)).alias("start_time"),
         weight.alias("set_weight_lbs"),
     )
 
@@ -61,7 +62,8 @@ def test_estimated_quartiles_are_within_one_percent_of_rank(spark, medium_folder
     assert {row[0]: row[1] for row in estimated} == {title: len(weights) for title, weights in exact.items()}
     for title, count, q1, median, q3, low_fence, high_fence in estimated:
         for level, estimate in ((0.25, q1), (0.5, median), (0.75, q3)):
-            allowed = exact[title][max(math.floor((level - 0.01) * count) - 1, 0) : math.ceil((level + 0.01) * count) + 1]
+            lowest, highest = math.floor((level - 0.01) * count), math.ceil((level + 0.01) * count) + 1
+            allowed = exact[title][max(lowest - 1, 0) : highest]
             assert allowed[0] <= estimate <= allowed[-1]
         assert (low_fence, high_fence) == pytest.approx((q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)))
 
@@ -166,7 +168,8 @@ def test_every_workout_not_trained_on_gets_a_repeatable_prediction(spark, odd_fo
 
 
 def test_nothing_is_predicted_without_training_workouts(spark):
-    assert rows(predict_types(frame(spark, [clean_set()], CLEAN_SETS), date("2000-01-01"))) == [(1, "w1", "Push", None, None)]
+    predictions = predict_types(frame(spark, [clean_set()], CLEAN_SETS), date("2000-01-01"))
+    assert rows(predictions) == [(1, "w1", "Push", None, None)]
 
 
 def test_learned_weights_beat_the_mean(spark, medium_folder, location):

@@ -52,7 +52,8 @@ def test_csv_restores_awkward_values(spark, awkward, location):
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.text('",\\\r\n\t Na\0') | st.text(), min_size=30, max_size=60))
 def test_csv_restores_any_text(spark, tmp_path_factory, notes):
-    sets = frame(spark, [clean_set(set_index=index, exercise_notes=note) for index, note in enumerate(notes)], CLEAN_SETS)
+    noted = [clean_set(set_index=index, exercise_notes=note) for index, note in enumerate(notes)]
+    sets = frame(spark, noted, CLEAN_SETS)
     location = str(tmp_path_factory.mktemp("backup"))
     write_backup(sets, location)
     assert rows(read_backup(spark, location)) == rows(sets)
@@ -63,7 +64,8 @@ def test_other_tools_can_read_the_csv(awkward, location):
     with path.open(newline="", encoding="utf-8") as file:
         records = list(csv.DictReader(file))
     assert list(records[0]) == CLEAN_SETS.names
-    assert sorted(it["exercise_notes"] for it in records) == sorted(it or "" for (it,) in rows(awkward, "exercise_notes"))
+    notes = [note or "" for (note,) in rows(awkward, "exercise_notes")]
+    assert sorted(record["exercise_notes"] for record in records) == sorted(notes)
 
 
 def test_a_backup_replaces_the_last_unless_it_is_empty(spark, awkward, location):
@@ -98,7 +100,8 @@ def test_an_insert_that_runs_twice_doubles_nothing(spark, database, monkeypatch)
 
 def test_connection_settings_are_checked_and_never_shown(spark):
     # The address and password are made up for this test.
-    table = DatabaseTable(spark, "jdbc:postgresql://db.invalid/gym?password=swordfish", options={"password": "swordfish"})
+    url = "jdbc:postgresql://db.invalid/gym?password=swordfish"
+    table = DatabaseTable(spark, url, options={"password": "swordfish"})
     assert "swordfish" not in repr(table)
     assert table.create_statement().endswith('PRIMARY KEY ("athlete_id", "workout_id", "exercise_title", "set_index"))')
     with pytest.raises(ValueError, match="table name"):

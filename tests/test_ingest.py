@@ -119,7 +119,8 @@ def test_every_outcome_of_a_pull(spark):
 def test_unreadable_page_files_are_set_aside(spark, tmp_path, location):
     # This body is cut off on purpose.
     cut_off = '{"workouts":[{"id":"lost"},\n{"id":'
-    pages = [page_response(1, 1, body=cut_off), *[page_response(1, 2, bench("kept"))] * 2, page_response(1, 3, status=500)]
+    landed_twice = [page_response(1, 2, bench("kept"))] * 2
+    pages = [page_response(1, 1, body=cut_off), *landed_twice, page_response(1, 3, status=500)]
     landing = str(tmp_path / "landed")
     land_page_files(frame(spark, pages, API_PAGES), landing)
     assert rows(ingest.decode_page_files(spark, landing, location), "page", "position", "id") == [(2, 1, "kept")]

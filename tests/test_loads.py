@@ -47,7 +47,8 @@ def test_insert_keeps_stored_rows_and_reports_null_keys(spark, table):
 
 
 def test_merge_replaces_whole_rows_and_then_changes_nothing(spark, table):
-    corrections = batch(spark, {"start_time": time("2024-05-01"), "set_reps": None}, {"set_index": 1}, {"set_index": None})
+    edit = {"start_time": time("2024-05-01"), "set_reps": None}
+    corrections = batch(spark, edit, {"set_index": 1}, {"set_index": None})
     first = loads.merge_corrections(table, corrections)
     assert (first.rows_added, first.rows_replaced, first.rows_rejected) == (1, 1, 1)
     assert rows(first.table.read()) == rows(corrections.dropna(subset=["set_index"]))
@@ -84,11 +85,21 @@ def test_the_slower_of_two_writers_is_refused(spark, table, location):
     assert Table.open(spark, location).read().count() == 2
 
 
-def test_compaction_keeps_rows_and_provenance(spark, table):
-    grown = loads.insert_new_sets(table, batch(spark, {"set_index": 1}).withColumn("origin", F.lit("app"))).table
-    compacted = grown.compact()
-    assert len(compacted.parts) == 1
-    assert rows(compacted.read(origin=T.StringType()), "set_index", "origin") == [(0, None), (1, "app")]
+def test_compaction_joins_small_parts_and_keeps_provenance(spark, table):
+    table = loads.insert_new_sets(table, batch(spark, {"set_index": 1}).withColumn("origin", F.lit("app"))).table
+    table = loads.insert_new_sets(table, batch(spark, *({"set_index": index} for index in range(9)))).table
+    compacted = table.compact()
+    assert compacted.parts == {table.last_load["folder"]: 7, compacted.last_load["folder"]: 2}
+    assert rows(compacted.read(origin=T.StringType())) == rows(table.read(origin=T.StringType()))
+    assert compacted.compact() is compacted
+
+
+def test_a_wider_key_keeps_an_exercise_that_is_listed_twice(spark, location):
+    table = loads.sets_table(spark, location, key=[*SET_KEY, "exercise_index"])
+    listed_twice = batch(spark, {}, {"exercise_index": 4}, {"exercise_index": None})
+    inserted = loads.insert_new_sets(table, listed_twice)
+    assert (inserted.rows_added, inserted.rows_rejected) == (2, 1)
+    assert rows(loads.merge_corrections(inserted.table, listed_twice).table.read()) == rows(inserted.table.read())
 
 
 def test_the_newest_commit_is_found(spark, location):
@@ -123,7 +134,7 @@ def test_a_second_backfill_adds_nothing(spark, location):
 def test_reports_change_together(spark, location):
     publish_reports(spark, location, {"numbers": lambda: spark.range(1)})
     unfinished = ReportRun(spark, location)
-    unfinished.write("numbers", lambda: spark.range(2))
+    unfinished.write("numbers", spark.range(2))
     assert read_report(spark, location, "numbers").count() == 1
     unfinished.publish()
     assert read_report(spark, location, "numbers").count() == 2

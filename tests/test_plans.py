@@ -60,11 +60,11 @@ def test_lookup_join_chooses_by_measured_size(spark, skewed, no_broadcasts, thre
     assert joined.count() == skewed.dropna().count()
 
 
-def test_prefilter_narrows_only_when_it_can_broadcast(spark, skewed, request):
+def test_prefilter_narrows_only_when_it_can_broadcast(spark, skewed, no_broadcasts):
     wanted = spark.range(2).select(F.col("id").alias("key"))
-    assert joins.prefilter(skewed, wanted, ["key"]).count() == skewed.where("key < 2").count()
-    request.getfixturevalue("no_broadcasts")
     assert joins.prefilter(skewed, wanted, ["key"]) is skewed
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    assert joins.prefilter(skewed, wanted, ["key"]).count() == skewed.where("key < 2").count()
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
