@@ -26,8 +26,9 @@ from liftledger.sources.datasets import read_responses, write_responses
 from liftledger.sources.reports import publish_reports
 from liftledger.sources.sql import run_sql
 from liftledger.sources.table import Table
-from liftledger.streaming.loads import refresh
-from liftledger.streaming.running import read_landed
+from liftledger.streaming.loads import refresh, start_inserting
+from liftledger.streaming.metrics import DailyVolume, LatestWorkout, WeeklyWorkouts
+from liftledger.streaming.running import StreamOptions, await_all, read_landed
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
@@ -101,6 +102,21 @@ def _refresh(spark: SparkSession, inbox: str, history: str, table: str, *, file_
     refresh(read_landed(spark, inbox, schemas.WORKOUT_DOCS, file_format), history, table)
 
 
+@_command("stream-insert")
+def _stream_insert(spark: SparkSession, inbox: str, table: str, *, every: str | None = None) -> None:
+    """Insert the clean sets that land in a folder: until caught up, or at an interval such as "5 minutes"."""
+    start_inserting(read_landed(spark, inbox, schemas.CLEAN_SETS), table, StreamOptions(every)).awaitTermination()
+
+
+@_command("stream-metrics")
+def _stream_metrics(spark: SparkSession, inbox: str, output: str, *, every: str | None = None) -> None:
+    """Keep daily volume, weekly workouts and the latest workout current from the stored sets that land in a folder."""
+    sets = read_landed(spark, inbox, schemas.CLEAN_SETS)
+    kinds = {"daily_volume": DailyVolume, "weekly_workouts": WeeklyWorkouts, "latest_workout": LatestWorkout}
+    tables = (kind(spark, f"{output}/{name}") for name, kind in kinds.items())
+    await_all([table.start(sets, options=StreamOptions(every)) for table in tables])
+
+
 @_command("dashboard")
 def _dashboard(spark: SparkSession, views: str, table: str, output: str, *, zone: str = DISPLAY_ZONE) -> None:
     """Publish the headline figures and panels of every dashboard view."""

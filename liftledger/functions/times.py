@@ -13,26 +13,30 @@ SECONDS_PER_DAY = 86_400.0
 DISPLAY_ZONE = "America/New_York"
 
 # The groups are the clock time and its offset.
-_ISO_8601 = r"^(\d{4}-\d\d-\d\d(?:[T ][\d:.]++)?)([+-](?:0\d|1[0-7])(?::?[0-5]\d)?)?$"
+_ISO_8601 = r"^(\d{4}-\d\d-\d\d(?:[T ][\d:.]++)?)(?:Z|([+-](?:0\d|1[0-7])(?::?[0-5]\d)?))?$"
+_CLOCK_LENGTH = len("2025-01-02T10:00:00")
+
+
+def _clock(text: Column) -> Column:
+    return F.regexp_extract(text, _ISO_8601, 1).try_cast("timestamp_ntz")
+
+
+def _when_plain_utc(text: Column) -> Column:
+    """Nine texts in ten are whole seconds in UTC. Slicing their bytes is several times faster than the pattern."""
+    octets = text.cast("binary")
+    clock, zone = F.substring(octets, 1, _CLOCK_LENGTH), F.substr(octets, F.lit(_CLOCK_LENGTH + 1))
+    return F.when(zone.cast("string").isin("+00:00", "Z"), clock.cast("string").try_cast("timestamp_ntz"))
 
 
 def parse_wall_clock(text: Column) -> Column:
     """The clock time of ISO 8601 text as written, whatever its offset; null if it is unreadable or impossible."""
-    # Nearly all text is in UTC, and cutting that suffix off is several times faster than matching the pattern.
-    clock = (
-        F.when(text.endswith("+00:00"), F.substring_index(text, "+", 1))
-        .when(text.endswith("Z"), F.substring_index(text, "Z", 1))
-        .otherwise(F.regexp_extract(text, _ISO_8601, 1))
-    )
-    return clock.try_cast("timestamp_ntz")
+    return _when_plain_utc(text).otherwise(_clock(text))
 
 
 def parse_utc(text: Column) -> Column:
     """ISO 8601 text converted to UTC; null if it is unreadable or impossible. Text without an offset is in UTC."""
-    clock = parse_wall_clock(text)
-    offset = F.regexp_extract(text, _ISO_8601, 2)
-    in_utc = text.endswith("+00:00") | text.endswith("Z") | (offset == "")
-    return F.when(in_utc, clock).otherwise(F.convert_timezone(offset, F.lit("UTC"), clock))
+    zone = F.concat(F.lit("UTC"), F.regexp_extract(text, _ISO_8601, 2))
+    return _when_plain_utc(text).otherwise(F.convert_timezone(zone, F.lit("UTC"), _clock(text)))
 
 
 def midnight(day: Column | dt.date) -> Column:

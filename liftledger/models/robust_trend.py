@@ -97,7 +97,7 @@ def _solve(points: DataFrame) -> DataFrame:
 
 
 def _with_group(points: DataFrame, groups: DataFrame) -> DataFrame:
-    return lookup_join(points, groups, EXERCISE_KEY, size="set_count", spread=["y"])
+    return lookup_join(points, groups, EXERCISE_KEY, spread=["y"])
 
 
 def _weighted_mean(value: Column) -> Column:

@@ -45,10 +45,9 @@ def _with_context(sets: DataFrame, baselines: DataFrame) -> DataFrame:
         for name, direction in (("previous_lbs", "lag"), ("next_lbs", "lead"))
     }
     return (
-        lookup_join(sets, baselines, EXERCISE_KEY, size="known_weights", spread=["workout_id"])
+        lookup_join(sets, baselines, EXERCISE_KEY, spread=["workout_id"])
         .withColumn("trusted_lbs", F.when(F.abs(known) <= TYPO_FACTOR * F.abs("baseline_lbs"), known))
         .withColumns(nearest)
-        .drop("known_weights")
     )
 
 
@@ -91,7 +90,7 @@ def predict_weights(raw: DataFrame, held_out: Column | None = None) -> DataFrame
         *_SET, F.col(WEIGHT).alias("actual_lbs"), F.when(~hidden, F.col(WEIGHT)).alias(WEIGHT)
     )
     means = mean_weights(sets).where(F.col("known_weights") > 0)
-    baselines = means.select(*EXERCISE_KEY, "known_weights", F.col("mean_weight_lbs").alias("baseline_lbs"))
+    baselines = means.select(*EXERCISE_KEY, F.col("mean_weight_lbs").alias("baseline_lbs"))
     # Copies are folded, so that no set is its own neighbour and a much repeated one cannot swamp a window.
     distinct = sets.groupBy(*_SET, "actual_lbs", F.col(WEIGHT).alias("known_lbs")).count()
     context = materialize(_with_context(distinct, baselines))

@@ -69,9 +69,7 @@ class TypeModel:
             for name, workouts in self.workouts.items()
         )
         best = F.array_max(F.array(*self.workouts))
-        weighed = lookup_join(
-            exercises, self.evidence, ["exercise_title"], size="mentions", spread=["workout_id"], how="left"
-        )
+        weighed = lookup_join(exercises, self.evidence, ["exercise_title"], spread=["workout_id"], how="left")
         return (
             weighed.groupBy(*described)
             .agg(*log_odds)

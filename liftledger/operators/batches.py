@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from liftledger.plans.joins import lookup_join
 from liftledger.plans.ordering import first_per_key, nulls_last
+from liftledger.plans.scratch import reusable
 from liftledger.schemas import ATHLETE_KEY, CLEAN_SETS, SET_KEY
 
 # Volume and duration follow from these, and scores drift with the history, so a change in those is no edit.
@@ -83,7 +84,7 @@ def batch_differences(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
     A stored key is only gone if its athlete is in the batch at all.
     """
-    differences = (
+    differences = reusable(
         _side_by_side(batch, stored, SET_KEY, EDITABLE_COLUMNS)
         .select(
             *SET_KEY,
@@ -93,8 +94,8 @@ def batch_differences(batch: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .where(F.col("change").isNotNull())
     )
-    athletes = batch.where(has_key()).groupBy("athlete_id").agg(F.count("*").alias("_rows"))
-    return lookup_join(differences, athletes, ATHLETE_KEY, size="_rows", spread=["workout_id"]).drop("_rows")
+    athletes = batch.where(has_key()).select("athlete_id").distinct()
+    return lookup_join(differences, athletes, ATHLETE_KEY, spread=["workout_id"])
 
 
 def key_collisions(batch: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def key_collisions(batch: DataFrame) -> DataFrame:
     keyed = batch.where(has_key())
     repeated = keyed.groupBy(*SET_KEY).agg(F.count("*").alias("batch_rows")).where(F.col("batch_rows") > 1)
     return (
-        lookup_join(keyed, repeated, SET_KEY, size="batch_rows")
+        lookup_join(keyed, repeated, SET_KEY)
         .distinct()
         .groupBy(*SET_KEY, "batch_rows")
         .agg(

@@ -69,7 +69,7 @@ def impute_weights(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY, means: Da
     needed = means.where((F.col("known_weights") > 0) & (F.col("missing_weights") > 0))
     gaps = raw.where(F.col(WEIGHT).isNull() | F.isnan(WEIGHT))
     filled = (
-        lookup_join(gaps, needed.select(*keys, "missing_weights", "mean_weight_lbs"), keys, size="missing_weights")
+        lookup_join(gaps, needed.select(*keys, "mean_weight_lbs"), keys)
         .withColumn(WEIGHT, F.col("mean_weight_lbs"))
         .select(*raw.columns, F.lit(True).alias("was_imputed"))
     )
@@ -109,14 +109,14 @@ def weight_profiles(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY) -> DataF
 
 def _filled_from(raw: DataFrame, profiles: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """The rows beside their group's profile, with missing weights filled in."""
-    joined = lookup_join(raw, profiles, keys, size="set_count", spread=["workout_id"], how=how)
+    joined = lookup_join(raw, profiles, keys, spread=["workout_id"], how=how)
     return joined.withColumn(WEIGHT, F.coalesce(nan_to_null(F.col(WEIGHT)), "fill_weight"))
 
 
 def _with_clean_weights(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows are read twice: three narrow columns for the statistics, then in full for a single join."""
     weight = F.col(WEIGHT)
-    profiles = weight_profiles(raw, keys).drop("q1", "q3", "kept_count")
+    profiles = weight_profiles(raw, keys).drop("q1", "q3", "set_count", "kept_count")
     derived = {
         "volume": set_volume(weight, F.col("set_reps")),
         "weight_score": standard_score(weight, F.col("kept_mean"), F.col("kept_stddev")),
@@ -148,7 +148,7 @@ def weight_outliers(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY) -> DataF
     profiles = (
         weight_profiles(raw, keys)
         .where(F.col("kept_count") < F.col("set_count"))
-        .select(*keys, "fill_weight", "set_count", *FENCE_COLUMNS)
+        .select(*keys, "fill_weight", *FENCE_COLUMNS)
     )
     rejected = _filled_from(titled(raw), profiles, keys).where(~within_fences(F.col(WEIGHT)))
     return rejected.select(*raw.columns, *FENCE_COLUMNS)
@@ -157,7 +157,7 @@ def weight_outliers(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY) -> DataF
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """Per athlete, the number of rows left after each step from the extract to the table's key."""
     weight = F.col(WEIGHT)
-    profiles = weight_profiles(raw).select(*EXERCISE_KEY, "fill_weight", "set_count", "low_fence", "high_fence")
+    profiles = weight_profiles(raw).select(*EXERCISE_KEY, "fill_weight", "low_fence", "high_fence")
     steps = {
         "raw_rows": F.count("*"),
         "missing_weights": F.count_if("was_missing"),
@@ -181,10 +181,9 @@ def rescore(sets: DataFrame, keys: Sequence[str] = EXERCISE_KEY) -> DataFrame:
     """Add ``fresh_score``: each weight's score against the whole stored history, not the history at load time."""
     varies = F.max(WEIGHT) - F.min(WEIGHT) > NOISE
     spreads = sets.groupBy(*keys).agg(
-        F.count("*").alias("_rows"),
         F.avg(WEIGHT).alias("_mean"),
         F.when(varies, F.stddev_samp(WEIGHT)).alias("_stddev"),
     )
     score = standard_score(F.col(WEIGHT), F.col("_mean"), F.col("_stddev"))
-    joined = lookup_join(sets, spreads, keys, size="_rows", spread=["workout_id"])
+    joined = lookup_join(sets, spreads, keys, spread=["workout_id"])
     return joined.select(*sets.columns, score.alias("fresh_score"))

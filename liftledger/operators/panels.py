@@ -95,15 +95,8 @@ def daily_activity(sets: DataFrame) -> DataFrame:
 
 def duration_extents(days: DataFrame) -> DataFrame:
     """The ``shortest`` and ``longest`` duration of each range that has any, from its day totals."""
-    return (
-        days.groupBy(*RANGE_KEY)
-        .agg(
-            F.min("shortest").alias("shortest"),
-            F.max("longest").alias("longest"),
-            F.sum("duration_count").alias("duration_count"),
-        )
-        .where(F.col("duration_count") > 0)
-    )
+    extents = days.groupBy(*RANGE_KEY).agg(F.min("shortest").alias("shortest"), F.max("longest").alias("longest"))
+    return extents.where(F.col("shortest").isNotNull())
 
 
 def _with_bin(rows: DataFrame, bins: int) -> DataFrame:
@@ -127,7 +120,7 @@ def _histogram(binned: DataFrame, keys: Sequence[str], bins: int, sets: Column)
 def default_histograms(sets: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Each athlete's sets in equal bins from the shortest to the longest duration of their default range."""
     extents = duration_extents(days_in_default_range(day_totals(sets)))
-    ranged = sets_in_ranges(sets, extents, ATHLETE_KEY, "duration_count")
+    ranged = sets_in_ranges(sets, extents)
     return _histogram(_with_bin(ranged, bins), ATHLETE_KEY, bins, F.count("*"))
 
 

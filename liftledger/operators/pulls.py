@@ -47,16 +47,8 @@ class Extraction:
     decoded: DataFrame
 
     def _stops(self) -> DataFrame:
-        bad_page = F.when(F.col("fault").isNotNull(), F.col("page"))
-        return (
-            self.decoded.groupBy("pull_id")
-            .agg(
-                F.min(bad_page).alias("stopped_at"),
-                F.min_by("fault", bad_page).alias("fault"),
-                F.count("*").alias("page_rows"),
-            )
-            .where(F.col("stopped_at").isNotNull())
-        )
+        bad_pages = self.decoded.where(F.col("fault").isNotNull()).groupBy("pull_id")
+        return bad_pages.agg(F.min("page").alias("stopped_at"), F.min_by("fault", "page").alias("fault"))
 
     def progress(self) -> DataFrame:
         """The pulls with their ``pages_read`` and the ``fault`` that ended them early, if any."""
@@ -74,7 +66,7 @@ class Extraction:
         """One row per workout listed on a page before its pull stopped."""
         good_pages = self.decoded.where(F.col("fault").isNull()).drop("fault")
         stops = self._stops().drop("fault")
-        pages = lookup_join(good_pages, stops, ["pull_id"], size="page_rows", spread=["page"], how="left")
+        pages = lookup_join(good_pages, stops, ["pull_id"], spread=["page"], how="left")
         was_read = F.col("stopped_at").isNull() | (F.col("page") < F.col("stopped_at"))
         return listed_workouts(pages.where(was_read).select(*good_pages.columns))
 
@@ -150,7 +142,7 @@ def pull_changes(counts: DataFrame, pages: DataFrame) -> DataFrame:
     digests = extraction.workouts().select(*PAGE_KEY, "position", "id", digest.alias("digest"))
     listings = materialize(first_per_key(digests, ["id", "pull_id"], ["page", "position"]).drop("page", "position"))
     complete = _audit(extraction.progress(), listings).where(F.col("outcome") == "complete")
-    links = _with_neighbours(complete.select("athlete_id", *PULL_ORDER, "workout_count")).drop("position", "pulled_at")
+    links = _with_neighbours(complete.select("athlete_id", *PULL_ORDER)).drop("position", "pulled_at")
 
     def side(later_pull: str, earlier_pull: str, is_later: bool) -> Column:
         pair = F.col(later_pull).alias("pull_id"), F.col(earlier_pull).alias("previous_pull_id")
@@ -161,7 +153,7 @@ def pull_changes(counts: DataFrame, pages: DataFrame) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("edited")
     return (
-        lookup_join(listings, links, ["pull_id"], size="workout_count", spread=["id"])
+        lookup_join(listings, links, ["pull_id"], spread=["id"])
         .select(F.col("id").alias("workout_id"), "athlete_id", "digest", F.inline(sides))
         .dropna(subset=["pull_id", "previous_pull_id"])
         .groupBy("workout_id", "pull_id", "athlete_id", "previous_pull_id")

@@ -40,27 +40,20 @@ def between_dates(sets: DataFrame, first: dt.date, last: dt.date, whole_last_day
 
 
 def default_ranges(sets: DataFrame) -> DataFrame:
-    """One range for each athlete who has a start time, and the number of their ``timed_sets``."""
-    return (
-        timed(sets)
-        .groupBy("athlete_id")
-        .agg(
-            date_of(F.min("start_time")).alias("first_date"),
-            date_of(F.max("start_time")).alias("last_date"),
-            F.count("*").alias("timed_sets"),
-        )
-    )
+    """One range for each athlete who has a start time."""
+    first, last = date_of(F.min("start_time")), date_of(F.max("start_time"))
+    return timed(sets).groupBy("athlete_id").agg(first.alias("first_date"), last.alias("last_date"))
 
 
-def sets_in_ranges(sets: DataFrame, ranges: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """The sets that lie in their key's one range, beside its columns. ``size`` is as for ``lookup_join``."""
-    joined = lookup_join(timed(sets), ranges, keys, size=size, spread=["start_time"])
+def sets_in_ranges(sets: DataFrame, ranges: DataFrame, keys: Sequence[str] = ATHLETE_KEY) -> DataFrame:
+    """The sets that lie in their key's one range, beside its columns."""
+    joined = lookup_join(timed(sets), ranges, keys, spread=["start_time"])
     return joined.where(F.col("start_time").between(midnight(F.col("first_date")), midnight(F.col("last_date"))))
 
 
 def sets_in_default_range(sets: DataFrame) -> DataFrame:
     """The sets in their athlete's default range, with the columns of ``RANGE_KEY``."""
-    return sets_in_ranges(sets, default_ranges(sets), ATHLETE_KEY, "timed_sets").drop("timed_sets")
+    return sets_in_ranges(sets, default_ranges(sets))
 
 
 def days_in_default_range(days: DataFrame) -> DataFrame:

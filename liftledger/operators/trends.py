@@ -33,10 +33,10 @@ def top_exercises(sets: DataFrame, keys: Sequence[str] = ATHLETE_KEY, count: int
 
 
 def progression(sets: DataFrame, charted: DataFrame) -> DataFrame:
-    """The points of the progression chart. ``charted`` has one range and ``set_count`` per athlete and exercise."""
+    """The points of the progression chart. ``charted`` has one range per athlete and exercise."""
     points = sets.select("athlete_id", "workout_id", "exercise_title", "set_index", "start_time", "set_weight_lbs")
     extra = [name for name in charted.columns if name not in (*RANGE_KEY, "exercise_title")]
-    return sets_in_ranges(points, charted, EXERCISE_KEY, "set_count").select(*points.columns, *extra)
+    return sets_in_ranges(points, charted, EXERCISE_KEY).select(*points.columns, *extra)
 
 
 def moments(sets: DataFrame, keys: Sequence[str], base_date: str = "workout_date") -> DataFrame:

@@ -6,71 +6,55 @@ provided that the join copes with both a lookup that grows with the data and a k
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.plans.scratch import materialize
+from liftledger.plans.sizing import decoded_bytes, has_small_inputs, memory_budget, shuffle_partitions
 
-# Spark compares its broadcast threshold with compressed file sizes; decoded rows may be this many times larger.
-DECODED_SIZE_FACTOR = 8
-ROWS_PER_SALT = 20_000
+ROWS_PER_SALT = 2_000
 # A key outside the N largest holds less than 1/N of the rows, so it needs no salt.
 MAX_SALTED_KEYS = 50_000
 
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jconf.autoBroadcastJoinThreshold()
-
-
-def _has_small_inputs(frame: DataFrame) -> bool:
-    """Whether all the tables that a frame is computed from are, together, within Spark's own broadcast threshold."""
-    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
-    return stored_bytes <= _broadcast_threshold(frame.sparkSession)
-
-
-def _memory_budget(spark: SparkSession) -> int:
-    """Bytes of decoded rows that one hash table may hold; negative if the session forbids broadcasts."""
-    return DECODED_SIZE_FACTOR * _broadcast_threshold(spark)
-
-
-def _decoded_bytes(frame: DataFrame) -> int:
-    """Measure a frame of text and fixed-width columns."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(8 * (len(frame.columns) + 1)))
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+_SAMPLES_PER_SALT = 10
+_SALTS_PER_PARTITION = 8
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    *,
-    size: str,
-    spread: Sequence[str] = (),
-    how: str = "inner",
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to ``rows`` with an inner or left join.
 
     A lookup that summarises only small tables is broadcast as it is. Any other is computed now and measured. If it
-    fits it is broadcast and the rows never move. Otherwise both sides are shuffled by ``salted_join``, which explains
-    ``size`` and ``spread``.
+    fits it is broadcast and the rows never move. Otherwise both sides are shuffled by ``salted_join``.
     """
-    if _has_small_inputs(lookup):
+    if has_small_inputs(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     spark = rows.sparkSession
     lookup = materialize(lookup)
-    lookup_bytes, budget = _decoded_bytes(lookup), _memory_budget(spark)
+    lookup_bytes, budget = decoded_bytes(lookup), memory_budget(spark)
     if lookup_bytes <= budget:
         return rows.join(F.broadcast(lookup), list(keys), how)
     # A hash join saves sorting the rows, but only a merge join can spill.
     strategy = "shuffle_hash" if lookup_bytes <= budget * shuffle_partitions(spark) else "merge"
-    return salted_join(rows, lookup, keys, size=size, spread=spread, how=how, strategy=strategy)
+    return salted_join(rows, lookup, keys, spread=spread, how=how, strategy=strategy)
+
+
+def _large_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """The hash and number of salts of the largest keys: about a megabyte at most, whatever the data.
+
+    Sizes are estimated from a sample of the key columns. They only steer where rows go, never which rows match.
+    """
+    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salts = F.least(F.ceil(F.count("*") / _SAMPLES_PER_SALT), F.lit(most_salts))
+    return materialize(
+        rows.sample(min(_SAMPLES_PER_SALT / rows_per_salt, 1.0), seed=0)
+        .groupBy(F.xxhash64(*keys).alias("_key"))
+        .agg(salts.alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(MAX_SALTED_KEYS)
+    )
 
 
 def salted_join(
@@ -78,30 +62,20 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     *,
-    size: str,
     spread: Sequence[str] = (),
     how: str = "inner",
     strategy: str = "merge",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Shuffle join that splits the rows of large keys over many tasks and copies their lookup row to each.
+    """Shuffle join that splits the rows of large keys over many tasks and copies their lookup row, if any, to each.
 
-    ``size`` names the lookup's column that tells about how many rows have the key. A row's salt comes from its input
-    partition, which parts even identical rows, and from its ``spread`` columns. Neither depends on the order of the
-    rows, so a task that is run again sends every row to the same place.
+    A row's salt comes from its input partition, which parts even identical rows, and from its ``spread`` columns.
+    Neither depends on the order of the rows, so a task that is run again sends every row to the same place.
     """
-    most_salts = 8 * shuffle_partitions(rows.sparkSession)
-    # Two numbers for each of at most MAX_SALTED_KEYS keys: about a megabyte, whatever the data.
-    large_keys = F.broadcast(
-        lookup.where(F.col(size) > rows_per_salt)
-        .groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.max(size) / rows_per_salt).alias("_salts"))
-        .orderBy(F.desc("_salts"), "_key")
-        .limit(MAX_SALTED_KEYS)
-    )
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(most_salts))
+    large_keys = F.broadcast(_large_keys(rows, keys, rows_per_salt))
+    salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(frame, salt):
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
         tagged = frame.withColumn("_key", F.xxhash64(*keys)).join(large_keys, "_key", "left")
         return tagged.select(*frame.columns, salt.alias("_salt"))
 
@@ -115,9 +89,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
     This only saves work: other rows may remain, and the caller's own joins must still remove them.
     """
-    if _has_small_inputs(rows):
+    if has_small_inputs(rows):
         return rows
     hashes = materialize(wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct())
-    if _decoded_bytes(hashes) > _memory_budget(rows.sparkSession):
+    if decoded_bytes(hashes) > memory_budget(rows.sparkSession):
         return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from liftledger.plans.concurrency import together
+from liftledger.plans.sizing import has_small_inputs
 from liftledger.sources.folders import Folder, NewFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -38,6 +39,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return scratch_folder(frame.sparkSession, "step").write(frame)
 
 
+def reusable(frame: DataFrame) -> DataFrame:
+    """Prepare a frame for being read several times: materialize it, unless computing it again is cheaper."""
+    return frame if has_small_inputs(frame) else materialize(frame)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames side by side."""
     return together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))

@@ -76,7 +76,7 @@ GROUP BY athlete_id
 
 def latest_workout(spark: SparkSession, folder: str) -> DataFrame:
     """The id, start and end of the most recent workout."""
-    return latest.latest_workouts(latest.workout_starts(_stored(spark, folder))).drop("latest_sets")
+    return latest.latest_workouts(latest.workout_starts(_stored(spark, folder)))
 
 
 LATEST_WORKOUT_SQL = """
@@ -127,7 +127,7 @@ def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DATE_BOUNDS_SQL = """
-SELECT athlete_id, min(start_time)::DATE AS first_date, max(start_time)::DATE AS last_date, count(*) AS timed_sets
+SELECT athlete_id, min(start_time)::DATE AS first_date, max(start_time)::DATE AS last_date
 FROM stored_sets WHERE start_time IS NOT NULL GROUP BY ALL
 """
 

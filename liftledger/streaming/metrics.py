@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liftledger.functions.numbers import exact_mean, exact_sum
-from liftledger.operators.frequency import WEEK_KEY, workout_weeks
+from liftledger.functions.times import week_columns
+from liftledger.operators.frequency import WEEK_KEY
 from liftledger.operators.latest import most_recent_first
 from liftledger.operators.ranges import timed, with_days
 from liftledger.plans.ordering import first_per_key
@@ -52,9 +53,19 @@ class WeeklyWorkouts(LiveTable):
         workouts=T.LongType(),
     )
     KEY = WEEK_KEY
+    OUTPUT_MODE = "update"
 
     def changes(self, sets: DataFrame) -> DataFrame:
-        return workout_weeks(timed(sets)).select(*self.KEY, F.lit(1).alias("workouts"))
+        # Unlike dropDuplicates, an aggregation shrinks a workout's sets to one row before the shuffle. Every batch has
+        # one timestamp of its own, even when repeated, so a workout is new if all its sets bear the same.
+        return (
+            timed(sets)
+            .select(*WORKOUT_KEY, *week_columns(F.col("start_time")), F.current_timestamp().alias("batch_time"))
+            .groupBy(*self.KEY, "workout_id")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+            .select(*self.KEY, F.lit(1).alias("workouts"))
+        )
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.KEY).agg(F.sum("workouts").alias("workouts"))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from liftledger.plans.joins import shuffle_partitions
 from liftledger.plans.scratch import scratch_folder
+from liftledger.plans.sizing import shuffle_partitions
 from liftledger.streaming.running import StreamOptions, read_landed
 
 

@@ -1,7 +1,7 @@
 """Reading landed files as a stream, and starting a job on it."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,3 +68,14 @@ def start_batches(
             return writer.start()
         finally:
             settings.set(_PARTITIONS, usual)
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in running:
+            stream.stop()

@@ -6,10 +6,14 @@ import pytest
 
 from liftledger.cli import COMMANDS, main
 from liftledger.queries import exploration
-from liftledger.queries.loading import DAILY_LOAD_SQL
+from liftledger.queries.loading import DAILY_LOAD_SQL, FIRST_PER_KEY_SQL
+from liftledger.schemas import CLEAN_SETS
+from liftledger.sources.database import DatabaseTable
+from liftledger.sources.folders import unique_name
 from liftledger.sources.reports import read_report
 from liftledger.sources.table import Table
-from tests.support import assert_same_rows, rows, run_duckdb
+from liftledger.streaming.metrics import DailyVolume
+from tests.support import assert_same_rows, bench, clean_set, document, frame, rows, run_duckdb
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -50,3 +54,36 @@ def test_explore_publishes_every_summary(spark, small_folder, location):
     for name, statement in statements.items():
         assert_same_rows(read_report(spark, location, name), run_duckdb(statement, small_folder))
     assert (10, "set_weight_lbs", "double") in rows(read_report(spark, location, "column_types"))
+
+
+def test_from_responses_to_a_database(spark, small_folder, tmp_path):
+    raw, output, table, result = (str(tmp_path / name) for name in ("raw", "output", "sets", "result"))
+    url = f"jdbc:derby:memory:{unique_name('test')};create=true"
+    main(["extract", small_folder, raw, output], spark)
+    main(["set-up", raw, table], spark)
+    main(["backfill", raw, table], spark)
+    main(["merge", f"{small_folder}/staged_sets.parquet", table], spark)
+    main(["compact", table], spark)
+    main(["publish", table, url, "--name", "sets"], spark)
+    main(["sql", table, "SELECT * FROM workouts", "--result", result], spark)
+    published = rows(DatabaseTable(spark, url, "sets").read())
+    assert published == rows(spark.read.parquet(result))
+    assert set(published) > set(rows(run_duckdb(FIRST_PER_KEY_SQL, small_folder)))
+
+
+def test_streams_catch_up_and_stop(spark, tmp_path):
+    inbox, table, output = (str(tmp_path / name) for name in ("inbox", "sets", "metrics"))
+    frame(spark, [clean_set(), clean_set(set_index=1)], CLEAN_SETS).write.parquet(inbox)
+    main(["stream-insert", inbox, table], spark)
+    main(["stream-metrics", inbox, output], spark)
+    assert Table.open(spark, table).row_count == 2
+    assert rows(DailyVolume(spark, f"{output}/daily_volume").read(), "set_count", "total_volume") == [(2, 1000.0)]
+    assert spark.streams.active == []
+
+
+def test_refresh_from_json_documents(spark, tmp_path):
+    inbox, history, table = (tmp_path / name for name in ("inbox", "history", "sets"))
+    inbox.mkdir()
+    (inbox / "day.json").write_text(json.dumps({**document(bench("w1", 45)), "fetched_at": "2025-02-01T06:00:00"}))
+    main(["refresh", str(inbox), str(history), str(table), "--file-format", "json"], spark)
+    assert rows(Table.open(spark, str(table)).read(), "workout_id", "set_weight_lbs") == [("w1", 99.22)]

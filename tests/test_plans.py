@@ -34,11 +34,13 @@ def largest_share(result):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_plain_join_and_splits_the_hot_key(skewed, no_broadcasts, fixed_partitions, how):
-    sizes = skewed.groupBy("key").count().where(F.col("key") % 7 != 1)
+@pytest.mark.parametrize(("how", "unmatched"), [("inner", 1), ("left", 1), ("left", 0)])
+def test_salted_join_equals_a_plain_join_and_splits_the_hot_key(
+    skewed, no_broadcasts, fixed_partitions, how, unmatched
+):
+    sizes = skewed.groupBy("key").count().where(F.col("key") % 7 != unmatched)
     plain = skewed.join(sizes, "key", how)
-    salted = joins.salted_join(skewed, sizes, ["key"], size="count", spread=["id"], how=how, rows_per_salt=20)
+    salted = joins.salted_join(skewed, sizes, ["key"], spread=["id"], how=how, rows_per_salt=20)
     assert rows(salted) == rows(plain)
     assert largest_share(salted) < 0.25 < 1 / 3 < largest_share(plain)
 
@@ -46,7 +48,7 @@ def test_salted_join_equals_a_plain_join_and_splits_the_hot_key(skewed, no_broad
 def test_keys_beyond_the_salted_ones_still_join(skewed, monkeypatch):
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 3)
     sizes = skewed.groupBy("key").count()
-    salted = joins.salted_join(skewed, sizes, ["key"], size="count", rows_per_salt=2)
+    salted = joins.salted_join(skewed, sizes, ["key"], rows_per_salt=2)
     assert rows(salted) == rows(skewed.join(sizes, "key"))
 
 
@@ -55,7 +57,7 @@ def test_keys_beyond_the_salted_ones_still_join(skewed, monkeypatch):
 )
 def test_lookup_join_chooses_by_measured_size(spark, skewed, no_broadcasts, threshold, strategy):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    joined = joins.lookup_join(skewed, skewed.groupBy("key").count(), ["key"], size="count")
+    joined = joins.lookup_join(skewed, skewed.groupBy("key").count(), ["key"])
     assert f"{strategy} [key#" in plan_of(joined)
     assert joined.count() == skewed.dropna().count()
 
