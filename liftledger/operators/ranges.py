@@ -75,9 +75,11 @@ def days_in_ranges(days: DataFrame, ranges: DataFrame, keys: Sequence[str] = ATH
 
     first, last = F.col("first_date"), F.col("last_date")
     reached = F.explode(F.sequence(bucket("first_date"), bucket("last_date")))
+    # The optimizer does not count the rows that explode adds, and would broadcast far more than it thinks.
+    pieces = ranges.where(first <= last).withColumn("_bucket", reached).hint("merge")
     return (
         days.withColumn("_bucket", bucket("workout_date"))
-        .join(ranges.where(first <= last).withColumn("_bucket", reached), [*keys, "_bucket"])
+        .join(pieces, [*keys, "_bucket"])
         .where((F.col("workout_date") >= first) & (F.col("closing_date") <= last))
         .drop("_bucket")
     )
