@@ -22,7 +22,8 @@ from liftledger.session import build_session
 from liftledger.sources.api import HttpTransport, fetch_histories
 from liftledger.sources.csv_backup import read_backup, write_backup
 from liftledger.sources.database import DatabaseTable
-from liftledger.sources.datasets import read_responses, write_responses
+from liftledger.sources.datasets import read_dataset, read_responses, write_responses
+from liftledger.sources.page_files import land_page_files
 from liftledger.sources.reports import publish_reports
 from liftledger.sources.sql import run_sql
 from liftledger.sources.table import Table
@@ -57,6 +58,18 @@ def _extract(spark: SparkSession, responses: str, raw: str, output: str) -> None
     schemas.conform(sets, schemas.RAW_SETS).write.parquet(raw)
 
 
+@_command("archive-pages")
+def _archive_pages(spark: SparkSession, responses: str, pages: str) -> None:
+    """Keep the successful pages of a folder of responses as a new folder of JSON Lines files."""
+    land_page_files(read_dataset(spark, responses, "api_pages"), pages)
+
+
+@_command("decode-pages")
+def _decode_pages(spark: SparkSession, pages: str, output: str) -> None:
+    """Decode a folder of JSON Lines pages into nested workouts, and set the unreadable pages aside."""
+    ingest.decode_page_files(spark, pages, output)
+
+
 @_command("set-up")
 def _set_up(spark: SparkSession, raw: str, table: str) -> None:
     """Create the empty sets table for an extract, unless it exists, and show its columns."""

@@ -31,7 +31,7 @@ TOLERANCE = 0.005
 
 _GROUP = (*EXERCISE_KEY, "set_count")
 _LINE = ("start_weight_lbs", "slope_per_day", "mean_abs_error")
-_SOLVER_GAP = 1e-7
+_SOLVER_GAP = 1e-8
 
 
 class _PointBatch:
@@ -80,7 +80,8 @@ def _solve_groups(groups: pa.Array) -> pa.Array:
         intercept, bound = batch.split_at_median(batch.y - slope[batch.group] * batch.x)
         error, promised = bound[0] - slope * bound[1], falling[0] - slope * falling[1]
         lines[:, unsolved] = intercept, slope + 0.0, np.abs(error)
-        go_on = (run > 0) & (error - promised > _SOLVER_GAP * (1 + error + np.abs(intercept)))
+        noise = _SOLVER_GAP * (1 + np.maximum.reduceat(np.abs(batch.y), batch.starts))
+        go_on = (run > 0) & (error - promised > noise)
         if not go_on.any():
             return pa.StructArray.from_arrays(list(lines), names=_LINE)
         falls = bound[1] > 0

@@ -7,6 +7,7 @@ import pytest
 from liftledger.cli import COMMANDS, main
 from liftledger.queries import exploration
 from liftledger.queries.loading import DAILY_LOAD_SQL, FIRST_PER_KEY_SQL
+from liftledger.queries.sql_fragments import PAGE_WORKOUTS
 from liftledger.schemas import CLEAN_SETS
 from liftledger.sources.database import DatabaseTable
 from liftledger.sources.folders import unique_name
@@ -71,6 +72,13 @@ def test_from_responses_to_a_database(spark, small_folder, tmp_path):
     assert set(published) > set(rows(run_duckdb(FIRST_PER_KEY_SQL, small_folder)))
 
 
+def test_archived_pages_can_be_decoded(spark, odd_folder, tmp_path, location):
+    main(["archive-pages", odd_folder, str(tmp_path / "pages")], spark)
+    main(["decode-pages", str(tmp_path / "pages"), location], spark)
+    statement = f"SELECT DISTINCT pull_id, page, {PAGE_WORKOUTS} FROM api_pages WHERE status = 200"
+    assert rows(read_report(spark, location, "pages").drop("body")) == rows(run_duckdb(statement, odd_folder))
+
+
 def test_streams_catch_up_and_stop(spark, tmp_path):
     inbox, table, output = (str(tmp_path / name) for name in ("inbox", "sets", "metrics"))
     frame(spark, [clean_set(), clean_set(set_index=1)], CLEAN_SETS).write.parquet(inbox)
