@@ -59,9 +59,17 @@ class WeightModel:
 
     @classmethod
     def train(cls, sets: DataFrame) -> "WeightModel":
-        """Fit every trusted weight from its context. Spark sums the normal equations; only four rows come back."""
+        """Fit every trusted weight from its context. Spark sums the normal equations; only four rows come back.
+
+        Each set counts less the further it lies from its neighbours' average. That is one step of reweighted least
+        squares toward the least absolute error, and keeps warm-up sets from dragging the blend.
+        """
         target = F.col("trusted_lbs")
-        products = F.array(*(F.array(*(F.sum(left * right) for right in (*_inputs(), target))) for left in _inputs()))
+        first_guess = F.coalesce((F.col("previous_lbs") + F.col("next_lbs")) / 2, *_INPUTS)
+        influence = 1 / (1 + F.abs(target - first_guess))
+        products = F.array(
+            *(F.array(*(F.sum(influence * left * right) for right in (*_inputs(), target))) for left in _inputs())
+        )
         plain_mean = np.array([0.0, 0.0, 1.0])
         blends = {}
         for neighbours, sums in sets.where(target.isNotNull()).groupBy(_neighbours()).agg(products).collect():

@@ -134,3 +134,8 @@ def test_a_load_reads_only_the_stored_keys_and_shuffles_each_side_once(spark, sm
     plan = plan_of(loading.new_rows(spark, small_folder))
     assert "struct<athlete_id:bigint,workout_id:string,exercise_title:string,set_index:int>" in plan
     assert plan.count("Exchange") == 2
+
+
+def test_a_load_thins_repeated_keys_before_any_shuffle(spark, small_folder):
+    _, batch_side, _ = plan_of(loading.new_rows(spark, small_folder)).split("Exchange")
+    assert "WindowGroupLimit" in batch_side
