@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from liftledger.operators import batches, cleaning, documents, panels, trimming, workouts
-from liftledger.plans.scratch import reusable
 from liftledger.queries import sql_fragments as sql
 from liftledger.schemas import EXERCISE_KEY, SET_KEY
 from liftledger.sources.datasets import read_dataset
@@ -141,7 +140,7 @@ WHERE start_time IS NOT NULL AND end_time IS NOT NULL
 
 def docs_to_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """From nested workout documents, through cleaning and the table's key, to each athlete's volume per day."""
-    newest = reusable(documents.newest_copies(read_dataset(spark, folder, "workout_docs")))
+    newest = documents.newest_copies(read_dataset(spark, folder, "workout_docs"))
     return panels.daily_activity(batches.winning_rows(cleaning.clean_documents(newest)))
 
 

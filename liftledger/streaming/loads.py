@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from liftledger.jobs.loads import LoadResult, insert_new_sets, sets_table
 from liftledger.operators.cleaning import clean_documents
-from liftledger.plans.scratch import reusable, scratch_scope
+from liftledger.plans.scratch import scratch_scope
 from liftledger.schemas import CLEAN_SETS, conform
 from liftledger.streaming.documents import WorkoutHistory
 from liftledger.streaming.live_table import MAX_PARTS
@@ -43,5 +43,5 @@ def refresh(documents: DataFrame, history_location: str, table_location: str) ->
         return LoadResult(table).log()
     run = table.notes.get("load_run", 0) + 1
     with scratch_scope(spark):
-        cleaned = clean_documents(reusable(history.read())).withColumn("load_run", F.lit(run))
+        cleaned = clean_documents(history.read()).withColumn("load_run", F.lit(run))
         return insert_new_sets(table, cleaned, notes={"history_version": version, "load_run": run})
