@@ -53,7 +53,7 @@ def _fetch(spark: SparkSession, accounts: str, url: str, responses: str, *, conn
 
 @_command("extract")
 def _extract(spark: SparkSession, responses: str, raw: str, output: str) -> None:
-    """Flatten a folder of responses into a new extract of raw sets, and report the pulls that failed."""
+    """Flatten the responses of one fetch into a new extract of raw sets, and report the pulls that failed."""
     sets = ingest.extract_pulls(*read_responses(spark, responses), output).sets()
     schemas.conform(sets, schemas.RAW_SETS).write.parquet(raw)
 
@@ -199,6 +199,7 @@ def _status(spark: SparkSession, table: str) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="liftledger", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, function in COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
@@ -215,9 +216,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and remove its scratch folders afterwards."""
     arguments = vars(_parser().parse_args(argv))
-    command = arguments.pop("command")
+    command, overrides = arguments.pop("command"), dict(setting.split("=", 1) for setting in arguments.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("liftledger").setLevel(logging.INFO)
-    spark = spark or build_session(f"liftledger {command}")
+    spark = spark or build_session(f"liftledger {command}", overrides)
     with scratch_scope(spark):
         COMMANDS[command](spark, **arguments)

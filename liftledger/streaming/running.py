@@ -35,7 +35,8 @@ def read_landed(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The files that appear anywhere below a folder, as a stream with a declared schema."""
-    options = {"recursiveFileLookup": True, "mode": "FAILFAST"}
+    # By default Spark would skip a file that is moved in more than a week after it was written.
+    options = {"recursiveFileLookup": True, "mode": "FAILFAST", "maxFileAge": "36500d"}
     if files_per_batch:
         options["maxFilesPerTrigger"] = files_per_batch
     return spark.readStream.load(folder, file_format, schema, **options)

@@ -13,10 +13,12 @@ from pathlib import Path
 import pytest
 from pyspark import cloudpickle
 
+from liftledger import cli
 from liftledger.jobs import ingest
 from liftledger.operators.pulls import audit_pulls
 from liftledger.schemas import API_COUNTS, API_PAGES
 from liftledger.sources.api import ACCOUNTS, HttpTransport, fetch_histories
+from liftledger.sources.datasets import read_responses
 from liftledger.sources.page_files import land_page_files
 from liftledger.sources.reports import read_report
 from tests.support import bench, count_response, frame, page_response, rows, time
@@ -70,6 +72,13 @@ def test_responses_hold_no_access_keys(accounts, tmp_path):
     assert not any(key in repr(rows(response)) for response in responses for key in ("flaky", "unreachable"))
 
 
+def test_the_fetch_command_lands_responses(spark, accounts, tmp_path, location, monkeypatch):
+    monkeypatch.setattr(cli, "HttpTransport", ScriptedTransport)
+    accounts.where("access_key = 'eleven'").write.parquet(str(tmp_path / "accounts"))
+    cli.main(["fetch", str(tmp_path / "accounts"), str(tmp_path), location, "--connections", "2"], spark)
+    assert rows(audit_pulls(*read_responses(spark, location)), "pages_read", "outcome") == [(2, "complete")]
+
+
 def test_http_requests(monkeypatch):
     sent = []
 

@@ -1,5 +1,7 @@
 """Streams under restarts, repeated batches, late rows and edits."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
@@ -15,7 +17,7 @@ from liftledger.streaming.loads import refresh, start_inserting
 from liftledger.streaming.metrics import DailyVolume, LatestWorkout, WeeklyWorkouts
 from liftledger.streaming.pulls import PullProgress
 from liftledger.streaming.replay import replay_through
-from liftledger.streaming.running import read_landed
+from liftledger.streaming.running import StreamOptions, await_all, read_landed, start_batches
 from tests.support import assert_same_rows, bench, clean_set, document, frame, rows, run_duckdb, workout
 
 
@@ -66,6 +68,26 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(
     assert_same_rows(live.read(), run_duckdb(statement, odd_folder))
 
 
+def test_a_file_written_long_ago_is_still_taken_in(spark, tmp_path, location):
+    inbox, volume = Inbox(spark, tmp_path, CLEAN_SETS), DailyVolume(spark, location)
+    volume.start(inbox.land(clean_set())).awaitTermination()
+    earlier_files = set(inbox.folder.rglob("*.parquet"))
+    sets = inbox.land(clean_set(set_index=1))
+    for path in set(inbox.folder.rglob("*.parquet")) - earlier_files:
+        os.utime(path, (1e9, 1e9))
+    volume.start(sets).awaitTermination()
+    assert rows(volume.read(), "set_count") == [(2,)]
+
+
+def test_one_failing_stream_stops_the_others(spark, tmp_path):
+    sets, forever = Inbox(spark, tmp_path, CLEAN_SETS).land(clean_set()), StreamOptions(every="1 second")
+    healthy = start_batches(sets, str(tmp_path / "healthy"), lambda batch, number: None, forever)
+    failing = start_batches(sets, str(tmp_path / "failing"), lambda batch, number: 1 / 0, forever)
+    with pytest.raises(StreamingQueryException):
+        await_all([healthy, failing])
+    assert not healthy.isActive
+
+
 def test_a_newer_copy_withdraws_the_sets_of_the_older(spark, tmp_path, location):
     inbox, stats = Inbox(spark, tmp_path, WORKOUT_DOCS), ExerciseStats(spark, location)
 
