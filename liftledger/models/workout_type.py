@@ -25,11 +25,12 @@ _UNITS = 1_000_000
 def workout_exercises(sets: DataFrame) -> DataFrame:
     """Each workout's distinct exercises, beside its ``stored_type``, its ``start`` and its ``first_title``."""
     workout = Window.partitionBy("workout_id", "athlete_id")
+    firsts = ("stored_type", "workout_type"), ("start", "start_time"), ("first_title", "exercise_title")
     return (
-        sets.groupBy(*WORKOUT_KEY, "exercise_title")
-        .agg(F.min("start_time").alias("start"), F.min("workout_type").alias("stored_type"))
-        .withColumns({name: F.min(name).over(workout) for name in ("start", "stored_type")})
-        .withColumn("first_title", F.min("exercise_title").over(workout))
+        sets.groupBy(*WORKOUT_KEY, "exercise_title", "workout_type")
+        .agg(F.min("start_time").alias("start_time"))
+        .select(*WORKOUT_KEY, "exercise_title", *(F.min(column).over(workout).alias(name) for name, column in firsts))
+        .distinct()
     )
 
 
