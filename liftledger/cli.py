@@ -84,15 +84,21 @@ def _backfill(spark: SparkSession, raw: str, table: str) -> None:
 
 @_command("daily")
 def _daily(
-    spark: SparkSession, responses: str, table: str, *, day: dt.date | None = None, output: str | None = None
+    spark: SparkSession,
+    responses: str,
+    table: str,
+    *,
+    day: dt.date | None = None,
+    output: str | None = None,
+    skip_stopped: bool = False,
 ) -> None:
     """Load one day's pulls, or all days in order, and optionally publish how many rows each pull added."""
     counts, pages = read_responses(spark, responses)
     if day:
-        daily.load_day(counts, pages, table, day)
+        daily.load_day(counts, pages, table, day, skip_stopped=skip_stopped)
         counts = daily.pulls_of(counts, day)
     else:
-        daily.load_pulls(counts, pages, table)
+        daily.load_pulls(counts, pages, table, skip_stopped=skip_stopped)
     if output:
         publish_reports(spark, output, {"pulls": lambda: daily.pull_report(Table.open(spark, table), counts)})
 
@@ -197,6 +203,18 @@ def _status(spark: SparkSession, table: str) -> None:
     print(json.dumps({"rows": opened.row_count, **status}, indent=2))
 
 
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+    convert = dt.date.fromisoformat if kind is dt.date else kind
+    option = f"--{parameter.name.replace('_', '-')}"
+    if parameter.kind is not parameter.KEYWORD_ONLY:
+        command.add_argument(parameter.name, type=convert)
+    elif kind is bool:
+        command.add_argument(option, action="store_true")
+    else:
+        command.add_argument(option, type=convert, default=parameter.default)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="liftledger", description=__doc__)
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
@@ -204,12 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-            convert = dt.date.fromisoformat if kind is dt.date else kind
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", type=convert, default=parameter.default)
-            else:
-                command.add_argument(parameter.name, type=convert)
+            _add_parameter(command, parameter)
     return parser
 
 

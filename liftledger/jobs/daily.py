@@ -33,27 +33,32 @@ def pulls_of(pulls: DataFrame, day: dt.date) -> DataFrame:
     return pulls.where((began >= midnight(day)) & (began < midnight(day + dt.timedelta(days=1))))
 
 
-def _prepare(counts: DataFrame, pages: DataFrame, table: Table) -> list[DataFrame]:
+def _prepare(counts: DataFrame, pages: DataFrame, table: Table, skip_stopped: bool) -> list[DataFrame]:
     """The rows that the pulls add to the table, the rows that lack a key, and the pulls that failed."""
     extraction = extract(counts, pages)
-    cleaned = clean_documents(extraction.workouts(), keys=("pull_id", "exercise_title"), carry=PULL_ORDER)
+    cleaned = clean_documents(extraction.workouts(skip_stopped), keys=("pull_id", "exercise_title"), carry=PULL_ORDER)
     additions = new_rows(cleaned, table.read(), earliest=PULL_ORDER)
     return materialize_all(additions, cleaned.where(~has_key()), extraction.failures())
 
 
-def load_pulls(counts: DataFrame, pages: DataFrame, location: str) -> dict[dt.date, LoadResult]:
+def load_pulls(
+    counts: DataFrame, pages: DataFrame, location: str, *, skip_stopped: bool = False
+) -> dict[dt.date, LoadResult]:
     """Load the given pulls in order, with one commit per day, creating the table if it is absent.
 
     Pulls are cleaned independently and the earliest wins, so a backlog of any length is decoded, cleaned and compared
     with the table in one go. Each commit carries its day's reports ``failed_pulls`` and ``rejected``. After a stop,
     run the job again: finished days add nothing.
+
+    A pull that stopped early is loaded as far as it got, which freezes statistics of a partial history into its rows.
+    ``skip_stopped`` leaves its sets to the account's next pull instead.
     """
     spark = counts.sparkSession
     counts, pages = conform(counts, API_COUNTS), conform(pages, API_PAGES)
     table = sets_table(spark, location)
     results = {}
     with scratch_scope(spark):
-        additions, rejected, failures = _prepare(counts, pages, table)
+        additions, rejected, failures = _prepare(counts, pages, table, skip_stopped)
         for (day,) in sorted(counts.select(date_of(F.col("pulled_at"))).distinct().collect()):
             reports = {FAILED_PULLS: pulls_of(failures, day)}
             results[day] = commit_additions(table, pulls_of(additions, day), pulls_of(rejected, day), **reports)
@@ -62,10 +67,13 @@ def load_pulls(counts: DataFrame, pages: DataFrame, location: str) -> dict[dt.da
     return results
 
 
-def load_day(counts: DataFrame, pages: DataFrame, location: str, day: dt.date) -> LoadResult:
+def load_day(
+    counts: DataFrame, pages: DataFrame, location: str, day: dt.date, *, skip_stopped: bool = False
+) -> LoadResult:
     """Load the pulls that began on one UTC date."""
     todays = pulls_of(counts, day)
-    results = load_pulls(todays, prefilter(pages, todays, ["pull_id"]), location)
+    with scratch_scope(counts.sparkSession):
+        results = load_pulls(todays, prefilter(pages, todays, ["pull_id"]), location, skip_stopped=skip_stopped)
     return results.get(day) or LoadResult(Table.open(counts.sparkSession, location))
 
 

@@ -139,3 +139,17 @@ def range_histograms(sets: DataFrame, extents: DataFrame, bins: int = HISTOGRAM_
         .agg(F.sum("count").alias("count"))
     )
     return _histogram(days_in_ranges(daily_bins, extents, scale), RANGE_KEY, bins, F.sum("count"))
+
+
+def fixed_width_histograms(
+    sets: DataFrame, minutes: float, origin: float = 0.0, keys: Sequence[str] = ATHLETE_KEY
+) -> DataFrame:
+    """Durations in bins of so many minutes counted from ``origin``, which makes different athletes comparable."""
+    place = F.col("bin")
+    edges = (origin + place * minutes).alias("bin_low"), (origin + (place + 1) * minutes).alias("bin_high")
+    return (
+        sets.where(F.col("workout_duration").isNotNull())
+        .groupBy(*keys, F.floor((F.col("workout_duration") - origin) / minutes).alias("bin"))
+        .agg(F.count("*").alias("set_count"))
+        .select(*keys, place, *edges, "set_count")
+    )

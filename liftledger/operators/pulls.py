@@ -62,12 +62,13 @@ class Extraction:
         """The progress of the pulls whose count failed or that stopped early."""
         return self.progress().where(F.col("fault").isNotNull())
 
-    def workouts(self) -> DataFrame:
-        """One row per workout listed on a page before its pull stopped."""
+    def workouts(self, skip_stopped: bool = False) -> DataFrame:
+        """One row per workout listed on a page before its pull stopped. ``skip_stopped`` leaves such pulls out."""
         good_pages = self.decoded.where(F.col("fault").isNull()).drop("fault")
         stops = self._stops().drop("fault")
         pages = lookup_join(good_pages, stops, ["pull_id"], spread=["page"], how="left")
-        was_read = F.col("stopped_at").isNull() | (F.col("page") < F.col("stopped_at"))
+        never_stopped = F.col("stopped_at").isNull()
+        was_read = never_stopped if skip_stopped else never_stopped | (F.col("page") < F.col("stopped_at"))
         return listed_workouts(pages.where(was_read).select(*good_pages.columns))
 
     def sets(self) -> DataFrame:

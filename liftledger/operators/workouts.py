@@ -61,6 +61,11 @@ def workout_summaries(sets: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_workout(sets: DataFrame) -> DataFrame:
+    """Workouts in a shape that the volume and duration panels take in place of sets, so that each counts once."""
+    return workout_summaries(sets).withColumnRenamed("total_volume", "volume")
+
+
 def audit_table(sets: DataFrame) -> DataFrame:
     """Per athlete: rows, workouts, the span of their starts, and counts of the flaws that distort a dashboard."""
     start, end = map(F.col, _TIMES)

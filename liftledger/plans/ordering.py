@@ -42,7 +42,7 @@ def running_total(frame: DataFrame, keys: Sequence[str], order: Order, value: Co
     """Add the sum of ``value`` up to and including each row, within groups of any size. Keys must not be null.
 
     The rows are cut into ordered slices of equal size, and each slice sums on its own. A group that began in an
-    earlier slice then adds what it had reached there.
+    earlier slice then adds what it had reached there. Groups from small tables just get a window each.
     """
 
     def so_far(*group: str) -> Column:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from liftledger.operators.cleaning import clean_sets
+from liftledger.operators.cleaning import clean_sets, cleaning_funnel
 from liftledger.operators.trimming import trim_until_stable
 from liftledger.schemas import RAW_SETS
 from liftledger.sources.datasets import read_dataset
@@ -70,6 +70,12 @@ def test_extra_columns_are_carried_and_can_be_keys(spark):
     ]
 
 
+def test_the_funnel_tells_any_set_indexes_apart(spark):
+    indexes = [0, 63, 64, 128, -1, -64, 2**31 - 1, -(2**31)]
+    raw = frame(spark, [raw_set(10.0, set_index=index) for index in [*indexes, *indexes, None]], RAW_SETS)
+    assert rows(cleaning_funnel(raw), "clean_rows", "storable_rows") == [(17, 8)]
+
+
 def test_trimming_repeats_as_long_as_it_removes_anything(spark):
     generator = np.random.default_rng(1)
     heavy_tails = [np.round(generator.pareto(0.5, size), 2).tolist() for size in (1, 2, 3, 9, 40, 300, 2000)]

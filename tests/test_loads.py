@@ -165,3 +165,11 @@ def test_daily_loads_freeze_rows_and_admit_former_outliers(spark, location):
         (2, 1, 4, 0, 4, "Added no rows."),
         (3, 1, 4, 3, 7, "Added 3 rows."),
     ]
+
+
+def test_a_stopped_pull_can_be_left_to_the_next(spark, location):
+    counts = frame(spark, [count_response(1, 11), count_response(2, 1, athlete_id=2)], API_COUNTS)
+    pages = frame(spark, [page_response(pull, 1, bench("w1", 20)) for pull in (1, 2)], API_PAGES)
+    careful = daily.load_day(counts, pages, location, date("2025-02-01"), skip_stopped=True)
+    assert rows(careful.table.read(), "athlete_id") == [(2,)]
+    assert daily.load_day(counts, pages, location, date("2025-02-01")).rows_added == 1

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftledger.jobs.loads import backfill
-from liftledger.operators import cleaning, frequency, latest, panels, ranges, trends
+from liftledger.operators import cleaning, frequency, latest, panels, ranges, trends, workouts
 from liftledger.operators.pulls import extract
 from liftledger.schemas import API_COUNTS, API_PAGES, RAW_SETS
 from tests.support import assert_same_rows, count_response, date, exercise, frame, page_response, rows, workout
@@ -115,6 +115,12 @@ def test_a_range_ends_at_midnight_unless_told_otherwise(stored):
     assert ranges.between_dates(stored, *span, whole_last_day=True).count() == 10
 
 
+def test_histograms_count_sets_or_workouts(stored):
+    assert rows(panels.default_histograms(stored), "bin", "set_count") == [(0, 3), (19, 2), (6, 2)]
+    per_workout = panels.fixed_width_histograms(workouts.one_row_per_workout(stored), minutes=30, origin=15)
+    assert rows(per_workout) == [(1, 1, 45.0, 75.0, 3), (1, 2, 75.0, 105.0, 1)]
+
+
 def test_trend_lines(stored):
     lines = trends.weight_trends(stored.withColumn("last_date", F.lit(date("2025-01-31"))))
     assert rows(lines, "exercise_title", "set_count", "slope_per_day", "r_squared") == [
