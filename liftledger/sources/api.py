@@ -5,6 +5,7 @@ retries never call the API again. Access keys are neither stored nor logged.
 """
 
 import datetime as dt
+import json
 import sys
 import time
 import urllib.error
@@ -76,6 +77,14 @@ class HttpTransport:
             return response.status, response.read().decode("utf-8", errors="replace")
 
 
+def _is_json(body: str | None) -> bool:
+    try:
+        json.loads(body or "")
+    except ValueError:
+        return False
+    return True
+
+
 @dataclass(frozen=True)
 class _Client:
     """Answers the requests of one task. A request without a page number is a count request."""
@@ -92,7 +101,7 @@ class _Client:
 
     def _answer(self, request: dict) -> dict:
         status, body = self._attempt(request["access_key"], request["page"])
-        if status != HTTP_OK:
+        if status != HTTP_OK or not _is_json(body):
             time.sleep(self.retry_seconds)
             status, body = self._attempt(request["access_key"], request["page"])
         return {**request, "fetched_at": dt.datetime.now(dt.UTC).replace(tzinfo=None), "status": status, "body": body}
@@ -115,9 +124,9 @@ def fetch_histories(
 ) -> tuple[DataFrame, DataFrame]:
     """Make one pull per account, and return the count responses and the page responses for ``extract``.
 
-    Each count sizes its account's page requests. A request that fails is tried once more, and is then kept with its
-    status for extraction to report. ``pulled_at`` is in UTC. ``connections`` limits the requests in flight, and
-    defaults to the cluster's cores.
+    Each count sizes its account's page requests. A request that fails or is cut off is tried once more, and is then
+    kept as it came for extraction to report. ``pulled_at`` is in UTC. ``connections`` limits the requests in flight,
+    and defaults to the cluster's cores.
     """
     accounts = conform(accounts, ACCOUNTS).groupBy("athlete_id").agg(F.min("access_key").alias("access_key"))
     client = _Client(transport, retry_seconds)

@@ -25,7 +25,7 @@ from tests.support import bench, count_response, frame, page_response, rows, tim
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-WORKOUTS_BY_KEY = {"empty": 0, "ten": 10, "eleven": 11, "flaky": 12, "broken": 25, "unreachable": 5}
+WORKOUTS_BY_KEY = {"empty": 0, "ten": 10, "eleven": 11, "flaky": 12, "broken": 25, "unreachable": 5, "cut": 1}
 
 
 class ScriptedTransport:
@@ -34,19 +34,21 @@ class ScriptedTransport:
     def __init__(self, log):
         self.log = str(log)
 
-    def _status(self, key, page):
-        tried_before = any(Path(self.log).glob(f"{key}.{page}.*"))
+    def _respond(self, key, page, content):
+        first_try = not any(Path(self.log).glob(f"{key}.{page}.*"))
         Path(self.log, f"{key}.{page}.{uuid.uuid4().hex}").touch()
         if key == "unreachable":
             raise TimeoutError(f"no answer for {key}")
-        return 503 if (key == "flaky" and not tried_before) or (key, page) == ("broken", 2) else 200
+        status = 503 if (key == "flaky" and first_try) or (key, page) == ("broken", 2) else 200
+        body = json.dumps(content)
+        return status, body[:-1] if key == "cut" and first_try else body
 
     def count(self, key):
-        return self._status(key, "count"), json.dumps({"workout_count": WORKOUTS_BY_KEY[key]})
+        return self._respond(key, "count", {"workout_count": WORKOUTS_BY_KEY[key]})
 
     def page(self, key, page):
         numbers = range(WORKOUTS_BY_KEY[key])[(page - 1) * 10 :][:10]
-        return self._status(key, page), json.dumps({"workouts": [{"id": str(number)} for number in numbers]})
+        return self._respond(key, page, {"workouts": [{"id": str(number)} for number in numbers]})
 
 
 @pytest.fixture
@@ -59,11 +61,11 @@ def test_fetching_sizes_retries_and_reports(spark, accounts, tmp_path_factory, l
     log = tmp_path_factory.mktemp("requests")
     extraction = ingest.pull_accounts(accounts, ScriptedTransport(log), time("2025-02-01"), location, retry_seconds=0)
 
-    assert rows(extraction.workouts().groupBy("athlete_id").count()) == [(1, 10), (2, 11), (3, 12), (4, 10)]
+    assert rows(extraction.workouts().groupBy("athlete_id").count()) == [(1, 10), (2, 11), (3, 12), (4, 10), (6, 1)]
     failures = read_report(spark, location, "failed_pulls")
     assert rows(failures, "athlete_id", "pages_read", "fault") == [(4, 1, "page_failed"), (5, 0, "count_failed")]
     once = "empty.count ten.count ten.1 eleven.count eleven.1 eleven.2 broken.count broken.1 broken.3".split()
-    twice = "flaky.count flaky.1 flaky.2 broken.2 unreachable.count".split()
+    twice = "flaky.count flaky.1 flaky.2 broken.2 unreachable.count cut.count cut.1".split()
     assert Counter(path.stem for path in log.iterdir()) == Counter(once + twice * 2)
 
 
