@@ -14,10 +14,15 @@ NUMERIC_COLUMNS = ("exercise_index", "set_index", "set_weight_lbs", "set_reps")
 
 
 def preview(raw: DataFrame, count: int = 10) -> DataFrame:
-    """The first rows in an order that does not depend on how the extract is laid out."""
+    """The first rows in an order that does not depend on how the extract is laid out.
+
+    A scan of the athlete column alone tells how far those rows reach, so the full scan can skip most of the files.
+    """
     leading = ["athlete_id", "workout_id", "exercise_index", "set_index"]
     order = nulls_last(*leading, *(name for name in raw.columns if name not in leading))
-    return top_rows(null_missing_weights(raw), order, count)
+    athlete = F.col("athlete_id")
+    (last_athlete,) = raw.select(athlete).orderBy(order[0]).limit(count).agg(F.max(athlete)).first()
+    return top_rows(null_missing_weights(raw.where((athlete <= last_athlete) | athlete.isNull())), order, count)
 
 
 def column_types(frame: DataFrame) -> DataFrame:
