@@ -5,6 +5,7 @@ missing each spring. The functions here avoid them.
 """
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,29 +15,47 @@ DISPLAY_ZONE = "America/New_York"
 
 # The groups are the clock time and its offset.
 _ISO_8601 = r"^(\d{4}-\d\d-\d\d(?:[T ][\d:.]++)?)(?:Z|([+-](?:0\d|1[0-7])(?::?[0-5]\d)?))?$"
-_CLOCK_LENGTH = len("2025-01-02T10:00:00")
+_USUAL_OFFSET = r"^[+-](?:0\d|1[0-7]):[0-5]\d"
+_USUAL_OFFSET_LENGTH = len("+05:30")
 
 
-def _clock(text: Column) -> Column:
-    return F.regexp_extract(text, _ISO_8601, 1).try_cast("timestamp_ntz")
+def _from_end(text: Column, distance: int, length: int) -> Column:
+    return F.substring(text.cast("binary"), -distance, length).cast("string")
+
+
+def _parse(text: Column, apply_offset: Callable[[Column], Column], unusual: Column) -> Column:
+    """Nearly all text ends in Z or an offset like +05:30. Slicing that off is many times faster than the pattern."""
 
+    def clock_before(suffix_length: int) -> Column:
+        clock = F.substring(text.cast("binary"), 1, F.octet_length(text) - suffix_length)
+        return clock.cast("string").try_cast("timestamp_ntz")
 
-def _when_plain_utc(text: Column) -> Column:
-    """Nine texts in ten are whole seconds in UTC. Slicing their bytes is several times faster than the pattern."""
-    octets = text.cast("binary")
-    clock, zone = F.substring(octets, 1, _CLOCK_LENGTH), F.substr(octets, F.lit(_CLOCK_LENGTH + 1))
-    return F.when(zone.cast("string").isin("+00:00", "Z"), clock.cast("string").try_cast("timestamp_ntz"))
+    has_usual_offset = _from_end(text, _USUAL_OFFSET_LENGTH, _USUAL_OFFSET_LENGTH).rlike(_USUAL_OFFSET)
+    local_clock = clock_before(_USUAL_OFFSET_LENGTH)
+    return (
+        F.when(text.endswith("+00:00"), local_clock)
+        .when(text.endswith("Z"), clock_before(1))
+        .when(has_usual_offset, apply_offset(local_clock))
+        .otherwise(unusual)
+    )
+
+
+def _matched_clock(text: Column) -> Column:
+    return F.regexp_extract(text, _ISO_8601, 1).try_cast("timestamp_ntz")
 
 
 def parse_wall_clock(text: Column) -> Column:
     """The clock time of ISO 8601 text as written, whatever its offset; null if it is unreadable or impossible."""
-    return _when_plain_utc(text).otherwise(_clock(text))
+    return _parse(text, lambda clock: clock, _matched_clock(text))
 
 
 def parse_utc(text: Column) -> Column:
     """ISO 8601 text converted to UTC; null if it is unreadable or impossible. Text without an offset is in UTC."""
-    zone = F.concat(F.lit("UTC"), F.regexp_extract(text, _ISO_8601, 2))
-    return _when_plain_utc(text).otherwise(F.convert_timezone(zone, F.lit("UTC"), _clock(text)))
+    minutes = _from_end(text, 5, 2).try_cast("int") * 60 + _from_end(text, 2, 2).try_cast("int")
+    minutes_to_utc = minutes * F.when(_from_end(text, _USUAL_OFFSET_LENGTH, 1) == "+", -1).otherwise(1)
+    matched_zone = F.concat(F.lit("UTC"), F.regexp_extract(text, _ISO_8601, 2))
+    unusual = F.convert_timezone(matched_zone, F.lit("UTC"), _matched_clock(text))
+    return _parse(text, lambda clock: F.timestamp_add("MINUTE", minutes_to_utc, clock), unusual)
 
 
 def midnight(day: Column | dt.date) -> Column:

@@ -108,6 +108,8 @@ def test_parsing_agrees_with_python(spark, moments):
 def test_short_iso_forms_and_the_missing_spring_hour_are_read(spark):
     cases = {
         "2025-03-09T02:30:00": time("2025-03-09T02:30"),
+        "2025-03-09T08:00:00+05:30": time("2025-03-09T02:30"),
+        "2025-03-09T02:30:00-00:45": time("2025-03-09T03:15"),
         "2025-01-02T10:00:00.250Z": time("2025-01-02T10:00:00.250"),
         "2025-01-02T10:00:00+0530": time("2025-01-02T04:30"),
         "2025-01-02T10:00-05": time("2025-01-02T15:00"),
