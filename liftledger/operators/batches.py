@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftledger.plans.joins import lookup_join
 from liftledger.plans.ordering import first_per_key, nulls_last
-from liftledger.plans.scratch import reusable
+from liftledger.plans.scratch import materialize
 from liftledger.schemas import ATHLETE_KEY, CLEAN_SETS, SET_KEY
 
 # Volume and duration follow from these, and scores drift with the history, so a change in those is no edit.
@@ -84,7 +84,7 @@ def batch_differences(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
     A stored key is only gone if its athlete is in the batch at all.
     """
-    differences = reusable(
+    differences = materialize(
         _side_by_side(batch, stored, SET_KEY, EDITABLE_COLUMNS)
         .select(
             *SET_KEY,

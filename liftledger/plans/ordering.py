@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.plans.scratch import materialize
-from liftledger.plans.sizing import has_small_inputs
 
 Order = Sequence[Column | str]
 
@@ -42,14 +41,8 @@ def running_total(frame: DataFrame, keys: Sequence[str], order: Order, value: Co
     """Add the sum of ``value`` up to and including each row, within groups of any size. Keys must not be null.
 
     The rows are cut into ordered slices of equal size, and each slice sums on its own. A group that began in an
-    earlier slice then adds what it had reached there. Groups from small tables just get a window each.
+    earlier slice then adds what it had reached there.
     """
-
-    def so_far(*group: str) -> Column:
-        return F.sum(value).over(Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-
-    if keys and has_small_inputs(frame):
-        return frame.withColumn(name, so_far(*keys))
     sliced = materialize(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -60,7 +53,8 @@ def running_total(frame: DataFrame, keys: Sequence[str], order: Order, value: Co
         .select(*piece, F.sum("_subtotal").over(earlier_slices).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    total = F.coalesce("_carried", F.lit(0)) + so_far(*piece)
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.coalesce("_carried", F.lit(0)) + F.sum(value).over(so_far)
     return sliced.join(F.broadcast(carried), piece, "left").select(*frame.columns, total.alias(name))
 
 

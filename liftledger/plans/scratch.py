@@ -1,34 +1,45 @@
-"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor.
+
+Whether a step is stored never depends on the size of its input. A frame therefore needs the same settings, and lives
+equally long, on a sample and on the full data.
+"""
 
 import tempfile
-from collections.abc import Iterator
+import threading
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from liftledger.plans.concurrency import together
-from liftledger.plans.sizing import has_small_inputs
 from liftledger.sources.folders import Folder, NewFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_first_use = threading.Lock()
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="liftledger-", ignore_cleanup_errors=True)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. A ``local`` master without one gets a folder that ends with the process."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="liftledger-"))
-    return context.getCheckpointDir()
+    with _first_use:
+        return _single_machine_folder().name
 
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     """A fresh folder under ``spark.checkpoint.dir``."""
-    return NewFolder(Folder(spark, _scope.get() or f"{_shared_folder(spark)}/liftledger"), label)
+    return NewFolder(Folder(spark, _scope.get() or f"{shared_folder(spark)}/liftledger"), label)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -39,9 +50,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return scratch_folder(frame.sparkSession, "step").write(frame)
 
 
-def reusable(frame: DataFrame) -> DataFrame:
-    """Prepare a frame for being read several times: materialize it, unless computing it again is cheaper."""
-    return frame if has_small_inputs(frame) else materialize(frame)
+def materialize_and_sum(frame: DataFrame, value: Column) -> tuple[DataFrame, int]:
+    """``materialize``, with the total of ``value`` over the rows, taken while they are written."""
+    written = Observation()
+    stored = materialize(frame.observe(written, F.sum(value).alias("total")))
+    return stored, written.get["total"] or 0
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -49,6 +62,13 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that ``steps`` returns, and remove whatever it stored on the way."""
+    result = scratch_folder(spark, "step")
+    with scratch_scope(spark):
+        return result.write(steps())
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends. Frames that were built on them stop working."""

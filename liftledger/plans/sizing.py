@@ -1,14 +1,13 @@
 """How large a frame is, measured against the session's own limits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 # Spark compares its broadcast threshold with compressed file sizes; decoded rows may be this many times larger.
 DECODED_SIZE_FACTOR = 8
 
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jconf.autoBroadcastJoinThreshold()
+_VARYING_WIDTH = StringType | BinaryType | ArrayType | StructType
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -18,18 +17,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def memory_budget(spark: SparkSession) -> int:
     """Bytes of decoded rows that one hash table may hold; negative if the session forbids broadcasts."""
-    return DECODED_SIZE_FACTOR * _broadcast_threshold(spark)
-
-
-def has_small_inputs(frame: DataFrame) -> bool:
-    """Whether all the tables that a frame is computed from are, together, within Spark's broadcast threshold."""
-    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
-    return stored_bytes <= _broadcast_threshold(frame.sparkSession)
-
-
-def decoded_bytes(frame: DataFrame) -> int:
-    """Measure a frame of text and fixed-width columns by scanning it."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(8 * (len(frame.columns) + 1)))
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return DECODED_SIZE_FACTOR * spark._jconf.autoBroadcastJoinThreshold()
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda total, item: total + _value_bytes(item, kind.elementType))
+        return F.coalesce(items, slot)
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    return slot
+
+
+def row_bytes(frame: DataFrame) -> Column:
+    """The decoded size of each row: eight bytes for the row and for every value, and the length of its texts."""
+    varying = [field for field in frame.schema if isinstance(field.dataType, _VARYING_WIDTH)]
+    fixed = F.lit(8 * (len(frame.columns) - len(varying) + 1))
+    return sum((_value_bytes(frame[field.name], field.dataType) for field in varying), fixed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from liftledger.plans import joins, ordering
 from liftledger.plans.concurrency import together
-from liftledger.plans.scratch import materialize, scratch_folder, scratch_scope
+from liftledger.plans.scratch import materialize, materialize_steps, scratch_folder, scratch_scope, shared_folder
 from liftledger.queries import cleaning, dashboard, exploration, extraction, loading, stored
 from tests.support import plan_of, rows
 
@@ -94,12 +94,40 @@ def test_scratch_lives_in_the_checkpoint_folder_until_its_scope_ends(spark):
     with scratch_scope(spark):
         (result,) = together(spark, lambda: materialize(spark.range(3)))
         path = result.inputFiles()[0].removeprefix("file://")
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-        assert path.startswith(os.path.normpath(shared.removeprefix("file:")))
+        assert path.startswith(os.path.normpath(shared_folder(spark).removeprefix("file:")))
         assert os.path.exists(path)
     assert not os.path.exists(path)
 
 
+def test_only_the_last_of_several_steps_is_kept(spark):
+    first = []
+
+    def steps():
+        first.extend((stored := materialize(spark.range(3))).inputFiles())
+        return stored.where("id > 0")
+
+    assert rows(materialize_steps(spark, steps)) == [(1,), (2,)]
+    assert not any(os.path.exists(path.removeprefix("file://")) for path in first)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_frame_ends_with_its_scope_at_every_size(spark, small_folder, no_broadcasts, threshold):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    with scratch_scope(spark):
+        clean = cleaning.clean_sets(spark, small_folder)
+        assert clean.count() > 0
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        clean.count()
+
+
+def test_a_lookup_that_outgrows_its_input_is_not_broadcast(spark, no_broadcasts):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    keys = spark.range(50)
+    long_text = F.array(F.struct(F.repeat(F.sha2(F.col("id").cast("string"), 256), 20)))
+    assert "BroadcastHashJoin [id#" not in plan_of(joins.lookup_join(keys, keys.withColumn("texts", long_text), ["id"]))
+    assert joins.lookup_join(keys, keys.where("id < 0").groupBy("id").count(), ["id"]).count() == 0
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={}, sparkContext=context)
