@@ -1,10 +1,9 @@
 """Least-absolute-error trend lines, which warm-up sets and mistyped weights cannot pull far.
 
-An ordinary group is solved exactly within a task. A larger one never gathers in one place: it is fitted by aggregation
-and iterative disaggregation (Park and Klabjan, 2016). Its points are averaged into grid cells and the cells are
-solved. Averaging can only lower a line's absolute error, so the cells' error is a lower bound for the best line, and
-one pass over the points tells how close the fit is. If it is not close enough, the cells that the line crosses are
-split along it and solved again.
+Every group, small or large, is fitted by aggregation and iterative disaggregation (Park and Klabjan, 2016), so its sets
+never gather in one task. Its points are averaged into grid cells and the cells are solved. Averaging can only lower a
+line's absolute error, so the cells' error is a lower bound for the best line, and one pass over the points tells how
+close the fit is. If it is not close enough, the cells that the line crosses are split along it and solved again.
 """
 
 import sys
@@ -26,8 +25,8 @@ from liftledger.schemas import EXERCISE_KEY
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_POINTS_PER_TASK = 50_000
-# A large group's error may exceed the least possible by this share plus this many pounds.
-TOLERANCE = 0.005
+# A line's error may exceed the least possible by this share plus this many pounds.
+TOLERANCE = 0.00009
 
 _GROUP = (*EXERCISE_KEY, "set_count")
 _LINE = ("start_weight_lbs", "slope_per_day", "mean_abs_error")
@@ -105,7 +104,7 @@ def _weighted_mean(value: Column) -> Column:
     return F.sum(value * F.col("count")) / F.sum("count")
 
 
-def _fit_by_cells(points: DataFrame, max_cells: int) -> DataFrame:
+def _fit_by_cells(points: DataFrame, max_cells: int, tolerance: float) -> DataFrame:
     """Fit groups of any size, starting from a grid of at most ``max_cells`` cells over each group's extent."""
     x, y = F.col("x"), F.col("y")
     steps = max(int(max_cells**0.5) - 1, 1)
@@ -113,7 +112,7 @@ def _fit_by_cells(points: DataFrame, max_cells: int) -> DataFrame:
     up = F.try_divide(y - F.col("lightest"), F.col("heaviest") - F.col("lightest"))
     cell = F.xxhash64(F.floor(across * steps), F.floor(up * steps))
     residual = y - F.col("start_weight_lbs") - F.col("slope_per_day") * x
-    close_enough = F.col("mean_abs_error") <= F.col("lower_bound") * (1 + TOLERANCE) + TOLERANCE
+    close_enough = F.col("mean_abs_error") <= F.col("lower_bound") * (1 + tolerance) + tolerance
 
     points = materialize(points.groupBy(*EXERCISE_KEY, x, y, cell.alias("cell")).count())
     fitted = []
@@ -132,26 +131,15 @@ def _fit_by_cells(points: DataFrame, max_cells: int) -> DataFrame:
         points = materialize(split.select(*points.columns))
 
 
-def robust_trends(sets: DataFrame, max_points: int = MAX_POINTS_PER_TASK) -> DataFrame:
+def robust_trends(sets: DataFrame, max_points: int = MAX_POINTS_PER_TASK, tolerance: float = TOLERANCE) -> DataFrame:
     """One line per athlete and exercise with at least two start times, with time in days since the first."""
     observed = timed(sets).select(*EXERCISE_KEY, "start_time", F.col("set_weight_lbs").alias("y"))
-    groups = materialize(
-        observed.groupBy(*EXERCISE_KEY)
-        .agg(
-            F.count("*").alias("set_count"),
-            F.min("start_time").alias("first_start"),
-            F.max("start_time").alias("last_start"),
-            F.min("y").alias("lightest"),
-            F.max("y").alias("heaviest"),
-        )
-        .where(F.col("first_start") < F.col("last_start"))
+    extents = observed.groupBy(*EXERCISE_KEY).agg(
+        F.min("start_time").alias("first_start"),
+        F.max("start_time").alias("last_start"),
+        F.min("y").alias("lightest"),
+        F.max("y").alias("heaviest"),
     )
-
-    def points_of(chosen: DataFrame) -> DataFrame:
-        return _with_group(observed, chosen).withColumn("x", days_between(F.col("first_start"), F.col("start_time")))
-
-    is_large = F.col("set_count") > max_points
-    ordinary = _solve(points_of(groups.where(~is_large).select(*_GROUP, "first_start")).withColumn("count", F.lit(1)))
-    if groups.where(is_large).isEmpty():
-        return ordinary
-    return ordinary.unionByName(_fit_by_cells(points_of(groups.where(is_large)), max_points))
+    points = _with_group(observed, extents.where(F.col("first_start") < F.col("last_start")))
+    x = days_between(F.col("first_start"), F.col("start_time"))
+    return _fit_by_cells(points.withColumn("x", x), max_points, tolerance)

@@ -13,12 +13,11 @@ from liftledger.functions.labels import WORKOUT_TYPES
 from liftledger.plans.scratch import materialize
 
 SHARE_COLUMNS = tuple(f"{name.lower().replace(' ', '_')}_share" for name in WORKOUT_TYPES)
-MAX_SUMMARY_CELLS = 2_000
+# Shares add up to 1, so a grid with 12 steps on each of six axes has at most C(18, 6) = 18,564 occupied cells.
+GRID_STEPS = 12
 # Refinement ends when no centre moves further than this. No other centre is then nearer by more than twice as much.
 SETTLED_SHIFT = 0.002
 
-# Steps per axis, from fine to coarse. The last has at most 3**6 cells.
-_GRIDS = (4096, 64, 32, 16, 12, 8, 4, 2)
 _RESTARTS = 40
 
 
@@ -37,11 +36,11 @@ def _mean_vector() -> Column:
     return F.array(*(F.sum(F.col(name).cast("decimal(18,17)")).cast("double") / F.count("*") for name in SHARE_COLUMNS))
 
 
-def _grid_summary(shares: DataFrame, max_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The centroids and sizes of the cells of the finest grid that has about ``max_cells`` occupied cells or fewer."""
-    cells = [F.xxhash64(*(F.floor(F.col(name) * steps) for name in SHARE_COLUMNS)) for steps in _GRIDS]
-    occupied = shares.agg(*map(F.approx_count_distinct, cells)).first()
-    cell = next((cell for cell, count in zip(cells, occupied, strict=True) if count <= max_cells), cells[-1])
+def _grid_summary(shares: DataFrame, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The centroids and sizes of the occupied cells of a grid over the shares that not all athletes have in common."""
+    common = [least or 0.0 for least in shares.agg(*map(F.min, SHARE_COLUMNS)).first()]
+    step = max(1 - sum(common), 1e-9) / steps
+    cell = F.array(*(F.floor((F.col(name) - least) / step) for name, least in zip(SHARE_COLUMNS, common, strict=True)))
     summary = sorted(shares.groupBy(cell).agg(_mean_vector(), F.count("*")).collect())
     return np.array([centroid for _, centroid, _ in summary]), np.array([size for _, _, size in summary])
 
@@ -81,13 +80,13 @@ def _assign(shares: DataFrame, centres: np.ndarray) -> DataFrame:
     return measured.select(*shares.columns, segment.alias("segment"), nearest.alias("distance"))
 
 
-def segment_athletes(sets: DataFrame, count: int = 4, max_cells: int = MAX_SUMMARY_CELLS) -> DataFrame:
+def segment_athletes(sets: DataFrame, count: int = 4, steps: int = GRID_STEPS) -> DataFrame:
     """Every athlete's shares, ``segment`` from 0, and ``distance`` to the mean of that segment.
 
     There are ``count`` segments, none empty, unless the athletes have fewer distinct shares than that.
     """
     shares = materialize(type_shares(sets))
-    points, sizes = _grid_summary(shares, max_cells)
+    points, sizes = _grid_summary(shares, steps)
     if not len(points):
         return _assign(shares, np.zeros((1, len(SHARE_COLUMNS))))
     _, centres = min((_cluster_summary(points, sizes, count, seed) for seed in range(_RESTARTS)), key=lambda it: it[0])

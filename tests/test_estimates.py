@@ -140,12 +140,26 @@ def test_robust_trends_have_the_least_error(request, spark, data):
 
 
 def test_a_group_too_large_for_one_task_is_fitted_from_cells(club):
-    assert_lines_are_best(club, robust_trends(club, max_points=16), slack=0.0051)
+    assert_lines_are_best(club, robust_trends(club, max_points=16, tolerance=0.005), slack=0.0051)
+
+
+def test_a_group_of_sixty_thousand_sets_meets_the_same_bound(spark):
+    # At every time one set lies on the line, and two lie equally far to either side, so no line is better.
+    moment, side = F.floor(F.col("id") / 3), F.col("id") % 3 - 1
+    sets = spark.range(60_000).select(
+        F.lit(1).alias("athlete_id"),
+        F.lit("Bench").alias("exercise_title"),
+        (midnight(date("2023-01-01")) + F.make_dt_interval(hours=moment.cast("int"))).alias("start_time"),
+        (100 + moment / 240 + side * (moment % 40)).alias("set_weight_lbs"),
+    )
+    (line,) = robust_trends(sets).collect()
+    assert line.set_count == 60_000
+    assert 13 - 1e-9 <= line.mean_abs_error <= 13 * (1 + 1e-4) + 1e-4
 
 
 def test_fitting_from_cells_copes_with_odd_groups(spark, odd_folder):
     sets = read_dataset(spark, odd_folder, "stored_sets")
-    assert_lines_are_best(sets, robust_trends(sets, max_points=4), slack=0.0051)
+    assert_lines_are_best(sets, robust_trends(sets, max_points=4, tolerance=0.005), slack=0.0051)
 
 
 def test_workout_types_are_learned(spark, medium_folder, location):
@@ -233,11 +247,24 @@ def test_segments_are_as_tight_as_brute_force_finds(spark):
 
 def test_a_coarse_summary_still_gives_tight_and_repeatable_segments(spark, medium_folder):
     sets = read_dataset(spark, medium_folder, "stored_sets")
-    coarse = segment_athletes(sets, max_cells=30).toArrow()
+    coarse = segment_athletes(sets, steps=2).toArrow()
     assert spread(*checked_segments(coarse)) <= 1.1 * spread(*checked_segments(segment_athletes(sets)))
-    assert rows(coarse) == rows(segment_athletes(sets.repartition(5), max_cells=30))
+    assert rows(coarse) == rows(segment_athletes(sets.repartition(5), steps=2))
 
 
 @pytest.mark.parametrize("sets_by_type", [[(1, 1), (2, 2), (3, 0)], [(90 + step, 10) for step in range(5)]])
 def test_segments_are_neither_empty_nor_too_few(spark, sets_by_type):
-    checked_segments(segment_athletes(athletes_with(spark, sets_by_type), max_cells=1))
+    checked_segments(segment_athletes(athletes_with(spark, sets_by_type), steps=1))
+
+
+def test_thousands_of_distinct_shares_fall_into_their_planted_segments(spark):
+    def sets_of(kind):
+        return F.pmod(F.xxhash64("id", F.lit(kind)), F.lit(6)) + 12 * (F.col("id") % 4 == kind).cast("int")
+
+    numbered = enumerate(WORKOUT_TYPES)
+    kinds = F.concat(*(F.array_repeat(F.lit(name), sets_of(kind).cast("int")) for kind, name in numbered))
+    sets = spark.range(4_000).select(F.col("id").alias("athlete_id"), F.explode(kinds).alias("workout_type"))
+    result = segment_athletes(sets).toArrow()
+    shares, _ = checked_segments(result)
+    assert len(np.unique(shares, axis=0)) > 2_000
+    assert len({(athlete % 4, segment) for athlete, segment in rows(result, "athlete_id", "segment")}) == 4
