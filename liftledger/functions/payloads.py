@@ -1,5 +1,7 @@
 """Decoding of the API's JSON responses, and measures of the nested workouts inside them."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,18 +13,25 @@ HTTP_OK = 200
 PAGE_SIZE = 10
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_MARKER = f"m{uuid.uuid4().hex}"
 
 
 def decode_object(body: Column, schema: T.StructType) -> Column:
     """Decode text that is one whole, well-formed JSON object; anything else gives null.
 
-    On its own ``from_json`` returns what it read before a cut and ignores text after the object. Inside an envelope,
-    either fault keeps the parser from reaching the closing marker.
+    On its own ``from_json`` returns what it read before a cut and ignores text after the object. So the body is read as
+    the first item of a list. The second must then be a marker that no body can know.
     """
-    envelope = struct(body=schema, whole=T.BooleanType(), broken=T.StringType())
-    parsed = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}')), envelope, _STRICT_JSON)
+    item = T.StructType([*schema, *struct(_end=T.StringType())])
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), body, F.lit(f',{{"_end":"{_MARKER}"}}]}}'))
+    parsed = F.from_json(wrapped, struct(**{_MARKER: T.ArrayType(item)}, broken=T.StringType()), _STRICT_JSON)
+
+    def checked(envelope: Column) -> Column:
+        first, second = (F.get(envelope[_MARKER], place) for place in (0, 1))
+        return F.when(envelope["broken"].isNull() & (second["_end"] == _MARKER), first.dropFields("_end"))
+
     # The lambda binds the parsed value; three direct field accesses would be rewritten into three parses.
-    return F.transform(F.array(parsed), lambda it: F.when(it["whole"] & it["broken"].isNull(), it["body"]))[0]
+    return F.transform(F.array(parsed), checked)[0]
 
 
 def workout_count(status: Column, body: Column) -> Column:

@@ -14,7 +14,7 @@ SECONDS_PER_DAY = 86_400.0
 DISPLAY_ZONE = "America/New_York"
 
 # The groups are the clock time and its offset.
-_ISO_8601 = r"^(\d{4}-\d\d-\d\d(?:[T ][\d:.]++)?)(?:Z|([+-](?:0\d|1[0-7])(?::?[0-5]\d)?))?$"
+_ISO_8601 = r"^(\d{4}-\d\d-\d\d(?:[T ][\d:.]++)?)(?:Z|([+-](?:0\d|1[0-7])(?::?[0-5]\d)?))?\z"
 _USUAL_OFFSET = r"^[+-](?:0\d|1[0-7]):[0-5]\d"
 _USUAL_OFFSET_LENGTH = len("+05:30")
 
@@ -24,7 +24,10 @@ def _from_end(text: Column, distance: int, length: int) -> Column:
 
 
 def _parse(text: Column, apply_offset: Callable[[Column], Column], unusual: Column) -> Column:
-    """Nearly all text ends in Z or an offset like +05:30. Slicing that off is many times faster than the pattern."""
+    """Nearly all text ends in Z or an offset like +05:30. Slicing that off is faster than extracting groups.
+
+    The cast alone would also take a bare year or a second zone, so the shape of every text is checked first.
+    """
 
     def clock_before(suffix_length: int) -> Column:
         clock = F.substring(text.cast("binary"), 1, F.octet_length(text) - suffix_length)
@@ -33,7 +36,8 @@ def _parse(text: Column, apply_offset: Callable[[Column], Column], unusual: Colu
     has_usual_offset = _from_end(text, _USUAL_OFFSET_LENGTH, _USUAL_OFFSET_LENGTH).rlike(_USUAL_OFFSET)
     local_clock = clock_before(_USUAL_OFFSET_LENGTH)
     return (
-        F.when(text.endswith("+00:00"), local_clock)
+        F.when(~text.rlike(_ISO_8601), None)
+        .when(text.endswith("+00:00"), local_clock)
         .when(text.endswith("Z"), clock_before(1))
         .when(has_usual_offset, apply_offset(local_clock))
         .otherwise(unusual)

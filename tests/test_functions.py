@@ -121,6 +121,8 @@ def test_short_iso_forms_and_the_missing_spring_hour_are_read(spark):
 @pytest.mark.parametrize("parse", [times.parse_utc, times.parse_wall_clock])
 def test_unreadable_times_are_null(spark, parse):
     texts = [*UNREADABLE_TIMES, "12345", "10:00:00", "Z", "2025-01-02T10:00:00+25:00", "2025-01-02T10:00:00 EST"]
+    texts += ["12345Z", "2025Z", "2025+00:00", "2025-01+05:30"]
+    texts += ["2025-01-02T10:00:00+02:00Z", "2025-01-02T10:00:00 ESTZ"]
     assert_maps(spark, parse, dict.fromkeys(texts))
 
 
@@ -149,6 +151,8 @@ def test_time_labels(spark):
 def test_only_whole_json_objects_are_pages(spark):
     # These bodies are damaged on purpose.
     damaged = [*UNREADABLE_PAGES, "{'workouts':[]}", '{"workouts":[]', '{"workouts":[]}}', '[{"workouts":[]}]']
+    tails = [',"page":2', ',"whole":true} junk', ",{}", ',{"_end":"m"}]}', '],"other":[1', "]} junk", ","]
+    damaged += ["", "null", *('{"workouts":[{"id":"a"}]}' + tail for tail in tails)]
     sound = {'{"workouts":[]}': [], ' {\n"page": 1, "workouts": [{"extra": {"a": []}, "id": "w"}]}\n': ["w"]}
     assert_maps(spark, lambda body: payloads.page_workouts(body)["id"], {**dict.fromkeys(damaged), **sound})
 
