@@ -5,6 +5,7 @@ retries never call the API again. Access keys are neither stored nor logged.
 """
 
 import datetime as dt
+import email.utils
 import json
 import sys
 import time
@@ -13,6 +14,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from liftledger.functions.payloads import HTTP_OK, PAGE_SIZE
+from liftledger.functions.payloads import HTTP_OK, PAGE_SIZE, page_workouts
 from liftledger.operators.pulls import number_pages, size_pulls
 from liftledger.plans.scratch import materialize
 from liftledger.schemas import API_COUNTS, API_PAGES, conform, struct
@@ -36,6 +38,10 @@ NO_RESPONSE = 0
 
 _RESPONSES = T.StructType([ACCOUNTS["athlete_id"], *API_PAGES])
 _RESPONSES_PER_BATCH = 256
+# Refusals that asking again may overcome: request timeout and too many requests.
+_PASSING_REFUSALS = (408, 429)
+_MOST_DOUBLINGS = 5
+_FIRST_WAVE_PAGES, _WAVE_GROWTH = 200, 10
 
 Response = tuple[int, str | None]
 
@@ -52,10 +58,14 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """The API over HTTP, with the access key in the ``api-key`` header."""
+    """The API over HTTP, with the access key in the ``api-key`` header.
+
+    After a response with ``Retry-After`` it waits that long, up to ``max_wait_seconds``, before anything else is asked.
+    """
 
     base_url: str
     timeout_seconds: float = 30.0
+    max_wait_seconds: float = 300.0
 
     def count(self, access_key: str) -> Response:
         """GET ``workouts/count``."""
@@ -74,7 +84,18 @@ class HttpTransport:
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
-            return response.status, response.read().decode("utf-8", errors="replace")
+            body = response.read().decode("utf-8", errors="replace")
+        if wait := _seconds_until(response.headers.get("Retry-After")):
+            time.sleep(min(wait, self.max_wait_seconds))
+        return response.status, body
+
+
+def _seconds_until(retry_after: str | None) -> float:
+    """The wait that a ``Retry-After`` header asks for, in seconds or as a date; 0 if it is absent or unreadable."""
+    if retry_after and retry_after.strip().isdecimal():
+        return int(retry_after)
+    moment = email.utils.parsedate_tz(retry_after)
+    return max(email.utils.mktime_tz(moment) - time.time(), 0) if moment else 0
 
 
 def _is_json(body: str | None) -> bool:
@@ -85,12 +106,20 @@ def _is_json(body: str | None) -> bool:
     return True
 
 
-@dataclass(frozen=True)
+def _may_pass(status: int, body: str | None) -> bool:
+    """Whether a response is a failure that need not last. A wrong key or a missing page will stay so."""
+    if status == HTTP_OK:
+        return not _is_json(body)
+    return not 400 <= status < 500 or status in _PASSING_REFUSALS
+
+
+@dataclass
 class _Client:
     """Answers the requests of one task. A request without a page number is a count request."""
 
     transport: Transport
     retry_seconds: float
+    failures_in_a_row: int = 0
 
     def _attempt(self, access_key: str, page: int | None) -> Response:
         try:
@@ -101,9 +130,11 @@ class _Client:
 
     def _answer(self, request: dict) -> dict:
         status, body = self._attempt(request["access_key"], request["page"])
-        if status != HTTP_OK or not _is_json(body):
-            time.sleep(self.retry_seconds)
+        if failed := _may_pass(status, body):
+            time.sleep(self.retry_seconds * 2 ** min(self.failures_in_a_row, _MOST_DOUBLINGS))
             status, body = self._attempt(request["access_key"], request["page"])
+            failed = _may_pass(status, body)
+        self.failures_in_a_row = self.failures_in_a_row + 1 if failed else 0
         return {**request, "fetched_at": dt.datetime.now(dt.UTC).replace(tzinfo=None), "status": status, "body": body}
 
     def answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,9 +155,11 @@ def fetch_histories(
 ) -> tuple[DataFrame, DataFrame]:
     """Make one pull per account, and return the count responses and the page responses for ``extract``.
 
-    Each count sizes its account's page requests. A request that fails or is cut off is tried once more, and is then
-    kept as it came for extraction to report. ``pulled_at`` is in UTC. ``connections`` limits the requests in flight,
-    and defaults to the cluster's cores.
+    Each count sizes its account's page requests. They go out in growing waves, and a pull goes on only while the last
+    page of a wave lists workouts, so a wildly high count costs little. A request that fails or is cut off is tried once
+    more, unless it was refused for good, and is then kept as it came for extraction to report. The wait doubles while
+    requests keep failing. ``pulled_at`` is in UTC. ``connections`` limits the requests in flight, and defaults to the
+    cluster's cores.
     """
     accounts = conform(accounts, ACCOUNTS).groupBy("athlete_id").agg(F.min("access_key").alias("access_key"))
     client = _Client(transport, retry_seconds)
@@ -144,5 +177,11 @@ def fetch_histories(
     moment = F.lit(pulled_at.isoformat()).cast("timestamp_ntz")
     pulls = accounts.withColumns({"pull_id": F.xxhash64("athlete_id", moment), "page": F.lit(None).cast("int")})
     counts = conform(send(pulls).withColumn("pulled_at", moment), API_COUNTS)
-    pages = send(number_pages(size_pulls(counts).join(accounts, "athlete_id"), F.col("expected_pages")))
-    return counts, conform(pages, API_PAGES)
+    unfinished, waves, done, last = size_pulls(counts).join(accounts, "athlete_id"), [], 0, _FIRST_WAVE_PAGES
+    while not waves or not unfinished.isEmpty():
+        waves.append(send(number_pages(unfinished, F.least("expected_pages", F.lit(last))).where(F.col("page") > done)))
+        lists_workouts = (F.col("status") == HTTP_OK) & (F.size(page_workouts(F.col("body"))) > 0)
+        going_on = waves[-1].where((F.col("page") == last) & lists_workouts).select("pull_id")
+        unfinished = unfinished.where(F.col("expected_pages") > last).join(going_on, "pull_id")
+        done, last = last, last * _WAVE_GROWTH
+    return counts, conform(reduce(DataFrame.unionByName, waves), API_PAGES)

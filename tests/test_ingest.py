@@ -9,14 +9,17 @@ import urllib.response
 import uuid
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from liftledger import cli
 from liftledger.jobs import ingest
 from liftledger.operators.pulls import audit_pulls
 from liftledger.schemas import API_COUNTS, API_PAGES
+from liftledger.sources import api
 from liftledger.sources.api import ACCOUNTS, HttpTransport, fetch_histories
 from liftledger.sources.datasets import read_responses
 from liftledger.sources.page_files import land_page_files
@@ -99,6 +102,35 @@ def test_http_requests(monkeypatch):
     ]
 
 
+@pytest.mark.parametrize(("header", "waits"), [("7", [7]), ("Fri, 31 Dec 2999 23:59:59 GMT", [60]), ("soon", [])])
+def test_retry_after_is_honoured(monkeypatch, header, waits):
+    def refuse(request, timeout):
+        raise urllib.error.HTTPError(request.full_url, 429, "Too Many Requests", {"Retry-After": header}, io.BytesIO())
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    monkeypatch.setattr(api, "time", SimpleNamespace(sleep=(slept := []).append, time=api.time.time))
+    assert HttpTransport("https://api.invalid", max_wait_seconds=60).count("k") == (429, "")
+    assert slept == waits
+
+
+def test_waits_double_while_requests_fail_and_refusals_are_not_repeated(monkeypatch):
+    statuses = [503] * 6 + [401, 404, 429, 200]
+    monkeypatch.setattr(api, "time", SimpleNamespace(sleep=(slept := []).append))
+    client = api._Client(SimpleNamespace(count=lambda key: (statuses.pop(0), "{}")), retry_seconds=1)
+    answers = [client._answer({"access_key": "k", "page": None})["status"] for _ in range(6)]
+    assert (answers, slept) == ([503, 503, 503, 401, 404, 200], [1, 2, 4, 1])
+
+
+def test_a_wildly_high_count_stops_soon_and_a_long_history_does_not(accounts):
+    def page(key, number):
+        return 200, json.dumps({"workouts": [{"id": str(number)}] * (key == "ten" or number == 1)})
+
+    counts = {"ten": 2_345, "eleven": 10**12}
+    transport = SimpleNamespace(count=lambda key: (200, json.dumps({"workout_count": counts.get(key, 0)})), page=page)
+    _, pages = fetch_histories(accounts, transport, time("2025-02-01"))
+    assert rows(pages.groupBy("pull_id").agg(F.count("*"), F.max("page")).drop("pull_id")) == [(200, 200), (235, 235)]
+
+
 def test_every_outcome_of_a_pull(spark):
     claimed = {1: 11, 2: 21, 3: 1, 4: 1, 5: 2, 6: 10**15, 7: 0}
     counts = [*(count_response(pull, count) for pull, count in claimed.items()), count_response(8, 1, status=401)]
