@@ -44,31 +44,24 @@ class DailyVolume(LiveTable):
 
 
 class WeeklyWorkouts(LiveTable):
-    """Each athlete's exact number of workouts per week. The stream's state lets a workout through once per week."""
+    """Each athlete's exact number of workouts per week. The table holds each week's distinct workouts."""
 
     SCHEMA = struct(
         athlete_id=T.LongType(),
+        workout_id=T.StringType(),
         start_year=T.IntegerType(),
         iso_week=T.IntegerType(),
-        workouts=T.LongType(),
     )
-    KEY = WEEK_KEY
-    OUTPUT_MODE = "update"
+    KEY = (*WEEK_KEY, "workout_id")
 
     def changes(self, sets: DataFrame) -> DataFrame:
-        # Unlike dropDuplicates, an aggregation shrinks a workout's sets to one row before the shuffle. Every batch has
-        # one timestamp of its own, even when repeated, so a workout is new if all its sets bear the same.
-        return (
-            timed(sets)
-            .select(*WORKOUT_KEY, *week_columns(F.col("start_time")), F.current_timestamp().alias("batch_time"))
-            .groupBy(*self.KEY, "workout_id")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .select(*self.KEY, F.lit(1).alias("workouts"))
-        )
+        return timed(sets).select(*WORKOUT_KEY, *week_columns(F.col("start_time")))
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.KEY).agg(F.sum("workouts").alias("workouts"))
+        return rows.distinct()
+
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*WEEK_KEY).agg(F.count("*").alias("workouts"))
 
 
 class LatestWorkout(LiveTable):
