@@ -6,25 +6,29 @@ cleaning supplies its row for good, and is recorded beside that row.
 
 import datetime as dt
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.functions.labels import load_status
 from liftledger.functions.times import date_of, midnight
-from liftledger.jobs.loads import LoadResult, commit_additions, sets_table
-from liftledger.operators.batches import has_key, new_rows
+from liftledger.jobs.loads import REJECTED, LoadResult, sets_table
+from liftledger.operators.batches import has_key, unseen_rows, winning_rows
 from liftledger.operators.cleaning import clean_documents
-from liftledger.operators.pulls import PULL_ORDER, extract
+from liftledger.operators.pulls import PULL_ORDER, Extraction, extract
+from liftledger.plans.concurrency import together
 from liftledger.plans.joins import prefilter
 from liftledger.plans.ordering import running_total
-from liftledger.plans.scratch import materialize_all, scratch_scope
+from liftledger.plans.scratch import materialize, scratch_folder, scratch_scope
 from liftledger.schemas import API_COUNTS, API_PAGES, ATHLETE_KEY, conform
-from liftledger.sources.table import Table
+from liftledger.sources.table import Draft, Table
 
 logger = logging.getLogger(__name__)
 
 FAILED_PULLS = "failed_pulls"
+# What the table records beside each row that a pull added.
+PULL_COLUMNS = {name: API_COUNTS[name].dataType for name in PULL_ORDER}
 
 
 def pulls_of(pulls: DataFrame, day: dt.date) -> DataFrame:
@@ -33,12 +37,20 @@ def pulls_of(pulls: DataFrame, day: dt.date) -> DataFrame:
     return pulls.where((began >= midnight(day)) & (began < midnight(day + dt.timedelta(days=1))))
 
 
-def _prepare(counts: DataFrame, pages: DataFrame, table: Table, skip_stopped: bool) -> list[DataFrame]:
-    """The rows that the pulls add to the table, the rows that lack a key, and the pulls that failed."""
-    extraction = extract(counts, pages)
+def _pull_date() -> Column:
+    return date_of(F.col("pulled_at")).alias("pull_date")
+
+
+def _stored_by_day(rows: DataFrame) -> DataFrame:
+    """Materialize rows with a folder per ``pull_date``, so that each day's commit reads only its own."""
+    return scratch_folder(rows.sparkSession, "days").write(rows.select("*", _pull_date()), "pull_date")
+
+
+def _outcomes(extraction: Extraction, table: Table, skip_stopped: bool) -> DataFrame:
+    """The rows that the pulls add to the table and the rows that lack a key, from one pass of cleaning."""
     cleaned = clean_documents(extraction.workouts(skip_stopped), keys=("pull_id", "exercise_title"), carry=PULL_ORDER)
-    additions = new_rows(cleaned, table.read(), earliest=PULL_ORDER)
-    return materialize_all(additions, cleaned.where(~has_key()), extraction.failures())
+    unseen = materialize(unseen_rows(cleaned, table.read()))
+    return winning_rows(unseen, earliest=PULL_ORDER).unionByName(unseen.where(~has_key()))
 
 
 def load_pulls(
@@ -58,12 +70,23 @@ def load_pulls(
     table = sets_table(spark, location)
     results = {}
     with scratch_scope(spark):
-        additions, rejected, failures = _prepare(counts, pages, table, skip_stopped)
-        for (day,) in sorted(counts.select(date_of(F.col("pulled_at"))).distinct().collect()):
-            reports = {FAILED_PULLS: pulls_of(failures, day)}
-            results[day] = commit_additions(table, pulls_of(additions, day), pulls_of(rejected, day), **reports)
-            table = results[day].table
-            logger.info("Loaded %s, on which %d pulls failed", day, table.last_load["counts"][FAILED_PULLS])
+        extraction = extract(counts, pages)
+        outcomes, failures, days = together(
+            spark,
+            lambda: _stored_by_day(_outcomes(extraction, table, skip_stopped)),
+            lambda: _stored_by_day(extraction.failures()),
+            lambda: sorted(day for (day,) in counts.select(_pull_date()).distinct().collect()),
+        )
+
+        def stage(day: dt.date) -> Draft:
+            rows, failed = (it.where(F.col("pull_date") == day).drop("pull_date") for it in (outcomes, failures))
+            return table.stage(rows.where(has_key()), **{REJECTED: rows.where(~has_key()), FAILED_PULLS: failed})
+
+        drafts = together(spark, *(partial(stage, day) for day in days))
+    for day, draft in zip(days, drafts, strict=True):
+        table = table.append(draft)
+        results[day] = LoadResult(table, draft.row_count, draft.counts[REJECTED]).log()
+        logger.info("Loaded %s, on which %d pulls failed", day, draft.counts[FAILED_PULLS])
     return results
 
 
@@ -77,23 +100,30 @@ def load_day(
     return results.get(day) or LoadResult(Table.open(counts.sparkSession, location))
 
 
-def pull_report(table: Table, counts: DataFrame) -> DataFrame:
-    """For every pull, its athlete's row count just before and after it, and a status message.
+def pull_ledger(table: Table, counts: DataFrame) -> DataFrame:
+    """The ``rows_added`` by each pull of ``counts``, which is ``reported``, and by each other pull that left rows.
 
-    The figures are counted in the table itself, from the pull recorded beside each row. They therefore show what was
-    really written, and stay the same however often the load was retried. Rows from other loads count as earlier.
+    An athlete's rows from other loads make one entry without a pull. The figures are counted in the table itself, from
+    the pull recorded beside each row. They therefore show what was really written, however often a load was retried.
     """
-    stored = table.read(**{name: API_COUNTS[name].dataType for name in PULL_ORDER})
     pull = ("athlete_id", *PULL_ORDER)
-    additions = (
-        stored.select(*pull, F.lit(False).alias("reported"))
+    return (
+        table.read(**PULL_COLUMNS)
+        .select(*pull, F.lit(False).alias("reported"))
         .unionByName(counts.select(*pull, F.lit(True).alias("reported")))
         .groupBy(*pull)
         .agg(F.count_if(~F.col("reported")).alias("rows_added"), F.max("reported").alias("reported"))
     )
+
+
+def pull_report(table: Table, counts: DataFrame) -> DataFrame:
+    """For every pull, its athlete's row count just before and after it, and a status message.
+
+    Rows from other loads count as earlier.
+    """
     added = F.col("rows_added")
     return (
-        running_total(additions, ATHLETE_KEY, PULL_ORDER, added, "rows_after")
+        running_total(pull_ledger(table, counts), ATHLETE_KEY, PULL_ORDER, added, "rows_after")
         .where("reported")
         .select(
             "pull_id",

@@ -51,18 +51,22 @@ def winning_rows(batch: DataFrame, key: Sequence[str] = SET_KEY, earliest: Seque
     return first_per_key(batch.where(has_key(key)), _sort_key(key), nulls_last(*precedence))
 
 
+def unseen_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str] = SET_KEY) -> DataFrame:
+    """The rows whose key is incomplete or not stored. Only the table's key columns are read, and never broadcast."""
+    return batch.join(stored.hint("merge"), _sort_key(key), "left_anti").select(*batch.columns)
+
+
 def new_rows(
     batch: DataFrame, stored: DataFrame, key: Sequence[str] = SET_KEY, earliest: Sequence[str] = ()
 ) -> DataFrame:
-    """The winning rows whose key is not stored. Only the table's key columns are read, and never broadcast."""
-    winners = winning_rows(batch, key, earliest)
-    return winners.join(stored.hint("merge"), _sort_key(key), "left_anti").select(*batch.columns)
+    """The winning rows whose key is not stored."""
+    return unseen_rows(winning_rows(batch, key, earliest), stored, key)
 
 
 def _side_by_side(batch: DataFrame, stored: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Every key of either side, with the given columns in the structs ``incoming`` and ``stored``."""
     incoming = winning_rows(batch, key).select(*key, F.struct(*columns).alias("incoming"))
-    return incoming.join(stored.select(*key, F.struct(*columns).alias("stored")), _sort_key(key), "full")
+    return incoming.join(stored.withColumn("stored", F.struct(*columns)).drop(*_values(key)), _sort_key(key), "full")
 
 
 def _change() -> Column:
@@ -70,13 +74,12 @@ def _change() -> Column:
     return F.when(stored.isNull(), "new").when(incoming.isNull(), "gone").when(incoming != stored, "edited")
 
 
-def merged_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str] = SET_KEY) -> DataFrame:
-    """The table after an upsert of the batch, with a ``change`` of new, edited, gone (but kept) or null."""
-    return (
-        _side_by_side(batch, stored, key, _values(key))
-        .select(*key, F.coalesce("incoming", "stored").alias("merged"), _change().alias("change"))
-        .select(*(name if name in key else f"merged.{name}" for name in CLEAN_SETS.names), "change")
-    )
+def changed_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str] = SET_KEY) -> DataFrame:
+    """The keys whose ``change`` is new, edited or gone, with the batch's values and any further stored columns."""
+    values = (name if name in key else f"incoming.{name}" for name in CLEAN_SETS.names)
+    further = (name for name in stored.columns if name not in CLEAN_SETS.names)
+    compared = _side_by_side(batch, stored, key, _values(key)).select(*values, *further, _change().alias("change"))
+    return compared.where(F.col("change").isNotNull())
 
 
 def batch_differences(batch: DataFrame, stored: DataFrame) -> DataFrame:

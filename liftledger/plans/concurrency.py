@@ -10,9 +10,11 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+MAX_SIDE_BY_SIDE = 12
+
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run actions side by side in the caller's job group. All of them end before the first failure is raised."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_SIDE_BY_SIDE) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -15,6 +15,7 @@ from liftledger.plans.sizing import memory_budget, row_bytes, shuffle_partitions
 ROWS_PER_SALT = 2_000
 # A key outside the N largest holds less than 1/N of the rows, so it needs no salt.
 MAX_SALTED_KEYS = 50_000
+MAX_PUSHED_VALUES = 1_000
 
 _SAMPLES_PER_SALT = 10
 _SALTS_PER_PARTITION = 8
@@ -92,3 +93,12 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     if size > memory_budget(rows.sparkSession):
         return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+def skip_others(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Name the wanted values of a column in a filter, so that files sorted by it are read only where they hold them.
+
+    Like ``prefilter`` this only saves work. With more values than a filter should carry, the rows stay as they are.
+    """
+    values = [value for (value,) in wanted.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
+    return rows.where(F.col(column).isin(values)) if len(values) <= MAX_PUSHED_VALUES else rows

@@ -11,8 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from liftledger.plans.concurrency import together
 from liftledger.sources.folders import Folder, NewFolder
@@ -52,9 +51,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_and_sum(frame: DataFrame, value: Column) -> tuple[DataFrame, int]:
     """``materialize``, with the total of ``value`` over the rows, taken while they are written."""
-    written = Observation()
-    stored = materialize(frame.observe(written, F.sum(value).alias("total")))
-    return stored, written.get["total"] or 0
+    return scratch_folder(frame.sparkSession, "step").write_and_sum(frame, value)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

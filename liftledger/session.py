@@ -13,6 +13,8 @@ SETTINGS = {
     # Set rows compress about thirtyfold, so even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A table has a folder per load and month. Listing a few hundred takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has more stages than the default cache holds, and each stream would otherwise compile its own copies.

@@ -3,7 +3,8 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def unique_name(label: str) -> str:
@@ -71,11 +72,17 @@ class Folder:
             system.delete(pending, False)
             raise FileExistsError((self / name).path)
 
-    def write(self, frame: DataFrame, *partition_by: str) -> DataFrame:
+    def write(self, frame: DataFrame, *partition_by: str, **options: object) -> DataFrame:
         """Write Parquet files here and return them as a frame. Fails if the folder exists."""
-        frame.write.partitionBy(*partition_by).parquet(self.path)
+        frame.write.options(**options).partitionBy(*partition_by).parquet(self.path)
         return self.spark.read.schema(frame.schema).parquet(self.path)
 
+    def write_and_sum(self, frame: DataFrame, value: Column, **options: object) -> tuple[DataFrame, int]:
+        """``write``, with the total of ``value`` over the rows, taken by the tasks that write them."""
+        totals = Observation()
+        written = self.write(frame.observe(totals, F.sum(value).alias("total")), **options)
+        return written, totals.get["total"] or 0
+
 
 class NewFolder(Folder):
     """A folder whose name this run has just made up. It is the only kind that the library ever removes."""

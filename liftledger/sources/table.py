@@ -3,7 +3,7 @@
 import dataclasses
 import logging
 import textwrap
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from typing import Self
 
@@ -21,6 +21,9 @@ logger = logging.getLogger(__name__)
 _ROWS = "rows"
 _LOAD = "load"
 _FAILURE = "_FAILURE"
+_PARTITION = "partition"
+# Readers skip the pages of a sorted file that their filter rules out, so small pages make for sharp lookups.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -30,11 +33,12 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 @dataclasses.dataclass(frozen=True)
 class Draft:
-    """The files of a load that no reader can see yet. ``counts`` has the rows found in each after writing."""
+    """The files of a load that no reader can see yet. ``counts`` has the rows written to each output."""
 
     folder: NewFolder
     rows: DataFrame
     counts: Mapping[str, int]
+    partitions: Mapping[str, int]
 
     @property
     def row_count(self) -> int:
@@ -46,15 +50,20 @@ class Draft:
 class Table:
     """One version of a table. Changes return the next version, and fail if another writer has already made it.
 
-    ``parts`` has the number of rows in each load folder that belongs to it. ``notes`` keeps the progress of the jobs
-    that feed the table, committed together with their rows. ``last_load`` describes the change that made this version.
+    ``partition_by`` is an integer SQL expression that divides each load into folders, and ``sort_by`` orders the rows
+    of each file. ``loads`` has the number of current rows in each partition of each load. ``provenance`` has the types
+    of the further columns that loads have stored. ``notes`` keeps the progress of the jobs that feed the table,
+    committed together with their rows. ``last_load`` describes the change that made this version.
     """
 
     home: Folder
     version: int
     schema: T.StructType
     key: Sequence[str]
-    parts: Mapping[str, int] = dataclasses.field(default_factory=dict)
+    partition_by: str | None = None
+    sort_by: Sequence[str] = ()
+    loads: Mapping[str, Mapping[str, int]] = dataclasses.field(default_factory=dict)
+    provenance: Mapping[str, str] = dataclasses.field(default_factory=dict)
     notes: Mapping[str, int] = dataclasses.field(default_factory=dict)
     last_load: Mapping | None = None
 
@@ -75,23 +84,40 @@ class Table:
         return CommitLog(Folder(spark, location)).latest_version() > 0
 
     @classmethod
-    def create(cls, spark: SparkSession, location: str, schema: T.StructType, key: Sequence[str]) -> Self:
+    def create(
+        cls,
+        spark: SparkSession,
+        location: str,
+        schema: T.StructType,
+        key: Sequence[str],
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+    ) -> Self:
         """Create an empty table, or open the one that is there provided it has the same columns and key."""
         schema = struct(**{field.name: field.dataType for field in schema})
         if not cls.exists(spark, location):
-            return cls(Folder(spark, location), 0, schema, list(key))._commit()
+            return cls(Folder(spark, location), 0, schema, list(key), partition_by, list(sort_by))._commit()
         table = cls.open(spark, location)
         if table.schema.simpleString() != schema.simpleString() or list(table.key) != list(key):
             raise SchemaMismatch(f"{location} holds {table.schema.simpleString()} with the key {table.key}")
         return table
 
+    @property
+    def parts(self) -> dict[str, int]:
+        """The number of current rows in each load, as counted when it was written."""
+        return {load: sum(partitions.values()) for load, partitions in self.loads.items()}
+
     @property
     def row_count(self) -> int:
-        """The number of rows, as counted when each load was written."""
+        """The number of rows."""
         return sum(self.parts.values())
 
-    def _paths(self, parts: Iterable[str]) -> list[str]:
-        return [(self.home / part / _ROWS).path for part in parts]
+    def _where(self, wanted: Callable[[str, int], bool]) -> Self:
+        kept = {
+            load: {partition: rows for partition, rows in partitions.items() if rows and wanted(load, int(partition))}
+            for load, partitions in self.loads.items()
+        }
+        return dataclasses.replace(self, loads={load: partitions for load, partitions in kept.items() if partitions})
 
     def read(self, **provenance: T.DataType) -> DataFrame:
         """The rows of this version.
@@ -100,36 +126,57 @@ class Table:
         at the end, and are null in the rows of other loads.
         """
         schema = T.StructType([*self.schema, *struct(**provenance)])
-        if not self.parts:
+        if not self.loads:
             return empty_frame(self.home.spark, schema)
-        return self.home.spark.read.schema(schema).parquet(*self._paths(self.parts))
+        folders = (f"{load}/{_ROWS}/{_PARTITION}={it}" for load, partitions in self.loads.items() for it in partitions)
+        return self.home.spark.read.schema(schema).parquet(*((self.home / folder).path for folder in folders))
+
+    def read_partitions(self, partitions: Collection[int], **provenance: T.DataType) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        return self._where(lambda _, partition: partition in partitions).read(**provenance)
+
+    def all_provenance(self) -> dict[str, T.DataType]:
+        """Every further column that a load has stored, for readers that rewrite rows."""
+        return {name: T.DataType.fromDDL(kind) for name, kind in self.provenance.items()}
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Rows as the writing tasks get them. Spark splits large partitions among tasks and joins small ones."""
+        if not self.partition_by:
+            return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+        placed = rows.withColumn(_PARTITION, F.expr(self.partition_by)).hint("rebalance", _PARTITION)
+        return placed.sortWithinPartitions(_PARTITION, *self.sort_by)
+
+    def _write_rows(self, rows: DataFrame, folder: Folder) -> tuple[DataFrame, dict[str, int]]:
+        options = _SMALL_PAGES if self.sort_by else {}
+        if not self.partition_by:
+            written, count = (folder / f"{_PARTITION}=0").write_and_sum(self.arrange(rows), F.lit(1), **options)
+            return written, {"0": count}
+        written = folder.write(self.arrange(rows), _PARTITION, **options)
+        return written.drop(_PARTITION), {str(it): count for it, count in written.groupBy(_PARTITION).count().collect()}
 
     def stage(self, rows: DataFrame, **reports: DataFrame) -> Draft:
         """Write rows, and reports about them, to a new folder of the table without making them visible."""
         conform(rows, self.schema)
         folder = NewFolder(self.home, _LOAD)
-        outputs = {_ROWS: rows, **reports}
-
-        def write(name: str) -> tuple[DataFrame, int]:
-            written = (folder / name).write(outputs[name])
-            return written, written.count()
-
+        writes = (partial((folder / name).write_and_sum, report, F.lit(1)) for name, report in reports.items())
         try:
-            frames, counts = zip(*together(self.home.spark, *(partial(write, name) for name in outputs)), strict=True)
+            write_rows = partial(self._write_rows, rows, folder / _ROWS)
+            (rows, sizes), *written = together(self.home.spark, write_rows, *writes)
         except Exception as error:
             reason = textwrap.shorten(f"{type(error).__name__}: {error}", width=1000)
             logger.error("The load in %s stopped and stays invisible: %s", folder.path, reason)
             folder.publish_line(_FAILURE, reason)
             raise
-        return Draft(folder, frames[0], dict(zip(outputs, counts, strict=True)))
+        counts = {name: count for name, (_, count) in zip(reports, written, strict=True)}
+        return Draft(folder, rows, {_ROWS: sum(sizes.values()), **counts}, sizes)
 
     def append(self, draft: Draft, **notes: int) -> Self:
         """Make a draft's rows visible beside the existing ones."""
-        return self._commit_draft(draft, replaced=(), notes=notes)
+        return self._commit_draft(draft, self, notes)
 
-    def replace(self, draft: Draft, **notes: int) -> Self:
-        """Make a draft's rows visible instead of the existing ones."""
-        return self._commit_draft(draft, replaced=self.parts, notes=notes)
+    def replace(self, draft: Draft, partitions: Collection[int]) -> Self:
+        """Make a draft's rows visible instead of the existing rows of some partitions."""
+        return self._commit_draft(draft, self._where(lambda _, partition: partition not in partitions), {})
 
     def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None, above: int = 1) -> Self:
         """If there are more parts than ``above``, rewrite the small ones as one, optionally merging their rows.
@@ -141,8 +188,9 @@ class Table:
             small.pop()
         if not small:
             return self
-        rows = self.home.spark.read.option("mergeSchema", True).parquet(*self._paths(small))
-        return self._commit_draft(self.stage(fold(rows) if fold else rows), replaced=small, notes={})
+        rows = self._where(lambda load, _: load in small).read(**self.all_provenance())
+        draft = self.stage(fold(rows) if fold else rows)
+        return self._commit_draft(draft, self._where(lambda load, _: load not in small), {})
 
     def report(self, name: str) -> DataFrame:
         """A report that was staged with the load that made this version."""
@@ -166,17 +214,21 @@ class Table:
         They belong to replaced versions, to loads that added nothing, and to attempts that failed or still run.
         """
         loads = (name for name in self.home.names() if name.startswith(f"{_LOAD}-"))
-        return [(self.home / name).path for name in loads if name not in self.parts]
-
-    def _commit_draft(self, draft: Draft, replaced: Collection[str], notes: Mapping[str, int]) -> Self:
-        candidates = {**self.parts, draft.folder.name: draft.row_count}
-        parts = {name: rows for name, rows in candidates.items() if rows and name not in replaced}
-        sizes = {"rows_before": self.row_count, "rows_after": sum(parts.values()), "counts": draft.counts}
-        load = {"folder": draft.folder.name, **sizes}
-        return self._commit(parts=parts, notes={**self.notes, **notes}, last_load=load)
+        return [(self.home / name).path for name in loads if name not in self.loads]
+
+    def _commit_draft(self, draft: Draft, kept: Self, notes: Mapping[str, int]) -> Self:
+        loads = {**kept.loads, draft.folder.name: draft.partitions} if draft.row_count else kept.loads
+        provenance = {name: kind for name, kind in draft.rows.dtypes if name not in self.schema.names}
+        sizes = {"rows_before": self.row_count, "rows_after": kept.row_count + draft.row_count, "counts": draft.counts}
+        return self._commit(
+            loads=loads,
+            provenance={**self.provenance, **provenance},
+            notes={**self.notes, **notes},
+            last_load={"folder": draft.folder.name, **sizes},
+        )
 
     def _commit(self, **changes) -> Self:
         table = dataclasses.replace(self, version=self.version + 1, **changes)
-        entry = {name: getattr(table, name) for name in ("key", "parts", "notes", "last_load")}
+        entry = {name: value for name, value in vars(table).items() if name not in ("home", "version", "schema")}
         CommitLog(self.home).write(table.version, {"schema": table.schema.jsonValue(), **entry})
         return table

@@ -6,9 +6,9 @@ from pyspark.sql import types as T
 
 from liftledger.functions.numbers import hundredths, kg_to_lbs
 from liftledger.operators.documents import DOCUMENT_KEY, newest_copies
-from liftledger.plans.joins import prefilter
+from liftledger.plans.joins import prefilter, skip_others
 from liftledger.plans.scratch import scratch_scope
-from liftledger.schemas import EXERCISE_KEY, WORKOUT_DOCS, conform, struct
+from liftledger.schemas import ATHLETE_KEY, EXERCISE_KEY, WORKOUT_DOCS, conform, struct
 from liftledger.streaming.live_table import MAX_PARTS, LiveTable
 
 _EXACT = T.DecimalType(38, 0)
@@ -19,6 +19,7 @@ class WorkoutHistory(LiveTable):
 
     SCHEMA = WORKOUT_DOCS
     KEY = DOCUMENT_KEY
+    SORT_BY = ATHLETE_KEY
 
     def changes(self, documents: DataFrame) -> DataFrame:
         return conform(documents, WORKOUT_DOCS)
@@ -48,7 +49,8 @@ class ExerciseStats(LiveTable):
     """The mean and spread of each athlete's weights per exercise.
 
     A newer copy of a workout adds its own sets and subtracts those of the copy it replaces, which is looked up in a
-    history kept inside the table. Sums are whole hundredths in decimals, so a withdrawn set leaves no trace.
+    history kept inside the table; a batch reads only its own athletes' pages of it. Sums are whole hundredths in
+    decimals, so a withdrawn set leaves no trace.
     """
 
     SCHEMA = struct(
@@ -71,7 +73,8 @@ class ExerciseStats(LiveTable):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         history = self._counted.table()
         with scratch_scope(self.spark):
-            counted = newest_copies(prefilter(history.read(), batch, DOCUMENT_KEY)).select(
+            of_athletes = skip_others(history.read(), batch, "athlete_id")
+            counted = newest_copies(prefilter(of_athletes, batch, DOCUMENT_KEY)).select(
                 *DOCUMENT_KEY, F.col("fetched_at").alias("counted_at"), F.col("exercises").alias("withdrawn")
             )
             is_newer = F.col("counted_at").isNull() | (F.col("fetched_at") > F.col("counted_at"))

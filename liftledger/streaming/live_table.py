@@ -23,6 +23,7 @@ class LiveTable(ABC):
 
     SCHEMA: ClassVar[T.StructType]
     KEY: ClassVar[Sequence[str]]
+    SORT_BY: ClassVar[Sequence[str]] = ()
     OUTPUT_MODE: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, location: str, max_parts: int = MAX_PARTS):
@@ -42,7 +43,7 @@ class LiveTable(ABC):
 
     def table(self) -> Table:
         """The newest version of the underlying table, created if it is absent."""
-        return Table.create(self.spark, self.location, self.SCHEMA, self.KEY)
+        return Table.create(self.spark, self.location, self.SCHEMA, self.KEY, sort_by=self.SORT_BY)
 
     def start(self, *streams: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start feeding the table, or resume where its stream stopped."""
