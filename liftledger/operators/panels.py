@@ -7,7 +7,7 @@ workout, so its means and counts weigh a workout by its sets.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftledger.functions.numbers import exact_mean, exact_sum, hundredths
@@ -16,9 +16,11 @@ from liftledger.operators.ranges import (
     RANGE_KEY,
     days_in_default_range,
     days_in_ranges,
+    pool_over_ranges,
     sets_in_ranges,
     with_days,
 )
+from liftledger.plans.scratch import materialize
 from liftledger.schemas import ATHLETE_KEY
 
 HISTOGRAM_BINS = 20
@@ -26,21 +28,28 @@ HISTOGRAM_BINS = 20
 _EXTENT = ("shortest", "longest")
 
 
+def measures() -> list[Column]:
+    """Aggregates of volume and duration that can be pooled across days. Sums are in hundredths."""
+    return [
+        F.sum(hundredths(F.col("volume"))).alias("volume_sum"),
+        F.count("volume").alias("volume_count"),
+        F.sum(hundredths(F.col("workout_duration"))).alias("duration_sum"),
+        F.count("workout_duration").alias("duration_count"),
+        F.min("workout_duration").alias("shortest"),
+        F.max("workout_duration").alias("longest"),
+    ]
+
+
+def pool_measures(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Replace each row's ``measures`` by those of its whole window."""
+    sums = dict.fromkeys(("volume_sum", "volume_count", "duration_sum", "duration_count"), F.sum)
+    pools = sums | {"shortest": F.min, "longest": F.max}
+    return rows.withColumns({name: pool(name).over(window) for name, pool in pools.items()})
+
+
 def day_totals(sets: DataFrame, *by: str) -> DataFrame:
-    """Totals that add up across days, per athlete, ``DAY_KEY`` and any further columns. Sums are in hundredths."""
-    return (
-        with_days(sets)
-        .groupBy("athlete_id", *DAY_KEY, *by)
-        .agg(
-            F.count("*").alias("set_count"),
-            F.sum(hundredths(F.col("volume"))).alias("volume_sum"),
-            F.count("volume").alias("volume_count"),
-            F.sum(hundredths(F.col("workout_duration"))).alias("duration_sum"),
-            F.count("workout_duration").alias("duration_count"),
-            F.min("workout_duration").alias("shortest"),
-            F.max("workout_duration").alias("longest"),
-        )
-    )
+    """The ``set_count`` and ``measures`` per athlete, ``DAY_KEY`` and any further columns."""
+    return with_days(sets).groupBy("athlete_id", *DAY_KEY, *by).agg(F.count("*").alias("set_count"), *measures())
 
 
 def _total_volume() -> Column:
@@ -56,21 +65,31 @@ def range_totals(days: DataFrame, keys: Sequence[str] = ATHLETE_KEY) -> DataFram
     return days.groupBy(*keys).agg(F.sum("set_count").alias("range_sets"), _total_volume().alias("range_volume"))
 
 
+def all_figures(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``set_count``, ``total_volume``, ``avg_volume`` and ``avg_duration`` per key, from totals."""
+    return days.groupBy(*keys).agg(
+        F.sum("set_count").alias("set_count"),
+        _total_volume().alias("total_volume"),
+        _mean("volume").alias("avg_volume"),
+        _mean("duration").alias("avg_duration"),
+    )
+
+
+def with_share(types: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each workout type's ``share`` of its key's volume, null if that is 0."""
+    own = hundredths(F.col("total_volume"))
+    return types.withColumn("share", F.try_divide(own, F.sum(own).over(Window.partitionBy(*keys))) + 0.0)
+
+
 def daily_figures(days: DataFrame, keys: Sequence[str] = ATHLETE_KEY) -> DataFrame:
     """``total_volume`` and ``avg_duration`` per date from day totals. Days without sets are absent."""
-    return days.groupBy(*keys, "workout_date").agg(
-        _total_volume().alias("total_volume"), _mean("duration").alias("avg_duration")
-    )
+    return all_figures(days, [*keys, "workout_date"]).drop("set_count", "avg_volume")
 
 
 def volume_by_type(days: DataFrame, keys: Sequence[str] = ATHLETE_KEY) -> DataFrame:
     """Mean, total and share of volume per workout type, from day totals by ``workout_type``."""
-    own = hundredths(F.col("total_volume"))
-    return (
-        days.groupBy(*keys, "workout_type")
-        .agg(_mean("volume").alias("avg_volume"), _total_volume().alias("total_volume"))
-        .withColumn("share", F.try_divide(own, F.sum(own).over(Window.partitionBy(*keys))) + 0.0)
-    )
+    types = all_figures(days, [*keys, "workout_type"]).select(*keys, "workout_type", "avg_volume", "total_volume")
+    return with_share(types, keys)
 
 
 def volume_by_exercise(sets: DataFrame, keys: Sequence[str] = ATHLETE_KEY) -> DataFrame:
@@ -128,17 +147,22 @@ def range_histograms(sets: DataFrame, extents: DataFrame, bins: int = HISTOGRAM_
     """The same for any number of ranges per athlete, given their ``duration_extents``.
 
     A few extreme workouts fix the bins of most of an account's ranges. Durations are binned once for all ranges with
-    the same bins, and each range only adds up daily bin counts, however many workouts it holds.
+    the same bins, and each range only looks up running bin counts, however many days it holds.
     """
     scale = ["athlete_id", *_EXTENT]
     spans = extents.groupBy(*scale).agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
     durations = with_days(sets).groupBy("athlete_id", *DAY_KEY, "workout_duration").count()
-    daily_bins = (
+    daily_bins = materialize(
         _with_bin(days_in_ranges(durations, spans), bins)
         .groupBy(*scale, *DAY_KEY, "bin")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("set_count"))
     )
-    return _histogram(days_in_ranges(daily_bins, extents, scale), RANGE_KEY, bins, F.sum("count"))
+
+    def pool(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumn("set_count", F.sum("set_count").over(window))
+
+    counted = pool_over_ranges(daily_bins, extents, ["bin"], pool, scale)
+    return _histogram(counted, RANGE_KEY, bins, F.sum("set_count"))
 
 
 def fixed_width_histograms(

@@ -5,9 +5,9 @@ exactly midnight counts. The default range spans the dates of an athlete's earli
 """
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftledger.functions.times import closing_date, date_of, midnight
@@ -19,6 +19,8 @@ RANGE_KEY = ("athlete_id", "first_date", "last_date")
 DAY_KEY = ("workout_date", "closing_date")
 
 _DAYS_PER_BUCKET = 14
+# Keeps the ticks of all dates positive.
+_FIRST_TICK = 1 << 33
 
 
 def timed(sets: DataFrame) -> DataFrame:
@@ -83,3 +85,47 @@ def days_in_ranges(days: DataFrame, ranges: DataFrame, keys: Sequence[str] = ATH
         .where((F.col("workout_date") >= first) & (F.col("closing_date") <= last))
         .drop("_bucket")
     )
+
+
+def _tick(day: str, closing_day: str) -> Column:
+    """Midnights are the even ticks, and the rest of each day is the odd tick between two of them."""
+    return F.unix_date(day).cast("long") + F.unix_date(closing_day) + _FIRST_TICK
+
+
+def pool_over_ranges(
+    days: DataFrame,
+    ranges: DataFrame,
+    by: Sequence[str],
+    pool: Callable[[DataFrame, WindowSpec], DataFrame],
+    keys: Sequence[str] = ATHLETE_KEY,
+) -> DataFrame:
+    """Pool totals by ``DAY_KEY`` into one row per distinct range and ``by``, without pairing ranges with their days.
+
+    A range is cut at the roundest tick within it, in binary. Running totals lead away from each such cut in both
+    directions, and the range looks them up at its two ends. A day takes part in one running total per power of two,
+    however many ranges there are. Nothing is subtracted, so extremes can be pooled too and no digits are lost.
+
+    ``pool`` replaces the measures, of which ``set_count`` must be one, by their totals over a window.
+    """
+    low, high, tick = _tick("first_date", "first_date"), _tick("last_date", "last_date"), F.col("_tick")
+    block = F.call_function("shiftright", tick, F.col("_level"))
+    ends = ranges.where(low <= high).select(
+        "*",
+        (F.length(F.bin(low.bitwiseXOR(high))) - 1).alias("_level"),
+        F.explode(F.array_distinct(F.array(low, high))).alias("_tick"),
+    )
+    half, end = [*keys, "_level", "_block"], [*keys, "_level", "_tick"]
+    rows = (
+        lookup_join(days, ends.groupBy(*keys).agg(F.collect_set("_level").alias("_level")), keys, spread=DAY_KEY)
+        .withColumns({"_level": F.explode("_level"), "_tick": _tick(*DAY_KEY)})
+        .withColumn("_block", block)
+        .drop(*DAY_KEY)
+    )
+    asked = ends.select(*end, block.alias("_block"), F.lit(True).alias("_wanted")).distinct()
+    questions = rows.select(*half, *by).distinct().join(asked.hint("merge"), half)
+    outward = Window.partitionBy(*half, *by).orderBy(F.when(F.col("_block") % 2 == 1, tick).otherwise(-tick))
+    answers = pool(rows.unionByName(questions, allowMissingColumns=True), outward)
+    halves = ends.join(answers.where(F.col("_wanted") & F.col("set_count").isNotNull()).hint("merge"), end)
+    both = Window.partitionBy(*ranges.columns, *by).orderBy(tick)
+    pooled = pool(halves.withColumn("_wanted", F.lead(tick).over(both).isNull()), both).where("_wanted")
+    return pooled.drop("_level", "_tick", "_block", "_wanted")

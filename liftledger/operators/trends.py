@@ -4,13 +4,13 @@ Lines are fitted from centred moments, with x the start in days and y the weight
 into those of any range of days, so no fit ever needs a group's sets in one place.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftledger.functions.times import days_between, midnight
-from liftledger.operators.ranges import RANGE_KEY, days_in_ranges, sets_in_ranges, with_days
+from liftledger.operators.ranges import RANGE_KEY, sets_in_ranges, with_days
 from liftledger.plans.ordering import top_per_key
 from liftledger.schemas import ATHLETE_KEY, EXERCISE_KEY
 
@@ -39,8 +39,8 @@ def progression(sets: DataFrame, charted: DataFrame) -> DataFrame:
     return sets_in_ranges(points, charted, EXERCISE_KEY).select(*points.columns, *extra)
 
 
-def moments(sets: DataFrame, keys: Sequence[str], base_date: str = "workout_date") -> DataFrame:
-    """Per key: the count, means, extremes and centred sums of squares and products of time and weight.
+def moments(sets: DataFrame, keys: Sequence[str], *more: Column, base_date: str = "workout_date") -> DataFrame:
+    """Per key: the count, means, extremes and centred sums of squares and products of time and weight, and ``more``.
 
     Days since 1970 leave a double too few digits for the time of day. So x counts from ``base_date``, one of the keys,
     whose own day number is ``base_x``.
@@ -59,6 +59,7 @@ def moments(sets: DataFrame, keys: Sequence[str], base_date: str = "workout_date
             (F.var_pop("x") * count).alias("sxx"),
             (F.var_pop("y") * count).alias("syy"),
             (F.covar_pop("x", "y") * count).alias("sxy"),
+            *more,
         )
     )
 
@@ -69,21 +70,39 @@ def _rebased(rows: DataFrame, base_x: Column) -> DataFrame:
     return rows.withColumns({"base_x": base_x, **{name: F.col(name) + shift for name in ("mean_x", "min_x", "max_x")}})
 
 
-def _pooled(total: Callable[[Column], Column], origin_y: Column) -> list[Column]:
-    """Pool rows of moments with ``total``, a plain or windowed sum.
+def _pooled(window: WindowSpec, origin_y: Column) -> dict[str, Column]:
+    """Pool a window of moments.
 
     They must share a base. It and ``origin_y`` should be those of one of the points, which keeps sums from cancelling.
     """
+
+    def total(value: Column) -> Column:
+        return F.sum(value).over(window)
+
     size, dx, dy = F.col("set_count"), F.col("mean_x"), F.col("mean_y") - origin_y
     count, sum_x, sum_y = total(size), total(size * dx), total(size * dy)
-    return [
-        count.alias("set_count"),
-        (sum_x / count).alias("mean_x"),
-        (origin_y + sum_y / count).alias("mean_y"),
-        (total(F.col("sxx") + size * dx * dx) - sum_x * sum_x / count).alias("sxx"),
-        (total(F.col("syy") + size * dy * dy) - sum_y * sum_y / count).alias("syy"),
-        (total(F.col("sxy") + size * dx * dy) - sum_x * sum_y / count).alias("sxy"),
-    ]
+    return {
+        "set_count": count,
+        "mean_x": sum_x / count,
+        "mean_y": origin_y + sum_y / count,
+        "sxx": total(F.col("sxx") + size * dx * dx) - sum_x * sum_x / count,
+        "syy": total(F.col("syy") + size * dy * dy) - sum_y * sum_y / count,
+        "sxy": total(F.col("sxy") + size * dx * dy) - sum_x * sum_y / count,
+    }
+
+
+def _from_first_point(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Moments with x counted from the first point in their window, whose weight is added as ``origin_y``."""
+    origins = {"origin_x": F.col("base_x") + F.col("min_x"), "origin_y": F.col("min_y")}
+    placed = rows.withColumns({name: F.first(it, ignorenulls=True).over(window) for name, it in origins.items()})
+    return _rebased(placed, F.col("origin_x")).drop("origin_x")
+
+
+def pool_moments(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Replace each row's ``moments`` by those of its whole window."""
+    extremes = {"min_x": F.min, "max_x": F.max, "min_y": F.min, "max_y": F.max}
+    pooled = _pooled(window, F.col("origin_y")) | {name: end(name).over(window) for name, end in extremes.items()}
+    return _from_first_point(rows, window).withColumns(pooled).drop("origin_y")
 
 
 def _line_at(x: Column, slope: Column) -> Column:
@@ -114,28 +133,10 @@ def weight_trends(ranged_sets: DataFrame, count: int = CHARTED_EXERCISES) -> Dat
     return _most_frequent(per_exercise, ATHLETE_KEY, count).select(*EXERCISE_KEY, "set_count", *_line_columns())
 
 
-def range_trends(daily_moments: DataFrame, ranges: DataFrame, count: int = CHARTED_EXERCISES) -> DataFrame:
-    """The same for any number of ranges per athlete, from ``moments`` per exercise and ``DAY_KEY``."""
-    per_exercise = (
-        days_in_ranges(daily_moments, ranges)
-        .groupBy(*RANGE_KEY, "exercise_title")
-        .agg(
-            F.sum("set_count").alias("set_count"),
-            F.min(F.col("base_x") + F.col("min_x")).alias("origin_x"),
-            F.min("min_y").alias("origin_y"),
-        )
-    )
-    charted = _most_frequent(per_exercise, RANGE_KEY, count).drop("set_count")
-    return (
-        _rebased(days_in_ranges(daily_moments, charted, EXERCISE_KEY), F.col("origin_x"))
-        .groupBy(*RANGE_KEY, "exercise_title", "exercise_rank", "base_x", "origin_y")
-        .agg(
-            *_pooled(F.sum, F.col("origin_y")),
-            *(F.min(name).alias(name) for name in ("min_x", "min_y")),
-            *(F.max(name).alias(name) for name in ("max_x", "max_y")),
-        )
-        .select(*RANGE_KEY, "exercise_title", "exercise_rank", "set_count", *_line_columns())
-    )
+def range_trends(per_exercise: DataFrame, count: int = CHARTED_EXERCISES) -> DataFrame:
+    """The same for any number of ranges per athlete, from the ``moments`` of each range and exercise."""
+    charted = _most_frequent(per_exercise, RANGE_KEY, count)
+    return charted.select(*RANGE_KEY, "exercise_title", "exercise_rank", "set_count", *_line_columns())
 
 
 def backtest_trends(sets: DataFrame, min_training_days: int = 3) -> DataFrame:
@@ -145,19 +146,16 @@ def backtest_trends(sets: DataFrame, min_training_days: int = 3) -> DataFrame:
     """
     by_date = Window.partitionBy(*EXERCISE_KEY).orderBy("workout_date")
     earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    daily = moments(with_days(sets), [*EXERCISE_KEY, "workout_date"]).select(
-        "*",
-        F.first(F.col("base_x") + F.col("min_x")).over(by_date).alias("origin_x"),
-        F.first("min_y").over(by_date).alias("origin_y"),
-    )
-    trained = _rebased(daily, F.col("origin_x")).select(
+    daily = moments(with_days(sets), [*EXERCISE_KEY, "workout_date"])
+    pooled = _pooled(earlier, F.col("origin_y"))
+    trained = _from_first_point(daily, by_date).select(
         *EXERCISE_KEY,
         "workout_date",
         "min_x",
         F.col("mean_y").alias("actual_lbs"),
         F.lag("mean_y").over(by_date).alias("previous_lbs"),
         F.count("*").over(earlier).alias("training_days"),
-        *_pooled(lambda value: F.sum(value).over(earlier), F.col("origin_y")),
+        *(value.alias(name) for name, value in pooled.items()),
     )
     return trained.where(F.col("training_days") >= min_training_days).select(
         *EXERCISE_KEY,

@@ -1,10 +1,10 @@
-"""Queries for the dashboard's figures and panels, per athlete. Panels cover the athlete's default date range."""
+"""Queries for the dashboard's figures and panels: per athlete in their default date range, or per view in its own."""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftledger.jobs.dashboard import HEADLINE_COLUMNS, run_dashboard
+from liftledger.jobs.dashboard import HEADLINE_COLUMNS, RangePanels, run_dashboard
 from liftledger.operators import frequency, latest, panels, ranges, trends
 from liftledger.plans.scratch import scratch_folder
 from liftledger.queries import sql_fragments as sql
@@ -305,3 +305,60 @@ LEFT JOIN (SELECT view_id, count(*) AS sets, {sql.TOTAL_VOLUME} AS total FROM vi
 LEFT JOIN (SELECT view_id, exercise_title FROM viewed GROUP BY view_id, exercise_title
            QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY count(*) DESC, exercise_title) = 1) USING (view_id)
 """
+
+
+def _range_panels(spark: SparkSession, folder: str, *wanted: str) -> RangePanels:
+    return RangePanels(read_dataset(spark, folder, "dashboard_views"), _stored(spark, folder), wanted)
+
+
+def dashboard_view_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most frequent exercises in each view's range, with their lines of weight over time."""
+    picked = _range_panels(spark, folder, "exercise")
+    return picked.per_view(picked.trends())
+
+
+DASHBOARD_VIEW_TRENDS_SQL = f"""
+SELECT view_id, athlete_id, exercise_title,
+       row_number() OVER (PARTITION BY view_id ORDER BY count(*) DESC, exercise_title)::INTEGER AS exercise_rank,
+       count(*) AS set_count, CASE WHEN max(x) > 0 THEN regr_slope(y, x) END AS slope_per_day,
+       avg(y) - slope_per_day * (avg(x) + epoch_us(min(start_time)) / 86400e6) AS intercept,
+       CASE WHEN max(x) = 0 THEN NULL WHEN min(y) = max(y) THEN 1 ELSE regr_r2(y, x) END AS r_squared,
+       avg(y) - slope_per_day * avg(x) AS fitted_first, fitted_first + slope_per_day * max(x) AS fitted_last
+FROM (SELECT *, date_diff('microsecond', min(start_time) OVER exercise, start_time) / 86400e6 AS x, set_weight_lbs AS y
+      FROM ({VIEWED_SETS_SQL}) WINDOW exercise AS (PARTITION BY view_id, exercise_title))
+GROUP BY view_id, athlete_id, exercise_title QUALIFY exercise_rank <= 5
+"""
+
+
+def dashboard_view_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """The distribution of workout duration in each view's range, in 20 equal bins."""
+    picked = _range_panels(spark, folder, "type")
+    return picked.per_view(picked.histogram())
+
+
+DASHBOARD_VIEW_HISTOGRAM_SQL = f"""
+SELECT view_id, athlete_id, bin, lo + bin * (hi - lo) / 20 AS bin_low, lo + (bin + 1) * (hi - lo) / 20 AS bin_high,
+       count(*) AS set_count
+FROM (SELECT view_id, athlete_id, min(workout_duration) OVER v AS lo, max(workout_duration) OVER v AS hi,
+             if(lo = hi, 0, least(floor((workout_duration - lo) * 20 / (hi - lo)), 19))::INTEGER AS bin
+      FROM ({VIEWED_SETS_SQL}) WHERE workout_duration IS NOT NULL WINDOW v AS (PARTITION BY view_id))
+GROUP BY ALL
+"""
+
+
+def dashboard_view_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets, volume and duration in each view's range: per day, per workout type and per exercise."""
+    picked = _range_panels(spark, folder, "type", "exercise")
+    return picked.per_view(picked.labelled_figures())
+
+
+DASHBOARD_VIEW_PANELS_SQL = f"""
+SELECT view_id, athlete_id, panel, label, count(*) AS set_count, {sql.TOTAL_VOLUME} AS total_volume,
+       avg(volume) AS avg_volume, if(panel = 'day', avg(workout_duration), NULL) AS avg_duration,
+       if(panel = 'type', total_volume, NULL)
+           / nullif(round(sum(total_volume) OVER (PARTITION BY view_id, panel), 2), 0) AS share
+FROM (SELECT *, unnest(['day', 'type', 'exercise']) AS panel,
+             unnest([start_time::DATE::VARCHAR, workout_type, exercise_title]) AS label
+      FROM ({VIEWED_SETS_SQL}))
+GROUP BY view_id, athlete_id, panel, label
+"""

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+from collections import defaultdict
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -63,6 +65,27 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def row_counts(spark):
+    """When the block ends, the output rows of every step of the queries that ran in it, by the step's name."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_query():
+        spark.range(0).collect()
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    counted, first = defaultdict(list), last_query() + 1
+    yield counted
+    for query in range(first, last_query()):
+        values = {pair._1(): pair._2() for pair in listed(store.executionMetrics(query).toList())}
+        for step in listed(store.planGraph(query).allNodes()):
+            for metric in listed(step.metrics()):
+                if metric.name() == "number of output rows" and metric.accumulatorId() in values:
+                    counted[step.name().strip()].append(int(values[metric.accumulatorId()].replace(",", "")))
+
+
 def raw_set(weight, **changes):
     return {
         "athlete_id": 1,
