@@ -22,7 +22,7 @@ def _summaries(raw: DataFrame) -> dict[str, Builder]:
         "column_types": lambda: profiling.column_types(raw),
         "numeric_summary": lambda: profiling.describe(raw),
         "missing_values": lambda: exploration.missing_by_stage(totals),
-        "mean_weights": lambda: exploration.mean_weight_ranking(raw),
+        "mean_weights": lambda: exploration.mean_weight_ranking(totals),
         "daily_duration": lambda: exploration.daily_duration(imputed),
         "top_exercises": lambda: exploration.avg_reps_of_top_exercises(totals),
         "volume_by_title": lambda: exploration.avg_volume_by_title(imputed),

@@ -4,6 +4,8 @@ Most summaries only need to know which rows survive filling, not their filled we
 ``exercise_totals`` and need no join. The others start from the rows that ``impute_weights`` gives.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from liftledger.operators.cleaning import (
     FENCE_COLUMNS,
     WEIGHT,
     mean_weight_columns,
-    mean_weights,
     null_missing_weights,
     titled,
     weighed,
@@ -52,25 +53,29 @@ def exercise_quartiles(raw: DataFrame) -> DataFrame:
     )
 
 
-def mean_weight_ranking(raw: DataFrame) -> DataFrame:
-    """All exercises ranked by the mean of their known weights."""
-    return _ranked(mean_weights(raw, ["exercise_title"]).drop("missing_weights"), "mean_weight_lbs", "exercise_title")
+def mean_weight_ranking(totals: DataFrame) -> DataFrame:
+    """All exercises ranked by the mean of their known weights, from ``exercise_totals``."""
+    mean = F.try_divide(F.sum("weight_sum"), F.sum("known_weights") * 100.0)
+    known = F.sum("known_weights").alias("known_weights")
+    exercises = titled(totals).groupBy("exercise_title").agg(known, mean.alias("mean_weight_lbs"))
+    return _ranked(exercises, "mean_weight_lbs", "exercise_title")
 
 
-def exercise_totals(raw: DataFrame) -> DataFrame:
+def exercise_totals(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY) -> DataFrame:
     """Counts and sums for groups of rows that filling keeps whole or, without ``known_weights``, drops whole.
 
-    A group is an athlete's exercise. Untitled rows are never filled, so those with and without a weight are apart.
-    Spark leaves out the totals that a summary does not use.
+    By default a group is an athlete's exercise. Untitled rows are never filled, so those with and without a weight are
+    apart. Spark leaves out the totals that a summary does not use.
     """
     beyond_filling = F.isnull("exercise_title") & F.isnull(WEIGHT)
     return (
         null_missing_weights(raw)
         .withColumn("workout_type", workout_type(F.col("workout_title")))
-        .groupBy(*EXERCISE_KEY, beyond_filling.alias("beyond_filling"))
+        .groupBy(*keys, beyond_filling.alias("beyond_filling"))
         .agg(
             F.count("*").alias("set_count"),
             F.sum("set_reps").alias("total_reps"),
+            F.sum(hundredths(F.col(WEIGHT))).alias("weight_sum"),
             *mean_weight_columns(),
             *(F.count(name).alias(f"with_{name}") for name in RAW_SETS.names),
             *(F.count_if(F.col("workout_type") == name).alias(name) for name in WORKOUT_TYPES),

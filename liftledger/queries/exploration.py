@@ -108,7 +108,8 @@ FROM raw_sets WHERE workout_title IS NOT NULL GROUP BY ALL
 
 def mean_weight_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All exercises ranked by their mean known weight."""
-    return exploration.mean_weight_ranking(read_dataset(spark, folder, "raw_sets"))
+    raw = read_dataset(spark, folder, "raw_sets")
+    return exploration.mean_weight_ranking(exploration.exercise_totals(raw, ["exercise_title"]))
 
 
 MEAN_WEIGHT_RANKING_SQL = f"""
