@@ -1,5 +1,8 @@
 """Run a job. Inputs are Parquet files or folders; the sets table and report outputs are folders that the jobs manage.
 
+Commands that only read the table also take a JDBC URL in its place. --name then names the database table, and --options
+a JSON file of connection settings such as user and password.
+
 A job that fails exits with an error and leaves nothing half visible, so a scheduler can simply run it again.
 """
 
@@ -16,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftledger import schemas
 from liftledger.functions.times import DISPLAY_ZONE
-from liftledger.jobs import daily, dashboard, explore, ingest, learning, loads
+from liftledger.jobs import as_opened, daily, dashboard, database, explore, ingest, learning, loads, resync
+from liftledger.operators.ranges import between_dates
 from liftledger.plans.scratch import scratch_scope
 from liftledger.session import build_session
 from liftledger.sources.api import HttpTransport, fetch_histories
@@ -33,14 +37,20 @@ from liftledger.streaming.running import StreamOptions, await_all, read_landed
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
+_DATABASE_TABLE = "workouts"
+
 
 def _command(name: str):
     """Offer a function as a command. After the session, its parameters are arguments and its keywords options."""
     return lambda function: COMMANDS.setdefault(name, function)
 
 
-def _sets(spark: SparkSession, table: str) -> DataFrame:
-    return Table.open(spark, table).read()
+def _database(spark: SparkSession, url: str, name: str, options: str | None) -> DatabaseTable:
+    return DatabaseTable(spark, url, name, json.loads(Path(options).read_text()) if options else {})
+
+
+def _sets(spark: SparkSession, table: str, name: str = _DATABASE_TABLE, options: str | None = None) -> DataFrame:
+    return (_database(spark, table, name, options) if table.startswith("jdbc:") else Table.open(spark, table)).read()
 
 
 @_command("fetch")
@@ -103,6 +113,18 @@ def _daily(
         publish_reports(spark, output, {"pulls": lambda: daily.pull_report(Table.open(spark, table), counts)})
 
 
+@_command("daily-dashboard")
+def _daily_dashboard(spark: SparkSession, responses: str, views: str, table: str, output: str) -> None:
+    """Load all pulls, and publish for every view the figures that the table held when it was opened."""
+    as_opened.load_and_report(*read_responses(spark, responses), spark.read.parquet(views), table, output)
+
+
+@_command("resync")
+def _resync(spark: SparkSession, responses: str, table: str) -> None:
+    """Replace each account's rows from its last trusted pull, so that edits and deletions arrive."""
+    resync.resync(*read_responses(spark, responses), table)
+
+
 @_command("insert")
 def _insert(spark: SparkSession, batch: str, table: str) -> None:
     """Add the clean sets whose key the table lacks."""
@@ -137,9 +159,33 @@ def _stream_metrics(spark: SparkSession, inbox: str, output: str, *, every: str
 
 
 @_command("dashboard")
-def _dashboard(spark: SparkSession, views: str, table: str, output: str, *, zone: str = DISPLAY_ZONE) -> None:
+def _dashboard(
+    spark: SparkSession,
+    views: str,
+    table: str,
+    output: str,
+    *,
+    zone: str = DISPLAY_ZONE,
+    name: str = _DATABASE_TABLE,
+    options: str | None = None,
+) -> None:
     """Publish the headline figures and panels of every dashboard view."""
-    dashboard.run_dashboard(spark.read.parquet(views), _sets(spark, table), output, zone)
+    dashboard.run_dashboard(spark.read.parquet(views), _sets(spark, table, name, options), output, zone)
+
+
+@_command("headlines")
+def _headlines(
+    spark: SparkSession,
+    table: str,
+    output: str,
+    *,
+    today: dt.date | None = None,
+    name: str = _DATABASE_TABLE,
+    options: str | None = None,
+) -> None:
+    """Publish every athlete's headline figures as of a date, by default the current one in UTC."""
+    sets = _sets(spark, table, name, options)
+    publish_reports(spark, output, {"headlines": lambda: dashboard.account_headlines(sets, today)})
 
 
 @_command("explore")
@@ -161,9 +207,26 @@ def _estimate_weights(spark: SparkSession, raw: str, output: str, *, held_out_se
 
 
 @_command("sql")
-def _sql(spark: SparkSession, table: str, statement: str, *, result: str | None = None) -> None:
-    """Query the table as "workouts". Shows the first rows, or writes all of them to a new folder."""
-    rows = run_sql(_sets(spark, table), statement)
+def _sql(
+    spark: SparkSession,
+    table: str,
+    statement: str,
+    *,
+    result: str | None = None,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+    name: str = _DATABASE_TABLE,
+    options: str | None = None,
+) -> None:
+    """Query the table, or a date range of it, as "workouts". Shows the first rows, or writes all to a new folder."""
+    dates = first or dt.date.min, last or dt.date.max
+    if not (first or last):
+        sets = _sets(spark, table, name, options)
+    elif table.startswith("jdbc:"):
+        sets = between_dates(_sets(spark, table, name, options), *dates)
+    else:
+        sets = loads.sets_between(Table.open(spark, table), *dates)
+    rows = run_sql(sets, statement)
     if result:
         rows.write.parquet(result)
     else:
@@ -171,9 +234,11 @@ def _sql(spark: SparkSession, table: str, statement: str, *, result: str | None
 
 
 @_command("backup")
-def _backup(spark: SparkSession, table: str, backup: str) -> None:
+def _backup(
+    spark: SparkSession, table: str, backup: str, *, name: str = _DATABASE_TABLE, options: str | None = None
+) -> None:
     """Back the table up as CSV, in place of the previous backup."""
-    print(write_backup(_sets(spark, table), backup) or "The table is empty; nothing was written.")
+    print(write_backup(_sets(spark, table, name, options), backup) or "The table is empty; nothing was written.")
 
 
 @_command("restore")
@@ -183,10 +248,19 @@ def _restore(spark: SparkSession, backup: str, table: str) -> None:
 
 
 @_command("publish")
-def _publish(spark: SparkSession, table: str, url: str, *, name: str = "workouts", options: str | None = None) -> None:
-    """Insert the sets that a JDBC database lacks. Options such as user and password come from a JSON file."""
-    settings = json.loads(Path(options).read_text()) if options else {}
-    DatabaseTable(spark, url, name, settings).publish(_sets(spark, table))
+def _publish(
+    spark: SparkSession, table: str, url: str, *, name: str = _DATABASE_TABLE, options: str | None = None
+) -> None:
+    """Compare the whole table with a JDBC database, and insert the sets that it lacks."""
+    _database(spark, url, name, options).publish(_sets(spark, table))
+
+
+@_command("load-database")
+def _load_database(
+    spark: SparkSession, batch: str, url: str, output: str, *, name: str = _DATABASE_TABLE, options: str | None = None
+) -> None:
+    """Send one batch of clean sets to a JDBC database, which adds its unseen keys wholly or not at all."""
+    database.load_database(_database(spark, url, name, options), spark.read.parquet(batch), output)
 
 
 @_command("compact")

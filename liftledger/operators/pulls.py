@@ -121,6 +121,18 @@ def audit_pulls(counts: DataFrame, pages: DataFrame) -> DataFrame:
     return _audit(extraction.progress(), extraction.workouts()).drop("pulled_at")
 
 
+def last_trusted_pulls(extraction: Extraction, pages: DataFrame) -> DataFrame:
+    """Each ``athlete_id`` with the last ``pull_id`` that surely holds their whole history.
+
+    Such a pull is complete and not empty, and no page has landed beyond its count, which would show that to be too low.
+    """
+    last_pages = pages.groupBy("pull_id").agg(F.max("page").alias("last_page"))
+    audit = _audit(extraction.progress(), extraction.workouts()).join(last_pages, "pull_id")
+    trusted = audit.where((F.col("outcome") == "complete") & (F.col("workout_count") > 0))
+    trusted = trusted.where(F.col("last_page") <= F.col("expected_pages"))
+    return first_per_key(trusted, ["athlete_id"], list(map(F.desc, PULL_ORDER))).select("athlete_id", "pull_id")
+
+
 def _with_neighbours(pulls: DataFrame) -> DataFrame:
     """Add ``previous_pull_id`` and ``next_pull_id`` within each athlete, however many pulls one athlete has."""
     numbered = with_position(pulls, PULL_ORDER, ["athlete_id"])

@@ -1,11 +1,22 @@
 """Queries that create, load, reconcile and export the sets table."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from liftledger.jobs import daily, loads
+from liftledger.jobs import as_opened, daily, loads, resync
+from liftledger.jobs.dashboard import account_headlines
+from liftledger.jobs.database import load_database
 from liftledger.operators import batches
-from liftledger.plans.scratch import scratch_folder
+from liftledger.plans.scratch import materialize, scratch_folder
 from liftledger.queries import sql_fragments as sql
+from liftledger.queries.dashboard import (
+    AVG_WEEKLY_WORKOUTS_SQL,
+    DASHBOARD_RUN_SQL,
+    LATEST_WORKOUT_SQL,
+    PERIOD_COUNTS_SQL,
+)
 from liftledger.sources.csv_backup import read_backup, write_backup
 from liftledger.sources.database import DatabaseTable
 from liftledger.sources.datasets import dataset_path, read_dataset, read_responses
@@ -21,7 +32,7 @@ def copy_of_stored_sets(spark: SparkSession, folder: str) -> Table:
 
 def create_sets_table(spark: SparkSession, folder: str) -> DataFrame:
     """Set the table up for the extract, twice over, and describe its columns. Nothing is inserted."""
-    raw, location = read_dataset(spark, folder, "raw_sets"), scratch_folder(spark, "sets").path
+    raw, location = spark.read.parquet(dataset_path(folder, "raw_sets")), scratch_folder(spark, "sets").path
     loads.set_up_table(raw, location)
     return loads.describe_table(loads.set_up_table(raw, location))
 
@@ -117,6 +128,53 @@ FROM (SELECT pull_id, athlete_id,
 """
 
 
+def pulls_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily loads, and give every view the headline figures that the table held when it was opened."""
+    location, output = copy_of_stored_sets(spark, folder).home.path, scratch_folder(spark, "dashboard").path
+    views = read_dataset(spark, folder, "dashboard_views")
+    return as_opened.load_and_report(*read_responses(spark, folder), views, location, output)
+
+
+# Every view becomes an account that holds just the rows which the view saw.
+PULLS_TO_DASHBOARD_SQL = f"""
+WITH {_ADDED_BY_PULLS},
+seen AS (
+    FROM dashboard_views
+    JOIN (SELECT *, NULL AS pulled_at FROM stored_sets UNION ALL SELECT {sql.CLEAN_COLUMNS}, pulled_at FROM added)
+    USING (athlete_id) WHERE pulled_at IS NULL OR pulled_at <= viewed_at),
+own_accounts AS (SELECT * REPLACE (view_id AS athlete_id) FROM dashboard_views)
+SELECT view_id, v.athlete_id,
+       (SELECT arg_max(pull_id, (pulled_at, pull_id)) FROM api_counts c
+        WHERE c.athlete_id = v.athlete_id AND pulled_at <= viewed_at) AS last_pull_id,
+       (SELECT count(*) FROM seen WHERE seen.view_id = v.view_id) AS visible_sets,
+       (SELECT count(pulled_at) FROM seen WHERE seen.view_id = v.view_id) AS loaded_sets,
+       figures.* EXCLUDE (view_id, athlete_id)
+FROM dashboard_views v
+JOIN (WITH dashboard_views AS (FROM own_accounts),
+           stored_sets AS (SELECT {sql.CLEAN_COLUMNS} FROM (SELECT * REPLACE (view_id AS athlete_id) FROM seen))
+      FROM ({DASHBOARD_RUN_SQL})) figures USING (view_id)
+"""
+
+
+def resync_sets_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored sets after each account's rows have been replaced from its last trusted pull."""
+    return resync.resync(*read_responses(spark, folder), copy_of_stored_sets(spark, folder).home.path).table.read()
+
+
+RESYNC_SETS_TABLE_SQL = f"""
+WITH {sql.PULLS},
+trusted AS (
+    FROM pulls p
+    WHERE stopped_at IS NULL AND workout_count > 0
+      AND workout_count = (SELECT count(DISTINCT id) FROM listings l WHERE l.pull_id = p.pull_id)
+      AND NOT EXISTS (FROM api_pages a WHERE a.pull_id = p.pull_id AND page > expected_pages)
+    QUALIFY row_number() OVER (PARTITION BY athlete_id ORDER BY pulled_at DESC, pull_id DESC) = 1),
+sourced AS (FROM listings SEMI JOIN trusted USING (pull_id))
+FROM stored_sets ANTI JOIN trusted USING (athlete_id)
+UNION ALL SELECT {sql.CLEAN_COLUMNS} FROM {sql.winners(sql.cleaned(sql.flattened("sourced")))}
+"""
+
+
 def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that the staged batch has more than once, and so the sets that a load silently loses."""
     return batches.key_collisions(read_dataset(spark, folder, "staged_sets"))
@@ -149,23 +207,66 @@ def csv_backup(spark: SparkSession, folder: str) -> DataFrame:
     """The stored sets backed up as CSV, backed up again in the same place, and restored."""
     stored, location = read_dataset(spark, folder, "stored_sets"), scratch_folder(spark, "backup").path
     write_backup(stored, location)
-    write_backup(stored, location)
-    return read_backup(spark, location)
+    return read_backup(spark, location) if write_backup(stored, location) else stored.limit(0)
 
 
 CSV_BACKUP_SQL = "FROM stored_sets"
 
 
+def _database(spark: SparkSession, url: str | None) -> DatabaseTable:
+    return DatabaseTable(spark, url or f"jdbc:derby:memory:{unique_name('sets')};create=true")
+
+
 def database_roundtrip(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     """The stored sets published to a database, published again, and read back.
 
     Without a JDBC ``url`` the database is a fresh one in this process's memory, which only a local session can reach.
     """
-    database = DatabaseTable(spark, url or f"jdbc:derby:memory:{unique_name('sets')};create=true")
-    stored = read_dataset(spark, folder, "stored_sets")
+    database, stored = _database(spark, url), read_dataset(spark, folder, "stored_sets")
     database.publish(stored)
     database.publish(stored)
     return database.read()
 
 
 DATABASE_ROUNDTRIP_SQL = "FROM stored_sets"
+
+
+def database_load_and_report(
+    spark: SparkSession, folder: str, url: str | None = None, today: dt.date = dt.date(2025, 10, 1)
+) -> DataFrame:
+    """Load the staged batch twice into a database of the stored sets, then report on it and back it up from there.
+
+    Without a JDBC ``url`` the database is a fresh one in this process's memory, which only a local session can reach.
+    """
+
+    def row_counts(sets: DataFrame, name: str) -> DataFrame:
+        return sets.groupBy("athlete_id").agg(F.count("*").alias(name))
+
+    database, work = _database(spark, url), scratch_folder(spark, "database")
+    database.publish(read_dataset(spark, folder, "stored_sets"))
+    before = materialize(row_counts(database.read(), "rows_before"))
+    for _ in range(2):
+        load_database(database, read_dataset(spark, folder, "staged_sets"), (work / "reports").path)
+    sets, backup = database.read(), (work / "backup").path
+    restored = read_backup(spark, backup) if write_backup(sets, backup) else sets.limit(0)
+    figures = account_headlines(sets, today).join(before, "athlete_id", "left")
+    figures = figures.join(row_counts(restored, "backup_rows"), "athlete_id", "left")
+    return figures.fillna(0, ["rows_before", "backup_rows"]).select(
+        "athlete_id",
+        "rows_before",
+        (F.col("set_count") - F.col("rows_before")).alias("rows_added"),
+        F.col("set_count").alias("rows_after"),
+        *("past_month", "prev_month", "delta_label", "avg_weekly", "latest_workout_id", "total_volume", "backup_rows"),
+    )
+
+
+DATABASE_LOAD_AND_REPORT_SQL = f"""
+WITH loaded AS ({INSERT_NEW_SETS_SQL}), earlier AS (SELECT athlete_id, count(*) AS size FROM stored_sets GROUP BY ALL)
+FROM (WITH stored_sets AS (FROM loaded)
+      SELECT athlete_id, coalesce(size, 0) AS rows_before, rows_after - rows_before AS rows_added, rows_after,
+             past_month, prev_month, delta_label, avg_weekly, workout_id AS latest_workout_id, total_volume,
+             rows_after AS backup_rows
+      FROM (SELECT athlete_id, count(*) AS rows_after, {sql.TOTAL_VOLUME} AS total_volume FROM loaded GROUP BY ALL)
+      JOIN ({PERIOD_COUNTS_SQL}) USING (athlete_id) JOIN ({AVG_WEEKLY_WORKOUTS_SQL}) USING (athlete_id)
+      JOIN ({LATEST_WORKOUT_SQL}) USING (athlete_id) LEFT JOIN earlier USING (athlete_id))
+"""

@@ -1,17 +1,24 @@
 """CSV and JDBC must give back exactly what they were given."""
 
 import csv
+import datetime as dt
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from liftledger.cli import main
+from liftledger.jobs.database import load_database
 from liftledger.schemas import CLEAN_SETS
+from liftledger.sources import csv_backup
 from liftledger.sources.csv_backup import read_backup, write_backup
 from liftledger.sources.database import DatabaseTable
 from liftledger.sources.folders import unique_name
+from liftledger.sources.reports import read_report
 from tests.odd_logs import NAMES, NOTES, STARTS
 from tests.support import clean_set, frame, rows, time
 
@@ -77,6 +84,58 @@ def test_a_backup_replaces_the_last_unless_it_is_empty(spark, awkward, location)
     assert read_backup(spark, location).count() == 2
 
 
+@pytest.mark.parametrize("same_run", [True, False])
+def test_a_plain_reader_sees_each_row_once_after_two_backups(spark, location, same_run):
+    sets = frame(spark, [clean_set(set_index=index) for index in range(3)], CLEAN_SETS)
+    first = Path(write_backup(sets, location))
+    if not same_run:
+        csv_backup._written_here.clear()
+    write_backup(sets, location)
+    assert spark.read.csv(location, header=True, recursiveFileLookup=True).count() == 3
+    assert Path(location, "_superseded", first.name).exists() != same_run
+
+
+def test_a_failed_backup_leaves_only_the_last_one(spark, location):
+    sets = frame(spark, [clean_set(set_index=index) for index in range(3)], CLEAN_SETS)
+    write_backup(sets, location)
+    with pytest.raises(PySparkException):
+        write_backup(sets.withColumn("exercise_notes", F.raise_error("disk full").cast("string")), location)
+    assert rows(read_backup(spark, location)) == rows(sets)
+    assert len(list(Path(location).glob("backup-*"))) == 1
+
+
+def test_restoring_a_missing_backup_fails(spark, location, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no backup"):
+        main(["restore", str(tmp_path / "mistyped"), location], spark)
+    assert not Path(location).exists()
+
+
+def test_a_database_load_is_whole_or_absent(spark, database, location):
+    first = frame(spark, [clean_set(), clean_set(set_index=None)], CLEAN_SETS)
+    assert load_database(database, first, location)["rejected"].count() == 1
+    later = frame(spark, [clean_set(set_reps=9), clean_set(workout_id="w1 "), clean_set(set_index=7)], CLEAN_SETS)
+    database._execute('ALTER TABLE workouts ADD CONSTRAINT few_sets CHECK ("set_index" < 7)')
+    with pytest.raises(Py4JJavaError):
+        load_database(database, later, location)
+    assert database.row_count() == 1
+    database._execute("ALTER TABLE workouts DROP CONSTRAINT few_sets")
+    assert rows(load_database(database, later, location)["row_counts"]) == [(1, 2, 3)]
+    assert database._execute("SELECT COUNT(*) FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'") == 1
+
+
+def test_commands_work_straight_from_a_database(spark, database, tmp_path):
+    batch, output, result, backup = (str(tmp_path / name) for name in ("batch", "output", "result", "backup"))
+    sets = [clean_set(), clean_set(workout_id="now", start_time=dt.datetime.now())]
+    frame(spark, sets, CLEAN_SETS).write.parquet(batch)
+    main(["load-database", batch, database.url, output], spark)
+    main(["headlines", database.url, output], spark)
+    main(["sql", database.url, "SELECT workout_id FROM workouts", "--last", "2025-01-07", "--result", result], spark)
+    main(["backup", database.url, backup], spark)
+    assert rows(read_report(spark, output, "headlines"), "past_month", "latest_workout_id") == [(1, "now")]
+    assert rows(spark.read.parquet(result)) == [("w1",)]
+    assert rows(read_backup(spark, backup)) == rows(spark.read.parquet(batch))
+
+
 def test_database_restores_awkward_values_in_any_zone(database, awkward, jvm_in_new_york):
     assert database.publish(awkward) == awkward.count()
     assert rows(database.read()) == rows(awkward)

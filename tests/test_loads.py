@@ -5,8 +5,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liftledger.jobs import daily, loads
-from liftledger.schemas import API_COUNTS, API_PAGES, CLEAN_SETS, RAW_SETS, SET_KEY, SchemaMismatch
+from liftledger.jobs import as_opened, daily, loads, resync
+from liftledger.queries.loading import create_sets_table
+from liftledger.schemas import API_COUNTS, API_PAGES, CLEAN_SETS, DASHBOARD_VIEWS, RAW_SETS, SET_KEY, SchemaMismatch
 from liftledger.sources.commits import CommitLog, ConcurrentWrite
 from liftledger.sources.folders import Folder
 from liftledger.sources.reports import ReportRun, publish_reports, read_report
@@ -173,3 +174,81 @@ def test_a_stopped_pull_can_be_left_to_the_next(spark, location):
     careful = daily.load_day(counts, pages, location, date("2025-02-01"), skip_stopped=True)
     assert rows(careful.table.read(), "athlete_id") == [(2,)]
     assert daily.load_day(counts, pages, location, date("2025-02-01")).rows_added == 1
+
+
+def responses(spark, *pulls):
+    """Count and page responses from (athlete, time, workouts), numbered from 1."""
+    numbered = list(enumerate(pulls, 1))
+    counts = [count_response(pull, len(listed), when, athlete_id=athlete) for pull, (athlete, when, listed) in numbered]
+    pages = [page_response(pull, 1, *listed) for pull, (_, _, listed) in numbered]
+    return frame(spark, counts, API_COUNTS), frame(spark, pages, API_PAGES)
+
+
+def test_a_merge_rewrites_only_its_months_and_keeps_the_load_history(spark, location):
+    older = batch(spark, *({"workout_id": f"m{month}", "start_time": time(f"2024-0{month}-02")} for month in (1, 2, 3)))
+    loads.insert_new_sets(loads.sets_table(spark, location), older.withColumn("load_run", F.lit(4)))
+    counts, pages = responses(spark, (1, "2025-02-01", [bench("w1", 20, 20)]))
+    table = daily.load_pulls(counts, pages, location)[date("2025-02-01")].table
+    report = rows(daily.pull_report(table, counts))
+
+    corrections = batch(spark, {"set_reps": 9}, {"workout_id": "m1", "start_time": time("2024-02-20")})
+    written = []
+    for incoming in (batch(spark), corrections, corrections):
+        table = loads.merge_corrections(table, incoming).table
+        written.append(table.last_load["counts"]["rows"])
+    assert written == [0, 3, 0]
+    assert rows(daily.pull_report(table, counts)) == report == [(1, 1, 3, 2, 5, "Added 2 rows.")]
+    runs = rows(table.read(load_run=T.IntegerType()), "workout_id", "load_run")
+    assert runs == [("m1", 4), ("m2", 4), ("m3", 4), ("w1", None), ("w1", None)]
+    assert set(table.provenance) == {"load_run", "pull_id", "pulled_at"}
+
+
+def test_resync_brings_edits_and_deletions_from_trusted_pulls_only(spark, location):
+    stored = batch(spark, {}, {"workout_id": "deleted", "start_time": time("2024-05-01")}, {"athlete_id": 2})
+    loads.import_sets(stored, location)
+    pulls = responses(
+        spark,
+        (1, "2025-02-01", [bench("w1", 10)]),
+        (1, "2025-02-02", [bench("w1", 20)]),
+        (2, "2025-02-02", [bench("twice", 20)] * 2),
+        (2, "2025-02-03", []),
+        (3, "2025-02-03", [bench("new", 40, 40)]),
+    )
+    table = resync.resync(*pulls, location).table
+    expected = [(1, "w1", 44.1), (2, "w1", 100.0), (3, "new", 88.2), (3, "new", 88.2)]
+    assert rows(table.read(), "athlete_id", "workout_id", "set_weight_lbs") == expected
+    assert rows(table.report(resync.REPLACED_ATHLETES)) == [(1, 2, 2, 1), (3, 5, 0, 2)]
+    assert rows(table.report(resync.UNTRUSTED_ATHLETES)) == [(2, 2)]
+    assert resync.resync(*pulls, location).table.loads == table.loads
+
+
+def test_views_see_the_table_as_it_was_when_they_were_opened(spark, table, location, tmp_path):
+    first, second = [bench("a", 20)], [bench("a", 20), bench("0", 20, 20)]
+    pulls = responses(spark, (1, "2025-02-01T06:00", first), (1, "2025-02-02", second), (1, "2025-02-02", second))
+    opened = [(1, "2025-02-01T05:59"), (1, "2025-02-01T06:00"), (1, "2025-02-03"), (9, "2025-02-03")]
+    views = [
+        {"view_id": view, "athlete_id": athlete, "viewed_at": time(when), "end_date": date("2025-02-01")}
+        for view, (athlete, when) in enumerate(opened)
+    ]
+    for _ in range(2):
+        figures = as_opened.load_and_report(*pulls, frame(spark, views, DASHBOARD_VIEWS), location, f"{tmp_path}/out")
+        shown = "view_id", "last_pull_id", "visible_sets", "loaded_sets", "latest_workout_id", "range_volume"
+        assert rows(figures, *shown) == [
+            (0, None, 1, 0, "w1", 500.0),
+            (1, 1, 2, 1, "a", 720.5),
+            (2, 3, 4, 3, "0", 1161.5),
+            (3, None, 0, 0, None, 0.0),
+        ]
+
+
+def test_set_up_reads_its_extract(spark, tmp_path):
+    damaged, mistyped = tmp_path / "damaged", tmp_path / "mistyped"
+    damaged.mkdir()
+    # This file is corrupt on purpose.
+    (damaged / "raw_sets.parquet").write_text("not parquet")
+    reps_as_text = frame(spark, [raw_set(1.0)], RAW_SETS).withColumn("set_reps", F.lit("5"))
+    reps_as_text.write.parquet(f"{mistyped}/raw_sets.parquet")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        create_sets_table(spark, str(damaged))
+    with pytest.raises(SchemaMismatch, match="set_reps"):
+        create_sets_table(spark, str(mistyped))
