@@ -14,7 +14,7 @@ from liftledger.llm.transducer import ID_BYTES, StreamDecoder, StreamEncoder, Vo
 
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
-    """Read a tokenizer file from ``folder``, by default ``$TOKENIZER_DIR``. Executors get it from here, not from disk."""
+    """Read a tokenizer file from ``folder``, by default ``$TOKENIZER_DIR``. Executors need no copy of the file."""
     return Vocabulary(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
 
 

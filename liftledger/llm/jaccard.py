@@ -55,7 +55,7 @@ def near_duplicate_groups(
     columns are ignored, and an empty table gives an empty result.
     """
     groups = _shingle_join(width, percent, sets_per_block).groups(docs, doc_id, text)
-    return groups.select("id", "size", "component", "original").toDF("doc_id", "n_shingles", "component_id", "original_id")
+    return groups.toDF("doc_id", "n_shingles", "component_id", "original_id")
 
 
 def similar_pairs(

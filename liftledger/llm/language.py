@@ -31,6 +31,7 @@ MAX_LANGUAGES = 2_000
 _SYMBOL_BITS = 16
 _GAP, _BEFORE_TEXT = 1, 2
 _DEFAULT_DISCOUNT = 0.75
+_COUNTS = "lang string, set_aside boolean, gram long, count long"
 
 _CALIBRATION_ONE_IN = 8
 _FEWEST_CALIBRATION_TEXTS = 10
@@ -128,7 +129,8 @@ def _gram_windows(texts: Sequence[str], alphabet: np.ndarray) -> Iterator[tuple[
     openings = np.flatnonzero(symbols == _BEFORE_TEXT)[:: ORDER - 2]
     for start in range(ORDER - 1, len(symbols), 2 * BLOCK_SIZE):
         end = min(start + 2 * BLOCK_SIZE, len(symbols))
-        grams = sum(symbols[start - back : end - back].astype(np.uint64) << _SYMBOL_BITS * back for back in range(ORDER))
+        earlier = (symbols[start - back : end - back].astype(np.uint64) for back in range(ORDER))
+        grams = sum(symbol << _SYMBOL_BITS * back for back, symbol in enumerate(earlier))
         owners = np.repeat(np.arange(len(texts)), np.diff(openings.clip(start, end), append=end))
         in_text = (symbols[start:end] != _BEFORE_TEXT) & (symbols[start - 1 : end - 1] != _BEFORE_TEXT)
         yield owners[in_text], grams[in_text]
@@ -160,11 +162,12 @@ def _kneser_ney_counts(counts: DataFrame) -> DataFrame:
         for order in range(1, ORDER + 1)
     ]
     count = F.when(F.col("order") == ORDER, F.sum("count")).otherwise(F.count_distinct("longer"))
-    return counts.select("lang", "count", F.inline(F.array(tails))).groupBy("lang", "order", "gram").agg(count.alias("n"))
+    every_order = counts.select("lang", "count", F.inline(F.array(tails)))
+    return every_order.groupBy("lang", "order", "gram").agg(count.alias("n"))
 
 
 def _estimate(counts: DataFrame, languages: Sequence[str], max_ngrams: int) -> list[CharacterModel]:
-    """Smooth over all n-grams, then collect the frequent ones: an equal part of ``max_ngrams`` per language and order."""
+    """Smooth over all n-grams, then collect the frequent ones. Languages and orders share ``max_ngrams`` equally."""
     grams = materialize(_kneser_ney_counts(counts).withColumn("size_class", F.ceil(F.log2("n"))))
     histograms = defaultdict(dict)
     for lang, order, size_class, number in grams.groupBy("lang", "order", "size_class").count().collect():
@@ -248,7 +251,7 @@ def train_language_model(
     )
     with scratch_scope(spark := labelled.sparkSession):
         counts = materialize(
-            examples.mapInArrow(partial(_count_grams, share(spark, alphabet)), "lang string, set_aside boolean, gram long, count long")
+            examples.mapInArrow(partial(_count_grams, share(spark, alphabet)), _COUNTS)
             .groupBy("lang", "set_aside", "gram")
             .agg(F.sum("count").alias("count"))
         )

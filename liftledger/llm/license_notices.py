@@ -9,8 +9,8 @@ NAMES = {
     "cc-by-nc": ["CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"],
     "cc-by-nd": ["CC BY-ND", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs"],
     "cc-by-sa": ["CC BY-SA", "Creative Commons Attribution-ShareAlike", "Creative Commons Attribution-Share Alike"],
-    "gpl": ["GNU General Public License", "GNU General Public Licence", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"],
-    "lgpl": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"],
+    "gpl": ["GNU General Public License", "GNU General Public Licence", "GNU GPL", "GPL-2", "GPL-3", "GPLv2", "GPLv3"],
+    "lgpl": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL-2", "LGPL-3"],
     "mit": ["MIT License", "MIT Licence"],
     "mpl": ["Mozilla Public License", "MPL-2.0"],
     "public-domain": ["CC0", "Creative Commons Zero", "Unlicense"],
@@ -18,7 +18,7 @@ NAMES = {
 
 # Clauses that identify a family by themselves.
 CLAUSES = {
-    "apache": ["You may not use this file except in compliance with the License", "www.apache.org/licenses/LICENSE-2.0"],
+    "apache": ["You may not use this file except in compliance with the License", "apache.org/licenses/LICENSE-2.0"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "cc-by": ["creativecommons.org/licenses/by/4.0"],
     "cc-by-nc": ["creativecommons.org/licenses/by-nc"],
@@ -36,7 +36,11 @@ CLAUSES = {
         "Todos los derechos reservados",
         "No part of this publication may be reproduced",
     ],
-    "public-domain": ["released into the public domain", "dedicated to the public domain", "This work is in the public domain"],
+    "public-domain": [
+        "released into the public domain",
+        "dedicated to the public domain",
+        "This work is in the public domain",
+    ],
 }
 
 # Ways of citing a licence by name, and what may follow the name.

@@ -93,10 +93,10 @@ def _examples(
         name = chance.choice(NAMES.get(family, other_names))
         return family, chance.choice(PHRASES).format(name + chance.choice(VERSIONS))
 
-    texts, labels = [], []
+    texts, labels, prose = [], [], prose or LOOK_ALIKES
     for _ in range(count):
         stated = [statement() for _ in range(chance.choices([0, 1, 2], [4, 10, 1])[0])]
-        around = [chance.choice(LOOK_ALIKES if not prose or chance.random() < 0.2 else prose) for _ in range(chance.randrange(3))]
+        around = [chance.choice(prose if chance.random() < 0.8 else LOOK_ALIKES) for _ in range(chance.randrange(3))]
         texts.append(". ".join([*around[:1], *(text for _, text in stated), *around[1:]]))
         labels.append([*(family in dict(stated) for family in FAMILIES), bool(stated)])
     return texts, np.array(labels, np.float32)
@@ -148,11 +148,13 @@ def train_license_model(
 
     alphabet, template_texts = lower_case_alphabet(digits=True), [template for _, template in _TEMPLATES]
     names = [name + version for own in (*NAMES.values(), OTHER_NAMES) for name in own for version in VERSIONS]
-    wording = Words.of([*template_texts, *LOOK_ALIKES, *(phrase.format(name) for phrase in PHRASES for name in names)], alphabet)
+    citations = (phrase.format(name) for phrase in PHRASES for name in names)
+    wording = Words.of([*template_texts, *LOOK_ALIKES, *citations], alphabet)
     model = LicenseModel(alphabet, np.unique(np.concatenate([grams.hashes for grams in _ngrams(wording)])))
     model = replace(model, templates=model.dense_features(template_texts))
     matches = model.template_matches(sample).max(axis=1)
-    prose = [line for line, match in zip(sample, matches, strict=True) if match < _LEAST_TEMPLATE_MATCH and "licen" not in line.lower()]
+    prose = [line for line, match in zip(sample, matches, strict=True) if match < _LEAST_TEMPLATE_MATCH]
+    prose = [line for line in prose if "licen" not in line.lower()]
 
     chance = random.Random(seed)
     texts, labels = _examples(prose[len(prose) // 4 :], OTHER_NAMES[3:], examples, chance)

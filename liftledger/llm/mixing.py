@@ -88,7 +88,9 @@ def _one_period(spark: SparkSession, slots: Mapping[int, int]) -> DataFrame:
 
     def serve(state: Column, slot: Column) -> Column:
         due = F.zip_with(
-            state.served, quotas, lambda block, own: F.when(_release(block, own, period) <= slot, _deadline(block, own, period))
+            state.served,
+            quotas,
+            lambda block, own: F.when(_release(block, own, period) <= slot, _deadline(block, own, period)),
         )
 
         def advanced(winner: Column) -> Column:
@@ -97,7 +99,8 @@ def _one_period(spark: SparkSession, slots: Mapping[int, int]) -> DataFrame:
 
         return F.transform(F.array(F.array_position(due, F.array_min(due)).cast("int") - 1), advanced)[0]
 
-    start = F.struct(F.transform(quotas, lambda own: own * 0).alias("served"), F.array().cast("array<int>").alias("order"))
+    none_served = F.transform(quotas, lambda own: own * 0)
+    start = F.struct(none_served.alias("served"), F.array().cast("array<int>").alias("order"))
     order = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period), start, serve).order
     turns = spark.range(1, numPartitions=1).select(F.posexplode_outer(order).alias("slot", "stream")).dropna()
     return turns.groupBy("stream").agg(F.sort_array(F.collect_list("slot")).alias("turns"))
@@ -166,4 +169,5 @@ def interleave(
         "in_mix": F.coalesce(_slot(block, period) < end, F.lit(False)),
     }
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return numbered.join(schedule, "stream", "left").select(*kept, *(value.alias(name) for name, value in added.items()))
+    scheduled = numbered.join(schedule, "stream", "left")
+    return scheduled.select(*kept, *(value.alias(name) for name, value in added.items()))

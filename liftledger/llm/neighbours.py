@@ -28,7 +28,7 @@ _CELLS_PER_STEP = 1 << 20
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``entries`` has each vector once with its ``lists``. Per list: its ``residents``, nearest to it, and ``shards``."""
+    """``entries`` has each vector once, with its ``lists``. A list has ``shards``, and ``residents`` nearest to it."""
 
     entries: DataFrame
     graph: CentroidGraph | None
@@ -61,7 +61,8 @@ def _nearest(queries: pa.RecordBatch, candidates: pa.RecordBatch, count: int) ->
     ids, vectors = candidates["id"].to_numpy(), _matrix(candidates["vector"])
     lengths, step = np.linalg.norm(vectors, axis=1), max(_CELLS_PER_STEP // len(ids), 1)
     for start in range(0, len(queries), step):
-        query_ids, asked = queries["id"][start : start + step].to_numpy(), _matrix(queries["vector"][start : start + step])
+        block = queries[start : start + step]
+        query_ids, asked = block["id"].to_numpy(), _matrix(block["vector"])
         norms, other = np.outer(np.linalg.norm(asked, axis=1), lengths), query_ids[:, None] != ids
         rough = np.where(other, asked @ vectors.T / norms, -np.inf)
         last = max(len(ids) - count, 0)
@@ -206,12 +207,14 @@ def nearest_neighbours(
     model = index.graph, index.residents, probing or calibrate_probing(index, count), count
     routed = with_kernel(asked, _route, [F.col("vector")], "lists array<int>", model)
 
-    sizes = {"list": np.arange(len(index.shards)), "first": np.cumsum(index.shards) - index.shards, "shards": index.shards}
+    firsts = np.cumsum(index.shards) - index.shards
+    sizes = {"list": np.arange(len(firsts)), "first": firsts, "shards": index.shards}
     layout = F.broadcast(spark.createDataFrame(pa.table(sizes)).where(F.col("shards") > 0))
 
     def dealt(rows: DataFrame, *, is_query: bool) -> DataFrame:
         first, shards = F.col("first"), F.col("shards")
-        shard = F.explode(F.sequence(first, first + shards - 1)) if is_query else first + F.pmod(F.xxhash64("id"), shards)
+        every_shard, own_shard = F.sequence(first, first + shards - 1), first + F.pmod(F.xxhash64("id"), shards)
+        shard = F.explode(every_shard) if is_query else own_shard
         listed = rows.withColumn("list", F.explode("lists")).join(layout, "list")
         return listed.select("id", "vector", F.lit(is_query).alias("is_query"), shard.alias("shard"))
 

@@ -20,6 +20,7 @@ _SPANS = "array<struct<kind: string, start: int, end: int, score: double, base:
 _WORTH_A_LOOK = "[0-9@:]"
 _CHARS_BEFORE, _CHARS_AFTER = 48, 24
 _CONTEXT_WEIGHT = 0.35
+_MAILBOX = "[A-Za-z0-9._%+-]++"
 _WORD = re.compile(r"[^\W\d_]+")
 
 # Words that announce each kind, in English, German, French and Spanish.
@@ -110,27 +111,28 @@ class Recognizer:
 
 # Every pattern takes linear time. That is why the first also consumes the runs that lead to no address.
 RECOGNIZERS = (
-    Recognizer("email", r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)|[A-Za-z0-9._%+-]++", bool, 0.9, True),
+    Recognizer("email", rf"({_MAILBOX}@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)|{_MAILBOX}", bool, 0.9, True),
     Recognizer("ip", r"([0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3})", _is_ipv4, 0.6, True),
     Recognizer("card", r"([0-9](?:[ -]?[0-9])++)", partial(_is_card, 16), 0.8, True),
     Recognizer("phone", r"(\+[0-9][ ().0-9-]+[0-9])", _is_phone, 0.7, True),
     # The usual layouts, which also find numbers that the greedy patterns above ran together with their neighbours.
     Recognizer("card", r"([2-6](?<![0-9]{2})[0-9]{15,18})(?![0-9])", partial(_is_card, 16), 0.7),
-    Recognizer("card", r"(?<![0-9])(?=([2-6][0-9]{3}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4})(?![0-9]))", partial(_is_card, 16), 0.55),
-    Recognizer("card", r"([34](?<!\w.)(?:[0-9]{12,14}|[0-9]{3}([ -])[0-9]{6}\2[0-9]{4,5}))\b", partial(_is_card, 13), 0.4),
+    Recognizer("card", r"\b(?=([2-6][0-9]{3}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4})\b)", partial(_is_card, 16), 0.55),
+    Recognizer("card", r"\b([34](?:[0-9]{12,14}|[0-9]{3}([ -])[0-9]{6}\2[0-9]{4,5}))\b", partial(_is_card, 13), 0.4),
     Recognizer("phone", r"(\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4})(?![0-9])", _is_phone, 0.7),
     Recognizer("phone", r"(?<![\w+])((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})\b", _is_phone, 0.4),
     Recognizer("phone", r"(0(?<![\w+].)[1-9](?:[ ./-]?[0-9]){7,11})\b", _is_phone, 0.3),
     Recognizer("ip", r"(?<![\w:])([0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+)(?![\w:])", _is_ipv6, 0.6),
-    Recognizer("iban", r"([A-Z](?<!\w.)[A-Z][0-9]{2}[A-Z0-9]{11,30})\b", passes_mod_97, 0.9),
-    Recognizer("iban", r"([A-Z](?<!\w.)[A-Z][0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{0,2}[0-9])?)\b", passes_mod_97, 0.9),
+    Recognizer("iban", r"\b([A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})\b", passes_mod_97, 0.9),
+    Recognizer("iban", r"\b([A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{0,2}[0-9])?)\b", passes_mod_97, 0.9),
     Recognizer("ssn", r"([0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4})(?![\w-])", _is_ssn, 0.4),
 )
 
 
 def find_spans(text: str, min_score: float) -> list[Span]:
-    """All base spans, and the others that reach ``min_score`` and lie within no span of their kind, by kind and start."""
-    found = [span for recognizer in RECOGNIZERS for span in recognizer.spans(text) if span.base or span.score >= min_score]
+    """All base spans, and others that reach ``min_score`` and lie within no span of their kind, by kind and start."""
+    proposed = (span for recognizer in RECOGNIZERS for span in recognizer.spans(text))
+    found = [span for span in proposed if span.base or span.score >= min_score]
     kept, reached = [], dict.fromkeys(KINDS, 0)
     for span in sorted(found, key=lambda span: (KINDS.index(span.kind), span.start, -span.end, not span.base)):
         if span.base or span.end > reached[span.kind]:
@@ -174,7 +176,7 @@ def find_personal_data(docs: DataFrame, *, text: str = "text", min_score: float
 
 
 def mask_personal_data(docs: DataFrame, *, text: str = "text", min_score: float = 0.5) -> DataFrame:
-    """Replace what ``find_personal_data`` finds by marks such as ``[EMAIL]``. All else, nulls included, stays as it is."""
+    """Replace what ``find_personal_data`` finds by marks such as ``[EMAIL]``. All else stays, null texts included."""
     changed = spare_name(docs, "masked")
     marked = with_kernel(docs, _mask, [_suspect_text(text)], f"{changed} string", min_score)
     return marked.withColumn(text, F.coalesce(changed, text)).drop(changed)

@@ -24,12 +24,13 @@ WITH RECURSIVE words AS (
     ) AS words FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        list_transform(range(1, greatest(len(words) - 4, 1) + 1), lambda first: array_to_string(words[first:first + 4], ' '))
+        [array_to_string(words[place:place + 4], ' ') FOR place IN range(1, greatest(len(words) - 4, 1) + 1)]
     ) AS shingle FROM words WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ), common AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS size FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS size
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
     SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * common.size >= 80 * (a.size + b.size - common.size)
@@ -80,7 +81,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest of all embeddings, for each one whose id is divisible by 50."""
     embeddings = read_table(spark, sf_dir, "embeddings")
-    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 50 == 0))
+    index = neighbours.build_index(embeddings)
+    return neighbours.nearest_neighbours(index, embeddings.where(F.col("vec_id") % 50 == 0))
 
 
 def stated_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -67,19 +67,19 @@ class SetJoin:
             raise ValueError("percent must be above 0 and at most 100")
 
     def groups(self, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-        """Per document its ``id``, the ``size`` of its set, its ``original`` and its ``component``."""
+        """Per document its ``id``, the ``size`` of its set, its ``component`` and its ``original``."""
 
         def steps() -> DataFrame:
             members, sets = self._members_and_sets(docs, doc_id, text)
             components = connected_components(self._links(sets, every_pair=False), "id", "other")
             components = components.withColumnRenamed("id", "original")
             joined = lookup_join(members, components, ["original"], spread=["id"], how="left")
-            return joined.select("id", "size", "original", F.coalesce("component", "original").alias("component"))
+            return joined.select("id", "size", F.coalesce("component", "original").alias("component"), "original")
 
         return materialize_steps(docs.sparkSession, steps)
 
     def pairs(self, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-        """``left_id``, ``right_id``, ``similarity`` and ``is_copy``: all similar originals, and each copy's original."""
+        """``left_id``, ``right_id``, ``similarity`` and ``is_copy``: similar originals, and each copy's original."""
 
         def steps() -> DataFrame:
             members, sets = self._members_and_sets(docs, doc_id, text)
@@ -121,7 +121,11 @@ class SetJoin:
         catalog = materialize(
             texts.select("id", "version", F.unhex(F.sha2("text", 256)).alias("digest"))
             .groupBy("id")
-            .agg(F.count("*").alias("rows"), F.min("digest").alias("digest"), F.min_by("version", "digest").alias("version"))
+            .agg(
+                F.count("*").alias("rows"),
+                F.min("digest").alias("digest"),
+                F.min_by("version", "digest").alias("version"),
+            )
             .join(self._loners(texts), "id", "left")
             .select("id", "digest", "version", F.when(F.col("rows") == 1, F.col("size")).alias("lone_size"))
         )
@@ -168,13 +172,14 @@ class SetJoin:
             F.slice("shared", 1, prefix(self.percent, 100)).alias("prefix"),
         )
         tokens = prefixes.select("*", F.posexplode("prefix").alias("place", "token"))
-        return tokens.select("id", "size", "typicality", "token", (F.col("place") < F.col("indexed_length")).alias("indexed"))
+        indexed = F.col("place") < F.col("indexed_length")
+        return tokens.select("id", "size", "typicality", "token", indexed.alias("indexed"))
 
     def _blocks(self) -> Column:
         return F.ceil(F.sum(_room()) / self.sets_per_block).alias("blocks")
 
     def _neighbourhoods(self, postings: DataFrame) -> DataFrame:
-        """Each set that meets another, with its neighbourhood's ``leader``, ``typical`` set and number of ``blocks``."""
+        """Each set that meets another, with its neighbourhood's ``leader``, ``typical`` set and ``blocks``."""
         leaders = (
             postings.groupBy("token")
             .agg(F.min(F.when(F.col("indexed"), F.col("id"))).alias("leader"), F.count("*").alias("holders"))
@@ -214,7 +219,7 @@ class SetJoin:
         )
 
     def _links(self, sets: DataFrame, *, every_pair: bool) -> DataFrame:
-        """``id``, ``other`` and ``similarity`` of every similar pair, or else of enough pairs to connect the same sets."""
+        """``id``, ``other`` and ``similarity`` of every similar pair, or of enough pairs to connect the same sets."""
         ranked = materialize(self._ranked(sets))
         postings = self._postings(ranked)
         neighbours = self._neighbourhoods(postings).withColumn("first", F.col("id") == F.col("typical"))

@@ -46,7 +46,8 @@ class Tile:
         """Per row, every pair that was recorded for it, or else just the lowest id that it is connected to."""
         if self.every_pair:
             return self._pairs
-        return [[(group, None)] * (group != own) for own, group in zip(self.ids.tolist(), self.groups.tolist(), strict=True)]
+        members = zip(self.ids.tolist(), self.groups.tolist(), strict=True)
+        return [[] if group == own else [(group, None)] for own, group in members]
 
 
 def match_tiles(

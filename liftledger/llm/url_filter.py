@@ -42,16 +42,18 @@ def url_tokens(url: Column) -> Column:
     """The distinct lower-case words of host, path and query, each marked with its part, such as ``host:example``."""
 
     def words(part: str, text: Column) -> Column:
-        return F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0), lambda word: F.concat(F.lit(part), word))
+        found = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+        return F.transform(found, lambda word: F.concat(F.lit(f"{part}:"), word))
 
     query = F.regexp_extract(F.coalesce(url, F.lit("")), r"://[^?#]*+\??([^#]*)", 1)
-    return F.array_distinct(F.concat(words("host:", url_host(url)), words("path:", url_path(url)), words("query:", query)))
+    return F.array_distinct(F.concat(words("host", url_host(url)), words("path", url_path(url)), words("query", query)))
 
 
 def _baskets(examples: DataFrame, tokens: DataFrame, max_tokens: int) -> DataFrame:
     """Each example's verdict with its most telling frequent tokens."""
     held = examples.select("example", "verdict", F.explode("tokens").alias("token"))
-    ranked = lookup_join(held, tokens.select("token", "telling"), ["token"], spread=["example"]).groupBy("example", "verdict")
+    rated = lookup_join(held, tokens.select("token", "telling"), ["token"], spread=["example"])
+    ranked = rated.groupBy("example", "verdict")
     best = F.slice(F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"], 1, max_tokens)
     chosen = examples.select("example", "verdict").join(ranked.agg(best.alias("best")), ["example", "verdict"], "left")
     return chosen.select(F.array_append(F.coalesce("best", F.array()), F.col("verdict")).alias("items"))
@@ -107,12 +109,13 @@ def mine_url_rules(
             .agg(F.count("*").alias("holders"), telling.alias("telling"))
             .where(F.col("holders") >= least)
         )
-        miner = FPGrowth(minSupport=(least - 1e-6) / total, minConfidence=min_confidence, numPartitions=shuffle_partitions(spark))
+        support = (least - 1e-6) / total
+        miner = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=shuffle_partitions(spark))
         mined = miner.fit(materialize(_baskets(examples, tokens, max_tokens))).associationRules
         rate = F.when(F.col("verdict") == BLOCK, block_rate).otherwise(1 - block_rate)
         by_chance = _STANDARD_ERRORS * F.sqrt(rate * (1 - rate) / (F.col("support") * total))
         rules = materialize(
-            mined.select(F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support")
+            mined.selectExpr("sort_array(antecedent) AS tokens", "consequent[0] AS verdict", "confidence", "support")
             .where(F.col("verdict").isin(ALLOW, BLOCK))
             .where(F.col("confidence") >= rate + by_chance)
         )

@@ -78,7 +78,7 @@ class Words:
         return Words(self.hashes[keep], np.searchsorted(np.flatnonzero(keep), self.bounds))
 
     def chains(self, length: int, distance: int = 1) -> "Words":
-        """Replace each word by a hash of the ``length`` words from it on, ``distance`` apart, as far as its text goes."""
+        """Replace each word by a hash of ``length`` words from it on, ``distance`` apart, as far as its text goes."""
         left_in_text = np.repeat(self.bounds[1:], self.counts) - np.arange(len(self.hashes))
         chained = self.hashes
         for ahead in range(distance, length * distance, distance):
