@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and correct ``n_chars`` where a text has changed. Every row stays, and null texts stay null."""
+    """Mask personal data and correct ``n_chars`` where a text has changed. Every row stays, and nulls stay null."""
     masked = personal_data.mask_personal_data(_packed(docs, "text"))
     n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("n_chars", n_chars).withField("text", F.col("text"))
@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet under ``spark.checkpoint.dir``."""
+    """Apply the stages to the folder's ``documents``, writing each result as Parquet under ``spark.checkpoint.dir``."""
 
     def stages() -> DataFrame:
         docs = read_table(spark, sf_dir, "documents")
