@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftledger.llm.pre_tokens import SPACE
 from liftledger.llm.tasks import whole_text, with_kernel
-from liftledger.llm.transducer import ID_BYTES, SPACE, StreamEncoder, Vocabulary
+from liftledger.llm.transducer import ID_BYTES, StreamEncoder, Vocabulary
 
 LEAF_CHARS = 128
 
@@ -69,7 +70,8 @@ def _leaves(encoder: StreamEncoder, pieces: Sequence[str]) -> list[tuple[int, in
     return [(len(piece), len(encoder.encode(piece)) // ID_BYTES) for piece in pieces]
 
 
-def _build(encoder: StreamEncoder, text: str) -> SegmentTree:
+def build_tree(encoder: StreamEncoder, text: str) -> SegmentTree:
+    """Encode a whole text, leaf by leaf."""
     return SegmentTree.over(_leaves(encoder, _LEAF.findall(text)))
 
 
@@ -92,7 +94,7 @@ def apply_edit(
 
 
 def _count(encoder: StreamEncoder, texts: pa.Array) -> tuple:
-    trees = [_build(encoder, text) for text in texts.to_pylist()]
+    trees = [build_tree(encoder, text) for text in texts.to_pylist()]
     return [vars(tree) for tree in trees], [tree.tokens[1] for tree in trees]
 
 
@@ -102,7 +104,7 @@ def _edit(encoder: StreamEncoder, texts: pa.Array, trees: pa.Array, edit_lists:
         tree = SegmentTree(*(sums.values.to_numpy().tolist() for sums in stored.values())) if stored.is_valid else None
         encoded = 0
         if tree is None or tree.chars[1] != len(text):
-            tree, encoded = _build(encoder, text), len(text)
+            tree, encoded = build_tree(encoder, text), len(text)
         for edit in edits or ():
             if edit is None or edit["start"] is None:
                 continue

@@ -15,33 +15,44 @@ from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
-from tokenizers import Tokenizer
 
-ID_BYTES = 4
+from liftledger.llm.pre_tokens import SPACE, PreTokenizer
 
-# Unicode's white space. No pre-token reaches from another character into it, so the chunks can be encoded apart.
-SPACE = r"\t-\r \x85\xa0  -     　"
-_CHUNK = re.compile(f"[{SPACE}]*+[^{SPACE}]+|[{SPACE}]+")
-_PROBE = "It's 12345 É.\n\n  (a)\t'll  \r\nb "
+ID_BYTES = 4
 
+_UP_TO_LAST_CUT = re.compile(f"(?s)(?:.*[^{SPACE}](?=[{SPACE}]))?")
 _FEED_SIZE = 8_192
 _CONTEXT = 64
-_CACHE_ENTRIES = 300_000
+_CACHE_ENTRIES = 690_000
+
+
+def _byte_symbols() -> dict[int, str]:
+    """Printable bytes stand for themselves, and the others in turn for the characters from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(0x100) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(0x100 + place) for place, byte in enumerate(others)}
+
+
+_SYMBOL_OF_BYTE = _byte_symbols()
+
+
+def _symbols(word: str) -> str:
+    return word.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE)
 
 
 class _Cache(dict):
-    """Remembers a function's results for short texts, and starts afresh when it is full."""
+    """Remembers the tokens of short words, and starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        self.compute = compute
+    def __init__(self, encode: Callable[[str | int], bytes]):
+        self.encode = encode
 
-    def __missing__(self, key: str) -> bytes:
-        value = self.compute(key)
+    def __missing__(self, word: str | int) -> bytes:
+        tokens = self.encode(word)
         if len(self) >= _CACHE_ENTRIES:
             self.clear()
-        if len(key) <= _CONTEXT:
-            self[key] = value
-        return value
+        if isinstance(word, int) or len(word) <= _CONTEXT:
+            self[word] = tokens
+        return tokens
 
 
 def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
@@ -53,7 +64,7 @@ def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
     left_part, reach, used = {}, {}, set()
     for left, right in merges:
         if left + right in left_part or left + right in used:
-            raise ValueError(f"the merge list has no bounded lookahead: {left + right!r} is made twice or after its use")
+            raise ValueError(f"the merges have no bounded lookahead: {left + right!r} is made twice or after its use")
         further, start = 0, right
         while start:
             further, start = max(further, reach.get(start, 0)), left_part.get(start)
@@ -64,42 +75,24 @@ def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
 
 
 class Vocabulary:
-    """A byte-level BPE in the JSON format of ``tokenizers``, which serves only to normalize and to split words."""
+    """A byte-level BPE, from the JSON format of ``tokenizers``."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        model, added = spec["model"], spec["added_tokens"]
-        unsupported = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
-        unsupported += [name for token in added for name in ("single_word", "lstrip", "rstrip", "normalized") if token[name]]
-        if model["type"] != "BPE" or "ByteLevel" not in json.dumps(spec["pre_tokenizer"]) or unsupported:
-            raise ValueError(f"only plain byte-level BPE is supported, without options such as {unsupported}")
+        model, unsupported = spec["model"], ("dropout", "continuing_subword_prefix", "ignore_merges")
+        if model["type"] != "BPE" or any(map(model.get, unsupported)):
+            raise ValueError(f"only BPE is supported, and without {', '.join(unsupported)}")
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.ids, self.word_end = model["vocab"], model.get("end_of_word_suffix") or ""
-        self.special = {token["content"]: token["id"] for token in added}
+        self.pre_tokenizer = PreTokenizer(spec)
         self.declares_decoder = spec["decoder"] is not None
         # The last symbol read is uncertain too: it may turn out to end its word.
         self.lookahead = sufficient_lookahead(merges) + 1
         self._ranks = {(self.ids[left], self.ids[right]): rank for rank, (left, right) in enumerate(merges)}
         self._made = [self.ids[left + right] for left, right in merges]
-        longest_first = sorted(self.special, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._front = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}))
-        if self.split(_PROBE) != [word for chunk in _CHUNK.findall(_PROBE) for word in self.split(chunk)]:
-            raise ValueError("only tokenizers whose words end before white space are supported")
-
-    def split(self, text: str) -> list[str | int]:
-        """The pre-tokens of a text, with one character per byte, and the ids of the special tokens between them."""
-        normalizer, words = self._front.normalizer, []
-        for place, part in enumerate(self._special.split(text)):
-            if place % 2:
-                words.append(self.special[part])
-            else:
-                normal = normalizer.normalize_str(part) if normalizer else part
-                words += [word for word, _ in self._front.pre_tokenizer.pre_tokenize_str(normal)]
-        return words
 
     def merge(self, symbols: Sequence[str]) -> list[int | None]:
-        """Apply the merges, lowest rank and then leftmost first. Each id stands at its first symbol; the rest are None."""
+        """Apply the merges, lowest rank and then leftmost first. An id stands at its first symbol, None at the rest."""
         ids, rank_of = [self.ids[symbol] for symbol in symbols], self._ranks.get
         queue = sorted((rank, place) for place, pair in enumerate(pairwise(ids)) if (rank := rank_of(pair)) is not None)
         ids.append(None)
@@ -130,74 +123,65 @@ class StreamEncoder:
         self.unread = ""
         self.open_word = ""
         self._words = _Cache(self._encode_word)
-        self._chunks = _Cache(self._encode_chunk)
 
     def feed(self, text: str) -> bytes:
         """Read on."""
-        *chunks, self.unread = _CHUNK.findall(self.unread + text) or [""]
-        emitted = self._close(chunks)
-        return emitted + self._read_into_chunk() if len(self.unread) > _FEED_SIZE else emitted
+        text = self.unread + text
+        cut = _UP_TO_LAST_CUT.match(text).end()
+        self.unread = text[cut:]
+        emitted = self._whole_words(self.vocabulary.pre_tokenizer.split(text[:cut]))
+        return emitted + self._read_into_word() if len(self.unread) > _FEED_SIZE else emitted
 
-    def finish(self) -> bytes:
-        """End the text, which leaves the encoder ready for the next."""
-        last, self.unread = self.unread, ""
-        return self._close([last])
+    def finish(self, text: str = "") -> bytes:
+        """End the text with a last piece, which leaves the encoder ready for the next."""
+        last, self.unread = self.unread + text, ""
+        return self._whole_words(self.vocabulary.pre_tokenizer.split(last))
 
     def encode(self, text: str) -> bytes:
         """Stream one whole text."""
-        emitted = [self.feed(text[start : start + _FEED_SIZE]) for start in range(0, len(text), _FEED_SIZE)]
-        return b"".join([*emitted, self.finish()])
-
-    def _close(self, chunks: list[str]) -> bytes:
-        continued = self._encode_chunk(chunks.pop(0)) if chunks and self.open_word else b""
-        return continued + b"".join(map(self._chunks.__getitem__, chunks))
-
-    def _encode_word(self, word: str) -> bytes:
-        return _packed(self.vocabulary.merge([*word[:-1], word[-1] + self.vocabulary.word_end]))
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return self._push(self.vocabulary.split(chunk), last_goes_on=False)
-
-    def _push(self, words: Sequence[str | int], *, last_goes_on: bool) -> bytes:
-        emitted, lookahead = [], self.vocabulary.lookahead
-        for number, word in enumerate(words, 1):
-            if isinstance(word, int):
-                emitted.append(_packed([word]))
-                continue
-            word, self.open_word = self.open_word + word, ""
-            if number < len(words) or not last_goes_on:
-                emitted.append(self._words[word])
-            elif len(word) < 2 * lookahead:
-                self.open_word = word
-            else:
-                ids = self.vocabulary.merge(word)
-                stable = next(place for place in range(len(word) - lookahead, -1, -1) if ids[place] is not None)
-                emitted.append(_packed(ids[:stable]))
-                self.open_word = word[stable:]
-        return b"".join(emitted)
-
-    def _read_into_chunk(self) -> bytes:
-        """Take in most of a chunk that does not end, up to a place where a cut leaves its pre-tokens as they are."""
-        split, whole = self.vocabulary.split, self.vocabulary.split(self.unread)
+        *pieces, last = (text[start : start + _FEED_SIZE] for start in range(0, len(text) + 1, _FEED_SIZE))
+        return b"".join([*map(self.feed, pieces), self.finish(last)])
+
+    def _encode_word(self, word: str | int, begun: str = "") -> bytes:
+        if isinstance(word, int):
+            return _packed([word])
+        *inner, last = begun + _symbols(word)
+        return _packed(self.vocabulary.merge([*inner, last + self.vocabulary.word_end]))
+
+    def _whole_words(self, words: list[str | int]) -> bytes:
+        ended = b""
+        if words and self.open_word:
+            ended, self.open_word = self._encode_word(words.pop(0), self.open_word), ""
+        return ended + b"".join(map(self._words.__getitem__, words))
+
+    def _stable_tokens(self, more_of_word: str) -> bytes:
+        """Extend the open word, and give up the tokens that end beyond the lookahead."""
+        self.open_word += _symbols(more_of_word)
+        settled = len(self.open_word) - self.vocabulary.lookahead
+        if settled < self.vocabulary.lookahead:
+            return b""
+        ids = self.vocabulary.merge(self.open_word)
+        stable = next(place for place in range(settled, -1, -1) if ids[place] is not None)
+        self.open_word = self.open_word[stable:]
+        return _packed(ids[:stable])
+
+    def _read_into_word(self) -> bytes:
+        """Take in most of a text without white space, up to a place where a cut leaves its pre-tokens as they are."""
+        split = self.vocabulary.pre_tokenizer.split
+        whole = split(self.unread)
         for cut in range(len(self.unread) - _CONTEXT, len(self.unread) - 2 * _CONTEXT, -1):
             if unicodedata.combining(self.unread[cut]):
                 continue
             head, tail = split(self.unread[:cut]), split(self.unread[cut:])
-            within_word = bool(head and tail) and isinstance(head[-1], str) and isinstance(tail[0], str)
-            within_word = within_word and whole == [*head[:-1], head[-1] + tail[0], *tail[1:]]
-            if within_word or whole == head + tail:
+            if whole == head + tail:
                 self.unread = self.unread[cut:]
-                return self._push(head, last_goes_on=within_word)
+                return self._whole_words(head)
+            if head and tail and whole == [*head[:-1], f"{head[-1]}{tail[0]}", *tail[1:]]:
+                self.unread = self.unread[cut:]
+                return self._whole_words(head[:-1]) + self._stable_tokens(head[-1])
         return b""
 
 
-def _byte_of_symbol() -> dict[str, int]:
-    """Printable bytes stand for themselves, and the others in turn for the characters from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(0x100) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(0x100 + place): byte for place, byte in enumerate(others)}
-
-
 class StreamDecoder:
     """Takes ids in pieces of any size and emits text. Its state is an unfinished character and a space that is owed.
 
@@ -206,13 +190,14 @@ class StreamDecoder:
     """
 
     def __init__(self, vocabulary: Vocabulary, *, readable: bool = False):
-        tokens, byte_of = vocabulary.ids | vocabulary.special, _byte_of_symbol()
+        special, byte_of = vocabulary.pre_tokenizer.special, {symbol: byte for byte, symbol in _SYMBOL_OF_BYTE.items()}
+        tokens = vocabulary.ids | special
         self._spellings = np.full(max(tokens.values()) + 1, b"", object)
         self._spaced = np.zeros(len(self._spellings), bool)
         for token, token_id in tokens.items():
             if not (readable or vocabulary.declares_decoder):
                 spelling, spaced = token.encode(), True
-            elif token in vocabulary.special:
+            elif token in special:
                 spelling, spaced = token.encode(), bool(vocabulary.word_end)
             else:
                 symbols = token.removesuffix(vocabulary.word_end)
