@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from liftledger.llm.set_join import SETS_PER_BLOCK, SetJoin
 from liftledger.llm.signature_tree import match_by_signature_trees
+from liftledger.llm.tasks import whole_text
 from liftledger.llm.words import Words, places
 from liftledger.plans.ordering import first_per_key
 
