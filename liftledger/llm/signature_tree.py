@@ -13,7 +13,6 @@ from liftledger.llm.tiles import Tile
 
 FAN_OUT = 4
 
-_BITS_PER_TOKEN = 16
 _BITS_PER_TILE = 1 << 26
 _WORDS_PER_STEP = 1 << 17
 
@@ -64,7 +63,7 @@ def signatures_of(tile: Tile) -> Level:
     """A leaf for every row. Only tokens that two sets of the tile hold get a bit; if bits run out they are reused."""
     _, token_of, holders = np.unique(tile.tokens, return_inverse=True, return_counts=True)
     repeated, rows = holders > 1, len(tile.sizes)
-    words = min(repeated.sum(), _BITS_PER_TOKEN * int(tile.lengths.max()), _BITS_PER_TILE // rows) // 64 + 1
+    words = min(repeated.sum(), _BITS_PER_TILE // rows) // 64 + 1
     owners = np.repeat(np.arange(rows), tile.lengths)[repeated[token_of]]
     bits = np.cumsum(repeated)[token_of[repeated[token_of]]] % (64 * words)
     bitmaps = np.zeros((rows, words), np.uint64)
