@@ -18,9 +18,9 @@ from liftledger.llm.pre_tokens import SPACE
 from liftledger.llm.tasks import whole_text, with_kernel
 from liftledger.llm.transducer import ID_BYTES, StreamEncoder, Vocabulary
 
-LEAF_CHARS = 128
+LEAF_CHARS = 256
 
-_TREE = "token_tree struct<chars: array<int>, tokens: array<int>>"
+_TREE = "struct<chars:array<int>,tokens:array<int>>"
 # A leaf ends where white space follows something else, which no pre-token crosses.
 _LEAF = re.compile(f"(?s).{{1,{LEAF_CHARS}}}+(?:(?<=[{SPACE}])[{SPACE}]*+)?[^{SPACE}]*+")
 
@@ -102,9 +102,9 @@ def _edit(encoder: StreamEncoder, texts: pa.Array, trees: pa.Array, edit_lists:
     results = []
     for text, stored, edits in zip(texts.to_pylist(), trees, edit_lists.to_pylist(), strict=True):
         tree = SegmentTree(*(sums.values.to_numpy().tolist() for sums in stored.values())) if stored.is_valid else None
-        encoded = 0
         if tree is None or tree.chars[1] != len(text):
-            tree, encoded = build_tree(encoder, text), len(text)
+            tree = build_tree(encoder, text)
+        before, encoded = tree.tokens[1], 0
         for edit in edits or ():
             if edit is None or edit["start"] is None:
                 continue
@@ -112,7 +112,7 @@ def _edit(encoder: StreamEncoder, texts: pa.Array, trees: pa.Array, edit_lists:
             end = min(max(edit["end"] or 0, start), len(text))
             text, chars = apply_edit(encoder, tree, text, start, end, edit["replacement"] or "")
             encoded += chars
-        results.append((text, vars(tree), tree.tokens[1], encoded))
+        results.append((text, vars(tree), before, tree.tokens[1], encoded))
     return tuple(zip(*results, strict=True))
 
 
@@ -121,17 +121,20 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text")
 
     Null and empty texts count 0. Every row stays, repeated or not, and columns with the new names are replaced.
     """
-    return with_kernel(docs, _count, [whole_text(text)], f"{_TREE}, n_tokens long", StreamEncoder(vocabulary))
+    fields = f"token_tree {_TREE}, n_tokens long"
+    return with_kernel(docs, _count, [whole_text(text)], fields, StreamEncoder(vocabulary))
 
 
-def apply_edits(counted: DataFrame, vocabulary: Vocabulary, *, text: str = "text", edits: str = "edits") -> DataFrame:
-    """Edit the texts of ``count_tokens``, update ``token_tree`` and ``n_tokens``, and add ``encoded_chars``.
+def apply_edits(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text", edits: str = "edits") -> DataFrame:
+    """Edit the texts and update ``token_tree`` and ``n_tokens``. Add ``n_tokens_before`` and ``reencoded_chars``.
 
     ``edits`` is an array of (``start``, ``end``, ``replacement``) in code points. They apply in turn, each to the text
     that the one before left. Positions are moved into the text; a null or earlier end makes an insertion, and a null
     replacement a deletion. Null arrays, null edits and edits without a start change nothing, and a null text becomes
-    empty. A tree that is null, or was made for a text of another length, is built anew.
+    empty. A tree that is missing, or was made for a text of another length, is built first. Every row stays, and other
+    columns with the new names are replaced.
     """
-    inputs = [whole_text(text), F.col("token_tree"), F.col(edits)]
-    fields = f"`{text}` string, {_TREE}, n_tokens long, encoded_chars long"
-    return with_kernel(counted, _edit, inputs, fields, StreamEncoder(vocabulary))
+    has_trees = dict(docs.dtypes).get("token_tree") == _TREE
+    inputs = [whole_text(text), F.col("token_tree") if has_trees else F.lit(None).cast(_TREE), F.col(edits)]
+    fields = f"`{text}` string, token_tree {_TREE}, n_tokens_before long, n_tokens long, reencoded_chars long"
+    return with_kernel(docs, _edit, inputs, fields, StreamEncoder(vocabulary))
