@@ -64,7 +64,7 @@ def parse_utc(text: Column) -> Column:
 
 def midnight(day: Column | dt.date) -> Column:
     """00:00 on a date."""
-    return F.lit(day).cast("timestamp_ntz")
+    return (F.lit(day.isoformat()) if isinstance(day, dt.date) else day).cast("timestamp_ntz")
 
 
 def date_of(time: Column) -> Column:

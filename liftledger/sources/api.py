@@ -177,7 +177,8 @@ def fetch_histories(
     moment = F.lit(pulled_at.isoformat()).cast("timestamp_ntz")
     pulls = accounts.withColumns({"pull_id": F.xxhash64("athlete_id", moment), "page": F.lit(None).cast("int")})
     counts = conform(send(pulls).withColumn("pulled_at", moment), API_COUNTS)
-    unfinished, waves, done, last = size_pulls(counts).join(accounts, "athlete_id"), [], 0, _FIRST_WAVE_PAGES
+    unfinished = size_pulls(counts).where(F.col("expected_pages") > 0).join(accounts, "athlete_id")
+    waves, done, last = [], 0, _FIRST_WAVE_PAGES
     while not waves or not unfinished.isEmpty():
         waves.append(send(number_pages(unfinished, F.least("expected_pages", F.lit(last))).where(F.col("page") > done)))
         lists_workouts = (F.col("status") == HTTP_OK) & (F.size(page_workouts(F.col("body"))) > 0)
