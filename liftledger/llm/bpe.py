@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from liftledger.llm.tasks import whole_text, with_kernel
 from liftledger.llm.transducer import ID_BYTES, StreamDecoder, StreamEncoder, Vocabulary
 
+_ENCODED, _DECODED = "token_ids array<int>, n_tokens long", "decoded string"
+
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     """Read a tokenizer file from ``folder``, by default ``$TOKENIZER_DIR``. Executors need no copy of the file."""
@@ -30,14 +32,18 @@ def _decode(decoder: StreamDecoder, lists: pa.Array) -> tuple:
     return ([decoder.decode(ids[start:end]) for start, end in pairwise(bounds)],)
 
 
+def _round_trip(machines: tuple[StreamEncoder, StreamDecoder], texts: pa.Array) -> tuple:
+    token_ids, counts = _encode(machines[0], texts)
+    return token_ids, counts, *_decode(machines[1], token_ids)
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` of each whole text, without truncation, padding or added special tokens.
 
     The string of a special token in a text becomes its id. Null and empty texts have no tokens. Every row stays,
     repeated or not, and columns with the new names are replaced.
     """
-    fields = "token_ids array<int>, n_tokens long"
-    return with_kernel(docs, _encode, [whole_text(text)], fields, StreamEncoder(vocabulary))
+    return with_kernel(docs, _encode, [whole_text(text)], _ENCODED, StreamEncoder(vocabulary))
 
 
 def decode_tokens(
@@ -49,4 +55,10 @@ def decode_tokens(
     the new name is replaced.
     """
     decoder = StreamDecoder(vocabulary, readable=readable)
-    return with_kernel(docs, _decode, [F.col(token_ids)], "decoded string", decoder)
+    return with_kernel(docs, _decode, [F.col(token_ids)], _DECODED, decoder)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text", readable: bool = False) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, in one Python worker per task instead of two."""
+    machines = StreamEncoder(vocabulary), StreamDecoder(vocabulary, readable=readable)
+    return with_kernel(docs, _round_trip, [whole_text(text)], f"{_ENCODED}, {_DECODED}", machines)
