@@ -53,9 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and the running text that they decode to. A null text has no tokens."""
-    vocabulary = bpe.load_vocabulary(WORD_TOKENIZER)
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary, readable=True)
-    return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "decoded")
+    encoded = bpe.round_trip(docs, bpe.load_vocabulary(WORD_TOKENIZER), readable=True)
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "decoded")
 
 
 STAGES = [
