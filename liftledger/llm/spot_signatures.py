@@ -60,15 +60,20 @@ class SpotSigs:
         return Words(mix(mix(words.hashes) + following), words.bounds).where(is_anchor | unanchored).as_sets()
 
 
-def with_fingerprint(
-    docs: DataFrame, spots: SpotSigs = SpotSigs(), *, text: str = "text", name: str = "fingerprint"
-) -> DataFrame:
-    """Add the set of signatures of each whole text as the column ``name``, replacing any of that name.
+def _fingerprints(spots: SpotSigs, *columns: pa.Array) -> list[pa.ListArray]:
+    return [spots(texts.to_pylist()) for texts in columns]
+
+
+def with_fingerprints(docs: DataFrame, spots: SpotSigs = SpotSigs(), **texts: str) -> DataFrame:
+    """Add the set of signatures of each whole text, as ``new_column="text_column"``; by default ``fingerprint="text"``.
 
     A fingerprint depends on the words of its own text alone, not on their case or punctuation, so equal texts and
-    repeated rows get equal ones. It is empty exactly if the text is null or has no letter or digit.
+    repeated rows get equal ones. It is empty exactly if the text is null or has no word. Every row stays, and columns
+    with the new names are replaced.
     """
-    return with_kernel(docs, lambda spots, texts: [spots(texts.to_pylist())], [whole_text(text)], f"`{name}` array<long>", spots)
+    texts = texts or {"fingerprint": "text"}
+    fields = ", ".join(f"`{name}` array<long>" for name in texts)
+    return with_kernel(docs, _fingerprints, list(map(whole_text, texts.values())), fields, spots)
 
 
 def length_partition(fingerprint: Column, percent: int) -> Column:
