@@ -65,8 +65,8 @@ class LicenseModel:
 
     def dense_features(self, paragraphs: Sequence[str]) -> np.ndarray:
         """The feature matrix of a few paragraphs."""
-        matrix = np.zeros((len(paragraphs), len(self.ngrams)), np.float32)
-        matrix[self.features(paragraphs)] = 1
+        matrix = np.zeros((len(paragraphs), len(self.ngrams)), bool)
+        matrix[self.features(paragraphs)] = True
         return matrix
 
     def logits(self, paragraphs: Sequence[str]) -> np.ndarray:
@@ -104,12 +104,12 @@ def _examples(
 
 def _fit(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ridge-penalized logistic regression for each column of labels, by AdaGrad."""
-    features = np.column_stack([features, np.ones(len(features), np.float32)])
+    features = np.column_stack([features, np.ones(len(features), bool)])
     weights = np.zeros((features.shape[1], labels.shape[1]), np.float32)
     squares = np.full_like(weights, 1e-6)
     for _ in range(_EPOCHS):
         for start in range(0, len(features), _BATCH):
-            batch, truth = features[start : start + _BATCH], labels[start : start + _BATCH]
+            batch, truth = features[start : start + _BATCH].astype(np.float32), labels[start : start + _BATCH]
             gradient = batch.T @ (_sigmoid(batch @ weights) - truth) / len(batch) + _RIDGE * weights
             squares += gradient**2
             weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
@@ -151,7 +151,7 @@ def train_license_model(
     citations = (phrase.format(name) for phrase in PHRASES for name in names)
     wording = Words.of([*template_texts, *LOOK_ALIKES, *citations], alphabet)
     model = LicenseModel(alphabet, np.unique(np.concatenate([grams.hashes for grams in _ngrams(wording)])))
-    model = replace(model, templates=model.dense_features(template_texts))
+    model = replace(model, templates=model.dense_features(template_texts).astype(np.float32))
     matches = model.template_matches(sample).max(axis=1)
     prose = [line for line, match in zip(sample, matches, strict=True) if match < _LEAST_TEMPLATE_MATCH]
     prose = [line for line in prose if "licen" not in line.lower()]

@@ -6,7 +6,7 @@ has grown too long is dealt over several shards, so no task ever holds more than
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.llm.centroid_graph import CentroidGraph, unit_rows
-from liftledger.llm.tasks import bounded_sample, runs, share, with_kernel
+from liftledger.llm.tasks import blocks, bounded_sample, runs, share, with_kernel
 from liftledger.llm.words import places
 from liftledger.plans.ordering import top_per_key
 from liftledger.plans.scratch import materialize
@@ -24,6 +24,9 @@ from liftledger.plans.scratch import materialize
 _HITS = "query_id long, vec_id long, score double"
 _SHARD_SIZE_FACTOR = 4
 _CELLS_PER_STEP = 1 << 20
+_NARROWEST_BEAM = 16
+# Distances to centroids are in single precision.
+_ROUNDING_MARGIN = 1.0001
 
 
 @dataclass(frozen=True)
@@ -112,7 +115,7 @@ def build_index(
     rows = usable.where(F.size("vector") == usual["size"])
     sample = bounded_sample(rows, F.col("id"), sample_size, usual["count"])["vector"].combine_chunks()
     clusters = max(min(usual["count"] // list_size, len(sample) // 8), 1)
-    graph = CentroidGraph.fit(unit_rows(_matrix(sample)), clusters)
+    graph = CentroidGraph.fit(np.concatenate([unit_rows(_matrix(sample[part])) for part in blocks(sample)]), clusters)
 
     unique = top_per_key(rows, ["id"], ["vector"], 1, "place").drop("place")
     model = graph, replicas, boundary_ratio
@@ -140,14 +143,13 @@ def calibrate_probing(index: VectorIndex, count: int, *, recall: float = 0.97, t
 
     Half of the misses are granted to the width and half to the ratio.
     """
-    everything = Probing(len(index.residents), math.inf)
     trial_key = F.struct("id", F.lit("trial"))
     sample = bounded_sample(index.entries.select("id", "vector"), trial_key, trials, int(index.residents.sum()))
     (queries,) = sample.combine_chunks().to_batches()
     truth = F.broadcast(exact_neighbours(index, queries, count))
     wanted = index.entries.join(truth, F.col("id") == F.col("vec_id")).select("query_id", "lists").collect()
     if not wanted:
-        return everything
+        return Probing(len(index.residents), math.inf)
     distances = (1 - unit_rows(_matrix(queries["vector"])) @ index.graph.centroids.T).clip(1e-6)
     distances_of = dict(zip(queries["id"].to_pylist(), distances, strict=True))
     needs = []
@@ -155,7 +157,7 @@ def calibrate_probing(index: VectorIndex, count: int, *, recall: float = 0.97, t
         own = distances_of[query_id]
         needs.append(((own <= own[lists].min()).sum(), own[lists].min() / own.min()))
     width, ratio = np.quantile(needs, (1 + recall) / 2, axis=0, method="higher")
-    return replace(everything, width=max(int(width), 16), ratio=float(ratio) * 1.0001)
+    return Probing(max(int(width), _NARROWEST_BEAM), float(ratio) * _ROUNDING_MARGIN)
 
 
 def _route(model: tuple, vectors: pa.Array) -> tuple:
