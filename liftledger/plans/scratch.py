@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftledger.sources.folders import Folder, NewFolder
 
@@ -49,8 +50,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_and_sum(frame: DataFrame, value: Column) -> tuple[DataFrame, int]:
-    """``materialize``, with the total of ``value`` over the rows, taken while they are written."""
-    return scratch_folder(frame.sparkSession, "step").write_and_sum(frame, value)
+    """``materialize``, with the total of ``value`` over the stored rows."""
+    stored = materialize(frame)
+    return stored, stored.agg(F.sum(value)).first()[0] or 0
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:

@@ -33,7 +33,7 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 @dataclasses.dataclass(frozen=True)
 class Draft:
-    """The files of a load that no reader can see yet. ``counts`` has the rows written to each output."""
+    """The files of a load that no reader can see yet. ``counts`` has the rows found in each after writing."""
 
     folder: NewFolder
     rows: DataFrame
@@ -149,8 +149,8 @@ class Table:
     def _write_rows(self, rows: DataFrame, folder: Folder) -> tuple[DataFrame, dict[str, int]]:
         options = _SMALL_PAGES if self.sort_by else {}
         if not self.partition_by:
-            written, count = (folder / f"{_PARTITION}=0").write_and_sum(self.arrange(rows), F.lit(1), **options)
-            return written, {"0": count}
+            written = (folder / f"{_PARTITION}=0").write(self.arrange(rows), **options)
+            return written, {"0": written.count()}
         written = folder.write(self.arrange(rows), _PARTITION, **options)
         return written.drop(_PARTITION), {str(it): count for it, count in written.groupBy(_PARTITION).count().collect()}
 
@@ -158,17 +158,19 @@ class Table:
         """Write rows, and reports about them, to a new folder of the table without making them visible."""
         conform(rows, self.schema)
         folder = NewFolder(self.home, _LOAD)
-        writes = (partial((folder / name).write_and_sum, report, F.lit(1)) for name, report in reports.items())
+
+        def write_report(name: str) -> int:
+            return (folder / name).write(reports[name]).count()
+
+        writes = partial(self._write_rows, rows, folder / _ROWS), *(partial(write_report, name) for name in reports)
         try:
-            write_rows = partial(self._write_rows, rows, folder / _ROWS)
-            (rows, sizes), *written = together(self.home.spark, write_rows, *writes)
+            (rows, sizes), *counts = together(self.home.spark, *writes)
         except Exception as error:
             reason = textwrap.shorten(f"{type(error).__name__}: {error}", width=1000)
             logger.error("The load in %s stopped and stays invisible: %s", folder.path, reason)
             folder.publish_line(_FAILURE, reason)
             raise
-        counts = {name: count for name, (_, count) in zip(reports, written, strict=True)}
-        return Draft(folder, rows, {_ROWS: sum(sizes.values()), **counts}, sizes)
+        return Draft(folder, rows, {_ROWS: sum(sizes.values()), **dict(zip(reports, counts, strict=True))}, sizes)
 
     def append(self, draft: Draft, **notes: int) -> Self:
         """Make a draft's rows visible beside the existing ones."""
