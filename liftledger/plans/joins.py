@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.plans.scratch import materialize, materialize_and_sum
-from liftledger.plans.sizing import memory_budget, row_bytes, shuffle_partitions
+from liftledger.plans.scratch import materialize
+from liftledger.plans.sizing import decoded_bytes, memory_budget, shuffle_partitions
 
 ROWS_PER_SALT = 2_000
 # A key outside the N largest holds less than 1/N of the rows, so it needs no salt.
@@ -30,8 +30,8 @@ def lookup_join(
     Otherwise both sides are shuffled by ``salted_join``.
     """
     spark = rows.sparkSession
-    lookup, lookup_bytes = materialize_and_sum(lookup, row_bytes(lookup))
-    budget = memory_budget(spark)
+    lookup = materialize(lookup)
+    lookup_bytes, budget = decoded_bytes(lookup), memory_budget(spark)
     if lookup_bytes <= budget:
         return rows.join(F.broadcast(lookup), list(keys), how)
     # A hash join saves sorting the rows, but only a merge join can spill.
@@ -88,9 +88,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
     This only saves work: other rows may remain, and the caller's own joins must still remove them.
     """
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
-    hashes, size = materialize_and_sum(hashes, row_bytes(hashes))
-    if size > memory_budget(rows.sparkSession):
+    hashes = materialize(wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct())
+    if decoded_bytes(hashes) > memory_budget(rows.sparkSession):
         return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 

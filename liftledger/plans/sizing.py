@@ -32,8 +32,9 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     return slot
 
 
-def row_bytes(frame: DataFrame) -> Column:
-    """The decoded size of each row: eight bytes for the row and for every value, and the length of its texts."""
+def decoded_bytes(frame: DataFrame) -> int:
+    """Measure a frame by scanning it: eight bytes for every row and value, and the length of every text."""
     varying = [field for field in frame.schema if isinstance(field.dataType, _VARYING_WIDTH)]
     fixed = F.lit(8 * (len(frame.columns) - len(varying) + 1))
-    return sum((_value_bytes(frame[field.name], field.dataType) for field in varying), fixed)
+    row_bytes = sum((_value_bytes(frame[field.name], field.dataType) for field in varying), fixed)
+    return frame.agg(F.sum(row_bytes)).first()[0] or 0
