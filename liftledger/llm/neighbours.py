@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from liftledger.llm.centroid_graph import CentroidGraph, unit_rows
 from liftledger.llm.tasks import blocks, bounded_sample, runs, share, with_kernel
 from liftledger.llm.words import places
-from liftledger.plans.ordering import top_per_key
+from liftledger.plans.ordering import first_per_key, top_per_key
 from liftledger.plans.scratch import materialize
 
 _HITS = "query_id long, vec_id long, score double"
@@ -117,7 +117,7 @@ def build_index(
     clusters = max(min(usual["count"] // list_size, len(sample) // 8), 1)
     graph = CentroidGraph.fit(np.concatenate([unit_rows(_matrix(sample[part])) for part in blocks(sample)]), clusters)
 
-    unique = top_per_key(rows, ["id"], ["vector"], 1, "place").drop("place")
+    unique = first_per_key(rows, ["id"], ["vector"])
     model = graph, replicas, boundary_ratio
     entries = materialize(with_kernel(unique, _assign, [F.col("vector")], "lists array<int>", model))
     postings = entries.select(F.posexplode("lists").alias("place", "list"))
@@ -160,6 +160,11 @@ def calibrate_probing(index: VectorIndex, count: int, *, recall: float = 0.97, t
     return Probing(max(int(width), _NARROWEST_BEAM), float(ratio) * _ROUNDING_MARGIN)
 
 
+def _usable_queries(index: VectorIndex, queries: DataFrame, vec_id: str, vector: str) -> DataFrame:
+    asked = _usable(queries, vec_id, vector).where(F.size("vector") == index.graph.centroids.shape[1])
+    return first_per_key(asked, ["id"], ["vector"])
+
+
 def _route(model: tuple, vectors: pa.Array) -> tuple:
     """The lists that each query visits: those that pruning leaves, and more until they must hold enough vectors."""
     graph, residents, probing, count = model
@@ -204,8 +209,7 @@ def nearest_neighbours(
     spark = queries.sparkSession
     if index.graph is None:
         return _ranked(spark.createDataFrame([], _HITS), count)
-    asked = _usable(queries, vec_id, vector).where(F.size("vector") == index.graph.centroids.shape[1])
-    asked = top_per_key(asked, ["id"], ["vector"], 1, "place").drop("place")
+    asked = _usable_queries(index, queries, vec_id, vector)
     model = index.graph, index.residents, probing or calibrate_probing(index, count), count
     routed = with_kernel(asked, _route, [F.col("vector")], "lists array<int>", model)
 
@@ -223,3 +227,24 @@ def nearest_neighbours(
     both = dealt(index.entries, is_query=False).union(dealt(routed, is_query=True))
     shards = both.repartition("shard").sortWithinPartitions("shard", "is_query")
     return _ranked(shards.mapInArrow(partial(_search_shards, count), _HITS).distinct(), count)
+
+
+def measure_recall(
+    index: VectorIndex,
+    queries: DataFrame,
+    found: DataFrame,
+    count: int = 5,
+    *,
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
+    sample_size: int = 2_000,
+) -> float:
+    """The share of their true neighbours that ``found`` has for up to ``sample_size`` queries; 1 if they have none."""
+    if index.graph is None:
+        return 1.0
+    asked = _usable_queries(index, queries, vec_id, vector)
+    for sample in bounded_sample(asked, F.col("id"), sample_size, asked.count()).combine_chunks().to_batches():
+        truth = materialize(exact_neighbours(index, sample, count))
+        if wanted := truth.count():
+            return found.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi").count() / wanted
+    return 1.0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from liftledger.llm import queries
 from liftledger.llm.centroid_graph import CentroidGraph, unit_rows
-from liftledger.llm.neighbours import Probing, build_index, calibrate_probing, nearest_neighbours
+from liftledger.llm.neighbours import Probing, build_index, calibrate_probing, measure_recall, nearest_neighbours
 from tests.support import assert_same_rows, rows
 
 
@@ -54,6 +54,8 @@ def test_clustered_vectors_are_found_in_few_balanced_lists(spark):
     probing = calibrate_probing(index, 5)
     assert probing.width < len(index.residents) / 8
     assert recall(nearest_neighbours(index, table.where("vec_id % 50 = 0"), probing=probing), vectors) >= 0.9
+    hasty = nearest_neighbours(index, table.where("vec_id % 50 = 0"), probing=Probing(1, 1))
+    assert measure_recall(index, table.where("vec_id % 50 = 0"), hasty) == recall(hasty, vectors) < 0.9
 
 
 def test_a_third_of_copies_is_sharded_and_full_probing_is_exact(spark):
