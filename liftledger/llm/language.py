@@ -209,22 +209,26 @@ def _posterior(entropies: np.ndarray, lengths: np.ndarray, temperature: float) -
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _quantile(bits: Column, level: float) -> Column:
+    """Aggregate. Rounding leaves a few thousand distinct values at most, so the quantile can be exact."""
+    return F.percentile(F.round(bits, 2), level)
+
+
 def _calibrate(model: LanguageModel, unseen: DataFrame, false_rejection_rate: float) -> LanguageModel:
     fields = "bits double, length long, losses array<double>"
     measured = with_kernel(unseen, _measure, [F.col("text"), F.col("lang")], fields, model)
     measured = materialize(measured.where(F.col("length") > 0).drop("text"))
-    medians = measured.rollup("lang").agg(F.percentile_approx("bits", 0.5), F.count("*")).collect()
+    medians = measured.rollup("lang").agg(_quantile(F.col("bits"), 0.5), F.count("*")).collect()
     usual = {lang: bits for lang, bits, texts in medians if texts >= _FEWEST_CALIBRATION_TEXTS}
     if not usual:
         return model
     usual_bits = [usual.get(lang, max(usual.values())) for lang in model.languages]
     above_usual = F.col("bits") - F.map_from_arrays(F.lit(model.languages), F.lit(usual_bits))[F.col("lang")]
     limit, *losses = measured.agg(
-        F.percentile_approx(above_usual / F.sqrt(1 + _STEADY_LENGTH / F.col("length")), 1 - false_rejection_rate),
+        _quantile(above_usual / F.sqrt(1 + _STEADY_LENGTH / F.col("length")), 1 - false_rejection_rate),
         *(F.sum(F.col("losses")[place]) for place in range(len(_TEMPERATURES))),
     ).first()
-    # Rounded up to a tenth of a bit, which hides how the quantile's sketch happened to be merged.
-    limit = max(math.ceil(limit * 10) / 10, _LOWEST_LIMIT_BITS)
+    limit = max(limit, _LOWEST_LIMIT_BITS)
     return replace(model, usual_bits=usual_bits, limit_bits=limit, temperature=_TEMPERATURES[np.argmin(losses)])
 
 
