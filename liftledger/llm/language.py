@@ -37,7 +37,8 @@ _CALIBRATION_ONE_IN = 8
 _FEWEST_CALIBRATION_TEXTS = 10
 # Cross-entropy varies with the square root of 1 + this / length: short texts are judged more leniently.
 _STEADY_LENGTH = 256
-_LOWEST_LIMIT_BITS = 0.5
+# Few or very uniform texts say little about the tail, so the limit keeps a least distance from the usual.
+_LOWEST_LIMIT_DEVIATIONS, _LOWEST_LIMIT_BITS = 5, 0.2
 _TEMPERATURES = (1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0)
 
 
@@ -224,11 +225,13 @@ def _calibrate(model: LanguageModel, unseen: DataFrame, false_rejection_rate: fl
         return model
     usual_bits = [usual.get(lang, max(usual.values())) for lang in model.languages]
     above_usual = F.col("bits") - F.map_from_arrays(F.lit(model.languages), F.lit(usual_bits))[F.col("lang")]
-    limit, *losses = measured.agg(
-        _quantile(above_usual / F.sqrt(1 + _STEADY_LENGTH / F.col("length")), 1 - false_rejection_rate),
+    excess = above_usual / F.sqrt(1 + _STEADY_LENGTH / F.col("length"))
+    tail, deviation, *losses = measured.agg(
+        _quantile(excess, 1 - false_rejection_rate),
+        F.round(F.stddev(excess), 3),
         *(F.sum(F.col("losses")[place]) for place in range(len(_TEMPERATURES))),
     ).first()
-    limit = max(limit, _LOWEST_LIMIT_BITS)
+    limit = max(tail, _LOWEST_LIMIT_DEVIATIONS * deviation, _LOWEST_LIMIT_BITS)
     return replace(model, usual_bits=usual_bits, limit_bits=limit, temperature=_TEMPERATURES[np.argmin(losses)])
 
 
@@ -243,7 +246,7 @@ def train_language_model(
     """Learn from every whole text that has a language. Repeated rows count as often as they occur.
 
     The model keeps at most ``max_ngrams`` n-grams of at most 24 bytes each, the most frequent ones. To calibrate it,
-    one text in eight is first set aside and scored by a model of the others; about ``false_rejection_rate`` of those
+    one text in eight is first set aside and scored by a model of the others; at most ``false_rejection_rate`` of those
     texts lie beyond the limit. With fewer than ten of them the limit is infinite. Without any labelled letter the
     model knows no language.
     """
