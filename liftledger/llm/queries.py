@@ -118,12 +118,16 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A verdict on every page's URL.
 
-    The first number in a page's path is the document that it shows. Rules are mined from the pages whose document is
-    labelled: those that are toxic or of low quality should have been blocked.
+    Rules are mined from every page that has a label. A site rule that fits a page labels it. Otherwise the first number
+    in its path is the document that it shows, and it should be blocked if that is labelled toxic or of low quality.
     """
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
-    shown = F.regexp_extract(url_filter.url_path(F.col("url")), "[0-9]+", 0).try_cast("long")
-    blocked = (F.col("toxic") == 1) | (F.col("quality") == 0)
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", blocked.alias("blocked"))
-    labelled = pages.select("url", shown.alias("doc_id")).distinct().join(labels, "doc_id")
-    return url_filter.judge_urls(pages, url_filter.mine_url_rules(labelled), SITE_RULES).drop("url")
+    host, path = url_filter.url_host(F.col("url")), url_filter.url_path(F.col("url"))
+    shown = F.regexp_extract(path, "[0-9]+", 0).try_cast("long")
+    known = pages.select("url", shown.alias("doc_id")).distinct()
+    rated = known.join(read_table(spark, sf_dir, "labels"), "doc_id")
+    by_site = url_filter.best_site_rule(host, path, SITE_RULES)["verdict"] == BLOCK
+    by_content = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    labelled = pages.select("url", by_site).union(rated.where(by_site.isNull()).select("url", by_content))
+    mined = url_filter.mine_url_rules(labelled.toDF("url", "blocked"))
+    return url_filter.judge_urls(pages, mined, SITE_RULES).drop("url")

@@ -136,7 +136,8 @@ def _best_mined_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return hits.groupBy("url").agg(F.max("mined").alias("mined"))
 
 
-def _best_site_rule(host: Column, path: Column, site_rules: Sequence[SiteRule]) -> Column:
+def best_site_rule(host: Column, path: Column, site_rules: Sequence[SiteRule]) -> Column:
+    """The ``name`` and ``verdict`` of the longest site rule that fits, or null."""
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
@@ -161,7 +162,7 @@ def judge_urls(
     judged = (
         lookup_join(rows, _best_mined_rules(rows.select("url"), mined_rules), ["url"], how="left")
         .withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-        .withColumn("site", _best_site_rule(F.col("host"), F.col("path"), site_rules))
+        .withColumn("site", best_site_rule(F.col("host"), F.col("path"), site_rules))
     )
     added = {
         "host": F.col("host"),
