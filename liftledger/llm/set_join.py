@@ -4,8 +4,8 @@ Spark narrows the corpus down to tiles of bounded size in four steps, none of wh
 
 1. A document with too many tokens that no other has can match nothing. Counting a part of the tokens proves that for
    most documents, so their sets are never stored. Of equal texts, only the first goes on.
-2. The remaining sets are ordered from rare to frequent tokens. Two similar sets must meet within a short prefix, and
-   passages that many documents share stay out of the prefixes.
+2. The remaining sets are ordered from rare to frequent tokens. Two similar sets must meet within a short prefix, with
+   enough tokens left for their sizes. Passages that many documents share stay out of the prefixes.
 3. Sets gather around the lowest id that they meet. A large neighbourhood is cut into blocks, each with a copy of its
    most typical set, so a group of near copies is connected in linear time however large it is.
 4. Only sets that meet outside their neighbourhood, or that did not join its typical set, visit other blocks.
@@ -46,6 +46,15 @@ def _room() -> Column:
     return F.greatest(F.ceil(F.col("size") / _TOKENS_PER_SET), F.lit(1))
 
 
+def _extremes() -> list[Column]:
+    """Aggregates over postings, which ``_may_meet`` holds one posting against."""
+    return [F.min("size").alias("other_size"), F.max("largest").alias("other_largest")]
+
+
+def _may_meet() -> Column:
+    return (F.col("other_size") <= F.col("largest")) & (F.col("size") <= F.col("other_largest"))
+
+
 def _own_block() -> Column:
     return F.pmod(F.xxhash64("id"), F.col("blocks"))
 
@@ -158,35 +167,32 @@ class SetJoin:
         )
 
     def _postings(self, ranked: DataFrame) -> DataFrame:
-        """The tokens of each set's prefix. Similar sets share one that is ``indexed`` in the smaller of them."""
-
-        def prefix(numerator: int, denominator: int) -> Column:
-            least_overlap = F.expr(f"(size * {numerator} + {denominator - 1}) div {denominator}")
-            return (F.size("shared") - least_overlap + 1).cast("int")
-
-        prefixes = ranked.select(
+        """The tokens of each set's prefix, with the ``largest`` size of a partner that it first meets in this token."""
+        least_overlap = F.expr(f"(size * {self.percent} + 99) div 100")
+        prefix = F.slice("shared", 1, (F.size("shared") - least_overlap + 1).cast("int"))
+        tokens = ranked.select("id", "size", F.size("shared").cast("long").alias("length"), prefix.alias("prefix"))
+        return tokens.select("*", F.posexplode("prefix").alias("place", "token")).select(
             "id",
             "size",
-            (F.size("shared") / F.col("size")).alias("typicality"),
-            prefix(2 * self.percent, 100 + self.percent).alias("indexed_length"),
-            F.slice("shared", 1, prefix(self.percent, 100)).alias("prefix"),
+            (F.col("length") / F.col("size")).alias("typicality"),
+            "token",
+            F.expr(f"((length - place) * {100 + self.percent}) div {self.percent} - size").alias("largest"),
         )
-        tokens = prefixes.select("*", F.posexplode("prefix").alias("place", "token"))
-        indexed = F.col("place") < F.col("indexed_length")
-        return tokens.select("id", "size", "typicality", "token", indexed.alias("indexed"))
 
     def _blocks(self) -> Column:
         return F.ceil(F.sum(_room()) / self.sets_per_block).alias("blocks")
 
     def _neighbourhoods(self, postings: DataFrame) -> DataFrame:
         """Each set that meets another, with its neighbourhood's ``leader``, ``typical`` set and ``blocks``."""
+        # The smaller set of a similar pair could also match one of its own size.
+        leader = F.min(F.when(F.col("size") <= F.col("largest"), F.col("id")))
         leaders = (
             postings.groupBy("token")
-            .agg(F.min(F.when(F.col("indexed"), F.col("id"))).alias("leader"), F.count("*").alias("holders"))
+            .agg(leader.alias("leader"), F.count("*").alias("holders"), *_extremes())
             .where(F.col("leader").isNotNull() & (F.col("holders") > 1))
             .drop("holders")
         )
-        led = lookup_join(postings, leaders, ["token"], spread=["id"])
+        led = lookup_join(postings, leaders, ["token"], spread=["id"]).where(_may_meet())
         led = materialize(led.groupBy("id", "size", "typicality").agg(F.min("leader").alias("leader")))
         typical = F.max(F.struct("typicality", "id"))["id"].alias("typical")
         return lookup_join(led, led.groupBy("leader").agg(typical, self._blocks()), ["leader"], spread=["id"])
@@ -199,14 +205,13 @@ class SetJoin:
     def _visits(self, postings: DataFrame, sides: DataFrame) -> DataFrame:
         """Seats that bring each set together with every block of each side that it meets and is not done with."""
         homes = lookup_join(sides, sides.groupBy("side").agg(self._blocks()), ["side"], spread=["id"])
-        placed = postings.select("id", "token", "indexed").join(homes.select("id", "side", "done", "blocks"), "id")
-        met = placed.groupBy("token", F.col("side").alias("other"), F.col("blocks").alias("other_blocks")).agg(
-            F.max("indexed").alias("other_indexed")
-        )
+        placed = postings.drop("typicality").join(homes.select("id", "side", "done", "blocks"), "id")
+        other_side = F.col("side").alias("other"), F.col("blocks").alias("other_blocks")
+        met = placed.groupBy("token", *other_side).agg(*_extremes())
         home, away = F.col("home"), F.concat_ws(":", "other", "other_block")
         return (
             placed.join(met, "token")
-            .where((F.col("indexed") | F.col("other_indexed")) & ((F.col("side") != F.col("other")) | ~F.col("done")))
+            .where(_may_meet() & ((F.col("side") != F.col("other")) | ~F.col("done")))
             .select("id", F.concat_ws(":", "side", _own_block()).alias("home"), "other", "other_blocks")
             .distinct()
             .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
