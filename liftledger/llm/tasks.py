@@ -71,6 +71,8 @@ def with_kernel(
                 results = kernel(shared.value, *(column[rows] for column in columns))
                 arrays = [pa.array(values, field.type) for values, field in zip(results, arrow_fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        # Workers outlive their task, and would keep this memory from the stages that follow.
+        pa.default_memory_pool().release_unused()
 
     # Kernels are deterministic. The flag only stops the optimizer from running one again for a filter on its result.
     call = F.arrow_udf(run, schema).asNondeterministic()

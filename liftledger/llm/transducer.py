@@ -11,7 +11,7 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -40,21 +40,6 @@ def _symbols(word: str) -> str:
     return word.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE)
 
 
-class _Cache(dict):
-    """Remembers the tokens of short words, and starts afresh when it is full."""
-
-    def __init__(self, encode: Callable[[str | int], bytes]):
-        self.encode = encode
-
-    def __missing__(self, word: str | int) -> bytes:
-        tokens = self.encode(word)
-        if len(self) >= _CACHE_ENTRIES:
-            self.clear()
-        if isinstance(word, int) or len(word) <= _CONTEXT:
-            self[word] = tokens
-        return tokens
-
-
 def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
     """How many symbols before the end of what has been read can still get other tokens.
 
@@ -115,6 +100,28 @@ def _packed(ids: Sequence[int | None]) -> bytes:
     return array("i", [token for token in ids if token is not None]).tobytes()
 
 
+class _WordTokens(dict):
+    """The packed ids of whole words. Short words are remembered until there are too many, and then all forgotten."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+
+    def encode(self, word: str | int, begun: str = "") -> bytes:
+        """A special token, or a word that follows the symbols ``begun``."""
+        if isinstance(word, int):
+            return _packed([word])
+        *inner, last = begun + _symbols(word)
+        return _packed(self.vocabulary.merge([*inner, last + self.vocabulary.word_end]))
+
+    def __missing__(self, word: str | int) -> bytes:
+        tokens = self.encode(word)
+        if len(self) >= _CACHE_ENTRIES:
+            self.clear()
+        if isinstance(word, int) or len(word) <= _CONTEXT:
+            self[word] = tokens
+        return tokens
+
+
 class StreamEncoder:
     """Takes text in pieces of any size and emits packed 32-bit ids as soon as they are stable."""
 
@@ -122,7 +129,7 @@ class StreamEncoder:
         self.vocabulary = vocabulary
         self.unread = ""
         self.open_word = ""
-        self._words = _Cache(self._encode_word)
+        self._words = _WordTokens(vocabulary)
 
     def feed(self, text: str) -> bytes:
         """Read on."""
@@ -142,16 +149,10 @@ class StreamEncoder:
         *pieces, last = (text[start : start + _FEED_SIZE] for start in range(0, len(text) + 1, _FEED_SIZE))
         return b"".join([*map(self.feed, pieces), self.finish(last)])
 
-    def _encode_word(self, word: str | int, begun: str = "") -> bytes:
-        if isinstance(word, int):
-            return _packed([word])
-        *inner, last = begun + _symbols(word)
-        return _packed(self.vocabulary.merge([*inner, last + self.vocabulary.word_end]))
-
     def _whole_words(self, words: list[str | int]) -> bytes:
         ended = b""
         if words and self.open_word:
-            ended, self.open_word = self._encode_word(words.pop(0), self.open_word), ""
+            ended, self.open_word = self._words.encode(words.pop(0), self.open_word), ""
         return ended + b"".join(map(self._words.__getitem__, words))
 
     def _stable_tokens(self, more_of_word: str) -> bytes:
