@@ -62,9 +62,7 @@ def mixing_schedule(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = bpe.load_vocabulary(WORD_TOKENIZER)
-    encoded = bpe.encode_texts(read_table(spark, sf_dir, "documents"), vocabulary)
-    return bpe.decode_tokens(encoded, vocabulary).select(
+    return bpe.round_trip(read_table(spark, sf_dir, "documents"), bpe.load_vocabulary(WORD_TOKENIZER)).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
