@@ -16,11 +16,15 @@ from liftledger.llm.tasks import spare_name, whole_text, with_kernel
 KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
 
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double, base: boolean>>"
-# Every pattern needs one of these characters, so other texts need not leave the JVM.
-_WORTH_A_LOOK = "[0-9@:]"
+_SPELLED_AT, _SPELLED_DOT = r"[\[(](?:at|AT)[\])]", r"[\[(](?:dot|DOT)[\])]"
+# Every pattern needs one of these, so other texts need not leave the JVM.
+_WORTH_A_LOOK = f"[0-9@:]|{_SPELLED_AT}"
 _CHARS_BEFORE, _CHARS_AFTER = 48, 24
 _CONTEXT_WEIGHT = 0.35
 _MAILBOX = "[A-Za-z0-9._%+-]++"
+_WIDE_MAILBOX = r"[A-Za-zÀ-ÖØ-öø-ɏЀ-ӿ0-9._%+-]++"
+_WIDE_LABEL = r"[A-Za-zÀ-ÖØ-öø-ɏЀ-ӿ0-9-]++"
+_WIDE_DOMAIN = rf"{_WIDE_LABEL}(?:(?:\.| ?{_SPELLED_DOT} ?){_WIDE_LABEL})++"
 _WORD = re.compile(r"[^\W\d_]+")
 
 # Words that announce each kind, in English, German, French and Spanish.
@@ -34,6 +38,27 @@ _SUPPORTING_WORDS = {
 }
 # Words that announce numbers of other sorts.
 _OPPOSING_WORDS = {"version", "release", "isbn", "order", "invoice", "serial", "tracking", "sku", "timestamp"}
+# European countries, by the length of their bank account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE VA",
+    23: "GI",
+    24: "AD CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    31: "MT",
+}
+_IBAN_OF_KNOWN_LENGTH = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 
 
 def _digits(text: str) -> str:
@@ -90,16 +115,22 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Recognizer:
-    """Group 1 of ``pattern`` proposes a span. Confirmed spans of a ``base`` recognizer stay whatever their score."""
+    """Group 1 of ``pattern`` proposes a span. Confirmed spans of a ``base`` recognizer stay whatever their score.
+
+    A slow pattern is only tried on texts that hold its ``clue``, a quick pattern that every match contains.
+    """
 
     kind: str
     pattern: str
     confirms: Callable[[str], bool]
     score: float
     base: bool = False
+    clue: str = ""
 
     def spans(self, text: str) -> Iterator[Span]:
         """The leftmost matches that do not overlap, without those that fail their check."""
+        if not re.search(self.clue, text):
+            return
         for match in re.finditer(self.pattern, text):
             if match[1] and self.confirms(match[1]):
                 start, end = match.span(1)
@@ -109,12 +140,17 @@ class Recognizer:
                 yield Span(self.kind, start, end, min(max(self.score + _CONTEXT_WEIGHT * lean, 0.0), 1.0), self.base)
 
 
-# Every pattern takes linear time. That is why the first also consumes the runs that lead to no address.
+# Every pattern takes linear time. That is why those for e-mail also consume the runs that lead to no address.
 RECOGNIZERS = (
-    Recognizer("email", rf"({_MAILBOX}@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)|{_MAILBOX}", bool, 0.9, True),
+    Recognizer("email", rf"({_MAILBOX}@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)|{_MAILBOX}", bool, 0.9, True, "@"),
     Recognizer("ip", r"([0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3})", _is_ipv4, 0.6, True),
     Recognizer("card", r"([0-9](?:[ -]?[0-9])++)", partial(_is_card, 16), 0.8, True),
     Recognizer("phone", r"(\+[0-9][ ().0-9-]+[0-9])", _is_phone, 0.7, True),
+    # Addresses with accented or Cyrillic letters, and those spelled out to hide them from crawlers.
+    Recognizer("email", f"({_WIDE_MAILBOX}@{_WIDE_DOMAIN})|{_WIDE_MAILBOX}", bool, 0.8, clue="@"),
+    Recognizer(
+        "email", f"({_WIDE_MAILBOX} ?{_SPELLED_AT} ?{_WIDE_DOMAIN})|{_WIDE_MAILBOX}", bool, 0.7, clue=_SPELLED_AT
+    ),
     # The usual layouts, which also find numbers that the greedy patterns above ran together with their neighbours.
     Recognizer("card", r"([2-6](?<![0-9]{2})[0-9]{15,18})(?![0-9])", partial(_is_card, 16), 0.7),
     Recognizer("card", r"\b(?=([2-6][0-9]{3}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4})\b)", partial(_is_card, 16), 0.55),
@@ -125,6 +161,7 @@ RECOGNIZERS = (
     Recognizer("ip", r"(?<![\w:])([0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+)(?![\w:])", _is_ipv6, 0.6),
     Recognizer("iban", r"\b([A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})\b", passes_mod_97, 0.9),
     Recognizer("iban", r"\b([A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{0,2}[0-9])?)\b", passes_mod_97, 0.9),
+    Recognizer("iban", rf"\b({_IBAN_OF_KNOWN_LENGTH})\b", passes_mod_97, 0.9, clue="[A-Z]{2}[0-9]{2}"),
     Recognizer("ssn", r"([0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4})(?![\w-])", _is_ssn, 0.4),
 )
 

@@ -47,6 +47,11 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
     [
         ("Pay GB82 WEST 1234 5698 7654 32 or DE89370400440532013000.", "Pay [IBAN] or [IBAN]."),
         ("Pay DE89370400440532013001.", None),
+        ("ES91 2100 0418 4502 0005 1332 PARA, BE68 5390 0754 7034 250 EUR", "[IBAN] PARA, [IBAN] 250 EUR"),
+        ("to MT84 MALT 0110 0001 2345 MTLC AST0 01S.", "to [IBAN]."),
+        ("an jürgen@bücher.example oder josé@example.org", "an [EMAIL] oder [EMAIL]"),
+        ("ask jo [at] example [dot] org or al(AT)example.org.", "ask [EMAIL] or [EMAIL]."),
+        ("we met (at) home. Then", None),
         ("SSN: 123-45-6789", "SSN: [SSN]"),
         ("part 123-45-6789", None),
         ("SSN 000-45-6789", None),
@@ -69,7 +74,7 @@ def test_context_moves_the_score_but_base_spans_stay():
     assert scores == pytest.approx([0.25, 0.6, 0.95])
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "+1", "a@", "a.", "a:", "+1 (", "AB12 "])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "+1", "a@", "a.", "a:", "+1 (", "AB12 ", "é", "a(at)", "DE11"])
 def test_long_runs_take_linear_time(unit):
     began = time.process_time()
     find_spans("@" + unit * 200_000 + ".1.1.1", 0.5)
@@ -96,3 +101,7 @@ def test_query_lists_spans_by_kind_and_start(spark, tmp_path):
     base = "email:27:34,email:39:46,ip:0:9"
     assert list(rows[0].values())[:7] == [0, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""]
     assert list(rows[1].values())[:7] == [1, 2, 1, 0, 0, hashlib.sha256(base.encode()).hexdigest(), f"{base},ssn:14:25"]
+
+
+def test_an_address_without_any_digit_or_at_sign_is_masked(spark):
+    assert mask_personal_data(documents(spark, ["ask jo [at] example [dot] org"])).first().text == "ask [EMAIL]"
