@@ -6,6 +6,7 @@ column, so it can be stored with the corpus and carried from one round of edits
 """
 
 import re
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
@@ -20,7 +21,7 @@ from liftledger.llm.transducer import ID_BYTES, StreamEncoder, Vocabulary
 
 LEAF_CHARS = 256
 
-_TREE = "struct<chars:array<int>,tokens:array<int>>"
+_TREE = "struct<chars:array<int>,tokens:array<int>,checksum:bigint>"
 # A leaf ends where white space follows something else, which no pre-token crosses.
 _LEAF = re.compile(f"(?s).{{1,{LEAF_CHARS}}}+(?:(?<=[{SPACE}])[{SPACE}]*+)?[^{SPACE}]*+")
 
@@ -93,17 +94,25 @@ def apply_edit(
     return text[:start] + replacement + text[end:], len(region)
 
 
+def _stored(tree: SegmentTree, text: str) -> dict:
+    return {**vars(tree), "checksum": zlib.crc32(text.encode())}
+
+
+def _restored(encoder: StreamEncoder, stored: pa.StructScalar, text: str) -> SegmentTree:
+    if not stored.is_valid or stored["checksum"].as_py() != zlib.crc32(text.encode()):
+        return build_tree(encoder, text)
+    return SegmentTree(*(stored[sums].values.to_numpy().tolist() for sums in ("chars", "tokens")))
+
+
 def _count(encoder: StreamEncoder, texts: pa.Array) -> tuple:
-    trees = [build_tree(encoder, text) for text in texts.to_pylist()]
-    return [vars(tree) for tree in trees], [tree.tokens[1] for tree in trees]
+    trees = [_stored(build_tree(encoder, text), text) for text in texts.to_pylist()]
+    return trees, [tree["tokens"][1] for tree in trees]
 
 
 def _edit(encoder: StreamEncoder, texts: pa.Array, trees: pa.Array, edit_lists: pa.Array) -> tuple:
     results = []
     for text, stored, edits in zip(texts.to_pylist(), trees, edit_lists.to_pylist(), strict=True):
-        tree = SegmentTree(*(sums.values.to_numpy().tolist() for sums in stored.values())) if stored.is_valid else None
-        if tree is None or tree.chars[1] != len(text):
-            tree = build_tree(encoder, text)
+        tree = _restored(encoder, stored, text)
         before, encoded = tree.tokens[1], 0
         for edit in edits or ():
             if edit is None or edit["start"] is None:
@@ -112,7 +121,7 @@ def _edit(encoder: StreamEncoder, texts: pa.Array, trees: pa.Array, edit_lists:
             end = min(max(edit["end"] or 0, start), len(text))
             text, chars = apply_edit(encoder, tree, text, start, end, edit["replacement"] or "")
             encoded += chars
-        results.append((text, vars(tree), before, tree.tokens[1], encoded))
+        results.append((text, _stored(tree, text), before, tree.tokens[1], encoded))
     return tuple(zip(*results, strict=True))
 
 
@@ -131,7 +140,7 @@ def apply_edits(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
     ``edits`` is an array of (``start``, ``end``, ``replacement``) in code points. They apply in turn, each to the text
     that the one before left. Positions are moved into the text; a null or earlier end makes an insertion, and a null
     replacement a deletion. Null arrays, null edits and edits without a start change nothing, and a null text becomes
-    empty. A tree that is missing, or was made for a text of another length, is built first. Every row stays, and other
+    empty. A tree that is missing, or whose checksum is of another text, is built first. Every row stays, and other
     columns with the new names are replaced.
     """
     has_trees = dict(docs.dtypes).get("token_tree") == _TREE

@@ -69,4 +69,6 @@ def test_stored_and_stale_trees_repeated_rows_and_an_empty_table(spark):
     stale = counted.withColumn("text", F.lit("three new words"))
     lost = stale.withColumn("token_tree", F.when(F.col("doc_id") < 0, F.col("token_tree")))
     assert [row.n_tokens for row in apply_edits(stale.union(lost), vocabulary).collect()] == [3] * 4
+    same_length = counted.withColumn("text", F.lit("a b"))
+    assert apply_edits(same_length, vocabulary).first().n_tokens == 2
     assert apply_edits(counted.where("doc_id < 0"), vocabulary).collect() == []
