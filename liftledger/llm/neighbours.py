@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cosine, through balanced posting lists (after Chen et al., 2021).
 
 Only the centroid graph is broadcast. Vectors and queries are shuffled to the lists that they belong to, and a list that
-has grown too long is dealt over several shards, so no task ever holds more than a shard.
+has grown too long is dealt over several shards, so no task ever holds more than a shard. Of many equal vectors only the
+few that can win a tie are searched, so a group of copies costs no more than its rows.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from liftledger.llm.centroid_graph import CentroidGraph, unit_rows
 from liftledger.llm.tasks import blocks, bounded_sample, runs, share, with_kernel
 from liftledger.llm.words import places
+from liftledger.plans.joins import lookup_join
 from liftledger.plans.ordering import first_per_key, top_per_key
 from liftledger.plans.scratch import materialize
 
@@ -31,12 +33,12 @@ _ROUNDING_MARGIN = 1.0001
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``entries`` has each vector once, with its ``lists``. A list has ``shards``, and ``residents`` nearest to it."""
+    """``entries`` has each of ``size`` vectors once, with its ``digest`` and its ``lists``, the nearest list first."""
 
     entries: DataFrame
     graph: CentroidGraph | None
-    residents: np.ndarray
-    shards: np.ndarray
+    size: int
+    shard_size: int
 
 
 @dataclass(frozen=True)
@@ -108,23 +110,40 @@ def build_index(
     hold a null or non-finite component, or have another length than most. Of several vectors with one id, the one that
     sorts first counts. Other columns are ignored, and no vectors make an empty index.
     """
-    usable = _usable(vectors, vec_id, vector)
+    usable, shard_size = _usable(vectors, vec_id, vector), _SHARD_SIZE_FACTOR * replicas * list_size
     usual = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if usual is None:
-        return VectorIndex(usable, None, np.zeros(0, int), np.zeros(0, int))
+        return VectorIndex(usable, None, 0, shard_size)
     rows = usable.where(F.size("vector") == usual["size"])
     sample = bounded_sample(rows, F.col("id"), sample_size, usual["count"])["vector"].combine_chunks()
     clusters = max(min(usual["count"] // list_size, len(sample) // 8), 1)
     graph = CentroidGraph.fit(np.concatenate([unit_rows(_matrix(sample[part])) for part in blocks(sample)]), clusters)
 
-    unique = first_per_key(rows, ["id"], ["vector"])
+    unique = first_per_key(rows, ["id"], ["vector"]).withColumn("digest", F.xxhash64("vector"))
     model = graph, replicas, boundary_ratio
     entries = materialize(with_kernel(unique, _assign, [F.col("vector")], "lists array<int>", model))
+    return VectorIndex(entries, graph, entries.count(), shard_size)
+
+
+def contenders(index: VectorIndex, count: int) -> DataFrame:
+    """The entries that can be among any query's ``count`` nearest.
+
+    Equal vectors score equally and ties go to the smaller id. One of them may be the query itself, so a vector that has
+    ``count`` + 1 copies with smaller ids is never found, and leaving it out of the search changes no result.
+    """
+    firsts = top_per_key(index.entries.select("digest", "id"), ["digest"], ["id"], count + 1, "copy")
+    lasts = firsts.where(F.col("copy") > count).select("digest", F.col("id").alias("last_id"))
+    marked = lookup_join(index.entries, lasts, ["digest"], spread=["id"], how="left")
+    return marked.where(F.col("id") <= F.coalesce("last_id", "id")).drop("last_id")
+
+
+def list_sizes(index: VectorIndex, entries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Per list, how many of these entries are nearest to it, and how many shards all of its entries need."""
     postings = entries.select(F.posexplode("lists").alias("place", "list"))
-    residents, lengths = np.zeros((2, len(graph.centroids)), np.int64)
+    residents, lengths = np.zeros((2, len(index.graph.centroids)), np.int64)
     for number, own, every in postings.groupBy("list").agg(F.count_if(F.col("place") == 0), F.count("*")).collect():
         residents[number], lengths[number] = own, every
-    return VectorIndex(entries, graph, residents, -(-lengths // (_SHARD_SIZE_FACTOR * replicas * list_size)))
+    return residents, -(-lengths // index.shard_size)
 
 
 def _scan(queries: Broadcast, count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,12 +163,12 @@ def calibrate_probing(index: VectorIndex, count: int, *, recall: float = 0.97, t
     Half of the misses are granted to the width and half to the ratio.
     """
     trial_key = F.struct("id", F.lit("trial"))
-    sample = bounded_sample(index.entries.select("id", "vector"), trial_key, trials, int(index.residents.sum()))
+    sample = bounded_sample(index.entries.select("id", "vector"), trial_key, trials, index.size)
     (queries,) = sample.combine_chunks().to_batches()
     truth = F.broadcast(exact_neighbours(index, queries, count))
     wanted = index.entries.join(truth, F.col("id") == F.col("vec_id")).select("query_id", "lists").collect()
     if not wanted:
-        return Probing(len(index.residents), math.inf)
+        return Probing(len(index.graph.centroids), math.inf)
     distances = (1 - unit_rows(_matrix(queries["vector"])) @ index.graph.centroids.T).clip(1e-6)
     distances_of = dict(zip(queries["id"].to_pylist(), distances, strict=True))
     needs = []
@@ -209,12 +228,13 @@ def nearest_neighbours(
     spark = queries.sparkSession
     if index.graph is None:
         return _ranked(spark.createDataFrame([], _HITS), count)
-    asked = _usable_queries(index, queries, vec_id, vector)
-    model = index.graph, index.residents, probing or calibrate_probing(index, count), count
+    asked, searched = _usable_queries(index, queries, vec_id, vector), contenders(index, count)
+    residents, shard_counts = list_sizes(index, searched)
+    model = index.graph, residents, probing or calibrate_probing(index, count), count
     routed = with_kernel(asked, _route, [F.col("vector")], "lists array<int>", model)
 
-    firsts = np.cumsum(index.shards) - index.shards
-    sizes = {"list": np.arange(len(firsts)), "first": firsts, "shards": index.shards}
+    firsts = np.cumsum(shard_counts) - shard_counts
+    sizes = {"list": np.arange(len(firsts)), "first": firsts, "shards": shard_counts}
     layout = F.broadcast(spark.createDataFrame(pa.table(sizes)).where(F.col("shards") > 0))
 
     def dealt(rows: DataFrame, *, is_query: bool) -> DataFrame:
@@ -224,7 +244,7 @@ def nearest_neighbours(
         listed = rows.withColumn("list", F.explode("lists")).join(layout, "list")
         return listed.select("id", "vector", F.lit(is_query).alias("is_query"), shard.alias("shard"))
 
-    both = dealt(index.entries, is_query=False).union(dealt(routed, is_query=True))
+    both = dealt(searched, is_query=False).union(dealt(routed, is_query=True))
     shards = both.repartition("shard").sortWithinPartitions("shard", "is_query")
     return _ranked(shards.mapInArrow(partial(_search_shards, count), _HITS).distinct(), count)
 

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from liftledger.llm import queries
 from liftledger.llm.centroid_graph import CentroidGraph, unit_rows
-from liftledger.llm.neighbours import Probing, build_index, calibrate_probing, measure_recall, nearest_neighbours
+from liftledger.llm.neighbours import (
+    Probing,
+    build_index,
+    calibrate_probing,
+    contenders,
+    list_sizes,
+    measure_recall,
+    nearest_neighbours,
+)
 from tests.support import assert_same_rows, rows
 
 
@@ -48,22 +56,32 @@ def test_the_graph_leads_to_the_nearest_centroids():
 def test_clustered_vectors_are_found_in_few_balanced_lists(spark):
     table = embeddings(spark, vectors := clustered(12_000))
     index = build_index(table, list_size=64, sample_size=4_000)
-    assert index.residents.sum() == len(vectors)
-    assert index.residents.max() < 4 * 64
+    residents, _ = list_sizes(index, index.entries)
+    assert residents.sum() == len(vectors)
+    assert residents.max() < 4 * 64
     assert 1 < index.entries.agg(F.avg(F.size("lists"))).first()[0] <= 3
     probing = calibrate_probing(index, 5)
-    assert probing.width < len(index.residents) / 8
+    assert probing.width < len(residents) / 8
     assert recall(nearest_neighbours(index, table.where("vec_id % 50 = 0"), probing=probing), vectors) >= 0.9
     hasty = nearest_neighbours(index, table.where("vec_id % 50 = 0"), probing=Probing(1, 1))
     assert measure_recall(index, table.where("vec_id % 50 = 0"), hasty) == recall(hasty, vectors) < 0.9
 
 
-def test_a_third_of_copies_is_sharded_and_full_probing_is_exact(spark):
+def test_of_a_third_of_copies_six_are_searched_and_full_probing_is_exact(spark):
     vectors = clustered(1_500)
     vectors[::3] = vectors[0]
     table = embeddings(spark, vectors)
     index = build_index(table, list_size=16)
-    assert index.shards.max() > 1
+    assert list_sizes(index, index.entries)[1].max() > 1
+    assert (index.size, contenders(index, 5).count()) == (1_500, 1_000 + 6)
+    found = nearest_neighbours(index, table.where("vec_id % 50 = 0"), probing=Probing(10_000, math.inf))
+    assert_same_rows(found, list(brute_force(vectors, range(0, 1_500, 50))))
+
+
+def test_a_crowded_list_is_sharded_and_full_probing_is_exact(spark):
+    table = embeddings(spark, vectors := clustered(1_500))
+    index = build_index(table, list_size=16, sample_size=24)
+    assert list_sizes(index, contenders(index, 5))[1].max() > 1
     found = nearest_neighbours(index, table.where("vec_id % 50 = 0"), probing=Probing(10_000, math.inf))
     assert_same_rows(found, list(brute_force(vectors, range(0, 1_500, 50))))
 
