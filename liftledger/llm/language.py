@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from liftledger.llm.storage import read_arrays, write_arrays
 from liftledger.llm.tasks import BLOCK_SIZE, blocks, share, whole_text, with_kernel
 from liftledger.llm.words import code_points, lower_case_alphabet, mix
 from liftledger.plans.concurrency import together
@@ -280,6 +281,29 @@ def train_language_model(
         return replace(calibration, models=models)
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write a model to a new folder, so that corpora without labels can be judged by it later."""
+    tables = {
+        f"{place}.{name}.{part}": values
+        for place, own in enumerate(model.models)
+        for name, table in vars(own).items()
+        for part, values in vars(table).items()
+    }
+    write_arrays(spark, path, **{name: value for name, value in vars(model).items() if name != "models"}, **tables)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save_language_model`` wrote."""
+    saved = read_arrays(spark, path)
+
+    def table(name: str) -> SortedHashes:
+        return SortedHashes(saved[f"{name}.hashes"], saved[f"{name}.values"])
+
+    languages, usual_bits = saved["languages"].tolist(), saved["usual_bits"].tolist()
+    models = [CharacterModel(table(f"{place}.shares"), table(f"{place}.backoffs")) for place in range(len(languages))]
+    return LanguageModel(saved["alphabet"], languages, models, usual_bits, saved["limit_bits"], saved["temperature"])
+
+
 def _identify(model: LanguageModel, texts: pa.Array) -> tuple:
     texts = texts.to_pylist()
     if not model.languages:

@@ -13,10 +13,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.llm.license_notices import CLAUSES, LOOK_ALIKES, NAMES, OTHER_NAMES, PHRASES, VERSIONS
+from liftledger.llm.storage import read_arrays, write_arrays
 from liftledger.llm.tasks import bounded_sample, whole_text, with_kernel
 from liftledger.llm.words import Words, lower_case_alphabet, places
 
@@ -163,6 +164,19 @@ def train_license_model(
     return _calibrate(replace(model, weights=weights, bias=bias), *unseen, false_alarm_rate)
 
 
+def save_license_model(spark: SparkSession, model: LicenseModel, path: str) -> None:
+    """Write a model to a new folder."""
+    write_arrays(spark, path, wording=_TEMPLATES, **vars(model))
+
+
+def load_license_model(spark: SparkSession, path: str) -> LicenseModel:
+    """The model that ``save_license_model`` wrote. One that was trained for other templates is refused."""
+    saved = read_arrays(spark, path)
+    if not np.array_equal(saved.pop("wording"), _TEMPLATES):
+        raise ValueError(f"the model at {path} was trained for other licence templates")
+    return LicenseModel(**saved)
+
+
 def _scan(model: LicenseModel, texts: pa.Array) -> tuple:
     located = [(row, match) for row, text in enumerate(texts.to_pylist()) for match in _PARAGRAPH.finditer(text)]
     probabilities = _sigmoid(model.logits([match[0] for _, match in located]))

@@ -13,10 +13,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.llm.centroid_graph import CentroidGraph, unit_rows
+from liftledger.llm.storage import read_arrays, write_arrays
 from liftledger.llm.tasks import blocks, bounded_sample, runs, share, with_kernel
 from liftledger.llm.words import places
 from liftledger.plans.joins import lookup_join
@@ -125,6 +126,20 @@ def build_index(
     return VectorIndex(entries, graph, entries.count(), shard_size)
 
 
+def save_index(index: VectorIndex, path: str) -> None:
+    """Write an index to a new folder. The graph comes last, so an index that was cut short cannot be loaded."""
+    index.entries.write.parquet(f"{path}/entries")
+    graph = vars(index.graph) if index.graph else {}
+    write_arrays(index.entries.sparkSession, f"{path}/graph", size=index.size, shard_size=index.shard_size, **graph)
+
+
+def load_index(spark: SparkSession, path: str) -> VectorIndex:
+    """The index that ``save_index`` wrote. Its entries stay in their files."""
+    graph = read_arrays(spark, f"{path}/graph")
+    sizes = graph.pop("size"), graph.pop("shard_size")
+    return VectorIndex(spark.read.parquet(f"{path}/entries"), CentroidGraph(**graph) if graph else None, *sizes)
+
+
 def contenders(index: VectorIndex, count: int) -> DataFrame:
     """The entries that can be among any query's ``count`` nearest.
 
