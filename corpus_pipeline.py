@@ -4,14 +4,19 @@ Every stage takes (spark, docs, sf_dir) and works on all that the stage before i
 columns that they were given, extra ones included, and an empty table passes through all of them.
 """
 
-from functools import partial
+import argparse
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.llm import bpe, jaccard, language, mixing, personal_data
 from liftledger.llm.queries import WORD_TOKENIZER, read_table
-from liftledger.plans.scratch import materialize_steps
+from liftledger.plans.scratch import scratch_folder, scratch_scope
+from liftledger.session import build_session
+from liftledger.sources.commits import CommitLog
+from liftledger.sources.folders import Folder, NewFolder
 
 
 def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
@@ -67,13 +72,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result as Parquet under ``spark.checkpoint.dir``."""
+def finished_stages(spark: SparkSession, output: str) -> list[dict]:
+    """Per finished stage of the run in ``output``: its ``corpus``, ``stage``, ``folder`` and rows in and out."""
+    log = CommitLog(Folder(spark, output))
+    return [log.read(number) for number in range(1, log.latest_version() + 1)]
 
-    def stages() -> DataFrame:
-        docs = read_table(spark, sf_dir, "documents")
-        for _, stage in STAGES[:-1]:
-            docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
-        return STAGES[-1][1](spark, docs, sf_dir)
 
-    return materialize_steps(spark, stages)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, writing each result as Parquet and reading it again.
+
+    Results go to ``output``, by default a new folder under ``spark.checkpoint.dir``. Given the ``output`` of a run that
+    stopped, it goes on after the last finished stage. A result that this run wrote is removed once the next one stands,
+    so two copies of the corpus are the most that it holds.
+    """
+    home = Folder(spark, output) if output else scratch_folder(spark, "corpus")
+    finished = finished_stages(spark, home.path)
+    if [(it["corpus"], it["stage"]) for it in finished] != [(sf_dir, name) for name, _ in STAGES[: len(finished)]]:
+        raise ValueError(f"{output} holds a run of another corpus or of other stages")
+    if finished:
+        docs = spark.read.parquet((home / finished[-1]["folder"]).path)
+    else:
+        docs = read_table(spark, sf_dir, "documents")
+    rows, previous = docs.count(), None
+    for number, (name, stage) in enumerate(STAGES[len(finished) :], len(finished) + 1):
+        folder = NewFolder(home, name)
+        with scratch_scope(spark):
+            docs = folder.write(stage(spark, docs, sf_dir))
+        entry = {"corpus": sf_dir, "stage": name, "folder": folder.name, "rows_in": rows, "rows_out": docs.count()}
+        CommitLog(home).write(number, entry)
+        if previous:
+            previous.discard()
+        rows, previous = entry["rows_out"], folder
+    return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the pipeline, and print what each stage kept. The last stage's folder holds the tokens."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder, or that of a run to resume")
+    arguments = parser.parse_args(argv)
+    spark = spark or build_session("corpus pipeline")
+    run(spark, arguments.corpus, arguments.output)
+    print(json.dumps(finished_stages(spark, arguments.output), indent=2))
+
+
+if __name__ == "__main__":
+    main()
