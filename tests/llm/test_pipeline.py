@@ -1,6 +1,10 @@
+import json
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from liftledger.plans.scratch import materialize
@@ -51,3 +55,28 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, documents=document_table([])))
     assert (result.count(), result.columns[0]) == (0, "doc_id")
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, location, monkeypatch, capsys):
+    corpus, calls = write_tables(tmp_path, documents=document_table(["a", "b", "c", "d", "e"])), []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            text = F.raise_error("stopped midway").cast("string") if calls == [0, 1, 2] else F.col("text")
+            return docs.where(F.col("doc_id") != doc_id).withColumn("text", text)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in range(3)])
+    with pytest.raises(Exception, match="stopped midway"):
+        corpus_pipeline.run(spark, corpus, location)
+    capsys.readouterr()
+    corpus_pipeline.main([corpus, location], spark)
+    stages = json.loads(capsys.readouterr().out)
+    assert [(it["rows_in"], it["rows_out"]) for it in stages] == [(5, 4), (4, 3), (3, 2)]
+    assert [Path(location, it["folder"]).exists() for it in stages] == [False, True, True]
+    assert set(by_id(corpus_pipeline.run(spark, corpus, location))) == {3, 4}
+    assert calls == [0, 1, 2, 2]
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.run(spark, f"{corpus}/other", location)
