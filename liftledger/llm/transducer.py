@@ -12,7 +12,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 
@@ -23,6 +23,7 @@ ID_BYTES = 4
 _UP_TO_LAST_CUT = re.compile(f"(?s)(?:.*[^{SPACE}](?=[{SPACE}]))?")
 _FEED_SIZE = 8_192
 _CONTEXT = 64
+_SHORT_WORD = 48
 _CACHE_ENTRIES = 690_000
 
 
@@ -34,10 +35,11 @@ def _byte_symbols() -> dict[int, str]:
 
 
 _SYMBOL_OF_BYTE = _byte_symbols()
+_SYMBOLS_IN_ORDER = "".join(map(_SYMBOL_OF_BYTE.get, range(0x100)))
 
 
 def _symbols(word: str) -> str:
-    return word.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE)
+    return codecs.charmap_decode(word.encode(), "strict", _SYMBOLS_IN_ORDER)[0]
 
 
 def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
@@ -76,6 +78,19 @@ class Vocabulary:
         self._ranks = {(self.ids[left], self.ids[right]): rank for rank, (left, right) in enumerate(merges)}
         self._made = [self.ids[left + right] for left, right in merges]
 
+    def merge_short(self, symbols: Sequence[str]) -> list[int]:
+        """The ids that ``merge`` gives, without the gaps. For a few symbols, searching a list beats keeping a heap."""
+        ids, rank_of, made = [None, *map(self.ids.__getitem__, symbols), None], self._ranks.get, self._made
+        never = len(made)
+        ranks = list(map(rank_of, pairwise(ids), repeat(never)))
+        while (rank := min(ranks)) < never:
+            place = ranks.index(rank)
+            ids[place] = token = made[rank]
+            del ids[place + 1], ranks[place]
+            ranks[place - 1] = rank_of((ids[place - 1], token), never)
+            ranks[place] = rank_of((token, ids[place + 1]), never)
+        return ids[1:-1]
+
     def merge(self, symbols: Sequence[str]) -> list[int | None]:
         """Apply the merges, lowest rank and then leftmost first. An id stands at its first symbol, None at the rest."""
         ids, rank_of = [self.ids[symbol] for symbol in symbols], self._ranks.get
@@ -110,8 +125,11 @@ class _WordTokens(dict):
         """A special token, or a word that follows the symbols ``begun``."""
         if isinstance(word, int):
             return _packed([word])
-        *inner, last = begun + _symbols(word)
-        return _packed(self.vocabulary.merge([*inner, last + self.vocabulary.word_end]))
+        symbols = list(begun + _symbols(word))
+        symbols[-1] += self.vocabulary.word_end
+        if len(symbols) > _SHORT_WORD:
+            return _packed(self.vocabulary.merge(symbols))
+        return array("i", self.vocabulary.merge_short(symbols)).tobytes()
 
     def __missing__(self, word: str | int) -> bytes:
         tokens = self.encode(word)
