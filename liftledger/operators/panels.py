@@ -28,11 +28,15 @@ HISTOGRAM_BINS = 20
 _EXTENT = ("shortest", "longest")
 
 
+def volume_measures() -> list[Column]:
+    """Aggregates of volume that can be pooled across days. The sum is in hundredths."""
+    return [F.sum(hundredths(F.col("volume"))).alias("volume_sum"), F.count("volume").alias("volume_count")]
+
+
 def measures() -> list[Column]:
-    """Aggregates of volume and duration that can be pooled across days. Sums are in hundredths."""
+    """The ``volume_measures``, and the same for duration together with its extremes."""
     return [
-        F.sum(hundredths(F.col("volume"))).alias("volume_sum"),
-        F.count("volume").alias("volume_count"),
+        *volume_measures(),
         F.sum(hundredths(F.col("workout_duration"))).alias("duration_sum"),
         F.count("workout_duration").alias("duration_count"),
         F.min("workout_duration").alias("shortest"),
@@ -41,10 +45,10 @@ def measures() -> list[Column]:
 
 
 def pool_measures(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    """Replace each row's ``measures`` by those of its whole window."""
+    """Replace the ``measures`` that the rows have by those of their whole window."""
     sums = dict.fromkeys(("volume_sum", "volume_count", "duration_sum", "duration_count"), F.sum)
     pools = sums | {"shortest": F.min, "longest": F.max}
-    return rows.withColumns({name: pool(name).over(window) for name, pool in pools.items()})
+    return rows.withColumns({name: pool(name).over(window) for name, pool in pools.items() if name in rows.columns})
 
 
 def day_totals(sets: DataFrame, *by: str) -> DataFrame:
@@ -52,6 +56,11 @@ def day_totals(sets: DataFrame, *by: str) -> DataFrame:
     return with_days(sets).groupBy("athlete_id", *DAY_KEY, *by).agg(F.count("*").alias("set_count"), *measures())
 
 
+def pool_totals(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Replace each row's ``set_count`` and ``measures`` by those of its whole window."""
+    return pool_measures(rows, window).withColumn("set_count", F.sum("set_count").over(window))
+
+
 def _total_volume() -> Column:
     return F.coalesce(F.sum("volume_sum"), F.lit(0.0)) / 100.0
 
@@ -65,16 +74,21 @@ def range_totals(days: DataFrame, keys: Sequence[str] = ATHLETE_KEY) -> DataFram
     return days.groupBy(*keys).agg(F.sum("set_count").alias("range_sets"), _total_volume().alias("range_volume"))
 
 
-def all_figures(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``set_count``, ``total_volume``, ``avg_volume`` and ``avg_duration`` per key, from totals."""
+def volume_figures(days: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """``set_count``, ``total_volume``, ``avg_volume`` and ``more`` per key, from totals."""
     return days.groupBy(*keys).agg(
         F.sum("set_count").alias("set_count"),
         _total_volume().alias("total_volume"),
         _mean("volume").alias("avg_volume"),
-        _mean("duration").alias("avg_duration"),
+        *more,
     )
 
 
+def all_figures(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``volume_figures`` with ``avg_duration``."""
+    return volume_figures(days, keys, _mean("duration").alias("avg_duration"))
+
+
 def with_share(types: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each workout type's ``share`` of its key's volume, null if that is 0."""
     own = hundredths(F.col("total_volume"))
@@ -88,7 +102,7 @@ def daily_figures(days: DataFrame, keys: Sequence[str] = ATHLETE_KEY) -> DataFra
 
 def volume_by_type(days: DataFrame, keys: Sequence[str] = ATHLETE_KEY) -> DataFrame:
     """Mean, total and share of volume per workout type, from day totals by ``workout_type``."""
-    types = all_figures(days, [*keys, "workout_type"]).select(*keys, "workout_type", "avg_volume", "total_volume")
+    types = volume_figures(days, [*keys, "workout_type"]).select(*keys, "workout_type", "avg_volume", "total_volume")
     return with_share(types, keys)
 
 
@@ -157,11 +171,7 @@ def range_histograms(sets: DataFrame, extents: DataFrame, bins: int = HISTOGRAM_
         .groupBy(*scale, *DAY_KEY, "bin")
         .agg(F.sum("count").alias("set_count"))
     )
-
-    def pool(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumn("set_count", F.sum("set_count").over(window))
-
-    counted = pool_over_ranges(daily_bins, extents, ["bin"], pool, scale)
+    counted = pool_over_ranges(daily_bins, extents, ["bin"], pool_totals, scale)
     return _histogram(counted, RANGE_KEY, bins, F.sum("set_count"))
 
 

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.times import closing_date, date_of, midnight
 from liftledger.plans.joins import lookup_join
+from liftledger.plans.scratch import materialize
 from liftledger.schemas import ATHLETE_KEY
 
+Pool = Callable[[DataFrame, WindowSpec], DataFrame]
+
 RANGE_KEY = ("athlete_id", "first_date", "last_date")
 # No range can part rows that agree on these two dates, so rows may be summed by them before any range is applied.
 DAY_KEY = ("workout_date", "closing_date")
@@ -93,33 +96,30 @@ def _tick(day: str, closing_day: str) -> Column:
 
 
 def pool_over_ranges(
-    days: DataFrame,
-    ranges: DataFrame,
-    by: Sequence[str],
-    pool: Callable[[DataFrame, WindowSpec], DataFrame],
-    keys: Sequence[str] = ATHLETE_KEY,
+    days: DataFrame, ranges: DataFrame, by: Sequence[str], pool: Pool, keys: Sequence[str] = ATHLETE_KEY
 ) -> DataFrame:
     """Pool totals by ``DAY_KEY`` into one row per distinct range and ``by``, without pairing ranges with their days.
 
     A range is cut at the roundest tick within it, in binary. Running totals lead away from each such cut in both
-    directions, and the range looks them up at its two ends. A day takes part in one running total per power of two,
-    however many ranges there are. Nothing is subtracted, so extremes can be pooled too and no digits are lost.
+    directions, and the range looks them up at its two ends. A day takes part in at most one running total per power of
+    two, however many ranges there are. Nothing is subtracted, so extremes can be pooled too and no digits are lost.
 
     ``pool`` replaces the measures, of which ``set_count`` must be one, by their totals over a window.
     """
     low, high, tick = _tick("first_date", "first_date"), _tick("last_date", "last_date"), F.col("_tick")
     block = F.call_function("shiftright", tick, F.col("_level"))
-    ends = ranges.where(low <= high).select(
-        "*",
-        (F.length(F.bin(low.bitwiseXOR(high))) - 1).alias("_level"),
-        F.explode(F.array_distinct(F.array(low, high))).alias("_tick"),
-    )
+    level = (F.length(F.bin(low.bitwiseXOR(high))) - 1).alias("_level")
+    cut = materialize(ranges.where(low <= high).select("*", level, low.alias("_low"), high.alias("_high")))
+    ends = cut.select(*ranges.columns, "_level", F.explode(F.array_distinct(F.array("_low", "_high"))).alias("_tick"))
+    reach = cut.groupBy(*keys, "_level").agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+    levels = reach.groupBy(*keys).agg(F.collect_list(F.struct("_level", "_low", "_high")).alias("_levels"))
     half, end = [*keys, "_level", "_block"], [*keys, "_level", "_tick"]
     rows = (
-        lookup_join(days, ends.groupBy(*keys).agg(F.collect_set("_level").alias("_level")), keys, spread=DAY_KEY)
-        .withColumns({"_level": F.explode("_level"), "_tick": _tick(*DAY_KEY)})
+        lookup_join(days, levels, keys, spread=DAY_KEY)
+        .select("*", _tick(*DAY_KEY).alias("_tick"), F.inline("_levels"))
+        .where(tick.between(F.col("_low"), F.col("_high")))
         .withColumn("_block", block)
-        .drop(*DAY_KEY)
+        .drop(*DAY_KEY, "_levels", "_low", "_high")
     )
     asked = ends.select(*end, block.alias("_block"), F.lit(True).alias("_wanted")).distinct()
     questions = rows.select(*half, *by).distinct().join(asked.hint("merge"), half)

@@ -1,8 +1,10 @@
 """Submitting independent Spark actions together, so that one's last tasks do not leave the cluster idle."""
 
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,3 +20,14 @@ def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result
     with ThreadPoolExecutor(max_workers=MAX_SIDE_BY_SIDE) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """A step that several actions need. The first to ask runs it, and the others wait for its result."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

@@ -307,13 +307,13 @@ LEFT JOIN (SELECT view_id, exercise_title FROM viewed GROUP BY view_id, exercise
 """
 
 
-def _range_panels(spark: SparkSession, folder: str, *wanted: str) -> RangePanels:
-    return RangePanels(read_dataset(spark, folder, "dashboard_views"), _stored(spark, folder), wanted)
+def _range_panels(spark: SparkSession, folder: str) -> RangePanels:
+    return RangePanels(read_dataset(spark, folder, "dashboard_views"), _stored(spark, folder))
 
 
 def dashboard_view_trends(spark: SparkSession, folder: str) -> DataFrame:
     """The five most frequent exercises in each view's range, with their lines of weight over time."""
-    picked = _range_panels(spark, folder, "exercise")
+    picked = _range_panels(spark, folder)
     return picked.per_view(picked.trends())
 
 
@@ -332,7 +332,7 @@ GROUP BY view_id, athlete_id, exercise_title QUALIFY exercise_rank <= 5
 
 def dashboard_view_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution of workout duration in each view's range, in 20 equal bins."""
-    picked = _range_panels(spark, folder, "type")
+    picked = _range_panels(spark, folder)
     return picked.per_view(picked.histogram())
 
 
@@ -348,7 +348,7 @@ GROUP BY ALL
 
 def dashboard_view_panels(spark: SparkSession, folder: str) -> DataFrame:
     """Sets, volume and duration in each view's range: per day, per workout type and per exercise."""
-    picked = _range_panels(spark, folder, "type", "exercise")
+    picked = _range_panels(spark, folder)
     return picked.per_view(picked.labelled_figures())
 
 
