@@ -205,12 +205,16 @@ class SetJoin:
     def _visits(self, postings: DataFrame, sides: DataFrame) -> DataFrame:
         """Seats that bring each set together with every block of each side that it meets and is not done with."""
         homes = lookup_join(sides, sides.groupBy("side").agg(self._blocks()), ["side"], spread=["id"])
-        placed = postings.drop("typicality").join(homes.select("id", "side", "done", "blocks"), "id")
+        placed = postings.drop("typicality").join(homes.select("id", "leader", "side", "done", "blocks"), "id")
+        # Most tokens are held within one side that is done, and lead nowhere.
+        settled = (F.min("leader") == F.max("leader")) & F.bool_and("done")
+        leads = placed.groupBy("token").agg(settled.alias("settled")).where(~F.col("settled")).select("token")
+        placed = materialize(lookup_join(placed.drop("leader"), leads, ["token"], spread=["id"]))
         other_side = F.col("side").alias("other"), F.col("blocks").alias("other_blocks")
         met = placed.groupBy("token", *other_side).agg(*_extremes())
         home, away = F.col("home"), F.concat_ws(":", "other", "other_block")
         return (
-            placed.join(met, "token")
+            lookup_join(placed, met, ["token"], spread=["id"])
             .where(_may_meet() & ((F.col("side") != F.col("other")) | ~F.col("done")))
             .select("id", F.concat_ws(":", "side", _own_block()).alias("home"), "other", "other_blocks")
             .distinct()
@@ -238,7 +242,7 @@ class SetJoin:
         done = (F.col("blocks") == 1) | (F.col("joins_first") & F.lit(not every_pair))
         sides = materialize(
             neighbours.join(at_home.groupBy("id").agg(F.max("joins_first").alias("joins_first")), "id").select(
-                "id", "size", done.alias("done"), F.concat_ws(":", "leader", done.cast("int")).alias("side")
+                "id", "size", "leader", done.alias("done"), F.concat_ws(":", "leader", done.cast("int")).alias("side")
             )
         )
         abroad = self._match(self._visits(postings, sides), ranked, every_pair)
