@@ -51,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in training order, and leave out what large sources hold beyond their damped weight.
 
     Every file that is written holds one stretch of that order, and so has the target weights by itself. Documents
-    without a source are mixed in with those of the smallest sources.
+    without a source count as one more source.
     """
     scheduled = mixing.interleave(_packed(docs, "doc_id", "source"), mixing.tempered_targets(docs))
     return scheduled.where("in_mix").orderBy("position").select("row.*")

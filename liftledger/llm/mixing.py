@@ -14,16 +14,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from liftledger.llm.priority_queue import earliest_deadline_first
 from liftledger.plans.joins import lookup_join
-from liftledger.plans.scratch import materialize
+from liftledger.plans.ordering import count_out
+from liftledger.plans.scratch import materialize, materialize_steps
 from liftledger.plans.sizing import shuffle_partitions
 
-MAX_PERIOD = 10_000
-MAX_NAMED_SOURCES = 1_000
-
-_SMALLEST_OWN_SHARE = 0.005
 _SLICES_PER_PARTITION = 4
 _DRAWS = 1 << 62
+_FLOAT_PRECISION = 1 << 53
+# A named source's stream is its name behind the first mark, so the stream of all others sorts last.
+_NAMED, _OTHERS = "0", "1"
 
 
 @dataclass(frozen=True)
@@ -36,36 +37,29 @@ class Targets:
     def __post_init__(self):
         if not all(0 <= weight < math.inf for weight in (*self.weights.values(), self.others)):
             raise ValueError("weights must be finite and not negative")
-        if len(self.weights) > MAX_NAMED_SOURCES:
-            raise ValueError(f"name at most {MAX_NAMED_SOURCES} sources, and weigh the rest together as others")
 
 
-def tempered_targets(docs: DataFrame, *, source: str = "source", exponent: float = 0.5) -> Targets:
-    """Weights that damp large sources: one with r times the mean size weighs r ** ``exponent`` times the mean.
+def tempered_targets(docs: DataFrame, *, source: str = "source", exponent: float = 0.5) -> DataFrame:
+    """Each ``source`` with a whole ``weight``: one with r times the mean size weighs r ** ``exponent`` times the mean.
 
-    Smaller sources weigh what they hold, so they all last equally long and none has to be repeated. Those with less
-    than 0.5% of the rows count as one, together with the next larger if they would still be that small.
+    Smaller sources weigh what they hold, so they all last equally long and none has to be repeated. Every source has
+    its own weight however small it is, and so has the null source.
     """
-    total = docs.count()
-    least = total * _SMALLEST_OWN_SHARE
-    counts = docs.groupBy(F.col(source).cast("string").alias("name")).count()
-    sizes = dict(sorted(counts.where(F.col("name").isNotNull() & (F.col("count") >= least)).collect()))
-    if 0 < total - sum(sizes.values()) < least:
-        del sizes[min(sizes, key=sizes.get)]
-    rest = total - sum(sizes.values())
-    mean = max(total, 1) / max(len(sizes) + bool(rest), 1)
+    sizes = materialize(docs.groupBy(F.col(source).cast("string").alias("source")).count())
+    size, mean = F.col("count"), sizes.agg(F.avg("count")).first()[0] or 1.0
+    return sizes.select("source", F.least(size, F.ceil(mean * (size / mean) ** exponent)).alias("weight"))
 
-    def damped(size: int) -> int:
-        return min(size, math.ceil(mean * (size / mean) ** exponent))
 
-    return Targets({name: damped(size) for name, size in sizes.items()}, damped(rest))
+def slots_per_period(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in the ratio of positive weights, as exact as a float is. The float nearest to 1/3 means 1/3."""
 
+    def meant(weight: float) -> Fraction:
+        simple = Fraction(weight).limit_denominator()
+        return simple if float(simple) == weight else Fraction(weight)
 
-def slots_per_period(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the ratio of positive weights: exact if they add up to ``MAX_PERIOD`` at most, else rounded."""
-    shares = [weight / sum(weights) for weight in weights]
-    exact = [Fraction(share).limit_denominator(MAX_PERIOD**2) for share in shares]
-    period = min(math.lcm(*(share.denominator for share in exact)), MAX_PERIOD)
+    total = sum(map(meant, weights))
+    shares = [meant(weight) / total for weight in weights]
+    period = min(math.lcm(*(share.denominator for share in shares)), _FLOAT_PRECISION)
     return [max(round(share * period), 1) for share in shares]
 
 
@@ -74,46 +68,57 @@ def _quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def _release(block: Column, slots: Column, period: int) -> Column:
-    return _quotient(block * period, slots)
+    return _quotient(block.cast("decimal(19)") * period, slots)
 
 
 def _deadline(block: Column, slots: Column, period: int) -> Column:
-    return _quotient((block + 1) * period + slots - 1, slots)
+    return _quotient((block + 1).cast("decimal(19)") * period + slots - 1, slots)
 
 
-def _one_period(spark: SparkSession, slots: Mapping[int, int]) -> DataFrame:
-    """Per ``stream``, its ``turns``: the slots of the first period that earliest-deadline-first gives it."""
-    streams, period = F.lit(list(slots)).cast("array<int>"), sum(slots.values())
-    quotas = F.lit(list(slots.values())).cast("array<long>")
+def _stream(source: Column, targets: Targets | DataFrame) -> Column:
+    name = source.cast("string")
+    own = name.isin(list(targets.weights)) if isinstance(targets, Targets) else name.isNotNull()
+    return F.when(own, F.concat(F.lit(_NAMED), name)).otherwise(_OTHERS)
 
-    def serve(state: Column, slot: Column) -> Column:
-        due = F.zip_with(
-            state.served,
-            quotas,
-            lambda block, own: F.when(_release(block, own, period) <= slot, _deadline(block, own, period)),
-        )
 
-        def advanced(winner: Column) -> Column:
-            served = F.transform(state.served, lambda block, place: block + (place == winner).cast("long"))
-            return F.struct(served.alias("served"), F.array_append(state.order, streams[winner]).alias("order"))
+def _quotas(spark: SparkSession, targets: Targets | DataFrame) -> DataFrame:
+    """Each ``stream`` that has a weight, with its ``slots`` per period."""
+    if isinstance(targets, Targets):
+        weights = {_OTHERS: targets.others, **{_NAMED + name: weight for name, weight in targets.weights.items()}}
+        weights = {stream: weight for stream, weight in weights.items() if weight}
+        streams = F.lit(list(weights)).cast("array<string>")
+        slots = F.lit(slots_per_period(list(weights.values()))).cast("array<long>")
+        return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(streams, slots))).toDF("stream", "slots")
+    weight = F.col("weight")
+    refusal = F.raise_error("weights in a frame must be whole numbers and not negative")
+    whole = F.when((weight < 0) | (weight % 1 != 0), refusal).otherwise(weight.cast("long"))
+    by_stream = targets.groupBy(_stream(F.col("source"), targets).alias("stream"))
+    return by_stream.agg(F.sum(whole).alias("slots")).where(F.col("slots") > 0)
 
-        return F.transform(F.array(F.array_position(due, F.array_min(due)).cast("int") - 1), advanced)[0]
 
-    none_served = F.transform(quotas, lambda own: own * 0)
-    start = F.struct(none_served.alias("served"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period), start, serve).order
-    turns = spark.range(1, numPartitions=1).select(F.posexplode_outer(order).alias("slot", "stream")).dropna()
-    return turns.groupBy("stream").agg(F.sort_array(F.collect_list("slot")).alias("turns"))
+def _one_period(streams: DataFrame, period: int) -> DataFrame:
+    """The ``slot`` that earliest-deadline-first gives each ``turn`` of each ``stream`` in the first period.
+
+    A stream's turns stop with its first missing block, so the work grows with the blocks and not with the weights.
+    """
+    own, turn = F.col("slots"), F.col("turn")
+    needed = F.least(own, F.col("blocks") + 1)
+    count, total, latest = streams.agg(F.count("*"), F.sum(needed), F.max(_release(needed - 1, own, period))).first()
+    turns = count_out(streams, ["stream"], needed, "turn").withColumn("turn", turn - 1)
+    jobs = turns.withColumns({"release": _release(turn, own, period), "deadline": _deadline(turn, own, period)})
+    # Every stream may carry a block into every slice, so more slices than blocks per stream would only add work.
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(streams.sparkSession), total // count) if count else 1
+    width = (latest or 0) // slices + 1
+    return earliest_deadline_first(jobs, ["stream", "turn"], slices=slices, width=width, overlap=count)
 
 
 def _slot(block: Column, period: int) -> Column:
-    slots = F.size("turns")
-    return _quotient(block, slots) * period + F.col("turns")[(block % slots).cast("int")]
+    return _quotient(block, F.col("slots")) * period + F.col("slot")
 
 
 def interleave(
     docs: DataFrame,
-    targets: Targets,
+    targets: Targets | DataFrame,
     *,
     doc_id: str = "doc_id",
     source: str = "source",
@@ -122,43 +127,42 @@ def interleave(
 ) -> DataFrame:
     """Shuffle each source, cut it into blocks of ``block_size`` documents and give every block its own slot.
 
+    ``targets`` are written by hand, or are a frame with a whole ``weight`` per ``source``, for any number of sources.
+
     Every row stays, with the new columns ``weight`` (its source's share), ``block``, ``release``, ``deadline``,
     ``slot``, ``position`` (the unique place to sort by) and ``in_mix``; columns of those names are replaced. The mix
     ends at the first slot whose source has run out. Later rows have ``in_mix`` false, and go on in the ratio of the
     sources that are left.
 
     Targets without rows are ignored. Rows without a weight are not in the mix and have nulls in the other new columns.
-    Equal deadlines go to the source that sorts first, and the others last. Rows with an equal or null id follow each
-    other in any order. Texts play no part, and an empty table stays empty.
+    Equal deadlines go to the source that sorts first, and the null source or the others last. Rows with an equal or
+    null id follow each other in any order. Texts play no part, and an empty table stays empty.
     """
     if block_size < 1:
         raise ValueError("block_size must be at least 1")
-    spark, names = docs.sparkSession, sorted(targets.weights)
-    weights = [*(targets.weights[name] for name in names), targets.others]
-    named = F.array_position(F.lit(names).cast("array<string>"), F.col(source).cast("string"))
+    spark, own = docs.sparkSession, F.col("slots")
     draw = F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(_DRAWS))
     # A source is cut into ranges of its random order, so that no task numbers a large source alone.
     rows = docs.select(
         F.struct("*").alias("row"),
-        F.when(named > 0, named - 1).otherwise(len(names)).cast("int").alias("stream"),
+        _stream(F.col(source), targets).alias("stream"),
         _quotient(draw, _DRAWS // (_SLICES_PER_PARTITION * shuffle_partitions(spark))).alias("slice"),
         draw.alias("draw"),
     )
     slices = materialize(rows.groupBy("stream", "slice").count())
-    sizes = slices.groupBy("stream").agg(F.sum("count").alias("size"))
-    present = sorted(row.stream for row in sizes.collect() if weights[row.stream])
-    slots = dict(zip(present, slots_per_period([weights[stream] for stream in present]), strict=True))
-    period = sum(slots.values())
-    schedule = F.broadcast(materialize(_one_period(spark, slots)))
-    first_missing = _quotient(F.col("size") + block_size - 1, block_size)
-    end = sizes.join(schedule, "stream").agg(F.min(_slot(first_missing, period))).first()[0] or 0
+    sizes = slices.groupBy("stream").agg(_quotient(F.sum("count") + block_size - 1, block_size).alias("blocks"))
+    streams = materialize(sizes.join(_quotas(spark, targets), "stream"))
+    period = streams.agg(F.sum(own)).first()[0] or 0
+    schedule = materialize_steps(spark, lambda: _one_period(streams, period))
+    first_missing = streams.withColumn("turn", F.col("blocks") % own).join(schedule, ["stream", "turn"])
+    end = first_missing.agg(F.min(_slot(F.col("blocks"), period))).first()[0] or 0
 
     before = F.sum("count").over(Window.partitionBy("stream").orderBy("slice")) - F.col("count")
-    offsets = slices.select("stream", "slice", before.alias("before"))
+    offsets = slices.join(streams, "stream", "left").select("stream", "slice", own, before.alias("before"))
     in_slice = F.row_number().over(Window.partitionBy("stream", "slice").orderBy("draw", F.col("row")[doc_id]))
     numbered = lookup_join(rows, offsets, ["stream", "slice"]).withColumn("number", F.col("before") + in_slice - 1)
 
-    block, own = _quotient(F.col("number"), block_size), F.when(F.col("turns").isNotNull(), F.size("turns"))
+    block = _quotient(F.col("number"), block_size)
     added = {
         "weight": own / period,
         "block": F.when(own > 0, block),
@@ -169,5 +173,5 @@ def interleave(
         "in_mix": F.coalesce(_slot(block, period) < end, F.lit(False)),
     }
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    scheduled = numbered.join(schedule, "stream", "left")
+    scheduled = lookup_join(numbered.withColumn("turn", block % own), schedule, ["stream", "turn"], how="left")
     return scheduled.select(*kept, *(value.alias(name) for name, value in added.items()))

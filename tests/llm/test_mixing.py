@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftledger.llm import queries
-from liftledger.llm.mixing import MAX_PERIOD, Targets, interleave, slots_per_period, tempered_targets
+from liftledger.llm.mixing import Targets, interleave, slots_per_period, tempered_targets
 from tests.llm.corpus import documents
 from tests.support import plan_of, rows
 
@@ -70,15 +70,31 @@ def test_empty_table(spark):
     assert interleave(empty, tempered_targets(empty)).collect() == []
 
 
-def test_tempering_damps_large_sources_and_pools_tiny_ones(spark):
-    targets = tempered_targets(sources(spark, large=3_200, middle=600, small=199, tiny=1))
-    assert targets == Targets({"large": math.ceil(math.sqrt(3_200 * 4_000 / 3)), "middle": 600}, others=200)
+def test_tempering_damps_large_sources_and_keeps_tiny_ones_apart(spark):
+    targets = dict(tempered_targets(sources(spark, large=3_200, middle=600, small=199, tiny=1)).collect())
+    assert targets == {"large": math.ceil(math.sqrt(3_200 * 4_000 / 4)), "middle": 600, "small": 199, "tiny": 1}
+
+
+def test_each_of_many_small_sources_is_scheduled_on_its_own(spark):
+    small = {f"small{number}": 4 for number in range(300)}
+    docs, weights = sources(spark, hot=600, **small), {"hot": 60, **small}
+    mix = interleave(docs, tempered_targets(docs)).where("in_mix").orderBy("position").collect()
+    assert {row.source: row.weight for row in mix} == {name: weight / 1_260 for name, weight in weights.items()}
+    assert [row.source for row in mix] == list(earliest_deadline_first(weights, 1_261))
+    assert largest_lag(mix) < 1
+
+
+def test_the_null_source_has_its_own_tempered_weight(spark):
+    docs = documents(spark, [{"source": name} for name in (None, "", "1", "1")])
+    mix = interleave(docs, tempered_targets(docs)).where("in_mix").orderBy("position").collect()
+    assert [(row.source, row.weight) for row in mix] == [("1", 0.5), ("", 0.25), ("1", 0.5), (None, 0.25)]
 
 
 def test_weights_become_whole_numbers():
     assert slots_per_period([0.5, 0.3, 0.2]) == [5, 3, 2]
     assert slots_per_period([1 / 3, 2 / 3]) == [1, 2]
-    assert slots_per_period([1, 1e-9 * math.pi, math.e]) == [2_689, 1, MAX_PERIOD - 2_689]
+    slots = slots_per_period(weights := [1, 1e-9 * math.pi, math.e])
+    assert [own / slots[0] for own in slots] == pytest.approx(weights, abs=1e-14)
     with pytest.raises(ValueError, match="negative"):
         Targets({"a": -1})
 
