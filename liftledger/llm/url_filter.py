@@ -2,9 +2,9 @@
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,24 +49,59 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(words("host", url_host(url)), words("path", url_path(url)), words("query", query)))
 
 
-def _baskets(examples: DataFrame, tokens: DataFrame, max_tokens: int) -> DataFrame:
-    """Each example's verdict with its most telling frequent tokens."""
-    held = examples.select("example", "verdict", F.explode("tokens").alias("token"))
-    rated = lookup_join(held, tokens.select("token", "telling"), ["token"], spread=["example"])
-    ranked = rated.groupBy("example", "verdict")
-    best = F.slice(F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"], 1, max_tokens)
-    chosen = examples.select("example", "verdict").join(ranked.agg(best.alias("best")), ["example", "verdict"], "left")
-    return chosen.select(F.array_append(F.coalesce("best", F.array()), F.col("verdict")).alias("items"))
+def _improvable(patterns: DataFrame, parents: DataFrame) -> DataFrame:
+    """The patterns in which every token rules out a wrong example, with the best confidence of one with a token less.
 
-
-def _without_redundant(rules: DataFrame) -> DataFrame:
-    """Drop each rule that is no more confident than one with a token less."""
-    shorter = rules.select(
-        "*", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))).alias("shorter")
+    A token that rules out none does so in no longer pattern either, and each of those is as confident without it.
+    """
+    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    known = parents.selectExpr("tokens AS shorter", "verdict", "wrong AS wrong_before", "confidence AS general")
+    return (
+        patterns.withColumn("shorter", shorter)
+        .join(known, ["shorter", "verdict"])
+        .where(F.col("wrong") < F.col("wrong_before"))
+        .groupBy(*patterns.columns)
+        .agg(F.count("*").alias("useful"), F.max("general").alias("general"))
+        .where(F.col("useful") == F.size("tokens"))
+        .drop("useful")
     )
-    general = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("general"))
-    needless = shorter.join(general, ["shorter", "verdict"]).where(F.col("general") >= F.col("confidence"))
-    return rules.join(needless.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
+
+
+def _frequent_rules(baskets: DataFrame, least: float) -> DataFrame:
+    """Every rule that is ``right`` at least ``least`` times and more confident than each one with a token less.
+
+    Patterns grow by a token per pass. A row of their bases counts the examples of each verdict that hold a ``prefix``,
+    and lists the ``rest`` of their tokens that may extend it. ``baskets`` are the bases of the empty prefix.
+    """
+    sums = [F.sum(verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
+    outcomes = [
+        F.struct(F.lit(verdict).alias("verdict"), F.col(verdict).alias("right"), F.col(other).alias("wrong"))
+        for verdict, other in ((ALLOW, BLOCK), (BLOCK, ALLOW))
+    ]
+    bases, parents, levels = baskets, None, []
+    while parents is None or not parents.isEmpty():
+        merged = bases.groupBy("prefix", "rest").agg(*sums).withColumn("base", F.monotonically_increasing_id())
+        held = materialize(merged).withColumn("token", F.explode("rest")).drop("rest")
+        held = held.withColumn("tokens", F.array_append("prefix", F.col("token")))
+        counted = (
+            held.groupBy("tokens")
+            .agg(*sums)
+            .select("tokens", F.inline(F.array(*outcomes)))
+            .where(F.col("right") >= least)
+            .withColumn("confidence", F.col("right") / (F.col("right") + F.col("wrong")))
+        )
+        level = counted.withColumn("general", F.lit(0.0)) if parents is None else _improvable(counted, parents)
+        levels.append(materialize(level))
+        parents = levels[-1].where(F.col("wrong") > 0)
+        rest = F.slice("open", F.col("place") + 2, F.size("open"))
+        bases = (
+            lookup_join(held, parents.select("tokens").distinct(), ["tokens"], spread=["base"])
+            .groupBy("base", "prefix", ALLOW, BLOCK)
+            .agg(F.sort_array(F.collect_list("token")).alias("open"))
+            .select("*", F.posexplode(F.slice("open", 1, F.size("open") - 1)).alias("place", "token"))
+            .select(F.array_append("prefix", F.col("token")).alias("prefix"), rest.alias("rest"), ALLOW, BLOCK)
+        )
+    return reduce(DataFrame.unionByName, levels).where(F.col("confidence") > F.col("general"))
 
 
 def mine_url_rules(
@@ -77,14 +112,13 @@ def mine_url_rules(
     min_support: float = 0.001,
     min_count: int = 5,
     min_confidence: float = 0.7,
-    max_tokens: int = 10,
 ) -> DataFrame:
-    """Mine rules from all labelled URLs with FP-growth: ``tokens``, ``key``, ``verdict``, ``confidence``, ``support``.
+    """Mine rules from all tokens of all labelled URLs: ``tokens``, ``key``, ``verdict``, ``confidence``, ``support``.
 
     A rule holds for at least ``min_support`` of the examples, and for ``min_count`` of them. Rules that could be chance
-    or add nothing to a shorter one are pruned. ``key`` is the rule's rarest token, under which it is indexed. An
-    example contributes the ``max_tokens`` tokens that tell the verdicts apart best, which bounds the patterns at
-    2 ** (``max_tokens`` + 1) / ``min_support`` however long URLs are.
+    or add nothing to a shorter one are pruned. ``key`` is the rule's rarest token, under which it is indexed.
+    Patterns are counted level by level and extended only while they can still improve, so tokens that always occur
+    together are never combined beyond pairs.
 
     Rows with a null URL or label are ignored and repeated rows count once. A URL with both labels counts for each. No
     examples give no rules.
@@ -102,24 +136,24 @@ def mine_url_rules(
             return spark.createDataFrame([], _RULES)
 
         block_rate = blocked_total / total
-        telling = F.abs(blocks - block_rate * F.count("*")) / F.sqrt(F.count("*"))
-        tokens = materialize(
-            examples.select("verdict", F.explode("tokens").alias("token"))
-            .groupBy("token")
-            .agg(F.count("*").alias("holders"), telling.alias("telling"))
-            .where(F.col("holders") >= least)
+        held = examples.select("example", "verdict", F.explode("tokens").alias("token"))
+        tokens = materialize(held.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") >= least))
+        votes = [(F.col("verdict") == name).cast("long").alias(name) for name in (ALLOW, BLOCK)]
+        baskets = (
+            lookup_join(held, tokens.select("token"), ["token"], spread=["example"])
+            .groupBy("example", "verdict")
+            .agg(F.sort_array(F.collect_list("token")).alias("rest"))
+            .select(F.array().cast("array<string>").alias("prefix"), "rest", *votes)
         )
-        support = (least - 1e-6) / total
-        miner = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=shuffle_partitions(spark))
-        mined = miner.fit(materialize(_baskets(examples, tokens, max_tokens))).associationRules
         rate = F.when(F.col("verdict") == BLOCK, block_rate).otherwise(1 - block_rate)
         by_chance = _STANDARD_ERRORS * F.sqrt(rate * (1 - rate) / (F.col("support") * total))
         rules = materialize(
-            mined.selectExpr("sort_array(antecedent) AS tokens", "consequent[0] AS verdict", "confidence", "support")
-            .where(F.col("verdict").isin(ALLOW, BLOCK))
+            _frequent_rules(baskets, least - 1e-6)
+            .select("tokens", "verdict", "confidence", (F.col("right") / total).alias("support"))
+            .where(F.col("confidence") >= min_confidence)
             .where(F.col("confidence") >= rate + by_chance)
         )
-        by_token = lookup_join(_without_redundant(rules).withColumn("token", F.explode("tokens")), tokens, ["token"])
+        by_token = lookup_join(rules.withColumn("token", F.explode("tokens")), tokens, ["token"])
         keyed = by_token.groupBy(*rules.columns).agg(F.min(F.struct("holders", "token"))["token"].alias("key"))
         return keyed.select("tokens", "key", "verdict", "confidence", "support")
 

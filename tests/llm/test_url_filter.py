@@ -1,8 +1,10 @@
 """The URLs and their labels are made up for the tests."""
 
 import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,8 +101,36 @@ def test_long_urls_do_not_multiply_the_patterns(spark):
     path = "/".join("".join(letters) for letters in itertools.product("abcdefgh", repeat=2))
     examples = [(f"http://spam.test/{path}/{number}", True) for number in range(40)]
     examples += [(f"http://good.test/{number}", False) for number in range(40)]
-    rules = mine_url_rules(spark.createDataFrame(examples, LABELLED)).where("verdict = 'block'").collect()
-    assert [len(rule.tokens) for rule in rules] == [1] * 10
+    mined = mine_url_rules(spark.createDataFrame(examples, LABELLED))
+    assert [len(rule.tokens) for rule in mined.where("verdict = 'block'").collect()] == [1] * 65
+    assert judge_urls(spark.createDataFrame([("http://spam.test/",)], "url string"), mined).first().verdict == "block"
+
+
+def test_long_urls_give_the_rules_that_counting_every_pattern_gives(spark):
+    chance, examples, counts = random.Random(3), [], {True: Counter(), False: Counter()}
+    for number in range(200):
+        words = [word for word in "abcdef" if chance.random() < 0.6] + list("uvwxyz") * (chance.random() < 0.5)
+        blocked = (("a" in words) == ("b" in words)) != (chance.random() < 0.05)
+        examples.append((f"http://test/{'/'.join(words)}/{number}", blocked))
+        tokens = sorted(plain_tokens(examples[-1][0]))
+        for size in range(len(tokens) + 1):
+            counts[blocked].update(itertools.combinations(tokens, size))
+
+    def confidence(pattern, blocked):
+        return counts[blocked][pattern] / (counts[True][pattern] + counts[False][pattern])
+
+    expected = []
+    for blocked, verdict in ((True, "block"), (False, "allow")):
+        rate = confidence((), blocked)
+        for pattern, right in counts[blocked].items():
+            own = confidence(pattern, blocked)
+            if right < 5 or own < max(0.7, rate + 3 * math.sqrt(rate * (1 - rate) / right)):
+                continue
+            if all(confidence(shorter, blocked) < own for shorter in itertools.combinations(pattern, len(pattern) - 1)):
+                expected.append((list(pattern), verdict, own, right / len(examples)))
+    rules = mine_url_rules(spark.createDataFrame(examples, LABELLED)).drop("key").collect()
+    assert ["path:a", "path:b"] in [rule.tokens for rule in rules]
+    assert sorted(map(tuple, rules)) == sorted(expected)
 
 
 def test_query_judges_every_page(spark, medium_folder):
