@@ -90,6 +90,15 @@ def test_the_null_source_has_its_own_tempered_weight(spark):
     assert [(row.source, row.weight) for row in mix] == [("1", 0.5), ("", 0.25), ("1", 0.5), (None, 0.25)]
 
 
+def test_large_weights_are_not_rounded(spark):
+    sizes = {"a": 10_001, "b": 10_000, "c": 9_998, "d": 2}
+    docs = sources(spark, **sizes)
+    mix = interleave(docs, tempered_targets(docs, exponent=1)).where("in_mix").orderBy("position").collect()
+    assert {row.source: row.weight for row in mix} == {name: size / 30_001 for name, size in sizes.items()}
+    assert [row.source for row in mix] == list(earliest_deadline_first(sizes, 30_001))
+    assert largest_lag(mix) < 1
+
+
 def test_weights_become_whole_numbers():
     assert slots_per_period([0.5, 0.3, 0.2]) == [5, 3, 2]
     assert slots_per_period([1 / 3, 2 / 3]) == [1, 2]
