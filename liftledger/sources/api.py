@@ -145,6 +145,14 @@ class _Client:
                 yield pa.RecordBatch.from_pylist([self._answer(request) for request in requests], schema)
 
 
+def _going_on(wave: DataFrame) -> DataFrame:
+    """The ``pull_id`` of each pull whose pages in this wave are all good, and list at least one workout among them."""
+    workouts = F.when(F.col("status") == HTTP_OK, page_workouts(F.col("body")))
+    pages = wave.select("pull_id", F.coalesce(F.array_size(workouts), F.lit(-1)).alias("listed"))
+    goes_on = (F.min("listed") >= 0) & (F.max("listed") > 0)
+    return pages.groupBy("pull_id").agg(goes_on.alias("goes_on")).where("goes_on").select("pull_id")
+
+
 def fetch_histories(
     accounts: DataFrame,
     transport: Transport,
@@ -155,11 +163,11 @@ def fetch_histories(
 ) -> tuple[DataFrame, DataFrame]:
     """Make one pull per account, and return the count responses and the page responses for ``extract``.
 
-    Each count sizes its account's page requests. They go out in growing waves, and a pull goes on only while the last
-    page of a wave lists workouts, so a wildly high count costs little. A request that fails or is cut off is tried once
-    more, unless it was refused for good, and is then kept as it came for extraction to report. The wait doubles while
-    requests keep failing. ``pulled_at`` is in UTC. ``connections`` limits the requests in flight, and defaults to the
-    cluster's cores.
+    Each count sizes its account's page requests. They go out in growing waves, and a pull goes on unless a wave holds a
+    bad page or lists no workout at all, so a wildly high count ends after one empty wave. A request that fails or is
+    cut off is tried once more, unless it was refused for good, and is then kept as it came for extraction to report.
+    The wait doubles while requests keep failing. ``pulled_at`` is in UTC. ``connections`` limits the requests in
+    flight, and defaults to the cluster's cores.
     """
     accounts = conform(accounts, ACCOUNTS).groupBy("athlete_id").agg(F.min("access_key").alias("access_key"))
     client = _Client(transport, retry_seconds)
@@ -181,8 +189,7 @@ def fetch_histories(
     waves, done, last = [], 0, _FIRST_WAVE_PAGES
     while not waves or not unfinished.isEmpty():
         waves.append(send(number_pages(unfinished, F.least("expected_pages", F.lit(last))).where(F.col("page") > done)))
-        lists_workouts = (F.col("status") == HTTP_OK) & (F.size(page_workouts(F.col("body"))) > 0)
-        going_on = waves[-1].where((F.col("page") == last) & lists_workouts).select("pull_id")
-        unfinished = unfinished.where(F.col("expected_pages") > last).join(going_on, "pull_id")
+        unfinished = unfinished.where(F.col("expected_pages") > last)
+        unfinished = materialize(unfinished.join(_going_on(waves[-1].join(unfinished, "pull_id", "semi")), "pull_id"))
         done, last = last, last * _WAVE_GROWTH
     return counts, conform(reduce(DataFrame.unionByName, waves), API_PAGES)

@@ -128,7 +128,21 @@ def test_a_wildly_high_count_stops_soon_and_a_long_history_does_not(accounts):
     counts = {"ten": 2_345, "eleven": 10**12}
     transport = SimpleNamespace(count=lambda key: (200, json.dumps({"workout_count": counts.get(key, 0)})), page=page)
     _, pages = fetch_histories(accounts, transport, time("2025-02-01"))
-    assert rows(pages.groupBy("pull_id").agg(F.count("*"), F.max("page")).drop("pull_id")) == [(200, 200), (235, 235)]
+    fetched = pages.groupBy("pull_id").agg(F.count("*"), F.max("page")).drop("pull_id")
+    assert sorted(fetched.collect()) == [(235, 235), (2_000, 2_000)]
+
+
+def test_a_pull_goes_past_an_empty_page_but_not_past_a_bad_page_or_an_empty_wave(accounts):
+    def page(key, number):
+        if number == 7 and key in ("broken", "cut"):
+            return (404, '{"workouts": []}') if key == "broken" else (200, "{}")
+        return 200, json.dumps({"workouts": [{"id": str(number)}] * (key != "empty" and number != 200)})
+
+    transport = SimpleNamespace(count=lambda key: (200, '{"workout_count": 2345}'), page=page)
+    chosen = accounts.where(F.col("access_key").isin("empty", "ten", "broken", "cut"))
+    counts, pages = fetch_histories(chosen, transport, time("2025-02-01"))
+    fetched = pages.join(counts, "pull_id").groupBy("athlete_id").count()
+    assert rows(fetched) == [(0, 200), (1, 235), (4, 200), (6, 200)]
 
 
 def test_every_outcome_of_a_pull(spark):
