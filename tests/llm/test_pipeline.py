@@ -1,4 +1,5 @@
 import json
+import math
 from collections import Counter
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import corpus_pipeline
 from liftledger.plans.scratch import materialize
 from tests.llm.corpus import by_id, document_table, prose, with_changes, write_tables
 from tests.llm.test_bpe import machines
+from tests.llm.test_mixing import earliest_deadline_first
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
@@ -43,7 +45,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert (private[1005]["n_chars"], private[1005]["lang"]) == (len(private[1005]["text"]), "en")
     shares = Counter(row["source"] for row in mixed.values())
     assert shares["en"] == shares["de"] == 40
-    assert 150 < shares["large"] < 170
+    # The null source is the fourth, and sorts last. The mix ends two slots into the second period, when "de" is due.
+    weights = {"large": math.ceil(math.sqrt(240 * 321 / 4)), "en": 40, "de": 40, "null": 1}
+    expected = Counter(earliest_deadline_first(weights, sum(weights.values()) + 2))
+    assert {name or "null": count for name, count in shares.items()} == expected
     assert all(row == private[key] and row["position"] == "mine" for key, row in mixed.items())
     library = machines("word_bpe_49k.json")[2]
     assert {key: row["token_ids"] for key, row in encoded.items()} == {
