@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.operators.cleaning import WEIGHT, mean_weights, null_missing_weights, titled
-from liftledger.plans.joins import lookup_join
+from liftledger.plans.joins import placed_join
 from liftledger.plans.ordering import count_out
+from liftledger.plans.placement import TASK, task_key
 from liftledger.plans.scratch import materialize
 from liftledger.schemas import EXERCISE_KEY
 
@@ -36,18 +37,24 @@ def _inputs() -> list[Column]:
 
 
 def _with_context(sets: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Add the baseline, the set's own ``trusted_lbs``, and the nearest trusted weights within its exercise."""
+    """Add the baseline, the set's own ``trusted_lbs``, and the nearest trusted weights within its exercise.
+
+    Copies are folded into a ``count``, so that no set is its own neighbour and none can swamp a window.
+    """
     known = F.col("known_lbs")
-    exercise = Window.partitionBy("workout_id", "athlete_id", "exercise_index", "exercise_title")
+    joined = placed_join(sets, baselines, EXERCISE_KEY, spread=["workout_id"], gather=True)
+    exercise = Window.partitionBy("workout_id", "athlete_id", "exercise_index", "exercise_title", *task_key(joined))
     in_order = exercise.orderBy(F.asc_nulls_last("set_index"), known)
     nearest = {
         name: F.expr(f"{direction}(trusted_lbs) IGNORE NULLS").over(in_order)
         for name, direction in (("previous_lbs", "lag"), ("next_lbs", "lead"))
     }
     return (
-        lookup_join(sets, baselines, EXERCISE_KEY, spread=["workout_id"])
+        joined.groupBy(*joined.columns)
+        .count()
         .withColumn("trusted_lbs", F.when(F.abs(known) <= TYPO_FACTOR * F.abs("baseline_lbs"), known))
         .withColumns(nearest)
+        .drop(TASK)
     )
 
 
@@ -99,13 +106,13 @@ def predict_weights(raw: DataFrame, held_out: Column | None = None) -> DataFrame
     )
     means = mean_weights(sets).where(F.col("known_weights") > 0)
     baselines = means.select(*EXERCISE_KEY, F.col("mean_weight_lbs").alias("baseline_lbs"))
-    # Copies are folded, so that no set is its own neighbour and a much repeated one cannot swamp a window.
-    distinct = sets.groupBy(*_SET, "actual_lbs", F.col(WEIGHT).alias("known_lbs")).count()
-    context = materialize(_with_context(distinct, baselines))
+    context = materialize(_with_context(sets.withColumnRenamed(WEIGHT, "known_lbs"), baselines))
     estimated = context.where(F.col("known_lbs").isNull()).select(
         *_SET, "actual_lbs", "baseline_lbs", WeightModel.train(context).prediction().alias("predicted_lbs"), "count"
     )
-    return count_out(estimated, ["workout_id"], F.col("count"), "copy").drop("count", "copy")
+    copies = F.col("count")
+    repeated = count_out(estimated.where(copies > 1), ["workout_id"], copies, "copy").drop("copy")
+    return estimated.where(copies == 1).unionByName(repeated).drop("count")
 
 
 def held_out_errors(predictions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftledger.plans.placement import TASK, Placement
 from liftledger.plans.scratch import materialize
 from liftledger.plans.sizing import decoded_bytes, memory_budget, shuffle_partitions
 
@@ -21,6 +22,15 @@ _SAMPLES_PER_SALT = 10
 _SALTS_PER_PARTITION = 8
 
 
+def _strategy(lookup: DataFrame) -> str:
+    spark = lookup.sparkSession
+    lookup_bytes, budget = decoded_bytes(lookup), memory_budget(spark)
+    if lookup_bytes <= budget:
+        return "broadcast"
+    # A hash join saves sorting the rows, but only a merge join can spill.
+    return "shuffle_hash" if lookup_bytes <= budget * shuffle_partitions(spark) else "merge"
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
@@ -29,16 +39,40 @@ def lookup_join(
     The lookup is always computed now, stored and measured. If it fits it is broadcast and the rows never move.
     Otherwise both sides are shuffled by ``salted_join``.
     """
-    spark = rows.sparkSession
     lookup = materialize(lookup)
-    lookup_bytes, budget = decoded_bytes(lookup), memory_budget(spark)
-    if lookup_bytes <= budget:
+    strategy = _strategy(lookup)
+    if strategy == "broadcast":
         return rows.join(F.broadcast(lookup), list(keys), how)
-    # A hash join saves sorting the rows, but only a merge join can spill.
-    strategy = "shuffle_hash" if lookup_bytes <= budget * shuffle_partitions(spark) else "merge"
     return salted_join(rows, lookup, keys, spread=spread, how=how, strategy=strategy)
 
 
+def placed_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread: Sequence[str],
+    how: str = "inner",
+    gather: bool = False,
+) -> DataFrame:
+    """A ``lookup_join`` whose shuffle keeps similar rows together, by a ``Placement`` over ``keys``, then ``spread``.
+
+    ``gather`` suits a caller who goes on to group by those columns. The rows are then dealt out even if the lookup is
+    broadcast, and keep their ``TASK``. Rows that have no placement are joined as ``lookup_join`` does, without one.
+    """
+    lookup = materialize(lookup)
+    strategy = _strategy(lookup)
+    placement = Placement.of(rows, [*keys, *spread]) if gather or strategy != "broadcast" else None
+    if placement:
+        rows = placement.deal(rows)
+    if strategy == "broadcast":
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    if not placement:
+        return salted_join(rows, lookup, keys, spread=spread, how=how, strategy=strategy)
+    joined = rows.join(placement.deal_copies(lookup, len(keys)).hint(strategy), [*keys, TASK], how)
+    return joined if gather else joined.drop(TASK)
+
+
 def _large_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
     """The hash and number of salts of the largest keys: about a megabyte at most, whatever the data.
 

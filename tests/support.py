@@ -66,8 +66,8 @@ def plan_of(result):
 
 
 @contextmanager
-def row_counts(spark):
-    """When the block ends, the output rows of every step of the queries that ran in it, by the step's name."""
+def row_counts(spark, measure="number of output rows"):
+    """When the block ends, the ``measure`` of every step of the queries that ran in it, by the step's name."""
     store = spark._jsparkSession.sharedState().statusStore()
     listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
@@ -82,7 +82,7 @@ def row_counts(spark):
         values = {pair._1(): pair._2() for pair in listed(store.executionMetrics(query).toList())}
         for step in listed(store.planGraph(query).allNodes()):
             for metric in listed(step.metrics()):
-                if metric.name() == "number of output rows" and metric.accumulatorId() in values:
+                if metric.name() == measure and metric.accumulatorId() in values:
                     counted[step.name().strip()].append(int(values[metric.accumulatorId()].replace(",", "")))
 
 

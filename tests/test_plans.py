@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from liftledger.plans import joins, ordering
+from liftledger.plans import joins, ordering, placement
 from liftledger.plans.concurrency import together
 from liftledger.plans.scratch import materialize, materialize_steps, scratch_folder, scratch_scope, shared_folder
 from liftledger.queries import cleaning, dashboard, exploration, extraction, loading, stored
@@ -62,6 +62,30 @@ def test_lookup_join_chooses_by_measured_size(spark, skewed, no_broadcasts, thre
     assert joined.count() == skewed.dropna().count()
 
 
+@pytest.mark.parametrize(("how", "unmatched"), [("inner", 1), ("left", 1), ("left", 0)])
+def test_placed_join_equals_a_plain_join_and_splits_the_hot_key(skewed, no_broadcasts, monkeypatch, how, unmatched):
+    monkeypatch.setattr(placement, "_ROWS_PER_SAMPLE", 2)
+    owned, keys = skewed.withColumn("owner", F.col("key") % 50), ["owner", "key"]
+    sizes = owned.groupBy(F.col("owner").cast("int"), "key").count().where(F.col("key") % 7 != unmatched)
+    placed = joins.placed_join(owned, sizes, keys, spread=["id"], how=how)
+    assert plan_of(placed).count("Exchange") == 2
+    assert rows(placed) == rows(owned.join(sizes, keys, how))
+    assert largest_share(placed) < 0.25
+
+
+def test_placed_join_parts_identical_rows(spark, no_broadcasts, fixed_partitions):
+    copies = spark.range(0, 40_000, numPartitions=40).select((F.col("id") * 0).alias("key"), F.lit(1).alias("same"))
+    placed = joins.placed_join(copies, copies.groupBy("key").count(), ["key"], spread=["same"], gather=True)
+    assert placed.count() == 40_000
+    assert largest_share(placed) < 0.5
+
+
+def test_more_rows_get_more_tasks(skewed, monkeypatch):
+    monkeypatch.setattr(placement, "_ROWS_PER_SAMPLE", 1)
+    monkeypatch.setattr(placement, "ROWS_PER_TASK", 200)
+    assert placement.Placement.of(skewed, ["key", "id"]).tasks == 30
+
+
 def test_prefilter_narrows_only_when_it_can_broadcast(spark, skewed, no_broadcasts):
     wanted = spark.range(2).select(F.col("id").alias("key"))
     assert joins.prefilter(skewed, wanted, ["key"]) is skewed
