@@ -22,7 +22,8 @@ from liftledger.functions.numbers import (
 from liftledger.functions.times import minutes_between, parse_utc
 from liftledger.operators.documents import flatten_workouts
 from liftledger.operators.quantiles import mean_and_stddev, value_counts, with_fences, with_quantiles, within_fences
-from liftledger.plans.joins import lookup_join
+from liftledger.plans.joins import lookup_join, placed_join
+from liftledger.plans.placement import task_key
 from liftledger.schemas import CLEAN_SETS, EXERCISE_KEY, RAW_SETS, WORKOUT_KEY
 
 WEIGHT = "set_weight_lbs"
@@ -107,13 +108,15 @@ def weight_profiles(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY) -> DataF
     )
 
 
-def _filled_from(raw: DataFrame, profiles: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def _filled_from(
+    raw: DataFrame, profiles: DataFrame, keys: Sequence[str], how: str = "inner", gather: bool = False
+) -> DataFrame:
     """The rows beside their group's profile, with missing weights filled in."""
-    joined = lookup_join(raw, profiles, keys, spread=["workout_id"], how=how)
+    joined = placed_join(raw, profiles, keys, spread=["workout_id"], how=how, gather=gather)
     return joined.withColumn(WEIGHT, F.coalesce(nan_to_null(F.col(WEIGHT)), "fill_weight"))
 
 
-def _with_clean_weights(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_clean_weights(raw: DataFrame, keys: Sequence[str], gather: bool = False) -> DataFrame:
     """The rows are read twice: three narrow columns for the statistics, then in full for a single join."""
     weight = F.col(WEIGHT)
     profiles = weight_profiles(raw, keys).drop("q1", "q3", "set_count", "kept_count")
@@ -121,7 +124,7 @@ def _with_clean_weights(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
         "volume": set_volume(weight, F.col("set_reps")),
         "weight_score": standard_score(weight, F.col("kept_mean"), F.col("kept_stddev")),
     }
-    return _filled_from(titled(raw), profiles, keys).where(within_fences(weight)).withColumns(derived)
+    return _filled_from(titled(raw), profiles, keys, gather=gather).where(within_fences(weight)).withColumns(derived)
 
 
 def _with_workout_columns(rows: DataFrame, title: str) -> DataFrame:
@@ -130,10 +133,14 @@ def _with_workout_columns(rows: DataFrame, title: str) -> DataFrame:
     return rows.withColumns(parsed).withColumn("workout_duration", round_half_even(minutes_between(start, end)))
 
 
-def clean_sets(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY) -> DataFrame:
-    """Clean an extract with statistics per ``keys``. Columns beyond those of raw sets are carried along at the end."""
+def clean_sets(raw: DataFrame, keys: Sequence[str] = EXERCISE_KEY, *, gather: bool = False) -> DataFrame:
+    """Clean an extract with statistics per ``keys``. Columns beyond those of raw sets are carried along at the end.
+
+    ``gather`` is that of ``placed_join``. It lets a load choose one row per key without shuffling the rows again.
+    """
     carry = (name for name in raw.columns if name not in RAW_SETS.names)
-    return _with_workout_columns(_with_clean_weights(raw, keys), "workout_title").select(*CLEAN_SETS.names, *carry)
+    cleaned = _with_workout_columns(_with_clean_weights(raw, keys, gather), "workout_title")
+    return cleaned.select(*CLEAN_SETS.names, *carry, *task_key(cleaned))
 
 
 def clean_documents(workouts: DataFrame, keys: Sequence[str] = EXERCISE_KEY, carry: Sequence[str] = ()) -> DataFrame:

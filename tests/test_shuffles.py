@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from liftledger.jobs import loads
 from liftledger.models.weight_imputation import predict_weights
 from liftledger.plans.scratch import materialize
-from liftledger.schemas import RAW_SETS
+from liftledger.schemas import CLEAN_SETS, RAW_SETS
 from tests.support import frame, raw_set, row_counts
 
 SHUFFLED = "shuffle records written"
@@ -27,3 +28,12 @@ def test_predicting_weights_shuffles_the_sets_once(spark, raw, no_broadcasts):
     with row_counts(spark, SHUFFLED) as counted:
         assert predict_weights(raw, F.col("set_index") == 1).toArrow().num_rows == len(KEYS) / 4
     assert len(KEYS) <= sum(counted["Exchange"]) < 1.2 * len(KEYS)
+
+
+def test_a_backfill_shuffles_the_sets_once_to_clean_them_and_once_to_store_them(spark, raw, location, no_broadcasts):
+    with row_counts(spark, SHUFFLED) as counted:
+        table = loads.backfill(raw, location).table
+    assert len(KEYS) <= sum(counted["Exchange"]) < 2.3 * len(KEYS)
+    assert (table.row_count, table.provenance) == (len(KEYS), {})
+    assert table.report(loads.REJECTED).columns == CLEAN_SETS.names
+    assert loads.backfill(raw, location).rows_added == 0
