@@ -34,7 +34,7 @@ def _strategy(lookup: DataFrame) -> str:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
-    """Add the columns of ``lookup``, which has one or a few rows per key, to ``rows`` with an inner or left join.
+    """Add the columns of ``lookup``, which has one or a few rows per key, to ``rows``: an inner, left or anti join.
 
     The lookup is always computed now, stored and measured. If it fits it is broadcast and the rows never move.
     Otherwise both sides are shuffled by ``salted_join``.

@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from liftledger.jobs import loads
+from liftledger.jobs import loads, resync
 from liftledger.models.weight_imputation import predict_weights
 from liftledger.plans.scratch import materialize
-from liftledger.schemas import CLEAN_SETS, RAW_SETS
-from tests.support import frame, raw_set, row_counts
+from liftledger.schemas import API_COUNTS, API_PAGES, CLEAN_SETS, RAW_SETS
+from tests.support import bench, clean_set, count_response, frame, page_response, raw_set, row_counts, rows
 
 SHUFFLED = "shuffle records written"
 KEYS = [
@@ -24,6 +24,11 @@ def raw(spark):
     return materialize(frame(spark, [raw_set(100.0, **key) for key in KEYS], RAW_SETS))
 
 
+@pytest.fixture
+def stored(spark):
+    return materialize(frame(spark, [clean_set(**key) for key in KEYS], CLEAN_SETS))
+
+
 def test_predicting_weights_shuffles_the_sets_once(spark, raw, no_broadcasts):
     with row_counts(spark, SHUFFLED) as counted:
         assert predict_weights(raw, F.col("set_index") == 1).toArrow().num_rows == len(KEYS) / 4
@@ -37,3 +42,15 @@ def test_a_backfill_shuffles_the_sets_once_to_clean_them_and_once_to_store_them(
     assert (table.row_count, table.provenance) == (len(KEYS), {})
     assert table.report(loads.REJECTED).columns == CLEAN_SETS.names
     assert loads.backfill(raw, location).rows_added == 0
+
+
+def test_a_resync_shuffles_the_other_athletes_sets_only_to_store_them(spark, stored, location, no_broadcasts):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    loads.import_sets(stored, location)
+    counts = frame(spark, [count_response(1, 1)], API_COUNTS)
+    pages = frame(spark, [page_response(1, 1, bench("w1", 45, 45))], API_PAGES)
+    with row_counts(spark, SHUFFLED) as counted:
+        after = resync.resync(counts, pages, location).table.read()
+    assert 0 < sum(counted["Exchange"]) < 1.3 * len(KEYS)
+    assert rows(after.where("athlete_id = 1"), "set_index", "set_weight_lbs") == [(0, 99.22), (1, 99.22)]
+    assert rows(after.where("athlete_id != 1")) == rows(stored.where("athlete_id != 1"))
