@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftledger.plans.joins import lookup_join
 from liftledger.plans.ordering import first_per_key, nulls_last
-from liftledger.plans.placement import task_key
+from liftledger.plans.placement import TASK, Placement, task_key
 from liftledger.plans.scratch import materialize
 from liftledger.schemas import ATHLETE_KEY, CLEAN_SETS, SET_KEY
 
@@ -66,8 +66,11 @@ def new_rows(
 
 def _side_by_side(batch: DataFrame, stored: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Every key of either side, with the given columns in the structs ``incoming`` and ``stored``."""
-    incoming = winning_rows(batch, key).select(*key, F.struct(*columns).alias("incoming"))
-    return incoming.join(stored.withColumn("stored", F.struct(*columns)).drop(*_values(key)), _sort_key(key), "full")
+    if placement := Placement.of(batch.where(has_key(key)).select(*key).union(stored.select(*key)), key):
+        batch, stored = placement.deal(batch), placement.deal(stored)
+    shared = [*_sort_key(key), *task_key(batch)]
+    incoming = winning_rows(batch, key).select(*shared, F.struct(*columns).alias("incoming"))
+    return incoming.join(stored.withColumn("stored", F.struct(*columns)).drop(*_values(key)), shared, "full").drop(TASK)
 
 
 def _change() -> Column:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from liftledger.jobs import loads, resync
 from liftledger.models.weight_imputation import predict_weights
+from liftledger.operators.batches import changed_rows
 from liftledger.plans.scratch import materialize
 from liftledger.schemas import API_COUNTS, API_PAGES, CLEAN_SETS, RAW_SETS
-from tests.support import bench, clean_set, count_response, frame, page_response, raw_set, row_counts, rows
+from tests.support import bench, clean_set, count_response, frame, page_response, plan_of, raw_set, row_counts, rows
 
 SHUFFLED = "shuffle records written"
 KEYS = [
@@ -29,6 +30,12 @@ def stored(spark):
     return materialize(frame(spark, [clean_set(**key) for key in KEYS], CLEAN_SETS))
 
 
+def tasks_per_athlete(sets):
+    places = set(rows(sets.withColumn("task", F.spark_partition_id()), "athlete_id", "task"))
+    assert len({task for _, task in places}) > 1
+    return len(places) / len({athlete for athlete, _ in places})
+
+
 def test_predicting_weights_shuffles_the_sets_once(spark, raw, no_broadcasts):
     with row_counts(spark, SHUFFLED) as counted:
         assert predict_weights(raw, F.col("set_index") == 1).toArrow().num_rows == len(KEYS) / 4
@@ -54,3 +61,11 @@ def test_a_resync_shuffles_the_other_athletes_sets_only_to_store_them(spark, sto
     assert 0 < sum(counted["Exchange"]) < 1.3 * len(KEYS)
     assert rows(after.where("athlete_id = 1"), "set_index", "set_weight_lbs") == [(0, 99.22), (1, 99.22)]
     assert rows(after.where("athlete_id != 1")) == rows(stored.where("athlete_id != 1"))
+
+
+def test_comparing_a_batch_keeps_each_athletes_sets_together(stored, no_broadcasts):
+    changes = changed_rows(stored.where("set_index < 2").withColumn("set_reps", F.col("set_index") + 5), stored)
+    assert plan_of(changes).count("Exchange") == 2
+    assert tasks_per_athlete(changes) == 1
+    quarter = len(KEYS) / 4
+    assert dict(rows(changes.groupBy("change").count())) == {None: quarter, "edited": quarter, "gone": 2 * quarter}
