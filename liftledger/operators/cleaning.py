@@ -192,5 +192,5 @@ def rescore(sets: DataFrame, keys: Sequence[str] = EXERCISE_KEY) -> DataFrame:
         F.when(varies, F.stddev_samp(WEIGHT)).alias("_stddev"),
     )
     score = standard_score(F.col(WEIGHT), F.col("_mean"), F.col("_stddev"))
-    joined = lookup_join(sets, spreads, keys, spread=["workout_id"])
+    joined = placed_join(sets, spreads, keys, spread=["workout_id"])
     return joined.select(*sets.columns, score.alias("fresh_score"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from liftledger.jobs import loads, resync
 from liftledger.models.weight_imputation import predict_weights
 from liftledger.operators.batches import changed_rows
+from liftledger.operators.cleaning import clean_sets, rescore
 from liftledger.plans.scratch import materialize
 from liftledger.schemas import API_COUNTS, API_PAGES, CLEAN_SETS, RAW_SETS
 from tests.support import bench, clean_set, count_response, frame, page_response, plan_of, raw_set, row_counts, rows
@@ -69,3 +70,13 @@ def test_comparing_a_batch_keeps_each_athletes_sets_together(stored, no_broadcas
     assert tasks_per_athlete(changes) == 1
     quarter = len(KEYS) / 4
     assert dict(rows(changes.groupBy("change").count())) == {None: quarter, "edited": quarter, "gone": 2 * quarter}
+
+
+def test_cleaning_keeps_each_athletes_sets_together(raw, no_broadcasts):
+    cleaned = clean_sets(raw)
+    assert cleaned.columns == CLEAN_SETS.names
+    assert tasks_per_athlete(cleaned) == 1
+
+
+def test_rescoring_keeps_each_athletes_sets_together(stored, no_broadcasts):
+    assert tasks_per_athlete(rescore(stored)) == 1
